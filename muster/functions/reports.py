@@ -21,7 +21,7 @@ def body(text: Column | str) -> Column:
 
 def _rest_of_line(text: Column | str, label: str) -> Column:
     """What follows the first ``label`` up to a line feed; null if that is missing or empty."""
-    return null_if_empty(F.regexp_extract(text, rf"(?iu:{label})(?:([^\n]*+)\n)?", 1))
+    return null_if_empty(F.regexp_extract(text, rf"{label}(?:([^\n]*+)\n)?", 1))
 
 
 def people_line(text: Column | str, word: str) -> Column:
@@ -31,12 +31,14 @@ def people_line(text: Column | str, word: str) -> Column:
     a tag follows. The label may stand anywhere, even at the end of a word.
     """
     gap = WHITE_SPACE
-    return _rest_of_line(text, f"_{word}:|{word}(?::{gap}|{gap}:|[:{gap}](?=<)|(?=<@))")
+    endings = f"(?<=_{word}):|:{gap}|{gap}:|[:{gap}](?=<)|(?=<@)"
+    return _rest_of_line(text, f"(?i:{word}(?:{endings}))")
 
 
 def field(text: Column | str, *words: str) -> Column:
     """The trimmed value after the first of ``words`` that a colon follows."""
-    return null_if_empty(strip(_rest_of_line(text, f"(?:{'|'.join(words)}):")))
+    # Finding the colon first is quicker than folding the case of every character.
+    return null_if_empty(strip(_rest_of_line(text, f":(?<=(?iu:{'|'.join(words)}):)")))
 
 
 def tagged_ids(line: Column | str) -> Column:

@@ -62,7 +62,7 @@ def refresh_fact(table: StoredTable, sources: FactSources, until: datetime, run_
         return
     with temporary_folder(table.spark) as folder:
         touched, fresh = _redo_arrivals(arrived, since, folder)
-        upserts, deletes = _differences(table.read(), touched, fresh, run_date)
+        upserts, deletes = _differences(table.read(), touched, fresh, run_date, folder)
         table.merge(upserts.fillna({"first_batch": batch}), deletes, label)
 
 
@@ -80,7 +80,7 @@ def _redo_arrivals(arrived: FactSources, since: datetime, folder: str) -> tuple[
 
 
 def _differences(
-    stored: DataFrame, touched: DataFrame, fresh: DataFrame, run_date: date
+    stored: DataFrame, touched: DataFrame, fresh: DataFrame, run_date: date, folder: str
 ) -> tuple[DataFrame, DataFrame]:
     """The rows to write and to delete so that ``fresh`` replaces the touched days' roster rows."""
     redone, same_day = touched.withColumn("source", F.lit("roster")), [*SITE_DAY, "source"]
@@ -88,7 +88,7 @@ def _differences(
     incoming = lookup(fresh, stale.select(*FACT_KEY, "first_batch"), FACT_KEY)
     # Incoming rows have no home site yet, so they differ from the new one like those that moved.
     rows = lookup(stored, redone, same_day, "anti").unionByName(incoming, allowMissingColumns=True)
-    homes = find_home_sites(rows, run_date)
+    homes = materialize(find_home_sites(rows, run_date), folder)
     rehomed = lookup(rows.withColumnRenamed("home_site", "old_home"), homes, MEMBER)
     upserts = rehomed.fillna({"home_site": UNKNOWN_SITE}).where("NOT home_site <=> old_home")
     return upserts, lookup(stale, fresh, FACT_KEY, "anti")

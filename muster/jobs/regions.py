@@ -23,10 +23,10 @@ def region_weekly_summary(
     weeks: Period = SUMMARY_WEEKS,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """Weekly posts, unique posters, newcomers, workouts and averages per region, from the stored fact."""
-    return summarize_region_weeks(
-        load_fact(spark, data_dir, output_dir or new_folder(spark), run_date), weeks
-    )
+    """Store each region's weekly posts, unique posters, newcomers, workouts and averages."""
+    output_dir = output_dir or new_folder(spark)
+    summary = summarize_region_weeks(load_fact(spark, data_dir, output_dir, run_date), weeks)
+    return publish(summary, output_dir, "region_weekly_summary")
 
 
 def cross_region_post_counts(
@@ -58,5 +58,7 @@ def approx_unique_posters(
 
     A sketch per region and month is stored; every figure is merged from those.
     """
+    output_dir = output_dir or new_folder(spark)
     monthly = sketch_members(ROSTER.read(spark, data_dir), "month_start")
-    return merge_monthly_sketches(publish(monthly, output_dir or new_folder(spark), "poster_sketches"))
+    stored = publish(monthly, output_dir, "poster_sketches")
+    return publish(merge_monthly_sketches(stored), output_dir, "unique_posters")

@@ -15,6 +15,7 @@ from muster.operators.joins import lookup
 from muster.plans.fact.home_sites import MEMBER
 from muster.settings import Period
 from muster.sources.scratch import materialize, new_folder
+from muster.sources.store import publish
 from muster.sources.tables import ROSTER
 
 CUTOFF = date(2022, 12, 4)
@@ -75,7 +76,7 @@ def measure_risks(risks: DataFrame, roster: DataFrame, cutoff: date) -> DataFram
     """One row on the two held-out weeks: mean risk, true share and area under the ROC curve."""
     held_out = Period(cutoff + timedelta(days=1), cutoff + timedelta(days=_HORIZON_DAYS))
     came = roster.where(within(held_out)).selectExpr(*MEMBER, "0D AS missed").distinct()
-    outcomes = materialize(lookup(risks, came, MEMBER).fillna({"missed": 1.0}))
+    outcomes = lookup(risks, came, MEMBER).fillna({"missed": 1.0})
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="missed")
     return summarize(
         outcomes,
@@ -93,6 +94,6 @@ def lapse_risk_model(
     """The probability that each member active in the last four weeks misses the next two."""
     output_dir = output_dir or new_folder(spark)
     roster = ROSTER.read(spark, data_dir)
-    risks = score_members(roster, output_dir, cutoff)
+    risks = publish(score_members(roster, output_dir, cutoff), output_dir, _NAME)
     report_quality(measure_risks(risks, roster, cutoff), output_dir, _NAME)
     return risks

@@ -17,7 +17,7 @@ from muster.operators.joins import lookup
 from muster.plans.fact.home_sites import MEMBER
 from muster.plans.fact.roster import distinct_posts
 from muster.settings import HELD_OUT_WEEKS, Period
-from muster.sources.scratch import materialize, new_folder
+from muster.sources.scratch import new_folder
 from muster.sources.store import publish
 from muster.sources.tables import ROSTER
 
@@ -101,7 +101,7 @@ def leader_suggestions(
     roster = ROSTER.read(spark, data_dir)
     history = weigh_history(roster, period.first - timedelta(days=1))
     history = publish(history, output_dir, f"models/{_NAME}")
-    suggestions = materialize(suggest_leaders(history, places))
+    suggestions = publish(suggest_leaders(history, places), output_dir, _NAME)
     later = roster.where(within(period))
     report_quality(measure_suggestions(suggestions, history, later), output_dir, _NAME)
     return suggestions

@@ -15,6 +15,7 @@ from muster.models.storage import report_quality, store_model
 from muster.operators.grouping import summarize
 from muster.plans.fact.reports import with_parsed_text
 from muster.sources.scratch import materialize, new_folder
+from muster.sources.store import publish
 from muster.sources.tables import REPORTS
 
 CUTOFF = date(2022, 9, 30)
@@ -83,9 +84,10 @@ def report_category_model(
 ) -> DataFrame:
     """The kind of each report posted after ``cutoff``, as its body suggests and as the rules say."""
     output_dir = output_dir or new_folder(spark)
-    reports = label_reports(REPORTS.read(spark, data_dir))
+    reports = materialize(label_reports(REPORTS.read(spark, data_dir)))
     is_known = F.col("posted_at") <= instant(datetime.combine(cutoff, time.max))
     predictions = predict_categories(reports.where(is_known), reports.where(~is_known), output_dir)
-    result = materialize(predictions.select("backblast_id", "rule_category", "predicted", "confidence"))
+    verdicts = predictions.select("backblast_id", "rule_category", "predicted", "confidence")
+    result = publish(verdicts, output_dir, _NAME)
     report_quality(measure_categories(result), output_dir, _NAME)
     return result

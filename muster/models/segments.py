@@ -47,8 +47,10 @@ def member_segments(
     segments: int = 5,
 ) -> DataFrame:
     """Each regular member's habit type. The size and mean habit of every type are stored."""
-    members = with_segments(materialize(measure_habits(ROSTER.read(spark, data_dir), year)), segments)
+    output_dir = output_dir or new_folder(spark)
+    habits = materialize(measure_habits(ROSTER.read(spark, data_dir), year))
+    members = publish(with_segments(habits, segments), output_dir, "member_segments")
     means = {name: f"avg({name})" for name in HABIT}
     types = summarize(members, ["segment"], members="count(*)", **means)
-    publish(types, output_dir or new_folder(spark), "models/segments")
+    publish(types, output_dir, "models/segments")
     return members.select(*MEMBER, "posts", "lead_share", "segment")

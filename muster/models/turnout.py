@@ -16,7 +16,7 @@ from muster.models.storage import report_quality
 from muster.operators.grouping import summarize
 from muster.operators.joins import lookup
 from muster.settings import HELD_OUT_WEEKS, Period
-from muster.sources.scratch import materialize, new_folder
+from muster.sources.scratch import new_folder
 from muster.sources.store import publish
 from muster.sources.tables import WORKOUTS
 
@@ -68,7 +68,7 @@ def turnout_forecast(
     site_days = summarize(
         workouts.where(within(period)), ["region", "site", "bd_date"], actual="avg(pax_count)"
     )
-    forecasts = materialize(with_forecast(site_days, model))
+    forecasts = publish(with_forecast(site_days, model), output_dir, "turnout_forecast")
     errors = summarize(
         forecasts.withColumn("baseline", history.select(F.avg("pax_count")).scalar()),
         [],

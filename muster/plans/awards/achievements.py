@@ -68,7 +68,8 @@ def find_earned(fact: DataFrame, catalogue: DataFrame, year: int) -> DataFrame:
 def date_achievements(fact: DataFrame, year: int, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The day ``earned_on`` which each member first met each rule.
 
-    Gains are summed per day before they are accumulated, so a window holds at most a year of days.
+    Gains are summed per day and then accumulated. As each step adds at least 1, only the first
+    steps of a count can matter, and Spark drops the others before it shuffles.
     """
     measures = list(dict.fromkeys(rule.measure for rule in rules))
     cells = [
@@ -91,8 +92,11 @@ def date_achievements(fact: DataFrame, year: int, rules: Sequence[Rule] = RULES)
         bd_date="min(bd_date)",
         step="if(once_at IS NULL, count(*), 1)",
     )
-    so_far = F.sum("step").over(Window.partitionBy(*counter).orderBy("bd_date"))
-    totals = summarize(steps, [*counter, "bd_date"], step="sum(step)").withColumn("total", so_far)
+    in_order = Window.partitionBy(*counter).orderBy("bd_date")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = steps.withColumns(
+        {"total": F.sum("step").over(so_far), "step_no": F.row_number().over(so_far)}
+    ).where(F.col("step_no") <= max(rule.threshold for rule in rules))
     values = [f"if(counter = {measures.index(rule.measure)}, total, NULL)" for rule in rules]
     met = totals.select("*", _against_rules(rules, values)).where("measure >= threshold")
     return summarize(met, _ACHIEVEMENT, earned_on="min(bd_date)")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from muster.functions.kinds import KIND_FLAGS, KIND_RULES
 from muster.functions.reports import field, people_line, tagged_ids, title
+from muster.operators.partitioning import spread
 from muster.plans.fact.directories import with_site_id
 from muster.sources.tables import CHANNELS, REPORTS
 
@@ -19,7 +20,8 @@ def with_parsed_text(reports: DataFrame) -> DataFrame:
         "points": field("report_text", "points"),
     }
     flags = {f"{kind}_flag": rule.matches() for kind, rule in KIND_RULES.items()}
-    return reports.withColumns(lines).withColumns(flags)
+    # Neighbouring reports stay together: they share members, which helps later aggregates.
+    return spread(reports, F.expr("backblast_id DIV 256")).withColumns(lines).withColumns(flags)
 
 
 def with_tags(parsed: DataFrame) -> DataFrame:

@@ -11,11 +11,12 @@ from muster.sources.store import next_folder
 # A file with line breaks inside its fields cannot be split, so it must suit a single task.
 _ROWS_PER_FILE = 250_000
 
-# Quotes are doubled, so backslashes are plain text. Fixing the line end keeps carriage returns.
+# Quotes are doubled and nothing else escapes. Fixing the line end keeps carriage returns.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

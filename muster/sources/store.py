@@ -10,16 +10,22 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from muster.operators.grouping import top_per_group
 from muster.operators.joins import lookup
 from muster.sources import files
 
 # A table is rewritten whole once this many change sets have piled up on its last full copy.
 _MAX_CHANGE_SETS = 16
 _FOLDER_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|changes)(?:-(?P<label>.+))?")
+_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    # Room for long repeated values: a report's text is then stored once, not once per attendee.
+    "parquet.dictionary.page.size": 32 << 20,
+}
 
 
 @dataclass(frozen=True)
@@ -42,6 +48,11 @@ def _is_complete(spark: SparkSession, version: Version) -> bool:
     return files.exists(spark, files.join(version.folder, "_SUCCESS"))
 
 
+def _complete_versions(spark: SparkSession, location: str) -> Iterator[Version]:
+    """Newest first."""
+    return (v for v in reversed(_all_versions(spark, location)) if _is_complete(spark, v))
+
+
 def next_folder(
     spark: SparkSession, location: str, kind: str = "full", label: str | None = None
 ) -> str:
@@ -70,9 +81,11 @@ class StoredTable:
         parts = [self._scan(version.folder) for version in current if version.is_full]
         change_sets = [version for version in current if not version.is_full]
         if change_sets:
-            changes = self._latest_changes(change_sets)
+            changes = self._scan_changes(change_sets)
             parts = [lookup(part, changes, self.key, "anti") for part in parts]
-            parts.append(changes.where("NOT _deleted").drop("_deleted"))
+            if len(change_sets) > 1:
+                changes = top_per_group(changes, self.key, [F.desc("_file")], places=1)
+            parts.append(changes.where("NOT _deleted").select(self._columns()))
         if not parts:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return reduce(DataFrame.unionByName, parts).select(self._columns())
@@ -114,7 +127,7 @@ class StoredTable:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
     def exists(self) -> bool:
-        return any(self._newest_first())
+        return any(_complete_versions(self.spark, self.location))
 
     def has(self, label: str | None) -> bool:
         """Whether a write with this label was completed."""
@@ -125,7 +138,8 @@ class StoredTable:
 
     def last_label(self) -> str | None:
         """The label of the latest completed write that had one."""
-        return next((version.label for version in self._newest_first() if version.label), None)
+        labels = (version.label for version in _complete_versions(self.spark, self.location))
+        return next(filter(None, labels), None)
 
     def superseded(self) -> list[str]:
         """Folders that neither a new reader nor a restart needs, for a retention policy to drop."""
@@ -138,16 +152,11 @@ class StoredTable:
         ]
 
     def _save(self, writer: DataFrameWriter, kind: str, label: str | None) -> None:
-        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        marked.parquet(next_folder(self.spark, self.location, kind, label))
-
-    def _newest_first(self) -> Iterator[Version]:
-        versions = reversed(_all_versions(self.spark, self.location))
-        return (version for version in versions if _is_complete(self.spark, version))
+        writer.options(**_OPTIONS).parquet(next_folder(self.spark, self.location, kind, label))
 
     def _current(self) -> list[Version]:
         current = []
-        for version in self._newest_first():
+        for version in _complete_versions(self.spark, self.location):
             current.insert(0, version)
             if version.is_full:
                 break
@@ -159,19 +168,11 @@ class StoredTable:
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder)
 
-    def _latest_changes(self, change_sets: list[Version]) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(self.struct())).add("_deleted", "boolean"))
-        if len(change_sets) == 1:
-            return reader.parquet(change_sets[0].folder)
-        # A key has at most one row per change set, and folder names sort by version.
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_file"))
-        return (
-            reader.parquet(*(version.folder for version in change_sets))
-            .selectExpr("*", "_metadata.file_path AS _file")
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1")
-            .drop("_file", "_age")
-        )
+    def _scan_changes(self, change_sets: list[Version]) -> DataFrame:
+        """All changes, with the ``_file`` that holds each; file paths sort by version."""
+        schema = StructType(list(self.struct())).add("_deleted", "boolean")
+        changes = self.spark.read.schema(schema).parquet(*(v.folder for v in change_sets))
+        return changes.selectExpr("*", "_metadata.file_path AS _file")
 
 
 def publish(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
@@ -179,3 +180,14 @@ def publish(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     table = StoredTable(rows.sparkSession, files.join(output_dir, name), rows.schema)
     table.replace(rows)
     return table.read()
+
+
+def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """The latest complete version of a table that `publish` wrote."""
+    location = files.join(output_dir, name)
+    latest = next(_complete_versions(spark, location), None)
+    if latest is None:
+        raise FileNotFoundError(f"There is no table at {location}.")
+    if not latest.is_full:
+        raise ValueError(f"The table at {location} has merged changes; open it as a StoredTable.")
+    return spark.read.parquet(latest.folder)

@@ -3,12 +3,17 @@
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from muster.sources.store import StoredTable
 
 _TEXT, _DAY, _TIME, _FLAG = pa.string(), pa.date32(), pa.timestamp("us"), pa.bool_()
 _PROFILE = pa.struct(dict.fromkeys(["display_name", "real_name", "email", "status_text"], _TEXT))
@@ -40,7 +45,10 @@ def write_table(file: Path, name: str, rows: list[dict]) -> None:
     """Write rows of a source table; fields left out are null."""
     flags = {column: _FLAG for row in rows for column in row if column.endswith("_awarded")}
     file.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, pa.schema({**SCHEMAS[name], **flags})), file)
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    hidden = file.with_name(f".{file.name}")
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema({**SCHEMAS[name], **flags})), hidden)
+    hidden.rename(file)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
@@ -51,6 +59,12 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A DataFrame of literal rows."""
+    names = StructType.fromDDL(schema).fieldNames()
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names), schema)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
@@ -107,6 +121,26 @@ def settings(spark: SparkSession, changes: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stop(Exception):
+    """A run was cut short."""
+
+
+@contextmanager
+def stopping_at_write(number: int, after: bool = False) -> Iterator[None]:
+    """Raise `Stop` just before, or just ``after``, the block's n-th write to a stored table."""
+    writes, save = count(1), StoredTable._save
+
+    def save_or_stop(*arguments) -> None:
+        is_last = next(writes) == number
+        if after or not is_last:
+            save(*arguments)
+        if is_last:
+            raise Stop
+
+    with patch.object(StoredTable, "_save", save_or_stop):
+        yield
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as adaptive execution left it after running ``rows``."""
     rows.collect()
