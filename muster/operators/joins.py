@@ -20,6 +20,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.withColumn("_route", route).join(routed, ["_route", *on], how).drop("_route")
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, salt_by: str, ways: int = 16
+) -> DataFrame:
+    """`lookup` for stateful streams, which run without adaptive execution.
+
+    Every key is split ``ways`` ways by the column ``salt_by``, and ``table`` is repeated to match,
+    so it should be much the smaller side.
+    """
+    salted = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({salt_by}), {ways}))"))
+    repeated = table.withColumn("_salt", F.expr(f"explode(sequence(0, {ways - 1}))"))
+    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
 def join_one_to_one(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Pair the rows of two tables by key; running it fails unless each key is once on each side."""
 

@@ -3,7 +3,7 @@
 If two sets must share n elements, either may hold back any n - 1 of its own and they still meet on
 another (the prefix filter of Chaudhuri et al., 2006). Every set holds back its most popular
 elements, so an element that a third of all sets contain proposes no pairs. Held-back elements are
-looked up afterwards, only for pairs that can still reach their threshold.
+compared afterwards, only for pairs that can still reach their threshold.
 """
 
 from collections.abc import Sequence
@@ -16,10 +16,8 @@ from muster.operators.grouping import summarize
 from muster.operators.joins import lookup
 from muster.sources.scratch import materialize
 
-# Holding back less lets more pairs be ruled out by counting alone. So a set spends only half of its
-# allowance on elements with up to this many owners.
-_FEW_OWNERS = 64
-# Where a popular element must propose pairs after all, its owners are split into tiles of this size.
+# About this many owners of one element, or elements of one set, are handled together. More are
+# split into several tiles, which can go to different tasks.
 _TILE = 512
 
 
@@ -51,7 +49,7 @@ def overlapping_sets(
     postings = lookup(memberships, shared, [scope, *element], "inner")
     postings = lookup(postings, sets, [scope, owner], "inner")
     postings = materialize(postings.select("id", "size", "need", "item", "owners"))
-    postings = materialize(lookup(postings, _cutoffs(postings), ["id"]))
+    postings = lookup(postings, materialize(_cutoffs(postings)), ["id"])
 
     pairs = _verified(_candidates(postings), postings)
     pairs = lookup(pairs, sets.selectExpr("id", scope, f"{owner} AS one", "size"), ["id"])
@@ -66,15 +64,26 @@ def overlapping_sets(
 
 
 def _cutoffs(postings: DataFrame) -> DataFrame:
-    """Per set, the popularity from which it holds elements back, and how many that are."""
-    most_popular_first = Window.partitionBy("id").orderBy(F.desc("owners"))
-    held = f"so_far < need AND (owners > {_FEW_OWNERS} OR 2 * so_far < need)"
-    histogram = summarize(postings, ["id", "need", "owners"], items="count(*)")
+    """Per set, the number of owners from which it holds elements back, and how many are ``held``.
+
+    The less is held back, the more pairs are ruled out by counting alone. So a set spends the
+    second half of its allowance only on elements that would propose more pairs than all the less
+    popular ones together.
+    """
+    by_popularity = Window.partitionBy("id").orderBy(F.desc("owners"))
+    less_popular = by_popularity.rowsBetween(1, Window.unboundedFollowing)
+    histogram = summarize(postings, ["id", "need", "owners"], items="count(*)").withColumns(
+        {
+            "so_far": F.sum("items").over(by_popularity),
+            "rest": F.expr("sum(items * owners)").over(less_popular),
+        }
+    )
+    worth_holding = "so_far < need AND (2 * so_far < need OR owners > nvl(rest, 0))"
     return summarize(
-        histogram.withColumn("so_far", F.sum("items").over(most_popular_first)),
+        histogram,
         ["id"],
-        cutoff=f"coalesce(min(owners) FILTER (WHERE {held}), max(owners) + 1)",
-        held=f"sum(if({held}, items, 0))",
+        cutoff=f"coalesce(min(owners) FILTER (WHERE {worth_holding}), max(owners) + 1)",
+        held=f"max(if({worth_holding}, so_far, 0))",
     )
 
 
@@ -84,15 +93,16 @@ def _candidates(postings: DataFrame) -> DataFrame:
     The set with the lower cutoff comes first: all common elements not yet counted are among those
     it held back.
     """
-    offered = postings.where("owners < cutoff").withColumn("tiles", F.ceil(F.col("owners") / _TILE))
+    offered = postings.where("owners < cutoff").selectExpr("*", f"ceil(owners / {_TILE}) AS tiles")
     first = offered.selectExpr("*", "explode(sequence(0, tiles - 1)) AS tile")
     second = offered.selectExpr(
         "item",
         "pmod(xxhash64(id), tiles) AS tile",
         *(f"{column} AS other_{column}" for column in ("id", "size", "need", "cutoff")),
     )
+    # Both sides grow with the data, so neither is broadcast.
     met = (
-        first.join(second, ["item", "tile"])
+        first.join(second.hint("merge"), ["item", "tile"])
         .where("cutoff < other_cutoff OR (cutoff = other_cutoff AND id < other_id)")
         .where("size >= other_need AND other_size >= need")
     )
@@ -106,9 +116,25 @@ def _candidates(postings: DataFrame) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, postings: DataFrame) -> DataFrame:
-    """The candidates that reach their ``need`` once held-back elements are counted too."""
-    held_back = postings.where("owners >= cutoff").select("id", "item")
-    owned = postings.selectExpr("id AS other_id", "item", "true AS found")
-    probes = lookup(lookup(candidates, held_back, ["id"]), owned, ["other_id", "item"])
-    totals = summarize(probes, ["id", "other_id", "need"], common="max(counted) + count(found)")
-    return totals.where("common >= need").drop("need")
+    """The candidates that reach their ``need`` once held-back elements are counted too.
+
+    A set's elements travel as arrays. Their number is a power of two, so each array of one set
+    lines up with exactly one of a coarser set.
+    """
+    tiles = f"shiftleft(1L, greatest(0, int(log2(size / {_TILE}))))"
+    arrays = summarize(
+        postings.selectExpr("*", f"{tiles} AS tiles", "pmod(xxhash64(item), tiles) AS tile"),
+        ["id", "tiles", "tile"],
+        items="collect_list(item)",
+        held_back="collect_list(item) FILTER (WHERE owners >= cutoff)",
+    )
+    others = arrays.toDF(*(f"other_{column}" for column in arrays.columns))
+    lined_up = "pmod(tile - other_tile, least(tiles, other_tiles)) = 0"
+    totals = summarize(
+        lookup(lookup(candidates, arrays, ["id"]), others, ["other_id"]),
+        ["id", "other_id", "need", "counted"],
+        found=f"sum(if({lined_up}, size(array_intersect(other_items, held_back)), 0))",
+    )
+    return totals.where("counted + found >= need").selectExpr(
+        "id", "other_id", "counted + found AS common"
+    )

@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame
 _ROW_GROUP_BYTES = 128 << 20
 
 
+def scan_size(rows: DataFrame) -> int:
+    """The bytes that Spark expects ``rows`` to take, from the sizes of their files. Runs no job."""
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame, by: Column) -> DataFrame:
-    """Repartition a scan that may leave over half of the cores idle. Larger ones are not shuffled."""
-    if rows.isStreaming:
-        return rows
+    """Repartition a scan that may leave half of the cores idle. Larger ones are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return rows.repartition(cores, by) if 2 * int(size) < cores * _ROW_GROUP_BYTES else rows
+    if rows.isStreaming or 2 * scan_size(rows) >= cores * _ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(cores, by)

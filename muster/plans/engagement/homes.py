@@ -24,38 +24,34 @@ def list_home_sites(fact: DataFrame, run_date: date) -> DataFrame:
 def backfill_home_sites(fact: DataFrame, last_day: date, weeks: int) -> DataFrame:
     """Home sites on ``last_day`` and on that weekday in each of the ``weeks`` weeks before.
 
-    Consecutive weeks with the same home site form one period of validity.
+    Consecutive weeks with the same home site form one period of validity. The weeks are columns
+    until the end, so only a row per member and site is shuffled.
     """
     first_day = f"DATE '{last_day - timedelta(weeks=weeks)}'"
-    # Posts that count for no week lose their site and fall into week 0, which keeps the member.
-    counts = at_regular_site() & F.col("week").between(1 - HOME_SITE_WEEKS, weeks)
+    all_weeks = range(weeks + 1)
     posts = fact.withColumn("week", F.expr(f"int(ceil(datediff(bd_date, {first_day}) / 7))"))
-    posts = posts.withColumns(
-        {"site": F.when(counts, F.col("site")), "week": F.when(counts, F.col("week")).otherwise(0)}
-    )
-    last_week = f"if(site IS NULL, 0, least(week + {HOME_SITE_WEEKS - 1}, {weeks}))"
-    reach = summarize(posts, [*MEMBER, "site", "week"], posts="count(*)").withColumn(
-        "week", F.expr(f"explode(sequence(greatest(week, 0), {last_week}))")
+    counts = at_regular_site() & F.col("week").between(1 - HOME_SITE_WEEKS, weeks)
+    in_window = (f"sum(int(week > {week - HOME_SITE_WEEKS} AND week <= {week}))" for week in all_weeks)
+    visits = summarize(
+        posts,
+        [*MEMBER, F.when(counts, F.col("site")).alias("site")],
+        posts=f"array({', '.join(in_window)})",
     )
-    visits = summarize(reach, [*MEMBER, "week", "site"], posts="sum(posts)")
-    timelines = summarize(
-        choose_home_sites(visits, [*MEMBER, "week"]),
-        MEMBER,
-        known="map_from_entries(collect_list(struct(week, home_site)))",
+    best = (
+        f"min(if(site IS NOT NULL AND posts[{week}] > 0, struct(-posts[{week}] AS n, site), NULL))"
+        for week in all_weeks
     )
-    all_weeks = f"sequence(0, {weeks})"
+    timelines = summarize(visits, MEMBER, homes=f"array({', '.join(best)}).site")
+    moves = f"filter(sequence(0, {weeks}), w -> w = 0 OR NOT homes[w] <=> homes[w - 1])"
     return (
-        timelines.selectExpr(
-            *MEMBER, f"transform({all_weeks}, w -> coalesce(known[w], '{UNKNOWN_SITE}')) AS homes"
-        )
-        .selectExpr("*", f"filter({all_weeks}, w -> NOT homes[w] <=> get(homes, w - 1)) AS moves")
+        timelines.selectExpr("*", f"{moves} AS moves")
         .selectExpr("*", "posexplode_outer(moves) AS (move, week)")
         .selectExpr(
             "member_id",
             f"{first_day} + 7 * week AS valid_from",
             f"{first_day} + 7 * coalesce(get(moves, move + 1) - 1, {weeks}) AS valid_to",
             "region",
-            "homes[week] AS home_site",
+            f"coalesce(homes[week], '{UNKNOWN_SITE}') AS home_site",
         )
     )
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from muster.operators.grouping import summarize
-from muster.operators.joins import lookup
+from muster.operators.joins import lookup, salted_lookup
 from muster.plans.fact.directories import with_site_name
-from muster.plans.fact.roster import SITE_DAY, locate_reports
+from muster.plans.fact.roster import SITE_DAY
 from muster.sources import files
 from muster.sources.store import StoredTable
 from muster.sources.tables import CHANNELS, REPORTS, ROSTER
@@ -41,6 +41,21 @@ def _raise_alerts(days: DataFrame, output_dir: str) -> None:
     alert_table(days.sparkSession, output_dir).insert(days.selectExpr("*", "date(deadline) AS due_on"))
 
 
+def _track_site_days(roster: DataFrame, reports: DataFrame, channels: DataFrame) -> DataFrame:
+    """Per site day, its ``deadline`` and when its first and last report were posted, or nulls."""
+    located = salted_lookup(reports, channels, ["region", "site"], "inner", "backblast_id")
+    events = roster.select(*SITE_DAY, "recorded_at").unionByName(
+        located.select(*SITE_DAY, "posted_at"), allowMissingColumns=True
+    )
+    return summarize(
+        events.dropna(subset=SITE_DAY),
+        SITE_DAY,
+        deadline=f"min(recorded_at) + {_GRACE}",
+        first_report="min(posted_at)",
+        last_report="max(posted_at)",
+    )
+
+
 def start_overdue_reports(
     spark: SparkSession,
     data_dir: str,
@@ -55,15 +70,8 @@ def start_overdue_reports(
     when a report posted after it has been seen, for then no timely one can still come.
     """
     channels = CHANNELS.read(spark, data_dir)
-    recorded = ROSTER.stream(spark, roster_feed).where("bd_date IS NOT NULL")
-    recorded = with_site_name(recorded, channels, "inner").select(*SITE_DAY, "site", "recorded_at")
-    posted = locate_reports(REPORTS.stream(spark, report_feed), channels)
-    days = summarize(
-        recorded.unionByName(posted.select(*SITE_DAY, "site", "posted_at"), allowMissingColumns=True),
-        [*SITE_DAY, "site"],
-        deadline=f"min(recorded_at) + {_GRACE}",
-        first_report="min(posted_at)",
-        last_report="max(posted_at)",
+    days = _track_site_days(
+        ROSTER.stream(spark, roster_feed), REPORTS.stream(spark, report_feed), channels
     )
     waiting = waiting_table(spark, output_dir)
     clock = StoredTable(spark, files.join(output_dir, "report_clock"), "last_report timestamp_ntz")
@@ -74,7 +82,8 @@ def start_overdue_reports(
         passed = F.coalesce(F.col("deadline") < clock.read().scalar(), F.lit(False))
         untouched = lookup(waiting.read(), updated, SITE_DAY, "anti")
         lacking = updated.where("deadline IS NOT NULL AND (first_report <= deadline) IS NOT TRUE")
-        unreported = untouched.unionByName(lacking.select(untouched.columns))
+        listed = with_site_name(lacking, channels, "inner")
+        unreported = untouched.union(listed.select(untouched.columns))
         _raise_alerts(unreported.where(passed), output_dir)
         waiting.replace(unreported.where(~passed), label)
 

@@ -81,9 +81,8 @@ def test_forest_with_a_deep_branch(spark):
 
 @pytest.mark.parametrize(("share", "common"), [(Fraction(1, 3), 5), (Fraction(1, 2), 1)])
 def test_overlapping_sets_are_exact(spark, monkeypatch, share, common):
-    # Small limits, so that the sample has popular elements and tiles.
-    monkeypatch.setattr("muster.operators.overlap._FEW_OWNERS", 20)
-    monkeypatch.setattr("muster.operators.overlap._TILE", 8)
+    # Small tiles, so that sets and popular elements are split.
+    monkeypatch.setattr("muster.operators.overlap._TILE", 4)
     chance = random.Random(4)
     sets = {
         (scope, owner): {int(60 * chance.random() ** 2) for _ in range(chance.randint(1, 40))}
