@@ -19,24 +19,25 @@ from muster.settings import RUN_DATE
 from muster.sources import files
 from muster.sources.csv_files import export_csv, read_export
 from muster.sources.scratch import materialize, new_folder
-from muster.sources.store import StoredTable, publish
+from muster.sources.store import StoredTable, no_rows, publish
 from muster.sources.tables import ACCOUNTS
 
-FACT_KEY = ["workout_id", "member_id"]
-FACT_SCHEMA = (
+# A workout has one date. Having it in the key lets date filters pass through merged changes.
+FACT_KEY = ["workout_id", "member_id", "bd_date"]
+ATTENDANCE_SCHEMA = (
     "workout_id string, member_id string, region string, source string, member string,"
     " site string, site_id string, bd_date date, pax_count int, fng_count int, achievement string,"
-    " lead_flag boolean, ruck_flag boolean, qsource_flag boolean, blackops_flag boolean,"
-    " forge_flag boolean, standard_flag boolean, year_num int, month_num int, day_num int,"
-    " iso_year int, iso_week int, month_name string, day_of_week string, home_site string,"
-    " points string"
+    " points string, lead_flag boolean, ruck_flag boolean, qsource_flag boolean,"
+    " blackops_flag boolean, forge_flag boolean, standard_flag boolean, year_num int,"
+    " month_num int, day_num int, iso_year int, iso_week int, month_name string, day_of_week string"
 )
 
 
 def fact_table(spark: SparkSession, output_dir: str) -> StoredTable:
     """The stored fact, with each report's text, in a folder per calendar year."""
+    schema = f"{ATTENDANCE_SCHEMA}, home_site string, report_text string"
     location = files.join(output_dir, "attendance_fact")
-    return StoredTable(spark, location, f"{FACT_SCHEMA}, report_text string", FACT_KEY, ["year_num"])
+    return StoredTable(spark, location, schema, FACT_KEY, partition_by=["year_num"])
 
 
 def store_fact(sources: FactSources, output_dir: str, run_date: date) -> DataFrame:
@@ -108,9 +109,10 @@ def fact_corrections_merge(
     sources = FactSources.read(spark, data_dir)
     table = fact_table(spark, output_dir)
     if not table.exists():
-        store_fact(replace(sources, corrections=sources.corrections.limit(0)), output_dir, run_date)
+        uncorrected = replace(sources, corrections=no_rows(spark, sources.corrections.schema))
+        store_fact(uncorrected, output_dir, run_date)
     changed = merge_corrections(table, sources.corrections)
-    return changed.select(*FACT_KEY, "region", "member", "bd_date", "lead_flag")
+    return changed.select("workout_id", "member_id", "region", "member", "bd_date", "lead_flag")
 
 
 def fact_csv_handoff(
@@ -124,7 +126,7 @@ def fact_csv_handoff(
     fact = with_report_text(build_fact(sources, run_date), sources.reports)
     folder = export_csv(fact, output_dir or new_folder(spark), "attendance_fact_csv")
     return read_export(spark, folder, fact.schema).selectExpr(
-        *(*FACT_KEY, "member", "site", "bd_date", "pax_count", "lead_flag"),
+        *("workout_id", "member_id", "member", "site", "bd_date", "pax_count", "lead_flag"),
         "length(report_text) AS text_chars",
         "sha2(report_text, 256) AS text_sha256",
     )

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 from muster.functions.kinds import in_regional_database
 from muster.sources import files, tables
 from muster.sources.external import DatabaseServer, conform, read_chat_export, read_hand_kept
+from muster.sources.store import no_rows
 
 # Regions read by one query. This bounds the plan's size and the load on the server.
 _REGIONS_PER_QUERY = 32
@@ -17,7 +18,7 @@ def land_databases(spark: SparkSession, server: DatabaseServer, data_dir: str) -
     # Only names are collected: each database needs a reader of its own.
     regions = sorted(row.region for row in regional.collect())
     for source in tables.REGIONAL_TABLES:
-        spark.createDataFrame([], source.schema).limit(0).write.parquet(source.location(data_dir))
+        no_rows(spark, source.schema).write.parquet(source.location(data_dir))
         for start in range(0, len(regions), _REGIONS_PER_QUERY):
             rows = server.stacked(spark, source, regions[start : start + _REGIONS_PER_QUERY])
             rows.write.mode("append").parquet(source.location(data_dir))

@@ -1,97 +1,134 @@
 """Keeping a stored fact current from newly arrived reports and roster rows.
 
-Only new reports are parsed, only the site days they touch are redone, and only changed rows are
-written. Each batch is one write, labelled with the arrival time it reaches, so the table itself
-records what has been loaded.
+Only new reports are parsed, and only the site days they touch are redone and written. Home sites
+are stored per member and joined in on reading, so a move does not rewrite a member's history.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.dates import instant
-from muster.jobs.fact import FACT_KEY, FACT_SCHEMA
+from muster.jobs.fact import ATTENDANCE_SCHEMA, FACT_KEY
 from muster.operators.joins import lookup
 from muster.plans.fact.attendance import (
     FactSources,
     accept_claims,
-    build_fact,
+    build_attendance,
     claim_from_roster,
     claim_from_text,
 )
-from muster.plans.fact.home_sites import MEMBER, find_home_sites
+from muster.plans.fact.home_sites import find_home_sites, with_home_site
 from muster.plans.fact.roster import SITE_DAY, locate_reports
-from muster.settings import RUN_DATE, UNKNOWN_SITE
+from muster.settings import RUN_DATE
 from muster.sources import files
 from muster.sources.scratch import materialize, new_folder, temporary_folder
 from muster.sources.store import StoredTable
 
 BACKFILL_CUTOFFS = (datetime(2022, 7, 1), datetime(2022, 12, 1), datetime.max)
+
 _LABEL_TIME = "%Y%m%dT%H%M%S.%f"
 
 
-def live_fact_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The refreshed fact. ``first_batch`` is the batch that brought a row; texts are not kept."""
-    location = files.join(output_dir, "attendance_fact_live")
-    return StoredTable(spark, location, f"{FACT_SCHEMA}, first_batch int", FACT_KEY)
+@dataclass(frozen=True)
+class Batch:
+    """A load of everything that arrived before ``until``."""
 
+    number: int
+    until: datetime
 
-def refresh_fact(table: StoredTable, sources: FactSources, until: datetime, run_date: date) -> None:
-    """Load what arrived before ``until`` and is not loaded yet; if that is nothing, do nothing.
+    @property
+    def label(self) -> str:
+        return f"batch-{self.number}-until-{self.until:{_LABEL_TIME}}"
 
-    Changes to the directories and corrections reach only the rows of later batches. A full rebuild
-    picks them up everywhere.
-    """
-    batch, since = 1, None
-    if loaded := table.last_label():
-        _, number, _, moment = loaded.split("-")
-        batch, since = int(number) + 1, datetime.strptime(moment, _LABEL_TIME)
-        if until <= since:
-            return
-    label = f"batch-{batch}-until-{until:{_LABEL_TIME}}"
-    arrived = replace(
-        sources,
-        reports=sources.reports.where(F.col("posted_at") < instant(until)),
-        roster=sources.roster.where(F.col("recorded_at") < instant(until)),
-    )
-    if since is None:
-        table.replace(build_fact(arrived, run_date).withColumn("first_batch", F.lit(batch)), label)
-        return
-    with temporary_folder(table.spark) as folder:
-        touched, fresh = _redo_arrivals(arrived, since, folder)
-        upserts, deletes = _differences(table.read(), touched, fresh, run_date, folder)
-        table.merge(upserts.fillna({"first_batch": batch}), deletes, label)
-
-
-def _redo_arrivals(arrived: FactSources, since: datetime, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The site days that got a new report or roster row, and the fact rows that follow."""
-    new_reports = arrived.reports.where(F.col("posted_at") >= instant(since))
-    new_roster = arrived.roster.where(F.col("recorded_at") >= instant(since))
-    reported = locate_reports(new_reports, arrived.channels).select(SITE_DAY)
-    touched = materialize(new_roster.select(SITE_DAY).union(reported).distinct(), folder)
-    touched_roster = lookup(arrived.roster, touched, SITE_DAY, "semi")
-    claims = claim_from_text(new_reports, arrived.channels).unionByName(
-        claim_from_roster(touched_roster, arrived.reports, arrived.channels)
-    )
-    return touched, materialize(accept_claims(claims, arrived.members, arrived.corrections), folder)
+    @classmethod
+    def from_label(cls, label: str) -> "Batch":
+        _, number, _, until = label.split("-")
+        return cls(int(number), datetime.strptime(until, _LABEL_TIME))
 
 
-def _differences(
-    stored: DataFrame, touched: DataFrame, fresh: DataFrame, run_date: date, folder: str
-) -> tuple[DataFrame, DataFrame]:
-    """The rows to write and to delete so that ``fresh`` replaces the touched days' roster rows."""
-    redone, same_day = touched.withColumn("source", F.lit("roster")), [*SITE_DAY, "source"]
-    stale = lookup(stored.where("source = 'roster'"), touched, SITE_DAY, "semi")
-    incoming = lookup(fresh, stale.select(*FACT_KEY, "first_batch"), FACT_KEY)
-    # Incoming rows have no home site yet, so they differ from the new one like those that moved.
-    rows = lookup(stored, redone, same_day, "anti").unionByName(incoming, allowMissingColumns=True)
-    homes = materialize(find_home_sites(rows, run_date), folder)
-    rehomed = lookup(rows.withColumnRenamed("home_site", "old_home"), homes, MEMBER)
-    upserts = rehomed.fillna({"home_site": UNKNOWN_SITE}).where("NOT home_site <=> old_home")
-    return upserts, lookup(stale, fresh, FACT_KEY, "anti")
+class LiveFact:
+    """The fact, without report texts, with the ``first_batch`` that brought each row.
+
+    A batch stores its home sites under its own label and then merges its rows. That one labelled
+    merge is the record that the batch is loaded, so a stopped batch leaves no visible trace.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        self._spark = spark
+        self._folder = files.join(output_dir, "attendance_fact_live")
+        schema = f"{ATTENDANCE_SCHEMA}, first_batch int"
+        self._rows = StoredTable(spark, files.join(self._folder, "rows"), schema, FACT_KEY)
+
+    def last_batch(self) -> Batch | None:
+        label = self._rows.last_label()
+        return Batch.from_label(label) if label else None
+
+    def read(self) -> DataFrame:
+        batch = self.last_batch()
+        if batch is None:
+            raise FileNotFoundError(f"No batch has been loaded into {self._folder}.")
+        return with_home_site(self._rows.read(), self._home_sites(batch).read())
+
+    def refresh(self, sources: FactSources, until: datetime, run_date: date) -> None:
+        """Load what arrived before ``until``, unless an earlier batch already reached that far.
+
+        Changes to the directories and corrections affect only the rows of later batches. A full
+        rebuild picks them up everywhere.
+        """
+        last = self.last_batch()
+        if last and until <= last.until:
+            return
+        batch = Batch(last.number + 1 if last else 1, until)
+        arrived = replace(
+            sources,
+            reports=sources.reports.where(F.col("posted_at") < instant(until)),
+            roster=sources.roster.where(F.col("recorded_at") < instant(until)),
+        )
+        if last:
+            self._merge(arrived, last.until, batch, run_date)
+        else:
+            rows = build_attendance(arrived).withColumn("first_batch", F.lit(batch.number))
+            self._home_sites(batch).replace(find_home_sites(rows, run_date))
+            self._rows.replace(rows, batch.label)
+
+    def _merge(self, arrived: FactSources, since: datetime, batch: Batch, run_date: date) -> None:
+        """Add the rows of the new reports, and redo the roster rows of every site day touched."""
+        new_reports = arrived.reports.where(F.col("posted_at") >= instant(since))
+        new_roster = arrived.roster.where(F.col("recorded_at") >= instant(since))
+        reported = locate_reports(new_reports, arrived.channels).select(SITE_DAY)
+        site_days = new_roster.select(SITE_DAY).union(reported).dropna().distinct()
+        stored = self._rows.read()
+        with temporary_folder(self._spark) as folder:
+            touched = materialize(site_days, folder)
+            on_those_dates = _date_filter(touched)
+            roster = lookup(arrived.roster.where(on_those_dates), touched, SITE_DAY, "semi")
+            claims = claim_from_text(new_reports, arrived.channels).unionByName(
+                claim_from_roster(roster, arrived.reports.where(on_those_dates), arrived.channels)
+            )
+            fresh = materialize(accept_claims(claims, arrived.members, arrived.corrections), folder)
+            filled = stored.where("source = 'roster'").where(on_those_dates)
+            stale = lookup(filled, touched, SITE_DAY, "semi").select(*FACT_KEY, "first_batch")
+            stale = materialize(stale, folder)
+
+            upserts = lookup(fresh, stale, FACT_KEY).fillna({"first_batch": batch.number})
+            merged = lookup(stored, stale, FACT_KEY, "anti").unionByName(upserts)
+            self._home_sites(batch).replace(find_home_sites(merged, run_date))
+            self._rows.merge(upserts, lookup(stale, fresh, FACT_KEY, "anti"), batch.label)
+
+    def _home_sites(self, batch: Batch) -> StoredTable:
+        location = files.join(self._folder, "home_sites", batch.label)
+        return StoredTable(self._spark, location, "region string, member_id string, home_site string")
+
+
+def _date_filter(rows: DataFrame) -> str:
+    """SQL that keeps just the dates of ``rows``, so that scans can skip all others."""
+    # The calendar bounds this list.
+    dates = [f"DATE '{row.bd_date}'" for row in rows.select("bd_date").distinct().collect()]
+    return f"bd_date IN ({', '.join(dates)})" if dates else "false"
 
 
 def fact_incremental_refresh(
@@ -102,11 +139,11 @@ def fact_incremental_refresh(
     cutoffs: Sequence[datetime] = BACKFILL_CUTOFFS,
 ) -> DataFrame:
     """Load the fact in batches by arrival time, letting late reports displace roster rows."""
-    table = live_fact_table(spark, output_dir or new_folder(spark))
+    fact = LiveFact(spark, output_dir or new_folder(spark))
     sources = FactSources.read(spark, data_dir)
     for until in cutoffs:
-        refresh_fact(table, sources, until, run_date)
-    return table.read().select(
-        *(*FACT_KEY, "region", "source", "site", "bd_date", "pax_count"),
+        fact.refresh(sources, until, run_date)
+    return fact.read().select(
+        *("workout_id", "member_id", "region", "source", "site", "bd_date", "pax_count"),
         *("lead_flag", "standard_flag", "home_site", "first_batch"),
     )

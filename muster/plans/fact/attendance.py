@@ -16,10 +16,9 @@ from muster.functions.kinds import KIND_FLAGS, is_standard
 from muster.operators.grouping import summarize
 from muster.operators.joins import lookup
 from muster.plans.fact.directories import flatten_accounts, with_site_id
-from muster.plans.fact.home_sites import MEMBER, find_home_sites
+from muster.plans.fact.home_sites import MEMBER, find_home_sites, with_home_site
 from muster.plans.fact.reports import explode_tags, with_parsed_text
 from muster.plans.fact.roster import fill_from_roster
-from muster.settings import UNKNOWN_SITE
 from muster.sources.tables import ACCOUNTS, CHANNELS, CORRECTIONS, REPORTS, ROSTER
 
 _DATE_PARTS = "year_num month_num day_num iso_year iso_week month_name day_of_week".split()
@@ -114,14 +113,21 @@ def build_fact(sources: FactSources, run_date: date) -> DataFrame:
     storing all rows and shuffling them again.
     """
     claims = claim_attendance(sources.reports, sources.roster, sources.channels)
-    members = lookup(sources.members, find_home_sites(claims, run_date), MEMBER)
-    return accept_claims(claims, members.fillna({"home_site": UNKNOWN_SITE}), sources.corrections)
+    members = with_home_site(sources.members, find_home_sites(claims, run_date))
+    return accept_claims(claims, members, sources.corrections)
 
 
 def with_report_text(fact: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add ``report_text``. Joined last, a text is shuffled once and not once per attendee."""
-    texts = reports.selectExpr("string(backblast_id) AS workout_id", "report_text")
-    return lookup(fact, texts, ["workout_id"])
+    """Add ``report_text``.
+
+    Joined last, a text is shuffled once and not once per attendee. The merge join leaves the rows
+    in date order, so a writer need not sort them again with their texts, and files skip by date.
+    """
+    texts = reports.selectExpr(
+        "year(bd_date) AS year_num", "bd_date", "string(backblast_id) AS workout_id", "report_text"
+    )
+    joined = fact.join(texts.hint("merge"), ["year_num", "bd_date", "workout_id"], "left")
+    return joined.select(*fact.columns, "report_text")
 
 
 def read_attendance(spark: SparkSession, data_dir: str) -> DataFrame:

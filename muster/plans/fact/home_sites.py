@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from muster.functions.kinds import at_regular_site
 from muster.operators.grouping import summarize
+from muster.operators.joins import lookup
 from muster.settings import HOME_SITE_WEEKS, UNKNOWN_SITE
 
 MEMBER = ["region", "member_id"]
@@ -37,3 +38,8 @@ def find_home_sites(rows: DataFrame, run_date: date) -> DataFrame:
     """The ``home_site`` of those members who have one. Only recent rows are read."""
     visits = summarize(rows.where(counts_for_home(run_date)), [*MEMBER, "site"], posts="count(*)")
     return choose_home_sites(visits, MEMBER).select(*MEMBER, "home_site")
+
+
+def with_home_site(rows: DataFrame, homes: DataFrame) -> DataFrame:
+    """Add the member's ``home_site`` from `find_home_sites`, or 'unknown'."""
+    return lookup(rows, homes, MEMBER).fillna({"home_site": UNKNOWN_SITE})

@@ -37,7 +37,7 @@ def extract_slots(pages: DataFrame) -> DataFrame:
     iso_date = F.regexp_extract(written_date, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0)
     slots = _explode_rows(pages).withColumns(
         {
-            "site": F.expr("substring_index(trim(TRAILING '/' FROM url), '/', -1)"),
+            "site": null_if_empty(F.expr("substring_index(trim(TRAILING '/' FROM url), '/', -1)")),
             "slot_date": iso_date.try_cast("date"),
             "signed_up": null_if_empty(_text(F.get("cells", _LEADER_COLUMN))),
         }

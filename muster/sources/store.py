@@ -16,10 +16,13 @@ from pyspark.sql.types import StructType
 
 from muster.operators.grouping import top_per_group
 from muster.operators.joins import lookup
+from muster.operators.partitioning import scan_size
 from muster.sources import files
 
-# A table is rewritten whole once this many change sets have piled up on its last full copy.
+# A table is rewritten once this many change sets have piled up and amount to this share of its
+# size. So the cost of rewriting stays in proportion to the changes.
 _MAX_CHANGE_SETS = 16
+_MAX_CHANGED_SHARE = 0.25
 _FOLDER_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|changes)(?:-(?P<label>.+))?")
 _OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
@@ -53,6 +56,11 @@ def _complete_versions(spark: SparkSession, location: str) -> Iterator[Version]:
     return (v for v in reversed(_all_versions(spark, location)) if _is_complete(spark, v))
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit lets the optimizer see that, and drop joins with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def next_folder(
     spark: SparkSession, location: str, kind: str = "full", label: str | None = None
 ) -> str:
@@ -87,7 +95,7 @@ class StoredTable:
                 changes = top_per_group(changes, self.key, [F.desc("_file")], places=1)
             parts.append(changes.where("NOT _deleted").select(self._columns()))
         if not parts:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         return reduce(DataFrame.unionByName, parts).select(self._columns())
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
@@ -112,7 +120,7 @@ class StoredTable:
             removed = deletes.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removed, allowMissingColumns=True)
         self._save(changes.write, "changes", label)
-        if sum(not version.is_full for version in self._current()) >= _MAX_CHANGE_SETS:
+        if self._is_due_for_rewrite():
             self.replace(self.read())
 
     def insert(self, rows: DataFrame) -> None:
@@ -162,6 +170,14 @@ class StoredTable:
                 break
         return current
 
+    def _is_due_for_rewrite(self) -> bool:
+        current = self._current()
+        change_sets = [version for version in current if not version.is_full]
+        if len(change_sets) < _MAX_CHANGE_SETS:
+            return False
+        size = sum(scan_size(self._scan(version.folder)) for version in current if version.is_full)
+        return scan_size(self._scan_changes(change_sets)) >= _MAX_CHANGED_SHARE * size
+
     def _columns(self) -> list[str]:
         return self.struct().fieldNames()
 

@@ -8,7 +8,7 @@ import pytest
 
 from muster import queries
 from muster.jobs.fact import fact_table
-from muster.jobs.refresh import live_fact_table, refresh_fact
+from muster.jobs.refresh import Batch, LiveFact
 from muster.plans.fact.attendance import FactSources, build_fact
 from muster.settings import RUN_DATE, Period
 from muster.sources.store import read_published
@@ -77,29 +77,29 @@ def test_region_reports_read_the_stored_fact(spark, club, empty_dir, out):
 
 
 def test_late_rows_displace_and_update_stored_ones(spark, club, out):
-    table, sources = live_fact_table(spark, out), FactSources.read(spark, club)
-    refresh_fact(table, sources, datetime(2022, 12, 10), RUN_DATE)
+    table, sources = LiveFact(spark, out), FactSources.read(spark, club)
+    table.refresh(sources, datetime(2022, 12, 10), RUN_DATE)
     early = [
         ("hill:2022-12-05", "Cy", 1, False, "ao-hill"),
         ("lake:2022-11-06", "Dee", 1, False, "unknown"),
         ("lake:2022-12-06", "Bob", 1, False, "ao-lake"),
     ]
     with stopping_at_write(1), pytest.raises(Stop):
-        refresh_fact(table, sources, datetime(2023, 1, 1), RUN_DATE)
+        table.refresh(sources, datetime(2023, 1, 1), RUN_DATE)
     assert essentials(table.read()) == early
 
     for until in (datetime(2023, 1, 1), datetime(2023, 1, 1), datetime(2022, 12, 10)):
-        refresh_fact(table, sources, until, RUN_DATE)
+        table.refresh(sources, until, RUN_DATE)
     assert essentials(table.read()) == FACT
     batches = table.read().select("workout_id", "member_id", "first_batch")
     assert [batch for *_, batch in tuples(batches)] == [2, 2, 1, 1, 2]
-    assert table.last_label().startswith("batch-2-until-20230101")
+    assert table.last_batch() == Batch(2, datetime(2023, 1, 1))
 
 
 def test_every_batch_leaves_what_a_rebuild_would(spark, messy_dir, out):
-    table, sources = live_fact_table(spark, out), FactSources.read(spark, messy_dir)
+    table, sources = LiveFact(spark, out), FactSources.read(spark, messy_dir)
     for until in (datetime(2022, 11, 20), datetime(2022, 12, 20, 12), datetime(2023, 1, 20)):
-        refresh_fact(table, sources, until, until.date())
+        table.refresh(sources, until, until.date())
         arrived = replace(
             sources,
             reports=sources.reports.where(f"posted_at < TIMESTAMP_NTZ '{until}'"),
