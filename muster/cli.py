@@ -86,7 +86,8 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in _COMMANDS.items():
         text = inspect.getdoc(function)
-        _add_options(commands.add_parser(name, help=text.split("\n")[0], description=text), function)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        _add_options(command, function)
     return parser
 
 
@@ -95,7 +96,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = vars(build_parser().parse_args(argv))
     function = _COMMANDS[given["command"]]
     accepted = inspect.signature(function).parameters
-    arguments = {name: value for name, value in given.items() if name in accepted and value is not None}
+    arguments = {name: given[name] for name in accepted if given.get(name) is not None}
     result = function(build_session(f"muster {function.__name__}"), **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

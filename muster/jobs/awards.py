@@ -67,7 +67,8 @@ def announce_awards(
     pending = outbox.absent(address(granted, "award", year, run_date))
     earlier = outbox.read().where((F.col("kind") == "award") & (F.col("run_date") == run_date))
     messages = pending.select(earlier.columns)
-    outbox.merge(messages.unionByName(count_messages(earlier.union(messages), fact, "awards", run_date)))
+    summaries = count_messages(earlier.union(messages), fact, "awards", run_date)
+    outbox.merge(messages.unionByName(summaries))
     return pending.select(*AWARD, "region", "name", "verb", "award_no", "message")
 
 
@@ -104,10 +105,10 @@ def award_ledger_upsert(
     year: int = AWARD_YEAR,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """Merge new awards into the stored ledger, export it as CSV with a column per code, and list it.
+    """Merge new awards into the stored ledger, and export it as CSV with a column per code.
 
     The same awards are merged twice, as a retried run would do; the second merge adds nothing.
-    ``is_new`` tells awards granted here from imported ones.
+    Returns the ledger; ``is_new`` tells awards granted here from imported ones.
     """
     output_dir = output_dir or new_folder(spark)
     ledger = open_ledger(spark, data_dir, output_dir, year)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from muster.jobs.awards import grant_awards
 from muster.jobs.digest import queue_digests
 from muster.jobs.fact import store_fact
-from muster.jobs.outbox import MESSAGE_SCHEMA, outbox_table
+from muster.jobs.outbox import message_table, outbox_table
 from muster.plans.fact.attendance import FactSources
 from muster.settings import AWARD_YEAR, RUN_DATE
 from muster.sources import files
@@ -25,16 +25,16 @@ Sender = Callable[[DataFrame], None]
 
 
 def log_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, files.join(output_dir, "delivery_log"), MESSAGE_SCHEMA, ["message_id"])
+    return message_table(spark, files.join(output_dir, "delivery_log"))
 
 
 def folder_sender(spark: SparkSession, folder: str) -> Sender:
     """A sender that stands in for the chat service by keeping the messages, by id, in a table."""
-    return StoredTable(spark, folder, MESSAGE_SCHEMA, ["message_id"]).merge
+    return message_table(spark, folder).merge
 
 
 def client_sender(connect: Callable[[], Callable[[Row], object]]) -> Sender:
-    """A sender for a chat client. Each task calls ``connect`` once, and what it gets per message."""
+    """A sender for a chat client. In each task, ``connect`` gives the function that posts a row."""
 
     def post_all(messages: Iterable[Row]) -> None:
         post = connect()
@@ -89,4 +89,5 @@ def notification_delivery(
     queue_digests(fact, SITE_LEADERS.read(spark, data_dir), output_dir, run_date)
     grant_awards(fact, data_dir, output_dir, year, run_date)
     deliver(spark, output_dir, sender, stop_after=1)
-    return deliver(spark, output_dir, sender).select("region", "kind", "subject", "items", "message")
+    log = deliver(spark, output_dir, sender)
+    return log.select("region", "kind", "subject", "items", "message")

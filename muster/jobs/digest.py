@@ -70,11 +70,13 @@ def queue_digests(
     """
     digests = compose_digests(assess_members(fact, run_date, thresholds), site_leaders)
     digests = publish(digests, output_dir, f"digests/{run_date}")
-    counted = digests.selectExpr("*", "bigint(size(lapsed) + size(idle)) AS items")
+    counted = digests.selectExpr(
+        "*", "recipient_id AS subject", "bigint(size(lapsed) + size(idle)) AS items"
+    )
     leaders = counted.select("region", "recipient_id", "leader_name", "items")
     publish(leaders, output_dir, f"digest_summary/{run_date}")
 
-    messages = address(counted.withColumnRenamed("recipient_id", "subject"), "digest", run_date, run_date)
+    messages = address(counted, "digest", run_date, run_date)
     summaries = count_messages(messages, fact, "digests", run_date)
     outbox = outbox_table(fact.sparkSession, output_dir)
     earlier = outbox.read().where((F.col("kind") == "digest") & (F.col("run_date") == run_date))

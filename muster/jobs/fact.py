@@ -78,7 +78,9 @@ def attendance_fact(
     return store_fact(sources, output_dir, run_date).drop("points", "report_text")
 
 
-def member_directory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def member_directory(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the chat accounts as a flat table, with the name shown for each."""
     members = flatten_accounts(ACCOUNTS.read(spark, data_dir))
     return publish(members, output_dir or new_folder(spark), "member_directory")

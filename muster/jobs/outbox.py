@@ -13,14 +13,19 @@ from muster.operators.grouping import summarize
 from muster.sources import files
 from muster.sources.store import StoredTable
 
-MESSAGE_SCHEMA = (
+_MESSAGE_SCHEMA = (
     "message_id string, run_date date, region string, kind string, subject string, items bigint,"
     " message string"
 )
 
 
+def message_table(spark: SparkSession, location: str) -> StoredTable:
+    """A table of messages. A digest's ``subject`` is its recipient, its ``items`` its entries."""
+    return StoredTable(spark, location, _MESSAGE_SCHEMA, ["message_id"])
+
+
 def outbox_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, files.join(output_dir, "outbox"), MESSAGE_SCHEMA, ["message_id"])
+    return message_table(spark, files.join(output_dir, "outbox"))
 
 
 def address(rows: DataFrame, kind: str, occasion: object, run_date: date) -> DataFrame:
@@ -40,6 +45,7 @@ def count_messages(messages: DataFrame, fact: DataFrame, subject: str, run_date:
     counts = summarize(
         none.union(messages.selectExpr("region", "1 AS items")), ["region"], items="sum(items)"
     )
-    text = F.format_string(f"Run of {run_date} finished for %s. Number of {subject}: %d.", *counts)
+    wording = f"Run of {run_date} finished for %s. Number of {subject}: %d."
+    text = F.format_string(wording, "region", "items")
     summaries = counts.withColumns({"subject": F.lit(subject), "message": text})
     return address(summaries, "summary", run_date, run_date)

@@ -30,6 +30,7 @@ from muster.sources.store import StoredTable
 
 BACKFILL_CUTOFFS = (datetime(2022, 7, 1), datetime(2022, 12, 1), datetime.max)
 
+_HOME_SCHEMA = "region string, member_id string, home_site string"
 _LABEL_TIME = "%Y%m%dT%H%M%S.%f"
 
 
@@ -121,7 +122,7 @@ class LiveFact:
 
     def _home_sites(self, batch: Batch) -> StoredTable:
         location = files.join(self._folder, "home_sites", batch.label)
-        return StoredTable(self._spark, location, "region string, member_id string, home_site string")
+        return StoredTable(self._spark, location, _HOME_SCHEMA)
 
 
 def _date_filter(rows: DataFrame) -> str:

@@ -36,7 +36,7 @@ def cross_region_post_counts(
     year: int = COMPARISON_YEAR,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """Export as CSV an ISO year's posts per name and kind: at home, in other regions and in total."""
+    """Export as CSV an ISO year's posts per name and kind: at home, away and in total."""
     output_dir = output_dir or new_folder(spark)
     fact = load_fact(spark, data_dir, output_dir, run_date)
     counts = count_home_and_away(fact, NAMED_POSTS.read(spark, data_dir), year)
@@ -47,7 +47,8 @@ def all_regions_union(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = STUDY_DATES
 ) -> DataFrame:
     """Store the workouts of all regional databases as one table, without the mistyped dates."""
-    combined = combine_regions(WORKOUTS.read(spark, data_dir), DATABASES.read(spark, data_dir), period)
+    workouts, databases = WORKOUTS.read(spark, data_dir), DATABASES.read(spark, data_dir)
+    combined = combine_regions(workouts, databases, period)
     return publish(combined, output_dir or new_folder(spark), "all_workouts")
 
 

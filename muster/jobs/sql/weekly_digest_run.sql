@@ -22,10 +22,12 @@ SELECT region, recipient_id, leader_name, lapsed, idle,
        concat('Hello ', coalesce(leader_name, 'site leader'),
               ', here is this week''s news about the members of your site.',
               CASE WHEN len(lapsed) > 0 THEN
-                  E'\n\nNot seen lately, and worth a message:\n- ' || array_to_string(lapsed, E'\n- ')
+                  E'\n\nNot seen lately, and worth a message:\n- '
+                  || array_to_string(lapsed, E'\n- ')
               END,
               CASE WHEN len(idle) > 0 THEN
-                  E'\n\nComing regularly, and due to lead:\n- ' || array_to_string(idle, E'\n- ')
+                  E'\n\nComing regularly, and due to lead:\n- '
+                  || array_to_string(idle, E'\n- ')
               END) AS message
 FROM lists
 JOIN names USING (region, recipient_id)

@@ -96,7 +96,7 @@ def leader_suggestions(
     period: Period = HELD_OUT_WEEKS,
     places: int = 3,
 ) -> DataFrame:
-    """For each active site, three members likely to lead there in ``period``, from earlier posts."""
+    """For each active site, three members likely to lead there, judged by their earlier posts."""
     output_dir = output_dir or new_folder(spark)
     roster = ROSTER.read(spark, data_dir)
     history = weigh_history(roster, period.first - timedelta(days=1))

@@ -82,7 +82,7 @@ def measure_categories(predictions: DataFrame) -> DataFrame:
 def report_category_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """The kind of each report posted after ``cutoff``, as its body suggests and as the rules say."""
+    """The kind of each report posted after the cut-off, by its body and by the rules."""
     output_dir = output_dir or new_folder(spark)
     reports = materialize(label_reports(REPORTS.read(spark, data_dir)))
     is_known = F.col("posted_at") <= instant(datetime.combine(cutoff, time.max))

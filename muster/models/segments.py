@@ -35,7 +35,10 @@ def with_segments(habits: DataFrame, segments: int) -> DataFrame:
     if habits.isEmpty():
         return habits.withColumn("segment", F.lit(0))
     points = habits.withColumn("features", array_to_vector(F.array(*HABIT)))
-    learner = KMeans(k=segments, predictionCol="segment", maxIter=40, tol=1e-3, seed=1)
+    # Only the row solver copes with fewer distinct habits than segments.
+    learner = KMeans(
+        k=segments, predictionCol="segment", maxIter=40, tol=1e-3, seed=1, solver="row"
+    )
     return learner.fit(points).transform(points).drop("features")
 
 

@@ -8,7 +8,7 @@ from muster.sources.store import next_folder, publish
 
 
 def store_model(spark: SparkSession, model: Model, output_dir: str, name: str) -> Model:
-    """Save ``model`` as the next version of ``name`` and load it, so that scores match the files."""
+    """Save ``model`` as the next version of ``name``, and return it as loaded from there."""
     folder = next_folder(spark, files.join(output_dir, "models", name))
     model.write().save(folder)
     return type(model).load(folder)

@@ -28,7 +28,7 @@ _PRIOR_WORKOUTS = 1
 
 
 def fit_turnout(history: DataFrame, cutoff: date) -> DataFrame:
-    """The model: ``weight`` and weighted ``total`` of log counts at each ``depth`` of the levels."""
+    """The model: ``weight`` and weighted ``total`` of log counts at each level's ``depth``."""
     weighted = history.where("pax_count > 0").select(
         "*",
         *date_parts("iso_day"),
@@ -45,7 +45,8 @@ def with_forecast(site_days: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``forecast`` to rows with a region, a site and a date."""
     overall = model.where("depth = 0").select(F.try_divide("total", "weight")).scalar()
     rows = site_days.select("*", *date_parts("iso_day"), F.nvl(overall, F.lit(0.0)).alias("level"))
-    drawn = F.expr(f"nvl((total + {_PRIOR_WORKOUTS} * level) / (weight + {_PRIOR_WORKOUTS}), level)")
+    own_level = f"(total + {_PRIOR_WORKOUTS} * level) / (weight + {_PRIOR_WORKOUTS})"
+    drawn = F.expr(f"nvl({own_level}, level)")
     for depth in range(1, len(_LEVELS) + 1):
         key = _LEVELS[:depth]
         sums = model.where(F.col("depth") == depth).select(*key, "weight", "total")

@@ -9,9 +9,9 @@ from muster.operators.joins import lookup
 
 
 def summarize(rows: DataFrame, by: Sequence[Column | str], /, **figures: Column | str) -> DataFrame:
-    """``groupBy(...).agg(...)`` with each figure named by its keyword and given as SQL or column."""
+    """``groupBy(...).agg(...)``, with each figure, SQL or a column, named by its keyword."""
     columns = [
-        (F.expr(figure) if isinstance(figure, str) else figure).alias(name)
+        F.expr(f"{figure} AS `{name}`") if isinstance(figure, str) else figure.alias(name)
         for name, figure in figures.items()
     ]
     return rows.groupBy(*by).agg(*columns)

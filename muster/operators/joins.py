@@ -15,6 +15,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     task. Joining on the key's hash as well restores both conditions, and lets the merge sort
     compare a number first. No broadcast is forced; Spark chooses one if it finds ``table`` small.
     """
+    for key in on:
+        if rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString():
+            raise TypeError(f"{key} must have one type on both sides, or its hashes would differ.")
     route = F.xxhash64(*on)
     routed = table.withColumn("_route", route)
     return rows.withColumn("_route", route).join(routed, ["_route", *on], how).drop("_route")

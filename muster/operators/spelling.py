@@ -32,6 +32,7 @@ def within_one_edit(written: DataFrame, known: DataFrame, scope: str) -> DataFra
 
 def _deletions(names: DataFrame, scope: str, name: str) -> DataFrame:
     """A row for the name without each of its characters, and one for the whole name."""
-    return names.selectExpr(scope, name, f"explode(sequence(0, length({name}))) AS kept").selectExpr(
+    positions = names.selectExpr(scope, name, f"explode(sequence(0, length({name}))) AS kept")
+    return positions.selectExpr(
         scope, name, f"xxhash64(left({name}, kept) || substr({name}, kept + 2)) AS deletion"
     )

@@ -107,6 +107,22 @@ def automatic_achievements(spark: SparkSession, data_dir: str, year: int = AWARD
     return apply_rules(profile_year(read_attendance(spark, data_dir), year))
 
 
+def award_progress(spark: SparkSession, data_dir: str, year: int = AWARD_YEAR) -> DataFrame:
+    """For each thing a member has begun to count up, the next award and how much is missing."""
+
+    def while_next(rule: Rule) -> str:
+        ladder = [other.threshold for other in RULES if other.measure == rule.measure]
+        start = max([step for step in ladder if step < rule.threshold], default=1)
+        return f"if({rule.measure.final} >= {start}, {rule.measure.final}, NULL)"
+
+    return (
+        profile_year(read_attendance(spark, data_dir), year)
+        .select("member_id", "region", _against_rules(RULES, [while_next(rule) for rule in RULES]))
+        .where("measure < threshold")
+        .selectExpr(*_ACHIEVEMENT, "measure", "threshold", "threshold - measure AS missing")
+    )
+
+
 def manual_achievements(spark: SparkSession, data_dir: str, year: int = AWARD_YEAR) -> DataFrame:
     """Achievements granted by a tag in a report, and whether the catalogue knows the tag."""
     codes = CATALOGUE.read(spark, data_dir).selectExpr("code", "true AS in_catalogue").distinct()
@@ -124,19 +140,19 @@ def achievements_wide(
     shown = collect_tags(fact, year).where(F.col("code").isin(*codes))
     tags = summarize(shown, ["member_id"], tags="collect_set(code)")
     by_rule = {rule.code: f"{rule.measure.final} >= {rule.threshold}" for rule in RULES}
-    flags = [
-        F.coalesce(F.expr(by_rule.get(code, "false")) | F.array_contains("tags", code), F.lit(False))
-        for code in codes
-    ]
-    return lookup(profile_year(fact, year), tags, ["member_id"]).select(
-        *NAMED_MEMBER, *(flag.alias(f"has_{code}") for flag, code in zip(flags, codes))
-    )
+
+    def has(code: str) -> Column:
+        by_tag = F.array_contains("tags", code).eqNullSafe(True)
+        return (F.expr(by_rule.get(code, "false")) | by_tag).alias(f"has_{code}")
+
+    members = lookup(profile_year(fact, year), tags, ["member_id"])
+    return members.select(*NAMED_MEMBER, *map(has, codes))
 
 
 def achievement_earned_dates(
     spark: SparkSession, data_dir: str, year: int = AWARD_YEAR
 ) -> DataFrame:
-    """The day each automatic achievement was earned, ranked by who in the region got there first."""
+    """The day each automatic achievement was earned, and who in the region got there first."""
     dated = materialize(date_achievements(read_attendance(spark, data_dir), year))
     ranked = with_rank(dated, ["region", "code"], "earned_on", "region_rank")
     return ranked.selectExpr(*_ACHIEVEMENT, "earned_on", "int(region_rank) AS region_rank")

@@ -34,7 +34,7 @@ def _side_by_side(earned: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def number_new_awards(earned: DataFrame, held: DataFrame) -> DataFrame:
-    """The awards earned but not held. ``award_no`` counts on from those held, in catalogue order."""
+    """Awards earned but not held. ``award_no`` counts on from those held, in catalogue order."""
     held_first = Window.partitionBy("member_id").orderBy(F.desc_nulls_last("held"), "list_pos")
     numbered = _side_by_side(earned, held).withColumn("award_no", F.row_number().over(held_first))
     return numbered.where("held IS NULL").select(*AWARD, "region", "name", "verb", "award_no")

@@ -21,12 +21,12 @@ _MONTH_FIGURES = [*_SITE_FIGURES, "places_led", "qsource_posts", "blackops_posts
 
 
 def keep_year(fact: DataFrame, year: int) -> DataFrame:
-    """A calendar year's rows. The dates prune the source scans, the number a stored fact's folders."""
+    """A calendar year's rows: by date for the source scans, and by number for a stored fact."""
     return fact.where(within(Period.calendar_year(year))).where(f"year_num = {year:d}")
 
 
 def tally(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count posts, leads and sites per group: first per site, so that sites need no distinct count."""
+    """Count posts, leads and sites per group. Counting per site first spares distinct counts."""
     per_site = summarize(
         rows,
         [*by, "site_id"],

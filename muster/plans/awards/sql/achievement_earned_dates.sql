@@ -2,7 +2,8 @@
 WITH so_far AS (
     SELECT d.member_id, d.region, d.bd_date,
            count(*) FILTER (r.qsource_flag) AS qsource_year,
-           count(*) FILTER (r.qsource_flag AND r.month_num = d.month_num) AS qsource_posts_month_max,
+           count(*) FILTER (r.qsource_flag AND r.month_num = d.month_num)
+               AS qsource_posts_month_max,
            count(*) FILTER (r.is_lead AND r.month_num = d.month_num) AS leads_month_max,
            count(*) FILTER (r.is_lead AND yearweek(r.bd_date) = yearweek(d.bd_date))
                AS leads_week_max,

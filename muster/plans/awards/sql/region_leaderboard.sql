@@ -6,7 +6,8 @@ WITH scores AS (
     FROM member_year_profile
 )
 SELECT region, board,
-       (row_number() OVER (PARTITION BY region, board ORDER BY score DESC, member_id))::INT AS place,
+       (row_number() OVER (PARTITION BY region, board ORDER BY score DESC, member_id))::INT
+           AS place,
        member_id, member, score
 FROM scores
 WHERE score > 0

@@ -23,7 +23,7 @@ def link_accounts(accounts: DataFrame) -> DataFrame:
             folded("profile.real_name").alias("name"),
             folded(before_bracket("profile.display_name")).alias("nickname"),
         )
-        .selectExpr("member_id AS a", "explode(array(array(email), array(name, nickname))) AS trait")
+        .selectExpr("member_id AS a", "stack(2, array(email), array(name, nickname)) AS trait")
         .where("forall(trait, part -> part != '')")
     )
     firsts = summarize(traits, ["trait"], b="min(a)", bearers="count(*)").where("bearers > 1")
@@ -36,7 +36,7 @@ def cluster_accounts(accounts: DataFrame) -> DataFrame:
     people = lookup(accounts.select("member_id", "region"), components, ["member_id"])
     people = people.withColumn("person_id", F.coalesce("component", "member_id"))
     sizes = summarize(people, ["person_id"], accounts="count(*)", regions="count(DISTINCT region)")
-    return lookup(people, sizes, ["person_id"]).select("member_id", "person_id", "accounts", "regions")
+    return lookup(people, sizes, ["person_id"]).select("member_id", *sizes.columns)
 
 
 def member_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

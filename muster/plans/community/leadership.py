@@ -43,10 +43,12 @@ def trace_lineage(roster: DataFrame, period: Period) -> DataFrame:
 
 
 def leader_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's members scored by who turns up when they lead; a region's scores add up to 1."""
+    """Members scored by who turns up when they lead. A region's scores add up to 1."""
     return rank_influence(ROSTER.read(spark, data_dir))
 
 
-def leader_lineage(spark: SparkSession, data_dir: str, period: Period = PLAUSIBLE_DATES) -> DataFrame:
+def leader_lineage(
+    spark: SparkSession, data_dir: str, period: Period = PLAUSIBLE_DATES
+) -> DataFrame:
     """Who led each member's first workout, traced back to the region's founders."""
     return trace_lineage(ROSTER.read(spark, data_dir), period)

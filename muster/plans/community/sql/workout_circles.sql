@@ -10,7 +10,8 @@ WITH RECURSIVE posts AS (
 ), reached(region, member_id, via) AS (
     SELECT region, member_id, member_id FROM roster_posts
     UNION
-    SELECT r.region, member_id, other FROM reached r JOIN links l ON l.region = r.region AND one = via
+    SELECT r.region, member_id, other
+    FROM reached r JOIN links l ON l.region = r.region AND one = via
 ), circles AS (
     SELECT region, member_id, min(via) AS circle_id FROM reached GROUP BY ALL
 )

@@ -31,7 +31,9 @@ def backfill_home_sites(fact: DataFrame, last_day: date, weeks: int) -> DataFram
     all_weeks = range(weeks + 1)
     posts = fact.withColumn("week", F.expr(f"int(ceil(datediff(bd_date, {first_day}) / 7))"))
     counts = at_regular_site() & F.col("week").between(1 - HOME_SITE_WEEKS, weeks)
-    in_window = (f"sum(int(week > {week - HOME_SITE_WEEKS} AND week <= {week}))" for week in all_weeks)
+    in_window = (
+        f"sum(int(week > {week - HOME_SITE_WEEKS} AND week <= {week}))" for week in all_weeks
+    )
     visits = summarize(
         posts,
         [*MEMBER, F.when(counts, F.col("site")).alias("site")],

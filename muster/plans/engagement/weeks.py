@@ -18,7 +18,8 @@ from muster.sources.scratch import materialize
 def count_member_weeks(fact: DataFrame, *carried: str, **figures: str) -> DataFrame:
     """``posts`` and ``first_date`` per member and week with a post, stored for repeated use."""
     week = [*MEMBER, *carried, *date_parts("week_monday")]
-    return materialize(summarize(fact, week, posts="count(*)", first_date="min(bd_date)", **figures))
+    counts = summarize(fact, week, posts="count(*)", first_date="min(bd_date)", **figures)
+    return materialize(counts)
 
 
 def list_region_weeks(member_weeks: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def with_parsed_text(reports: DataFrame) -> DataFrame:
 
 
 def with_tags(parsed: DataFrame) -> DataFrame:
-    """Add the ids of ``attendees`` and ``leaders``. A leader attends even if not on the PAX line."""
+    """Add the ids of ``attendees`` and ``leaders``. A leader always counts as attending."""
     return parsed.withColumns(
         {
             "attendees": tagged_ids(F.concat_ws("", "pax_list", "q_list")),

@@ -17,7 +17,7 @@ from muster.sources import tables
 
 
 def check_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row that says how far ``key`` is from unique. Rows with a null in it are counted apart."""
+    """One row on how far ``key`` is from unique. Rows with a null in it are counted apart."""
     complete = " AND ".join(f"{column} IS NOT NULL" for column in key)
     keys = summarize(rows, key, copies="count(*)").selectExpr("copies", f"{complete} AS complete")
     return summarize(
@@ -58,7 +58,7 @@ def join_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Site names and ids that match no public channel, so that their posts drop out of site figures.
+    """Site names and ids that match no public channel; their posts drop out of site figures.
 
     A name that only differs from a channel's in case or outer spaces gets that as a ``suggestion``.
     """
@@ -75,7 +75,8 @@ def unmatched_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     key = ["region", "by_id", "site_ref"]
     used = reduce(DataFrame.union, mentions).where("site_ref IS NOT NULL")
     channels = _index_by_id_and_name(tables.CHANNELS.read(spark, data_dir))
-    unmatched = lookup(summarize(used, ["source", *key], row_count="count(*)"), channels, key, "anti")
+    counted = summarize(used, ["source", *key], row_count="count(*)")
+    unmatched = lookup(counted, channels, key, "anti")
     names = channels.where("NOT by_id").selectExpr(
         "region", "by_id", "site AS tidied", "site AS suggestion"
     )
@@ -92,7 +93,8 @@ def actual_site_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     special = F.col("site").isin([rule.site for rule in KIND_RULES.values()])
     line = field("report_text", "ao", "location", "where").alias("site_line")
-    lines = tables.REPORTS.read(spark, data_dir).where(special).select("backblast_id", "region", line)
+    reports = tables.REPORTS.read(spark, data_dir)
+    lines = reports.where(special).select("backblast_id", "region", line)
     is_tag = F.col("site_line").startswith("<#")
     tagged_id = F.regexp_extract("site_line", r"\A<#([^|>]*)", 1)
     typed_name = F.lower(F.regexp_replace("site_line", r"\A#", ""))

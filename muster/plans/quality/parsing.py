@@ -9,16 +9,17 @@ from muster.operators.grouping import summarize
 from muster.operators.joins import lookup
 from muster.operators.spelling import within_one_edit
 from muster.plans.fact.directories import flatten_accounts
-from muster.plans.fact.reports import with_parsed_text, with_tags
+from muster.plans.fact.reports import explode_tags, with_parsed_text, with_tags
+from muster.plans.fact.roster import POST, SITE_DAY, locate_reports
 from muster.sources.scratch import materialize
-from muster.sources.tables import ACCOUNTS, NAMED_POSTS, REPORTS
+from muster.sources.tables import ACCOUNTS, CHANNELS, NAMED_POSTS, REPORTS, ROSTER
 
 # Shorter pieces of an attendee line are filler such as "and".
 _SHORTEST_NAME = 4
 
 
 def match_written_names(reports: DataFrame, members: DataFrame) -> DataFrame:
-    """The plain names on each attendee line, matched to the region's members up to one typing error.
+    """The plain names on each attendee line, matched to the region's members up to one typo.
 
     ``candidates`` counts the closest members; ``member_id`` is given only if there is just one.
     """
@@ -78,10 +79,31 @@ def report_parse_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attendees tagged in the reports against those the database recorded, per recorded site day."""
+    """Attendees tagged in the reports against those the database recorded, per site day."""
     day = ["region", "site", "bd_date"]
     posts = NAMED_POSTS.read(spark, data_dir).where("site IS NOT NULL AND bd_date IS NOT NULL")
     reports = with_tags(with_parsed_text(REPORTS.read(spark, data_dir)))
     recorded = summarize(posts, day, recorded="count(pax)")
     extracted = summarize(reports, day, extracted="nullif(sum(size(attendees)), 0)")
-    return recorded.join(extracted, day, "left").selectExpr("*", "extracted - recorded AS difference")
+    compared = recorded.join(extracted, day, "left")
+    return compared.selectExpr("*", "extracted - recorded AS difference")
+
+
+def roster_report_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On site days that have both, the members whom only the roster or only the reports name.
+
+    The fact trusts the reports, so the posts ``found_in`` the roster alone count for no award.
+    """
+    reports, channels = REPORTS.read(spark, data_dir), CHANNELS.read(spark, data_dir)
+    roster = ROSTER.read(spark, data_dir).dropna(subset=POST)
+    tags = explode_tags(locate_reports(with_parsed_text(reports), channels))
+    sightings = roster.selectExpr(*POST, "true AS on_roster").union(tags.selectExpr(*POST, "false"))
+    one_sided = summarize(
+        sightings,
+        POST,
+        found_in="""CASE WHEN every(on_roster) THEN 'roster'
+                         WHEN every(NOT on_roster) THEN 'report' END""",
+    ).where("found_in IS NOT NULL")
+    reported_days = locate_reports(reports, channels).select(SITE_DAY).distinct()
+    shared_days = roster.select(SITE_DAY).distinct().join(reported_days, SITE_DAY)
+    return lookup(one_sided, shared_days, SITE_DAY, "inner")

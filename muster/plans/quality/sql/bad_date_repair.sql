@@ -4,7 +4,8 @@ WITH implausible AS (
     WHERE bd_date IS NULL OR bd_date NOT BETWEEN posted_on - 60 AND posted_on
 ), tried AS (
     SELECT *, (SELECT max(posted_on - delay::INT) FROM range(61) AS delays(delay)
-               WHERE strftime(posted_on - delay::INT, '%m%d') = strftime(bd_date, '%m%d')) AS same_day
+               WHERE strftime(posted_on - delay::INT, '%m%d') = strftime(bd_date, '%m%d'))
+                  AS same_day
     FROM implausible
 )
 SELECT backblast_id, region, bd_date,

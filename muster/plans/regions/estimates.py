@@ -17,6 +17,11 @@ _QUANTILE_ACCURACY = 2000
 _PERCENTILES = (25, 50, 90, 99)
 
 
+def _in_both_scopes(rows: DataFrame) -> DataFrame:
+    """Each row twice: with its region as ``scope``, and for all regions together."""
+    return rows.withColumn("scope", F.explode(F.array("region", F.lit(EVERYTHING))))
+
+
 def sketch_members(roster: DataFrame, per: str) -> DataFrame:
     """``roster_rows`` and a ``sketch`` of the members per region and date part ``per``."""
     return summarize(
@@ -30,11 +35,10 @@ def sketch_members(roster: DataFrame, per: str) -> DataFrame:
 
 def merge_monthly_sketches(monthly: DataFrame) -> DataFrame:
     """Unique posters per month, year and all time, for each region and for all together."""
-    periods = f"date_format(month_start, 'yyyy-MM'), date_format(month_start, 'yyyy'), '{EVERYTHING}'"
+    month, year = (F.date_format("month_start", pattern) for pattern in ("yyyy-MM", "yyyy"))
+    periods = F.explode(F.array(month, year, F.lit(EVERYTHING)))
     return summarize(
-        monthly.selectExpr("*", f"explode(array(region, '{EVERYTHING}')) AS scope").selectExpr(
-            "*", f"explode(array({periods})) AS period"
-        ),
+        _in_both_scopes(monthly).withColumn("period", periods),
         ["scope", "period"],
         roster_rows="sum(roster_rows)",
         unique_posters="hll_sketch_estimate(hll_union_agg(sketch))",
@@ -63,15 +67,14 @@ def approx_turnout_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         WORKOUTS.read(spark, data_dir)
         .where(in_regional_database())
         .where("bd_date IS NOT NULL AND pax_count IS NOT NULL")
-        .selectExpr("bd_date", "pax_count", f"explode(array(region, '{EVERYTHING}')) AS scope")
     )
     shares = [percentile / 100 for percentile in _PERCENTILES]
     groups = summarize(
-        counts,
+        _in_both_scopes(counts),
         ["scope", *date_parts("year_num")],
         workouts="count(*)",
         max_pax="max(pax_count)",
         quantiles=F.percentile_approx("pax_count", shares, _QUANTILE_ACCURACY),
     )
-    named = (f"quantiles[{index}] AS p{percentile}" for index, percentile in enumerate(_PERCENTILES))
+    named = (f"quantiles[{index}] AS p{percent}" for index, percent in enumerate(_PERCENTILES))
     return groups.selectExpr("*", *named).drop("quantiles")

@@ -53,7 +53,9 @@ def balance_factors(workouts: DataFrame, iterations: int) -> DataFrame:
         .where("factor > 0")
         .select("region", "kind", day_name(F.col("iso_day")).alias("label"), "factor")
     )
-    of_sites = fit_sites(before_last).selectExpr("region", "'site' AS kind", "site AS label", "factor")
+    of_sites = fit_sites(before_last).selectExpr(
+        "region", "'site' AS kind", "site AS label", "factor"
+    )
     return of_sites.unionByName(of_weekdays)
 
 

@@ -28,12 +28,11 @@ def region_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional databases, and the size and latest date of each of their workout tables."""
     table = ["region", "table_name"]
     rows = [
-        source.read(spark, data_dir).selectExpr("region", f"'{source.name}' AS table_name", "bd_date")
+        source.read(spark, data_dir).withColumn("table_name", F.lit(source.name))
         for source in REGIONAL_TABLES
     ]
-    sizes = summarize(
-        reduce(DataFrame.union, rows), table, row_count="count(*)", last_date="max(bd_date)"
-    )
+    stacked = reduce(DataFrame.union, (part.select(*table, "bd_date") for part in rows))
+    sizes = summarize(stacked, table, row_count="count(*)", last_date="max(bd_date)")
     names = F.explode(F.lit([source.name for source in REGIONAL_TABLES]))
     regions = DATABASES.read(spark, data_dir).where(in_regional_database())
     return lookup(regions.withColumn("table_name", names), sizes, table).fillna({"row_count": 0})

@@ -36,7 +36,7 @@ def _ratio_to_mean(total: str, size: str, week: Sequence[str]) -> Column:
 
 
 def _site_days(workouts: DataFrame) -> DataFrame:
-    """Per site and day: its head counts, and the sum and number of their ratios to the site's week."""
+    """Per site and day: head counts, and the sum and number of their ratios to the site's week."""
     days = summarize(
         workouts,
         ["region", "site", *date_parts("week_monday", "iso_day")],
@@ -82,7 +82,9 @@ def total_days(workouts: DataFrame) -> DataFrame:
     )
 
 
-def weekday_relativity(spark: SparkSession, data_dir: str, period: Period = STUDY_DATES) -> DataFrame:
+def weekday_relativity(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_DATES
+) -> DataFrame:
     """How each weekday's turnout compares with the week's average, raw and adjusted for site."""
     return compare_weekdays(read_study_workouts(spark, data_dir, period))
 
@@ -100,7 +102,9 @@ def weekday_relativity_daily(
     """How each weekday's regional totals of posts and newcomers compare with the average day."""
     days = region_daily_totals(spark, data_dir, period).select("*", *date_parts("iso_day"))
     return _per_weekday(
-        days.where(F.col("iso_day") != SUNDAY), day_pax_rel="avg(pax_rel)", day_fng_rel="avg(fng_rel)"
+        days.where(F.col("iso_day") != SUNDAY),
+        day_pax_rel="avg(pax_rel)",
+        day_fng_rel="avg(fng_rel)",
     )
 
 

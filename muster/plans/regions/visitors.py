@@ -41,7 +41,8 @@ def count_home_and_away(fact: DataFrame, named_posts: DataFrame, iso_year: int)
     columns = []
     for kind in _KINDS:
         away = f"nvl({kind}_all, 0) - nvl({kind}, 0)"
-        columns += [f"{kind}_home", f"{away} AS {kind}_away", f"{kind}_home + {away} AS {kind}_total"]
+        total = f"{kind}_home + {away}"
+        columns += [f"{kind}_home", f"{away} AS {kind}_away", f"{total} AS {kind}_total"]
     return lookup(lookup(home, shown, name), everywhere, ["member"]).selectExpr(*name, *columns)
 
 

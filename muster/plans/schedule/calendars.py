@@ -27,7 +27,11 @@ def extract_cells(pages: DataFrame) -> DataFrame:
     """One row per cell of each page's calendar, numbered from 1, with its white space tidied."""
     cells = _explode_rows(pages).select("*", F.posexplode("cells").alias("col_index", "cell"))
     return cells.withColumn("cell_text", _text(F.col("cell"))).selectExpr(
-        "page_id", "row_index + 1 AS row_no", "col_index + 1 AS col_no", "cell.is_header", "cell_text"
+        "page_id",
+        "row_index + 1 AS row_no",
+        "col_index + 1 AS col_no",
+        "cell.is_header",
+        "cell_text",
     )
 
 

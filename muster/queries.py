@@ -26,6 +26,7 @@ from muster.plans.awards.achievements import (
     achievement_earned_dates,
     achievements_wide,
     automatic_achievements,
+    award_progress,
     manual_achievements,
 )
 from muster.plans.awards.ledger import award_ledger_audit
@@ -58,6 +59,7 @@ from muster.plans.quality.keys import actual_site_resolution, join_key_checks, u
 from muster.plans.quality.parsing import (
     reconcile_attendance,
     report_parse_coverage,
+    roster_report_mismatches,
     untagged_name_matching,
 )
 from muster.plans.quality.records import (
@@ -105,6 +107,7 @@ __all__ = [
     "automatic_achievements",
     "award_ledger_audit",
     "award_ledger_upsert",
+    "award_progress",
     "awards_run",
     "bad_date_repair",
     "calendar_parts",
@@ -155,6 +158,7 @@ __all__ = [
     "report_parse_coverage",
     "reports_per_week",
     "roster_fill",
+    "roster_report_mismatches",
     "rule_variant_diff",
     "schedule_calendar_cells",
     "schedule_vs_actual",

@@ -1,6 +1,7 @@
-"""The Spark session that the command line uses. The library itself accepts any session."""
+"""Spark sessions. The command line builds its own; the library itself accepts any."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,9 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parquet files grow when they are read; without this, tables look small enough to broadcast.
     "spark.sql.sources.fileCompressionFactor": "8",
+    # Jobs run many similar queries; let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -22,3 +26,19 @@ def build_session(name: str = "muster", settings: Mapping[str, str] | None = Non
     """Start or join a session. Master, memory and partition counts are left to the cluster."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -101,7 +101,7 @@ class StoredTable:
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table."""
         if not self.has(label):
-            writer = rows.select(self._columns()).write.partitionBy(*self.partition_by)
+            writer = self._typed(rows).write.partitionBy(*self.partition_by)
             self._save(writer, "full", label)
 
     def merge(
@@ -115,7 +115,7 @@ class StoredTable:
             raise ValueError(f"The table at {self.location} has no key to merge by.")
         if self.has(label):
             return
-        changes = upserts.select(*self._columns(), F.lit(False).alias("_deleted"))
+        changes = self._typed(upserts).withColumn("_deleted", F.lit(False))
         if deletes is not None:
             removed = deletes.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removed, allowMissingColumns=True)
@@ -181,6 +181,9 @@ class StoredTable:
     def _columns(self) -> list[str]:
         return self.struct().fieldNames()
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._columns()).to(self.struct())
+
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder)
 

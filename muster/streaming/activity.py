@@ -15,13 +15,13 @@ from muster.settings import PLAUSIBLE_DATES, RUN_DATE, Period
 from muster.sources import files
 from muster.sources.store import StoredTable
 from muster.sources.tables import ROSTER
+from muster.streaming.history import replay
 from muster.streaming.runtime import (
     UNTIL_CAUGHT_UP,
     Trigger,
     checkpoint_folder,
     first_sightings,
     on_updates,
-    replay,
     start,
     upsert_into,
 )

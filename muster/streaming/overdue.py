@@ -13,14 +13,8 @@ from muster.plans.fact.roster import SITE_DAY
 from muster.sources import files
 from muster.sources.store import StoredTable
 from muster.sources.tables import CHANNELS, REPORTS, ROSTER
-from muster.streaming.runtime import (
-    UNTIL_CAUGHT_UP,
-    Trigger,
-    checkpoint_folder,
-    on_updates,
-    replay,
-    start,
-)
+from muster.streaming.history import replay
+from muster.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, checkpoint_folder, on_updates, start
 
 _GRACE = "INTERVAL 48 HOURS"
 _DAY_SCHEMA = "region string, site_id string, bd_date date, site string"
@@ -38,7 +32,8 @@ def waiting_table(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def _raise_alerts(days: DataFrame, output_dir: str) -> None:
-    alert_table(days.sparkSession, output_dir).insert(days.selectExpr("*", "date(deadline) AS due_on"))
+    alerts = days.selectExpr("*", "date(deadline) AS due_on")
+    alert_table(days.sparkSession, output_dir).insert(alerts)
 
 
 def _track_site_days(roster: DataFrame, reports: DataFrame, channels: DataFrame) -> DataFrame:
@@ -66,8 +61,8 @@ def start_overdue_reports(
 ) -> StreamingQuery:
     """Raise an alert for each listed site's day with no report by 48 hours after its first record.
 
-    Each feed must arrive in order, but either may run ahead of the other: a deadline has passed only
-    when a report posted after it has been seen, for then no timely one can still come.
+    Each feed must arrive in order, but either may run ahead of the other: a deadline has passed
+    only when a report posted after it has been seen, for then no timely one can still come.
     """
     channels = CHANNELS.read(spark, data_dir)
     days = _track_site_days(
@@ -91,12 +86,12 @@ def start_overdue_reports(
 
 
 def close_overdue_reports(spark: SparkSession, output_dir: str) -> DataFrame:
-    """When the feeds have ended, raise the alerts that were still waiting, and return all alerts."""
+    """When the feeds have ended, raise the alerts still waiting, and return all alerts."""
     _raise_alerts(waiting_table(spark, output_dir).read(), output_dir)
     return alert_table(spark, output_dir).read()
 
 
 def stream_overdue_reports(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """The workouts for which the live job raises an alert because no report came within two days."""
+    """The alerts that the live job raises for workouts with no report within two days."""
     job = partial(start_overdue_reports, spark, data_dir)
     return close_overdue_reports(spark, replay(spark, data_dir, [ROSTER, REPORTS], job, batches))

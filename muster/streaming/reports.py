@@ -11,7 +11,8 @@ from muster.plans.fact.directories import flatten_accounts, with_site_id
 from muster.plans.fact.reports import explode_tags, with_parsed_text
 from muster.sources import files
 from muster.sources.tables import ACCOUNTS, CHANNELS, REPORTS
-from muster.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, checkpoint_folder, replay, start
+from muster.streaming.history import replay
+from muster.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, checkpoint_folder, start
 
 _TABLE = "report_attendance"
 _SCHEMA = (

@@ -10,14 +10,8 @@ from muster.plans.fact.roster import LED, POST
 from muster.sources import files
 from muster.sources.store import StoredTable
 from muster.sources.tables import ROSTER
-from muster.streaming.runtime import (
-    UNTIL_CAUGHT_UP,
-    Trigger,
-    checkpoint_folder,
-    on_updates,
-    replay,
-    start,
-)
+from muster.streaming.history import replay
+from muster.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, checkpoint_folder, on_updates, start
 
 _KEY_SCHEMA = "region string, site_id string, bd_date date, member_id string"
 _IS_COMPLETE = " AND ".join(f"{column} IS NOT NULL" for column in POST)
@@ -29,7 +23,7 @@ def roster_table(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def quarantine_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The rows with a null in their key: each distinct ``record`` as JSON, and how often it came."""
+    """Rows with a null in their key: each distinct ``record`` as JSON, and how often it came."""
     schema = f"{_KEY_SCHEMA}, record string, times_recorded bigint"
     return StoredTable(spark, files.join(output_dir, "roster_quarantine"), schema, ["record"])
 

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: starting them, telling new keys from repeats, replaying history."""
+"""What the streaming jobs share: starting, handling batches, telling new keys from repeats."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from muster.functions.dates import instant
 from muster.operators.grouping import summarize
+from muster.session import overriding
 from muster.sources import files
-from muster.sources.scratch import new_folder, temporary_folder
+from muster.sources.scratch import temporary_folder
 from muster.sources.store import StoredTable
-from muster.sources.tables import Source
 
 Trigger = Mapping[str, object]
 
@@ -32,14 +31,9 @@ def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
     """Start ``writer`` with its state on disk. The session's settings are left as they were."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
+    settings = {name: spark.conf.get(name, default) for name, default in _STATE_SETTINGS.items()}
+    with overriding(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def checkpoint_folder(output_dir: str, job: str) -> str:
@@ -47,7 +41,7 @@ def checkpoint_folder(output_dir: str, job: str) -> str:
 
 
 def upsert_into(updates: DataFrame, table: StoredTable) -> DataStreamWriter:
-    """Merge each batch's updated aggregates into ``table``. A repeated batch writes the same rows."""
+    """Merge each batch's updated aggregates into ``table``. Repeating a batch is harmless."""
     return updates.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows))
 
 
@@ -69,7 +63,7 @@ def on_updates(updates: DataFrame, apply: Callable[[DataFrame, str], None]) -> D
 
 
 def first_sightings(rows: DataFrame, key: Sequence[str], **figures: str) -> DataFrame:
-    """In update mode, each ``key`` once: in the batch that first holds it, with that batch's figures.
+    """In update mode, each ``key`` only in the batch that first holds it, with its figures there.
 
     Unlike ``dropDuplicates`` this combines repeats before the shuffle and can aggregate them. In a
     stream ``now()`` is the batch's own timestamp, which a repeated batch gets again.
@@ -77,32 +71,3 @@ def first_sightings(rows: DataFrame, key: Sequence[str], **figures: str) -> Data
     stamped = rows.withColumn("_batch", F.now())
     seen = summarize(stamped, key, _first="min(_batch) = max(_batch)", **figures)
     return seen.where("_first").drop("_first")
-
-
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    sources: Sequence[Source],
-    start_job: Callable[..., StreamingQuery],
-    batches: int,
-) -> str:
-    """Run a streaming job over stored history, and return the scratch folder with its output.
-
-    The rows are cut into ``batches`` equal spans of arrival time. After each span is copied to the
-    feed folders, ``start_job(*feed_dirs, output_dir)`` resumes and catches up, as on a schedule.
-    """
-    output_dir = new_folder(spark)
-    tables = [source.read_raw(spark, data_dir) for source in sources]
-    first, last = tables[0].agg(F.min(sources[0].arrival), F.max(sources[0].arrival)).first()
-    cuts = [first + (last - first) * step / batches for step in range(1, batches)] if first else []
-    with temporary_folder(spark) as feed_root:
-        feed_dirs = [files.join(feed_root, source.name) for source in sources]
-        for since, until in zip([None, *cuts], [*cuts, None]):
-            for source, rows, feed_dir in zip(sources, tables, feed_dirs):
-                if since:
-                    rows = rows.where(F.col(source.arrival) >= instant(since))
-                if until:
-                    rows = rows.where(F.col(source.arrival) < instant(until))
-                rows.write.mode("append").parquet(feed_dir)
-            start_job(*feed_dirs, output_dir).awaitTermination()
-    return output_dir

@@ -16,6 +16,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with daylight saving: no result may depend on the zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -20,10 +20,19 @@ _TITLES = [
     *["Pre-Ruck", "preruck2", "ruck", "QSource", "(Q4.11)", "q0.1", "BLACKOPS forge", "éforge"],
     *["forge_", "Forge!", "blackops qsource", "forge²", ""],
 ]
-_LABELS = ["{}: "] * 8 + ["{}:", "{} ", "{}", "{} :", "_{}:_ ", "{}:\u00a0", "{}:\n", "Co{}: ", "{}-"]
+_LABELS = [
+    *["{}: "] * 8,
+    *["{}:", "{} ", "{}", "{} :", "_{}:_ ", "{}:\u00a0", "{}:\n", "Co{}: ", "{}-"],
+]
+_UNTAGGED = ["@Gasket_", "*gaskt*", "smörgas", "Nick1", "ladle 💪x", "<@"]
+_SHOWN_NAMES = [*_NAMES, "Nick1 ( south )", "Nick2(Metro) (x)", "Nick3 (North", "Nick0"]
+_DATABASES = [*REGIONS[1:], "club_empty", "Club_x", "clubXy"]
+# Members with these numbers first come in the last weeks.
+_NEWCOMERS = ("-37", "-38", "-39")
 _EXTRAS = [
     *["Achievement: night_owl", "achievement:the_monk\u00a0", "ACHIEVEMENT: Night_Owl, cadre"],
-    *["Achievement: ", "achievement: el_quatro", "Points: 5", "patch_points: -12 ", "Points: 1234567"],
+    *["Achievement: ", "achievement: el_quatro", "Points: 5", "patch_points: -12 "],
+    "Points: 1234567",
     *["points: five", "points: ٣", "AO: <#C0-ao-hill|hill>", "Where: #AO-Lake ", "Location:"],
     *["ao: <#C1-ao-mill", "where: behind the mill", 'He said "go", \\ then\u2028left\r'],
 ]
@@ -48,13 +57,12 @@ class _Maker:
             "attendance_view": [],
             "beatdown_info": [],
             "q_fixes": [],
-            "region_dbs": [{"db_name": n} for n in [*REGIONS[1:], "club_empty", "Club_x", "clubXy"]],
+            "region_dbs": [{"db_name": name} for name in _DATABASES],
             "member_list": [self._account(r, n) for r in range(len(REGIONS)) for n in range(40)],
             "channel_list": [row for r in range(len(REGIONS)) for row in self._channels(r)],
             "site_qs": [self._site_leader() for _ in range(45)] * 2,
             "achievement_list": [
-                {"list_pos": 50 - n, "code": code, "name": self.maybe(f"N{n}", 0.3), "verb": self.maybe("v", 0.3)}
-                for n, code in enumerate([*_CODES, None, "el_quatro"])
+                self._award(n, code) for n, code in enumerate([*_CODES, None, "el_quatro"])
             ],
             "awarded_table": [self._ledger_row() for _ in range(40)],
         }
@@ -86,7 +94,10 @@ class _Maker:
     def _channels(self, region: int) -> list[dict]:
         """The yard is private, and two channels bear the lake's name."""
         listed = [(site, site) for site in sorted(set(_SITES) - {"ao-yard"})] + [("old", "ao-lake")]
-        return [{"id": f"C{region}-{key}", "region": REGIONS[region], "name": n} for key, n in listed]
+        return [
+            {"id": f"C{region}-{key}", "region": REGIONS[region], "name": name}
+            for key, name in listed
+        ]
 
     def _site_leader(self) -> dict:
         region = self.random.randrange(3)
@@ -97,6 +108,10 @@ class _Maker:
             "user_id": self.maybe(self.member(region), 0.1),
         }
 
+    def _award(self, number: int, code: str | None) -> dict:
+        name, verb = self.maybe(f"N{number}", 0.3), self.maybe("v", 0.3)
+        return {"list_pos": 50 - number, "code": code, "name": name, "verb": verb}
+
     def _ledger_row(self) -> dict:
         codes = [*_CODES[:5], "retired"]
         flags = {f"{code}_awarded": self.pick([True, False, None, None]) for code in codes}
@@ -116,7 +131,7 @@ class _Maker:
         def line(word: str, ids: list[str]) -> str:
             pieces = [f"<@{member}>" for member in ids]
             if self.random.random() < 0.25:
-                pieces.append(self.pick(["@Gasket_", "*gaskt*", "smörgas", "Nick1", "ladle 💪x", "<@"]))
+                pieces.append(self.pick(_UNTAGGED))
             return self.pick(_LABELS).format(word) + self.pick([" ", ", ", ""]).join(pieces)
 
         lines = [line(self.pick(["PAX", "pax"]), attendees[1:]), line("Q", attendees[:1])]
@@ -132,9 +147,8 @@ class _Maker:
         if self.random.random() < 0.03:
             day = self.pick([None, date(1970, 1, 1), date(2020, 2, 29), held_on.replace(year=2032)])
         attendees = [self.member(region) for _ in range(self.random.randint(1, 7))]
-        # The highest-numbered members first come in the last weeks.
         if held_on < date(2022, 12, 2):
-            attendees = [m for m in attendees if not m.endswith(("-37", "-38", "-39"))] or ["nobody"]
+            attendees = [m for m in attendees if not m.endswith(_NEWCOMERS)] or ["nobody"]
         place = {"region": REGIONS[region], "bd_date": day}
         typed = {
             **place,
@@ -148,11 +162,11 @@ class _Maker:
         text = self._text(attendees)
         for copy in range(self.pick([0, 0, 1, 1, 1, 1, 1, 1, 1, 2, 3])):
             text = self.pick([text, text, self._text(attendees)])
-            report = {"backblast_id": 10 * number - copy, "backblast": text}
-            self.tables["backblasts"].append({**typed, **report, "posted_at": self._arrival(held_on)})
+            report = {**typed, "backblast_id": 10 * number - copy, "backblast": text}
+            self.tables["backblasts"].append({**report, "posted_at": self._arrival(held_on)})
         self._add_posts(place, f"C{region}-{self.pick([site] * 25 + ['old'])}", attendees, held_on)
         for _ in attendees:
-            name = self.pick([*_NAMES, "Nick1 ( south )", "Nick2(Metro) (x)", "Nick3 (North", "Nick0"])
+            name = self.pick(_SHOWN_NAMES)
             self.tables["attendance_view"].append({**place, "pax": name, "ao": self.maybe(site)})
         if self.random.random() < 0.2:
             self.tables["q_fixes"] += [{**place, "pax": self.pick([*_NAMES, "Nick0", "Nick1"])}] * 2

@@ -15,11 +15,11 @@ from pyspark.sql.types import StructType
 
 from muster.sources.store import StoredTable
 
-_TEXT, _DAY, _TIME, _FLAG = pa.string(), pa.date32(), pa.timestamp("us"), pa.bool_()
+_TEXT, _COUNT, _FLAG = pa.string(), pa.int32(), pa.bool_()
+_DAY, _TIME = pa.date32(), pa.timestamp("us")
 _PROFILE = pa.struct(dict.fromkeys(["display_name", "real_name", "email", "status_text"], _TEXT))
 _WORKOUT = dict(
-    region=_TEXT, ao=_TEXT, bd_date=_DAY, q=_TEXT, coq=_TEXT,
-    pax_count=pa.int32(), fng_count=pa.int32(),
+    region=_TEXT, ao=_TEXT, bd_date=_DAY, q=_TEXT, coq=_TEXT, pax_count=_COUNT, fng_count=_COUNT
 )
 SCHEMAS = {
     "backblasts": dict(
@@ -37,7 +37,9 @@ SCHEMAS = {
     "achievement_list": dict(list_pos=pa.int64(), code=_TEXT, name=_TEXT, verb=_TEXT),
     "awarded_table": dict(pax_id=_TEXT),
     "q_fixes": dict(pax=_TEXT, region=_TEXT, bd_date=_DAY),
-    "schedule_pages": dict(page_id=pa.int64(), region=_TEXT, url=_TEXT, fetched_at=_TIME, html=_TEXT),
+    "schedule_pages": dict(
+        page_id=pa.int64(), region=_TEXT, url=_TEXT, fetched_at=_TIME, html=_TEXT
+    ),
 }
 
 
@@ -94,33 +96,17 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same column names, types and rows, in any row order."""
 
     def columns(table: pa.Table) -> list[tuple]:
         return [(f.name, getattr(f.type, "value_type", f.type)) for f in table.schema]
 
-    result = actual.toArrow()
+    result = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert columns(result) == columns(expected), f"{columns(result)} != {columns(expected)}"
     assert_same_rows(tuples(result), tuples(expected))
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: dict[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class Stop(Exception):
     """A run was cut short."""
 

@@ -13,7 +13,7 @@ MARK = 'class="pta-sus-calendar"'
 
 def page(number, markup, fetched="2022-12-01", url="https://example.org/ao-hill/"):
     fetched_at = datetime.fromisoformat(fetched)
-    return {"page_id": number, "region": REGION, "url": url, "fetched_at": fetched_at, "html": markup}
+    return dict(page_id=number, region=REGION, url=url, fetched_at=fetched_at, html=markup)
 
 
 def table(*rows):
@@ -74,8 +74,8 @@ def test_rendered_tables_are_read_back(spark, tmp_path):
     chance = random.Random(3)
     words = ["<td>", "&amp;", "é", '"', "a b", "💪", "</table>", ""]
     grids = [
-        [["".join(chance.choices(words, k=3)) for _ in range(4)] for _ in range(chance.randrange(6))]
-        for _ in range(20)
+        [["".join(chance.choices(words, k=3)) for _ in range(4)] for _ in range(height)]
+        for height in range(20)
     ]
     assert cells_by_page(spark, tmp_path, [table(*grid) for grid in grids]) == [
         [(r, c, False, cell) for r, row in enumerate(grid, 1) for c, cell in enumerate(row, 1)]

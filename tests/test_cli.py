@@ -23,7 +23,9 @@ def parse(line):
 
 
 def test_options_are_read_by_type():
-    digest = parse("weekly_digest_run --run-date 2022-05-01 --thresholds quiet_weeks=3,idle_posts=9")
+    digest = parse(
+        "weekly_digest_run --run-date 2022-05-01 --thresholds quiet_weeks=3,idle_posts=9"
+    )
     assert digest.run_date == day("2022-05-01")
     assert digest.thresholds == Thresholds(quiet_weeks=3, idle_posts=9)
     refresh = parse("fact_incremental_refresh --run-date 2022-05-01 --cutoffs 2022-05-01T06:00")

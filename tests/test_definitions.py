@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns exactly what that states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from muster import definitions, queries
@@ -8,10 +10,23 @@ from tests.support import assert_same_table, run_sql
 DEFINED = sorted(definitions.names() & set(queries.__all__))
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases' results to come. Small queries leave cores idle, so a few run at once."""
+
+    def run(name, data_dir):
+        return getattr(queries, name)(spark, data_dir).toArrow()
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["data"]) for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(n, data): pool.submit(run, n, request.getfixturevalue(data)) for n, data in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED)
 @pytest.mark.parametrize("data", ["messy_dir", "sample_dir"])
-def test_query_matches_its_definition(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    expected = run_sql(data_dir, definitions.statement(name))
+def test_query_matches_its_definition(results, request, data, name):
+    expected = run_sql(request.getfixturevalue(data), definitions.statement(name))
     assert expected.num_rows, "the data should exercise the query"
-    assert_same_table(getattr(queries, name)(spark, data_dir), expected)
+    assert_same_table(results[name, data].result(), expected)

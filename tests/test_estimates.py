@@ -61,5 +61,5 @@ def test_turnout_quantiles(spark, data):
         n, quantiles = len(counts), list(row[4:])
         assert row[:4] == (scope, year, n, counts[-1]) and quantiles == sorted(quantiles)
         for share, quantile in zip((0.25, 0.5, 0.9, 0.99), quantiles):
-            near = {count for at, count in enumerate(counts, 1) if abs(at - share * n) <= n / 100 + 1}
-            assert quantile in near
+            positions = [at for at, count in enumerate(counts, 1) if count == quantile]
+            assert any(abs(at - share * n) <= n / 100 + 1 for at in positions)

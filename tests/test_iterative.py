@@ -33,14 +33,16 @@ def test_influence_matches_a_plain_loop(spark, messy_dir):
 
 
 def test_influence_with_and_without_members_who_follow_nobody(spark, tmp_path):
-    ring = [post(a, "2022-01-03", leader=b, region="club_ring") for a, b in ("ab", "bc", "ca", "ac")]
+    ring = [post(a, "2022-01-03", leader=b, region="club_b") for a, b in ("ab", "bc", "ca", "ac")]
     ends = [post(a, "2022-01-03", leader=b) for a, b in ("ax", "ay", "ba", "bx", "bx", "xx")]
     data = write_tables(tmp_path, bd_attendance=ring + ends)
-    assert_same_rows(tuples(queries.leader_influence_rank(spark, data)), list(looped_influence(data)))
+    scores = tuples(queries.leader_influence_rank(spark, data))
+    assert_same_rows(scores, list(looped_influence(data)))
 
 
 def test_factors_match_a_plain_loop(spark, messy_dir):
-    studied = """SELECT region, ao AS site, dayname(bd_date) AS weekday, pax_count FROM beatdown_info
+    studied = """SELECT region, ao AS site, dayname(bd_date) AS weekday, pax_count
+                 FROM beatdown_info
                  WHERE starts_with(region, 'club_') AND starts_with(ao, 'ao') AND pax_count > 0
                    AND year(bd_date) IN (2020, 2021)"""
     rows = run_sql(messy_dir, studied).to_pylist()
@@ -48,8 +50,9 @@ def test_factors_match_a_plain_loop(spark, messy_dir):
     for kind, other in [("site", "weekday"), ("weekday", "site")] * 20:
         heads, pull = Counter(), Counter()
         for row in rows:
-            heads[row["region"], kind, row[kind]] += row["pax_count"]
-            pull[row["region"], kind, row[kind]] += factors.get((row["region"], other, row[other]), 1)
+            key = row["region"], kind, row[kind]
+            heads[key] += row["pax_count"]
+            pull[key] += factors.get((row["region"], other, row[other]), 1)
         factors |= {key: heads[key] / pull[key] for key in heads}
     expected = sorted((*key, factor) for key, factor in factors.items())
     assert_same_rows(tuples(queries.site_weekday_factors(spark, messy_dir)), expected)
@@ -72,7 +75,12 @@ def test_a_crowd_with_the_same_workouts_is_one_circle(spark, tmp_path):
 def test_accounts_are_joined_by_chains_of_emails_and_names(spark, tmp_path):
     # Made-up addresses. Neighbours share an email and a pair of names in turn.
     chain = [
-        account(f"u{n:02d}", email=f"{n // 2}@example.org", real_name=f"P{(n + 1) // 2}", display_name="X")
+        account(
+            f"u{n:02d}",
+            email=f"{n // 2}@example.org",
+            real_name=f"P{(n + 1) // 2}",
+            display_name="X",
+        )
         for n in range(40)
     ]
     apart = [
@@ -80,7 +88,8 @@ def test_accounts_are_joined_by_chains_of_emails_and_names(spark, tmp_path):
         account("v2", email=" ", real_name="P1", display_name="(Metro)"),
         {"id": "v3", "region": REGION},
     ]
-    people = queries.member_identity_clusters(spark, write_tables(tmp_path, member_list=chain + apart))
+    data = write_tables(tmp_path, member_list=chain + apart)
+    people = queries.member_identity_clusters(spark, data)
     assert tuples(people.select("person_id", "accounts").distinct()) == [
         ("u00", 40),
         ("v1", 1),

@@ -66,7 +66,8 @@ def test_chat_pages_become_directories(spark, tmp_path, out):
     for name, payload in pages.items():
         write(tmp_path / name, json.dumps(payload, indent=2))
     land_chat_export(spark, str(tmp_path), out)
-    members = queries.member_directory(spark, out).select("member_id", "region", "member", "deleted")
+    directory = queries.member_directory(spark, out)
+    members = directory.select("member_id", "region", "member", "deleted")
     assert tuples(members) == [("ann", "club_a", "Ann Ek", None), ("bob", "club_a", None, True)]
     assert tuples(tables.CHANNELS.read(spark, out)) == [("C1", "club_b", "ao-hill", None)]
 
@@ -81,11 +82,13 @@ def test_hand_kept_lists_are_matched_by_header(spark, tmp_path, out):
     for name, text in lists.items():
         write(tmp_path / f"{name}.csv", text)
     land_hand_kept_lists(spark, str(tmp_path), out)
-    assert tuples(tables.SITE_LEADERS.read(spark, out)) == [("ao-hill", "club_a", 'Lee, "the" Q', "lee")]
+    leaders = tables.SITE_LEADERS.read(spark, out)
+    assert tuples(leaders) == [("ao-hill", "club_a", 'Lee, "the" Q', "lee")]
     assert tuples(tables.CATALOGUE.read(spark, out)) == [
         (1, "zeal", "Zeal", "trying"),
         (2, "ace", "Ace", None),
     ]
-    assert [row[2] for row in tuples(tables.CORRECTIONS.read(spark, out))] == [day("2022-01-05"), None]
+    corrections = tables.CORRECTIONS.read(spark, out)
+    assert [row[2] for row in tuples(corrections)] == [day("2022-01-05"), None]
     held = unpivot_ledger(tables.read_wide_ledger(spark, out))
     assert tuples(held) == [("ann", "6_pack"), ("bob", "ace")]

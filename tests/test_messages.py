@@ -146,7 +146,8 @@ def test_delivery_resumes_after_every_failed_wave(spark, full_outbox):
         except Stop:
             continue
         break
-    assert sorted(sent) == tuples(log.select("kind", "subject", "items")) == sorted(AWARDS + DIGESTS)
+    assert sorted(sent) == sorted(AWARDS + DIGESTS)
+    assert tuples(log.select("kind", "subject", "items")) == sorted(sent)
     assert [kind for kind, *_ in sent[-2:]] == ["summary", "summary"]
 
 

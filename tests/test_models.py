@@ -1,7 +1,7 @@
 """The models: their accuracy on held-out rows, and that they do not look at those rows."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -61,8 +61,8 @@ def test_turnout_forecast_falls_back_level_by_level(spark, tmp_path):
 
 def test_report_categories_are_learned_from_the_body(spark, large_dir, out):
     rows = tuples(queries.report_category_model(spark, large_dir, out))
-    later = run_sql(large_dir, "SELECT backblast_id FROM backblasts WHERE posted_at >= '2022-10-01'")
-    assert [row[:1] for row in rows] == tuples(later)
+    later = "SELECT backblast_id FROM backblasts WHERE posted_at >= '2022-10-01'"
+    assert [row[:1] for row in rows] == tuples(run_sql(large_dir, later))
     hits = Counter(rule for _, rule, predicted, _ in rows if rule == predicted)
     named = Counter(category for row in rows for category in row[1:3])
     scores = {category: 2 * hits[category] / named[category] for category in named}
@@ -75,7 +75,7 @@ def test_report_categories_ignore_title_and_channel(spark, tmp_path):
     past = [("Forge\nheavy blocks", "ao-hill"), ("Morning\neasy laps", "ao-hill")] * 20
     new = [("Forge\neasy laps", "qsource"), ("Morning\neasy laps", None), ("x\nheavy blocks", None)]
     new += [(None, None), ("Forge", "ao-forge")]
-    reports = [report(-n, "2022-09-30", *row, at="2022-09-30T23:59") for n, row in enumerate(past, 1)]
+    reports = [report(-n, None, *row, at="2022-09-30T23:59") for n, row in enumerate(past, 1)]
     reports += [report(n, "2022-10-01", *row) for n, row in enumerate(new)]
     rows = tuples(queries.report_category_model(spark, write_tables(tmp_path, backblasts=reports)))
     assert [row[1] for row in rows] == ["qsource", "plain", "plain", "plain", "forge"]
@@ -95,7 +95,8 @@ def test_segments_are_tight(spark, large_dir, out):
     means = np.array([habits[segments == segment].mean(axis=0) for segment in range(5)])
     distances = ((habits[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == segments).mean() >= 0.95
-    assert ((habits - means[segments]) ** 2).sum() <= 0.65 * ((habits - habits.mean(axis=0)) ** 2).sum()
+    overall = ((habits - habits.mean(axis=0)) ** 2).sum()
+    assert ((habits - means[segments]) ** 2).sum() <= 0.65 * overall
     sizes = read_published(spark, out, "models/segments").select("segment", "members")
     assert dict(tuples(sizes)) == Counter(segments.tolist())
 
@@ -128,7 +129,8 @@ def test_suggested_leaders_beat_chance(spark, large_dir, out):
             hits += member in suggested[region, site]
             by_chance += len(suggested[region, site]) / len(active[region])
     assert hits >= 3 * by_chance
-    assert tuple(quality(spark, out, "leader_suggestions").first()) == pytest.approx((hits, by_chance))
+    reported = quality(spark, out, "leader_suggestions").first()
+    assert tuple(reported) == pytest.approx((hits, by_chance))
 
 
 def test_quiet_sites_and_small_regions_get_full_lists(spark, tmp_path, out):
@@ -146,3 +148,20 @@ def test_later_rows_do_not_affect_the_scores(spark, messy_dir, tmp_path, job, cu
     known = run_sql(messy_dir, f"FROM bd_attendance WHERE bd_date <= '{cutoff}'").to_pylist()
     blind = tuples(job(spark, write_tables(tmp_path, bd_attendance=known)))
     assert blind and tuples(job(spark, messy_dir)) == blind
+
+
+@pytest.mark.parametrize("weeks_apart", [1, 7])
+def test_models_cope_with_a_single_member(spark, tmp_path, weeks_apart):
+    """Every training example then has the same outcome, and there is one habit to cluster."""
+    days = [date(2022, 12, 1) - timedelta(weeks=weeks_apart * n) for n in range(6)]
+    data = write_tables(tmp_path, bd_attendance=[post("ann", str(day)) for day in days])
+    assert 0 <= queries.lapse_risk_model(spark, data).first().risk <= 1
+    assert queries.member_segments(spark, data).first().segment == 0
+
+
+@pytest.mark.parametrize(("text", "kind"), [("QSource\nnotes", "qsource"), (None, "plain")])
+def test_a_single_category_is_always_predicted(spark, tmp_path, text, kind):
+    reports = [report(1, "2022-01-01", text), report(2, "2022-12-01", "Morning\nlaps")]
+    data = write_tables(tmp_path, backblasts=reports)
+    verdict = queries.report_category_model(spark, data).first()
+    assert verdict.predicted == kind and 0 <= verdict.confidence <= 1

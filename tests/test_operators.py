@@ -10,12 +10,26 @@ import pytest
 
 from muster.operators.graphs import connected_components, trace_forest
 from muster.operators.grouping import medians, with_rank
-from muster.operators.joins import join_one_to_one
+from muster.operators.joins import join_one_to_one, lookup, salted_lookup
 from muster.operators.overlap import overlapping_sets
 from muster.operators.spelling import within_one_edit
 from tests.support import frame, tuples
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_lookups_give_the_rows_of_a_plain_join(spark, how):
+    rows = spark.range(60).selectExpr("nullif(id % 5, 0) AS k", "id")
+    table = frame(spark, [(1, "a"), (2, "b"), (2, "c"), (None, "d")], "k bigint, v string")
+    expected = tuples(rows.join(table, "k", how))
+    assert tuples(lookup(rows, table, ["k"], how)) == expected
+    assert tuples(salted_lookup(rows, table, ["k"], how, salt_by="id")) == expected
+
+
+def test_a_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="one type"):
+        lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_one_to_one_join_pairs_rows(spark):
     left = frame(spark, [(1, "a"), (2, None)], "k int, x string")
     right = frame(spark, [(2, "c"), (1, "b")], "k int, y string")
@@ -73,10 +87,11 @@ def test_forest_with_a_deep_branch(spark):
     below = Counter(ancestor for node in parents for ancestor in ancestors(node)[1:])
     nodes = [("a", *pair) for pair in parents.items()] + [("b", 5, None)]
     traced = trace_forest(frame(spark, nodes, "scope string, node int, parent int"), "scope")
-    assert tuples(traced) == [
-        *(("a", n, p, ancestors(n)[-1], len(ancestors(n)) - 1, below[n]) for n, p in parents.items()),
-        ("b", 5, None, 5, 0, 0),
+    expected = [
+        ("a", node, parent, ancestors(node)[-1], len(ancestors(node)) - 1, below[node])
+        for node, parent in parents.items()
     ]
+    assert tuples(traced) == [*expected, ("b", 5, None, 5, 0, 0)]
 
 
 @pytest.mark.parametrize(("share", "common"), [(Fraction(1, 3), 5), (Fraction(1, 2), 1)])
@@ -111,7 +126,7 @@ def test_one_edit_matches_are_exact(spark):
     known = [word for word in words if len(word) < 4]
     found = within_one_edit(
         frame(spark, [("r", word) for word in words], "scope string, written_name string"),
-        frame(spark, [(s, word) for word in known for s in "rx"], "scope string, known_name string"),
+        frame(spark, list(product("rx", known)), "scope string, known_name string"),
         "scope",
     )
     assert tuples(found) == sorted(

@@ -1,4 +1,4 @@
-"""Reading labels, tags and kinds from report texts. The texts are made up, many damaged on purpose."""
+"""Reading labels, tags and kinds from reports. The texts are made up, many damaged on purpose."""
 
 from muster import queries
 from tests.rows import account, report

@@ -12,7 +12,8 @@ from muster.operators.grouping import top_per_group
 from muster.operators.joins import lookup
 from muster.operators.partitioning import spread
 from muster.plans.awards.profiles import profile_year
-from tests.support import final_plan, settings
+from muster.session import overriding
+from tests.support import final_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -28,13 +29,13 @@ def scans(plan, table):
 @pytest.fixture(autouse=True)
 def whole_plans(spark):
     limits = {"spark.sql.maxMetadataStringLength": 5000, "spark.sql.debug.maxToStringFields": 500}
-    with settings(spark, limits):
+    with overriding(spark, limits):
         yield
 
 
 @pytest.mark.parametrize("name", queries.__all__)
 def test_query_runs_on_empty_tables_and_its_plans_can_grow(spark, monkeypatch, empty_dir, name):
-    """No plan, stored on the way or returned, has a cross join, a forced broadcast or a global window."""
+    """No plan, written or returned, has a cross join, a forced broadcast or a global window."""
     plans, start_writer = [], DataFrameWriter.__init__
 
     def record_plan(writer, rows):
@@ -42,7 +43,7 @@ def test_query_runs_on_empty_tables_and_its_plans_can_grow(spark, monkeypatch, e
         start_writer(writer, rows)
 
     monkeypatch.setattr(DataFrameWriter, "__init__", record_plan)
-    with settings(spark, NO_BROADCAST):
+    with overriding(spark, NO_BROADCAST):
         result = getattr(queries, name)(spark, empty_dir)
         plans.append(plan_of(result))
         assert len(result.collect()) == (6 if name == "join_key_checks" else 0)
@@ -61,7 +62,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, how):
     }
     rows = spark.range(0, 300_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id % 5000) AS key")
     sizes = rows.groupBy("key").count().where("count > 1")
-    with settings(spark, NO_BROADCAST | small_partitions):
+    with overriding(spark, NO_BROADCAST | small_partitions):
         joined = lookup(rows, sizes, ["key"], how).selectExpr("key", "hash(*) AS digest")
         kept = joined.union(spark.range(1).selectExpr("id", "0"))
         assert "skew=true" in final_plan(kept.groupBy("key").sum("digest"))

@@ -95,7 +95,8 @@ def test_a_running_job_keeps_the_week_current(spark, tmp_path, out):
         for member, figures in [("ann", (1, 1, 1)), ("ann", (1, 1, 1)), ("bob", (2, 2, 1))]:
             feed.add([post(member, "2022-03-01")] * 2)
             job.processAllAvailable()
-            assert [row[2:] for row in tuples(activity.weekly_table(spark, out).read())] == [figures]
+            (week,) = tuples(activity.weekly_table(spark, out).read())
+            assert week[2:] == figures
     finally:
         job.stop()
 
@@ -142,7 +143,7 @@ def test_an_alert_waits_until_no_timely_report_can_come(spark, tmp_path, out):
 
     def alerts():
         start().awaitTermination()
-        return [site for (site,) in tuples(overdue.alert_table(spark, out).read().select("site_id"))]
+        return sorted(row.site_id for row in overdue.alert_table(spark, out).read().collect())
 
     posts.add([post("ann", "2022-03-01", site) for site in [*sites[:4], "unlisted"]])
     posts.add([post("ann", "2022-03-20", "pending")])
