@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from muster import queries
+from muster.jobs.delivery import deliver_to_folder
 from muster.jobs.landing import land_chat_export, land_databases, land_hand_kept_lists
 from muster.session import build_session
 from muster.settings import Period, Thresholds
@@ -30,10 +31,17 @@ from muster.streaming.runtime import Trigger
 _COMMANDS: dict[str, Callable] = {
     function.__name__: function
     for function in (
-        *(land_databases, land_chat_export, land_hand_kept_lists),
         *(getattr(queries, name) for name in queries.__all__),
-        *(start_report_ingest, start_roster_upsert, start_weekly_activity),
-        *(start_activity_spells, start_milestone_awards, start_overdue_reports),
+        deliver_to_folder,
+        land_chat_export,
+        land_databases,
+        land_hand_kept_lists,
+        start_activity_spells,
+        start_milestone_awards,
+        start_overdue_reports,
+        start_report_ingest,
+        start_roster_upsert,
+        start_weekly_activity,
     )
 }
 
@@ -67,6 +75,9 @@ _OPTION_TYPES: dict[object, tuple[Callable[[str], object], str]] = {
     DatabaseServer: (server, "JSON_FILE"),
 }
 
+# These must be given: a scheduled run should never fall back on the dates of the sample data.
+_DATES = {"run_date", "year", "period", "cutoff", "cutoffs"}
+
 
 def _add_options(command: ArgumentParser, function: Callable) -> None:
     signature = inspect.signature(function)
@@ -75,8 +86,7 @@ def _add_options(command: ArgumentParser, function: Callable) -> None:
     for name, parameter in signature.parameters.items():
         if name != "output_dir" and parameter.annotation in _OPTION_TYPES:
             read, shape = _OPTION_TYPES[parameter.annotation]
-            # A scheduled run must never fall back on the run date of the sample data.
-            required = parameter.default is parameter.empty or name == "run_date"
+            required = parameter.default is parameter.empty or name in _DATES
             flag = f"--{name.replace('_', '-')}"
             command.add_argument(flag, type=read, metavar=shape, required=required)
 

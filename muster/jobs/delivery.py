@@ -70,6 +70,11 @@ def deliver(
     return log.read()
 
 
+def deliver_to_folder(spark: SparkSession, output_dir: str, sent_dir: str) -> DataFrame:
+    """Deliver the pending messages of the outbox to a folder, and log them."""
+    return deliver(spark, output_dir, folder_sender(spark, sent_dir))
+
+
 def notification_delivery(
     spark: SparkSession,
     data_dir: str,

@@ -15,30 +15,13 @@ from muster.plans.fact.attendance import (
     with_report_text,
 )
 from muster.plans.fact.directories import flatten_accounts
+from muster.plans.fact.stored import fact_table
 from muster.settings import RUN_DATE
-from muster.sources import files
 from muster.sources.csv_files import export_csv, read_export
 from muster.sources.scratch import materialize, new_folder
 from muster.sources.store import StoredTable, no_rows, publish
 from muster.sources.tables import ACCOUNTS
 
-# A workout has one date. Having it in the key lets date filters pass through merged changes.
-FACT_KEY = ["workout_id", "member_id", "bd_date"]
-ATTENDANCE_SCHEMA = (
-    "workout_id string, member_id string, region string, source string, member string,"
-    " site string, site_id string, bd_date date, pax_count int, fng_count int, achievement string,"
-    " points string, lead_flag boolean, ruck_flag boolean, qsource_flag boolean,"
-    " blackops_flag boolean, forge_flag boolean, standard_flag boolean, year_num int,"
-    " month_num int, day_num int, iso_year int, iso_week int, month_name string, day_of_week string"
-)
-
-
-def fact_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The stored fact, with each report's text, in a folder per calendar year."""
-    schema = f"{ATTENDANCE_SCHEMA}, home_site string, report_text string"
-    location = files.join(output_dir, "attendance_fact")
-    return StoredTable(spark, location, schema, FACT_KEY, partition_by=["year_num"])
-
 
 def store_fact(sources: FactSources, output_dir: str, run_date: date) -> DataFrame:
     """Rebuild the fact, store it in place of the previous one and read it back."""

@@ -6,14 +6,14 @@ are stored per member and joined in on reading, so a move does not rewrite a mem
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.dates import instant
-from muster.jobs.fact import ATTENDANCE_SCHEMA, FACT_KEY
 from muster.operators.joins import lookup
+from muster.operators.partitioning import shuffled_unless_small
 from muster.plans.fact.attendance import (
     FactSources,
     accept_claims,
@@ -22,7 +22,8 @@ from muster.plans.fact.attendance import (
     claim_from_text,
 )
 from muster.plans.fact.home_sites import find_home_sites, with_home_site
-from muster.plans.fact.roster import SITE_DAY, locate_reports
+from muster.plans.fact.roster import SITE_DAY, list_reported_days
+from muster.plans.fact.stored import ATTENDANCE_SCHEMA, FACT_KEY
 from muster.settings import RUN_DATE
 from muster.sources import files
 from muster.sources.scratch import materialize, new_folder, temporary_folder
@@ -77,9 +78,11 @@ class LiveFact:
     def refresh(self, sources: FactSources, until: datetime, run_date: date) -> None:
         """Load what arrived before ``until``, unless an earlier batch already reached that far.
 
-        Changes to the directories and corrections affect only the rows of later batches. A full
-        rebuild picks them up everywhere.
+        ``datetime.max`` loads everything so far. Changes to the directories and corrections affect
+        only the rows of later batches; a full rebuild picks them up everywhere.
         """
+        if until == datetime.max:
+            until = _after_last_arrival(sources)
         last = self.last_batch()
         if last and until <= last.until:
             return
@@ -100,12 +103,12 @@ class LiveFact:
         """Add the rows of the new reports, and redo the roster rows of every site day touched."""
         new_reports = arrived.reports.where(F.col("posted_at") >= instant(since))
         new_roster = arrived.roster.where(F.col("recorded_at") >= instant(since))
-        reported = locate_reports(new_reports, arrived.channels).select(SITE_DAY)
+        reported = list_reported_days(new_reports, arrived.channels)
         site_days = new_roster.select(SITE_DAY).union(reported).dropna().distinct()
         stored = self._rows.read()
         with temporary_folder(self._spark) as folder:
             touched = materialize(site_days, folder)
-            on_those_dates = _date_filter(touched)
+            on_those_dates, touched = _date_filter(touched), shuffled_unless_small(touched)
             roster = lookup(arrived.roster.where(on_those_dates), touched, SITE_DAY, "semi")
             claims = claim_from_text(new_reports, arrived.channels).unionByName(
                 claim_from_roster(roster, arrived.reports.where(on_those_dates), arrived.channels)
@@ -113,18 +116,25 @@ class LiveFact:
             fresh = materialize(accept_claims(claims, arrived.members, arrived.corrections), folder)
             filled = stored.where("source = 'roster'").where(on_those_dates)
             stale = lookup(filled, touched, SITE_DAY, "semi").select(*FACT_KEY, "first_batch")
-            stale = materialize(stale, folder)
+            stale = shuffled_unless_small(materialize(stale, folder))
 
             upserts = lookup(fresh, stale, FACT_KEY).fillna({"first_batch": batch.number})
             merged = lookup(stored, stale, FACT_KEY, "anti").unionByName(upserts)
             self._home_sites(batch).replace(find_home_sites(merged, run_date))
-            self._rows.merge(upserts, lookup(stale, fresh, FACT_KEY, "anti"), batch.label)
+            deletes = lookup(stale, shuffled_unless_small(fresh), FACT_KEY, "anti")
+            self._rows.merge(upserts, deletes, batch.label)
 
     def _home_sites(self, batch: Batch) -> StoredTable:
         location = files.join(self._folder, "home_sites", batch.label)
         return StoredTable(self._spark, location, _HOME_SCHEMA)
 
 
+def _after_last_arrival(sources: FactSources) -> datetime:
+    arrivals = sources.reports.select("posted_at").union(sources.roster.select("recorded_at"))
+    (last,) = arrivals.agg(F.max("posted_at")).first()
+    return last + timedelta.resolution if last else datetime(1970, 1, 1)
+
+
 def _date_filter(rows: DataFrame) -> str:
     """SQL that keeps just the dates of ``rows``, so that scans can skip all others."""
     # The calendar bounds this list.

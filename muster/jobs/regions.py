@@ -20,12 +20,12 @@ def region_weekly_summary(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    weeks: Period = SUMMARY_WEEKS,
+    period: Period = SUMMARY_WEEKS,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Store each region's weekly posts, unique posters, newcomers, workouts and averages."""
     output_dir = output_dir or new_folder(spark)
-    summary = summarize_region_weeks(load_fact(spark, data_dir, output_dir, run_date), weeks)
+    summary = summarize_region_weeks(load_fact(spark, data_dir, output_dir, run_date), period)
     return publish(summary, output_dir, "region_weekly_summary")
 
 

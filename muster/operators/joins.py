@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from muster.operators.partitioning import is_small
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` in such a way that Spark can split a hot key over many tasks.
@@ -28,12 +30,14 @@ def salted_lookup(
 ) -> DataFrame:
     """`lookup` for stateful streams, which run without adaptive execution.
 
-    Every key is split ``ways`` ways by the column ``salt_by``, and ``table`` is repeated to match,
-    so it should be much the smaller side.
+    A small stored ``table`` is left to Spark to broadcast. Beyond that, every key is split ``ways``
+    ways by the column ``salt_by``, and the table is repeated to match.
     """
+    if is_small(table):
+        return rows.join(table, list(on), how)
     salted = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({salt_by}), {ways}))"))
     repeated = table.withColumn("_salt", F.expr(f"explode(sequence(0, {ways - 1}))"))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def join_one_to_one(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from muster.operators.grouping import summarize
 from muster.operators.joins import lookup
+from muster.operators.partitioning import shuffled_unless_small
 from muster.sources.scratch import materialize
 
 # About this many owners of one element, or elements of one set, are handled together. More are
@@ -46,7 +47,7 @@ def overlapping_sets(
     )
     shared = summarize(memberships, [scope, *element], owners="count(*)").where("owners > 1")
     shared = materialize(shared.withColumn("item", F.monotonically_increasing_id()))
-    postings = lookup(memberships, shared, [scope, *element], "inner")
+    postings = lookup(memberships, shuffled_unless_small(shared), [scope, *element], "inner")
     postings = lookup(postings, sets, [scope, owner], "inner")
     postings = materialize(postings.select("id", "size", "need", "item", "owners"))
     postings = lookup(postings, materialize(_cutoffs(postings)), ["id"])

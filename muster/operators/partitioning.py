@@ -1,19 +1,37 @@
-"""Giving costly per-row work to all cores when the input is too small to split by itself."""
+"""Choices that depend on the size of a table's files. None of them runs a job."""
 
 from pyspark.sql import Column, DataFrame
 
 # Parquet splits no finer than a row group, which is commonly up to this size.
 _ROW_GROUP_BYTES = 128 << 20
+# Keys compress to a few bytes a row, so even files of this size can hold half a million of them.
+_BROADCAST_FILE_BYTES = 1 << 20
 
 
-def scan_size(rows: DataFrame) -> int:
-    """The bytes that Spark expects ``rows`` to take, from the sizes of their files. Runs no job."""
-    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+def file_bytes(scan: DataFrame) -> float:
+    """The size of the files that ``scan`` reads."""
+    estimate = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return estimate / float(scan.sparkSession.conf.get("spark.sql.sources.fileCompressionFactor"))
 
 
-def spread(rows: DataFrame, by: Column) -> DataFrame:
+def is_small(scan: DataFrame) -> bool:
+    """Whether a stored table is safe to broadcast, in a session that allows broadcasts."""
+    allowed = not scan.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return allowed and file_bytes(scan) <= _BROADCAST_FILE_BYTES
+
+
+def shuffled_unless_small(scan: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a stored table unless its files are small.
+
+    Spark goes by the compressed size of the columns in use. For the keys of a wide table that is
+    a fiftieth of what they take in memory, or less.
+    """
+    return scan if is_small(scan) else scan.hint("merge")
+
+
+def spread(scan: DataFrame, by: Column) -> DataFrame:
     """Repartition a scan that may leave half of the cores idle. Larger ones are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * scan_size(rows) >= cores * _ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(cores, by)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or 2 * file_bytes(scan) >= cores * _ROW_GROUP_BYTES:
+        return scan
+    return scan.repartition(cores, by)

@@ -18,7 +18,8 @@ def within_one_edit(written: DataFrame, known: DataFrame, scope: str) -> DataFra
     possible = lookup(written, longest, [scope]).where("length(written_name) <= longest + 1")
     pairs = lookup(
         _deletions(possible, scope, "written_name"),
-        _deletions(known, scope, "known_name"),
+        # Spark would size the deletions like the names they come from, and broadcast too many.
+        _deletions(known, scope, "known_name").hint("merge"),
         [scope, "deletion"],
         "inner",
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from muster.operators.grouping import summarize
 from muster.plans.awards.achievements import find_earned
 from muster.plans.fact.attendance import read_attendance
 from muster.settings import AWARD_YEAR

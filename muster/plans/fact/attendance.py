@@ -19,6 +19,7 @@ from muster.plans.fact.directories import flatten_accounts, with_site_id
 from muster.plans.fact.home_sites import MEMBER, find_home_sites, with_home_site
 from muster.plans.fact.reports import explode_tags, with_parsed_text
 from muster.plans.fact.roster import fill_from_roster
+from muster.plans.fact.stored import fact_table
 from muster.sources.tables import ACCOUNTS, CHANNELS, CORRECTIONS, REPORTS, ROSTER
 
 _DATE_PARTS = "year_num month_num day_num iso_year iso_week month_name day_of_week".split()
@@ -131,10 +132,20 @@ def with_report_text(fact: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def read_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`build_attendance` over the tables in ``data_dir``. Date filters reach the source scans."""
+    """The fact of ``data_dir``, without home sites.
+
+    If the fact was stored in that folder it is read from there. Otherwise it is derived from the
+    source tables as part of the query, and date filters reach their scans.
+    """
+    stored = fact_table(spark, data_dir)
+    if stored.exists():
+        return stored.read().drop("home_site", "report_text")
     return build_attendance(FactSources.read(spark, data_dir))
 
 
 def read_fact(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    """`build_fact` over the tables in ``data_dir``."""
+    """`read_attendance` with home sites as of ``run_date``, whenever the fact was stored."""
+    if fact_table(spark, data_dir).exists():
+        rows = read_attendance(spark, data_dir)
+        return with_home_site(rows, find_home_sites(rows, run_date))
     return build_fact(FactSources.read(spark, data_dir), run_date)

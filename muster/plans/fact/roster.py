@@ -18,17 +18,16 @@ def distinct_posts(roster: DataFrame) -> DataFrame:
     return summarize(roster.dropna(subset=POST), POST, lead_flag=LED)
 
 
-def locate_reports(reports: DataFrame, channels: DataFrame) -> DataFrame:
-    """Dated reports with the ``site_id`` of every channel that bears their site's name."""
-    sites = channels.select("region", "site", "site_id")
-    return lookup(reports.where("bd_date IS NOT NULL"), sites, ["region", "site"], "inner")
+def list_reported_days(reports: DataFrame, channels: DataFrame) -> DataFrame:
+    """The site days that a report covers, even an empty one: those of every channel of its name."""
+    days = reports.select("region", "site", "bd_date").where("bd_date IS NOT NULL").distinct()
+    return lookup(days, channels, ["region", "site"], "inner").select(SITE_DAY)
 
 
 def drop_reported(roster: DataFrame, reports: DataFrame, channels: DataFrame) -> DataFrame:
-    """The roster rows of site days without a report. Any report counts, even an empty one."""
-    reported = locate_reports(reports.select("region", "site", "bd_date").distinct(), channels)
+    """The roster rows of site days without a report."""
     placed = roster.where("site_id IS NOT NULL AND bd_date IS NOT NULL")
-    return lookup(placed, reported, SITE_DAY, "anti")
+    return lookup(placed, list_reported_days(reports, channels), SITE_DAY, "anti")
 
 
 def fill_from_roster(roster: DataFrame, reports: DataFrame, channels: DataFrame) -> DataFrame:

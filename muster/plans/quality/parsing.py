@@ -8,12 +8,12 @@ from muster.functions.text import before_bracket, folded, strip
 from muster.operators.grouping import summarize
 from muster.operators.joins import lookup
 from muster.operators.spelling import within_one_edit
-from muster.plans.fact.directories import flatten_accounts
+from muster.plans.fact.directories import flatten_accounts, with_site_name
 from muster.plans.fact.reports import explode_tags, with_parsed_text, with_tags
-from muster.plans.fact.roster import POST, SITE_DAY, locate_reports
 from muster.sources.scratch import materialize
 from muster.sources.tables import ACCOUNTS, CHANNELS, NAMED_POSTS, REPORTS, ROSTER
 
+_NAMED_DAY = ["region", "site", "bd_date"]
 # Shorter pieces of an attendee line are filler such as "and".
 _SHORTEST_NAME = 4
 
@@ -80,12 +80,11 @@ def report_parse_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attendees tagged in the reports against those the database recorded, per site day."""
-    day = ["region", "site", "bd_date"]
     posts = NAMED_POSTS.read(spark, data_dir).where("site IS NOT NULL AND bd_date IS NOT NULL")
     reports = with_tags(with_parsed_text(REPORTS.read(spark, data_dir)))
-    recorded = summarize(posts, day, recorded="count(pax)")
-    extracted = summarize(reports, day, extracted="nullif(sum(size(attendees)), 0)")
-    compared = recorded.join(extracted, day, "left")
+    recorded = summarize(posts, _NAMED_DAY, recorded="count(pax)")
+    extracted = summarize(reports, _NAMED_DAY, extracted="nullif(sum(size(attendees)), 0)")
+    compared = recorded.join(extracted.hint("merge"), _NAMED_DAY, "left")
     return compared.selectExpr("*", "extracted - recorded AS difference")
 
 
@@ -94,16 +93,17 @@ def roster_report_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The fact trusts the reports, so the posts ``found_in`` the roster alone count for no award.
     """
-    reports, channels = REPORTS.read(spark, data_dir), CHANNELS.read(spark, data_dir)
-    roster = ROSTER.read(spark, data_dir).dropna(subset=POST)
-    tags = explode_tags(locate_reports(with_parsed_text(reports), channels))
-    sightings = roster.selectExpr(*POST, "true AS on_roster").union(tags.selectExpr(*POST, "false"))
+    reports = REPORTS.read(spark, data_dir)
+    posts = ROSTER.read(spark, data_dir).where("member_id IS NOT NULL")
+    roster = with_site_name(posts, CHANNELS.read(spark, data_dir), "inner")
+    sighting = [*_NAMED_DAY, "member_id"]
+    tags = explode_tags(with_parsed_text(reports)).selectExpr(*sighting, "false AS on_roster")
     one_sided = summarize(
-        sightings,
-        POST,
+        tags.union(roster.selectExpr(*sighting, "true AS on_roster")),
+        sighting,
         found_in="""CASE WHEN every(on_roster) THEN 'roster'
                          WHEN every(NOT on_roster) THEN 'report' END""",
     ).where("found_in IS NOT NULL")
-    reported_days = locate_reports(reports, channels).select(SITE_DAY).distinct()
-    shared_days = roster.select(SITE_DAY).distinct().join(reported_days, SITE_DAY)
-    return lookup(one_sided, shared_days, SITE_DAY, "inner")
+    recorded_days, reported_days = (t.select(_NAMED_DAY).distinct() for t in (roster, reports))
+    shared_days = recorded_days.join(reported_days.hint("merge"), _NAMED_DAY)
+    return lookup(one_sided, shared_days, _NAMED_DAY, "inner")

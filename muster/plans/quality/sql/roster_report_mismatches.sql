@@ -1,15 +1,15 @@
 -- uses: roster_posts, report_mentions
-WITH located AS (
-    SELECT backblast_id, b.region, c.id AS site_id, bd_date
-    FROM backblasts b JOIN channel_list c ON c.region = b.region AND c.name = b.ao
+WITH reports AS (
+    SELECT backblast_id, region, ao AS site, bd_date FROM backblasts
 ), tagged AS (
-    SELECT l.region, site_id, l.bd_date, member_id
-    FROM located l JOIN report_mentions USING (backblast_id)
+    SELECT r.region, site, r.bd_date, member_id
+    FROM reports r JOIN report_mentions USING (backblast_id)
 ), recorded AS (
-    SELECT region, site_id, bd_date, member_id FROM roster_posts
+    SELECT p.region, name AS site, bd_date, member_id
+    FROM roster_posts p JOIN channel_list c ON c.region = p.region AND c.id = p.site_id
 )
 SELECT *, 'roster' AS found_in
-FROM (FROM recorded EXCEPT FROM tagged) SEMI JOIN located USING (region, site_id, bd_date)
+FROM (FROM recorded EXCEPT FROM tagged) SEMI JOIN reports USING (region, site, bd_date)
 UNION ALL
 SELECT *, 'report'
-FROM (FROM tagged EXCEPT FROM recorded) SEMI JOIN recorded USING (region, site_id, bd_date)
+FROM (FROM tagged EXCEPT FROM recorded) SEMI JOIN recorded USING (region, site, bd_date)

@@ -24,13 +24,13 @@ def roll_up_workouts(fact: DataFrame) -> DataFrame:
     )
 
 
-def summarize_region_weeks(fact: DataFrame, weeks: Period) -> DataFrame:
-    """Key figures of standard and unscheduled workouts, for the weeks that start in ``weeks``.
+def summarize_region_weeks(fact: DataFrame, period: Period) -> DataFrame:
+    """Key figures of standard and unscheduled workouts, for the weeks that start in ``period``.
 
     Newcomers are added to the unique posters, as most have no account yet. Running the result fails
     if member figures and workout figures do not pair one to one.
     """
-    rows = fact.where("standard_flag OR blackops_flag").where(within(weeks.whole_weeks()))
+    rows = fact.where("standard_flag OR blackops_flag").where(within(period.whole_weeks()))
     week = ["region", *date_parts("week_monday")]
     members = summarize(rows, week, members="count(DISTINCT member_id)")
     workouts = summarize(
@@ -42,7 +42,7 @@ def summarize_region_weeks(fact: DataFrame, weeks: Period) -> DataFrame:
         fng_count="coalesce(sum(fng_count), 0)",
     )
     paired = join_one_to_one(members, workouts, ["region", "week_monday"])
-    return paired.where(within(weeks, "week_start")).selectExpr(
+    return paired.where(within(period, "week_start")).selectExpr(
         *("region", "week_start", "workouts", "pax_count", "fng_count"),
         "members + fng_count AS unique_posters",
         "pax_count / workouts AS avg_posts_per_workout",
@@ -50,10 +50,10 @@ def summarize_region_weeks(fact: DataFrame, weeks: Period) -> DataFrame:
     )
 
 
-def summarize_category_weeks(fact: DataFrame, weeks: Period) -> DataFrame:
+def summarize_category_weeks(fact: DataFrame, period: Period) -> DataFrame:
     """Workouts and head counts per category and week. A workout may be in several categories."""
     cells = ", ".join(f"'{category}', {category}_flag" for category in _CATEGORIES)
-    workouts = roll_up_workouts(fact.where(within(weeks.whole_weeks()))).selectExpr(
+    workouts = roll_up_workouts(fact.where(within(period.whole_weeks()))).selectExpr(
         "*", f"stack({len(_CATEGORIES)}, {cells}) AS (category, belongs)"
     )
     totals = summarize(
@@ -63,7 +63,7 @@ def summarize_category_weeks(fact: DataFrame, weeks: Period) -> DataFrame:
         workouts="count(*)",
         pax_count="coalesce(sum(pax_count), 0)",
     )
-    return totals.where(within(weeks, "week_start")).drop("week_monday")
+    return totals.where(within(period, "week_start")).drop("week_monday")
 
 
 def count_plain_workouts(fact: DataFrame) -> DataFrame:
@@ -114,9 +114,11 @@ def workout_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_up_workouts(read_attendance(spark, data_dir))
 
 
-def category_weekly(spark: SparkSession, data_dir: str, weeks: Period = SUMMARY_WEEKS) -> DataFrame:
+def category_weekly(
+    spark: SparkSession, data_dir: str, period: Period = SUMMARY_WEEKS
+) -> DataFrame:
     """Weekly workouts and recorded posts per kind of workout, such as study sessions."""
-    return summarize_category_weeks(read_attendance(spark, data_dir), weeks)
+    return summarize_category_weeks(read_attendance(spark, data_dir), period)
 
 
 def reports_per_week(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,8 +57,8 @@ def check_slots(slots: DataFrame, workouts: DataFrame, run_date: date) -> DataFr
     led = days.selectExpr(*_SLOT, "explode(array(trim(q), trim(coq))) AS signed_up", "true AS led")
     ahead = f"slot_date >= DATE '{run_date}'"
     return (
-        slots.join(held, _SLOT, "left")
-        .join(led.distinct(), [*_SLOT, "signed_up"], "left")
+        slots.join(held.hint("merge"), _SLOT, "left")
+        .join(led.distinct().hint("merge"), [*_SLOT, "signed_up"], "left")
         .selectExpr(
             *_SLOT,
             "signed_up",

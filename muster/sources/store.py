@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from muster.operators.grouping import top_per_group
 from muster.operators.joins import lookup
-from muster.operators.partitioning import scan_size
+from muster.operators.partitioning import file_bytes, shuffled_unless_small
 from muster.sources import files
 
 # A table is rewritten once this many change sets have piled up and amount to this share of its
@@ -90,7 +90,8 @@ class StoredTable:
         change_sets = [version for version in current if not version.is_full]
         if change_sets:
             changes = self._scan_changes(change_sets)
-            parts = [lookup(part, changes, self.key, "anti") for part in parts]
+            changed = shuffled_unless_small(changes)
+            parts = [lookup(part, changed, self.key, "anti") for part in parts]
             if len(change_sets) > 1:
                 changes = top_per_group(changes, self.key, [F.desc("_file")], places=1)
             parts.append(changes.where("NOT _deleted").select(self._columns()))
@@ -117,8 +118,8 @@ class StoredTable:
             return
         changes = self._typed(upserts).withColumn("_deleted", F.lit(False))
         if deletes is not None:
-            removed = deletes.select(*self.key, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(removed, allowMissingColumns=True)
+            removed = deletes.select(*self.key).to(self.struct())
+            changes = changes.union(removed.withColumn("_deleted", F.lit(True)))
         self._save(changes.write, "changes", label)
         if self._is_due_for_rewrite():
             self.replace(self.read())
@@ -129,7 +130,8 @@ class StoredTable:
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key the table does not hold."""
-        return lookup(rows, self.read(), self.key, "anti") if self.exists() else rows
+        # The table keeps growing, so it is never broadcast.
+        return lookup(rows, self.read().hint("merge"), self.key, "anti") if self.exists() else rows
 
     def struct(self) -> StructType:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
@@ -175,8 +177,8 @@ class StoredTable:
         change_sets = [version for version in current if not version.is_full]
         if len(change_sets) < _MAX_CHANGE_SETS:
             return False
-        size = sum(scan_size(self._scan(version.folder)) for version in current if version.is_full)
-        return scan_size(self._scan_changes(change_sets)) >= _MAX_CHANGED_SHARE * size
+        size = sum(file_bytes(self._scan(version.folder)) for version in current if version.is_full)
+        return file_bytes(self._scan_changes(change_sets)) >= _MAX_CHANGED_SHARE * size
 
     def _columns(self) -> list[str]:
         return self.struct().fieldNames()

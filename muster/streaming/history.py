@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from muster.functions.dates import instant
-from muster.operators.partitioning import scan_size
+from muster.operators.partitioning import file_bytes
 from muster.session import overriding
 from muster.sources import files
 from muster.sources.scratch import new_folder, temporary_folder
@@ -59,5 +59,5 @@ def _arrived(
 
 def _state_stores(spark: SparkSession, tables: Sequence[DataFrame]) -> int:
     """A stream opens a state store per shuffle partition, so a short history is given fewer."""
-    needed = sum(map(scan_size, tables)) // _FILE_BYTES_PER_STATE_STORE
+    needed = int(sum(map(file_bytes, tables)) / _FILE_BYTES_PER_STATE_STORE)
     return min(int(spark.conf.get(_PARTITIONS)), max(needed, spark.sparkContext.defaultParallelism))

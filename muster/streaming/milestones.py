@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from muster.functions.dates import date_parts
 from muster.operators.grouping import summarize
-from muster.operators.joins import lookup
 from muster.plans.awards.rules import POSTS, RULES
 from muster.plans.fact.roster import POST
 from muster.sources import files
@@ -51,7 +50,8 @@ def start_milestone_awards(
     def apply(new_posts: DataFrame, label: str) -> None:
         days = summarize(new_posts, [*_MEMBER_YEAR, "reached_on"], gained="count(*)")
         gained = F.sum("gained").over(Window.partitionBy(*_MEMBER_YEAR).orderBy("reached_on"))
-        progress = lookup(days.withColumn("so_far", gained), totals.read(), _MEMBER_YEAR)
+        before = totals.read().hint("merge")
+        progress = days.withColumn("so_far", gained).join(before, _MEMBER_YEAR, "left")
         progress = progress.withColumn("posts", F.expr("nvl(posts, 0) + so_far"))
         reached = progress.withColumn("milestone", F.explode(F.lit(MILESTONES)))
         # The totals come last: a batch repeated before they are stored finds the same milestones.

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from muster.operators.grouping import summarize
 from muster.operators.joins import lookup, salted_lookup
+from muster.operators.partitioning import shuffled_unless_small
 from muster.plans.fact.directories import with_site_name
 from muster.plans.fact.roster import SITE_DAY
 from muster.sources import files
@@ -75,7 +76,7 @@ def start_overdue_reports(
         seen = clock.read().union(updated.select("last_report"))
         clock.replace(summarize(seen, [], last_report="max(last_report)"), label)
         passed = F.coalesce(F.col("deadline") < clock.read().scalar(), F.lit(False))
-        untouched = lookup(waiting.read(), updated, SITE_DAY, "anti")
+        untouched = lookup(waiting.read(), shuffled_unless_small(updated), SITE_DAY, "anti")
         lacking = updated.where("deadline IS NOT NULL AND (first_report <= deadline) IS NOT TRUE")
         listed = with_site_name(lacking, channels, "inner")
         unreported = untouched.union(listed.select(untouched.columns))

@@ -35,7 +35,8 @@ def test_options_are_read_by_type():
 @pytest.mark.parametrize(
     "line",
     [
-        "awards_run",
+        "awards_run --year 2022",
+        "awards_run --run-date 2023-01-01",
         "weekly_counts --period 2021-01-01",
         "lapse_history --thresholds quiet_weeks=0",
         "lapse_history --thresholds loud_weeks=1",

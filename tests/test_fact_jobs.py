@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 
 from muster import queries
-from muster.jobs.fact import fact_table
 from muster.jobs.refresh import Batch, LiveFact
 from muster.plans.fact.attendance import FactSources, build_fact
+from muster.plans.fact.stored import fact_table
 from muster.settings import RUN_DATE, Period
 from muster.sources.store import read_published
 from tests.rows import REGION, account, channels, day, post, report, tagging
@@ -76,6 +76,22 @@ def test_region_reports_read_the_stored_fact(spark, club, empty_dir, out):
     assert header.startswith("region,member,standard_home,") and len(lines) == 4
 
 
+def test_queries_use_a_fact_stored_in_the_data_folder(spark, club):
+    derived = tuples(queries.recent_newcomers(spark, club))
+    queries.attendance_fact(spark, club, club, run_date=day("2030-01-01"))
+    newcomers = queries.recent_newcomers(spark, club)
+    assert all("attendance_fact" in file for file in newcomers.inputFiles())
+    assert len(derived) == 3 and tuples(newcomers) == derived
+
+
+def test_loading_everything_so_far_leaves_room_for_later_arrivals(spark, club, out):
+    table = LiveFact(spark, out)
+    for _ in range(2):
+        table.refresh(FactSources.read(spark, club), datetime.max, RUN_DATE)
+    assert essentials(table.read()) == FACT
+    assert table.last_batch() == Batch(1, datetime(2022, 12, 21, microsecond=1))
+
+
 def test_late_rows_displace_and_update_stored_ones(spark, club, out):
     table, sources = LiveFact(spark, out), FactSources.read(spark, club)
     table.refresh(sources, datetime(2022, 12, 10), RUN_DATE)

@@ -13,6 +13,7 @@ from muster.operators.grouping import medians, with_rank
 from muster.operators.joins import join_one_to_one, lookup, salted_lookup
 from muster.operators.overlap import overlapping_sets
 from muster.operators.spelling import within_one_edit
+from muster.session import overriding
 from tests.support import frame, tuples
 
 
@@ -22,7 +23,8 @@ def test_lookups_give_the_rows_of_a_plain_join(spark, how):
     table = frame(spark, [(1, "a"), (2, "b"), (2, "c"), (None, "d")], "k bigint, v string")
     expected = tuples(rows.join(table, "k", how))
     assert tuples(lookup(rows, table, ["k"], how)) == expected
-    assert tuples(salted_lookup(rows, table, ["k"], how, salt_by="id")) == expected
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert tuples(salted_lookup(rows, table, ["k"], how, salt_by="id")) == expected
 
 
 def test_a_lookup_refuses_keys_of_different_types(spark):

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from muster import queries
-from muster.jobs.fact import fact_table
 from muster.operators.grouping import top_per_group
-from muster.operators.joins import lookup
+from muster.operators.joins import lookup, salted_lookup
 from muster.operators.partitioning import spread
 from muster.plans.awards.profiles import profile_year
+from muster.plans.fact.stored import fact_table
 from muster.session import overriding
+from muster.sources.scratch import materialize
+from muster.sources.store import StoredTable
 from tests.support import final_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -68,6 +70,19 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, how):
         assert "skew=true" in final_plan(kept.groupBy("key").sum("digest"))
 
 
+@pytest.mark.parametrize(("changed", "broadcast"), [(100, True), (100_000, False)])
+def test_stored_tables_are_broadcast_only_while_small(spark, out, changed, broadcast):
+    table = StoredTable(spark, out, "id bigint, text string", ["id"])
+    rows = spark.range(200_000).selectExpr("id", "sha2(string(id), 256) AS text")
+    changes = materialize(rows.where(f"id < {changed}"))
+    table.replace(rows)
+    table.merge(changes)
+    with overriding(spark, {"spark.sql.sources.fileCompressionFactor": 1}):
+        assert ("Broadcast" in plan_of(table.read())) == broadcast
+        joined = plan_of(salted_lookup(spark.range(10**9), changes, ["id"], "inner", "id"))
+        assert ("Broadcast" in joined, "_salt" in joined) == (broadcast, not broadcast)
+
+
 def test_top_rows_are_cut_down_before_the_shuffle(spark):
     rows = spark.range(0, 1000, 1, 4).selectExpr("id", "id % 2 AS key")
     assert re.search("WindowGroupLimit.*Partial", plan_of(top_per_group(rows, ["key"], ["id"], 3)))
