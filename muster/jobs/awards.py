@@ -64,7 +64,7 @@ def announce_awards(
         .withColumn("message", text)
         .selectExpr("*", "member_id || ':' || code AS subject", "1L AS items")
     )
-    pending = outbox.absent(address(granted, "award", year, run_date))
+    pending = materialize(outbox.absent(address(granted, "award", year, run_date)))
     earlier = outbox.read().where((F.col("kind") == "award") & (F.col("run_date") == run_date))
     messages = pending.select(earlier.columns)
     summaries = count_messages(earlier.union(messages), fact, "awards", run_date)

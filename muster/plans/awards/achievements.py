@@ -11,6 +11,7 @@ from muster.operators.joins import lookup
 from muster.plans.awards.profiles import NAMED_MEMBER, keep_year, profile_year
 from muster.plans.awards.rules import BOARD_CODES, RULES, Rule
 from muster.plans.fact.attendance import read_attendance
+from muster.plans.fact.home_sites import MEMBER
 from muster.settings import AWARD_YEAR
 from muster.sources.scratch import materialize
 from muster.sources.tables import CATALOGUE
@@ -55,7 +56,8 @@ def index_catalogue(catalogue: DataFrame) -> DataFrame:
 
 def find_earned(fact: DataFrame, catalogue: DataFrame, year: int) -> DataFrame:
     """The catalogued achievements of a year; ``basis`` is 'rule', 'tag' or 'both'."""
-    by_rule = apply_rules(profile_year(fact, year)).selectExpr(*_ACHIEVEMENT, "true AS by_rule")
+    profiles = profile_year(fact, year, MEMBER)
+    by_rule = apply_rules(profiles).selectExpr(*_ACHIEVEMENT, "true AS by_rule")
     by_tag = collect_tags(fact, year).selectExpr(*_ACHIEVEMENT, "false AS by_rule")
     earned = summarize(
         by_rule.union(by_tag),
@@ -104,7 +106,7 @@ def date_achievements(fact: DataFrame, year: int, rules: Sequence[Rule] = RULES)
 
 def automatic_achievements(spark: SparkSession, data_dir: str, year: int = AWARD_YEAR) -> DataFrame:
     """The threshold rules that each member met in a year. A higher award keeps the lower ones."""
-    return apply_rules(profile_year(read_attendance(spark, data_dir), year))
+    return apply_rules(profile_year(read_attendance(spark, data_dir), year, MEMBER))
 
 
 def award_progress(spark: SparkSession, data_dir: str, year: int = AWARD_YEAR) -> DataFrame:
@@ -116,7 +118,7 @@ def award_progress(spark: SparkSession, data_dir: str, year: int = AWARD_YEAR) -
         return f"if({rule.measure.final} >= {start}, {rule.measure.final}, NULL)"
 
     return (
-        profile_year(read_attendance(spark, data_dir), year)
+        profile_year(read_attendance(spark, data_dir), year, MEMBER)
         .select("member_id", "region", _against_rules(RULES, [while_next(rule) for rule in RULES]))
         .where("measure < threshold")
         .selectExpr(*_ACHIEVEMENT, "measure", "threshold", "threshold - measure AS missing")

@@ -14,7 +14,7 @@ from muster.plans.fact.attendance import read_attendance
 from muster.settings import AWARD_YEAR, Period
 
 IS_POST = "standard_flag AND site_id IS NOT NULL"
-NAMED_MEMBER = ["member_id", "region", "member"]
+NAMED_MEMBER = ("member_id", "region", "member")
 
 _SITE_FIGURES = ["posts", "leads", "sites", "sites_led"]
 _MONTH_FIGURES = [*_SITE_FIGURES, "places_led", "qsource_posts", "blackops_posts"]
@@ -53,10 +53,11 @@ def tally(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def profile_year(fact: DataFrame, year: int) -> DataFrame:
+def profile_year(fact: DataFrame, year: int, by: Sequence[str] = NAMED_MEMBER) -> DataFrame:
     """One row per member: the year's totals, best weeks, best months and travel bonus.
 
     Each row is counted under its week, its month and the year in one pass, so there is no join.
+    ``by`` names the member's columns to keep; fewer make that pass cheaper.
     """
     periods = (
         keep_year(fact, year)
@@ -72,8 +73,8 @@ def profile_year(fact: DataFrame, year: int) -> DataFrame:
 
     yearly = ("posts", "leads", "forge", "sites", "sites_led", "forge_sites")
     return summarize(
-        tally(periods, [*NAMED_MEMBER, "span", "start"]),
-        NAMED_MEMBER,
+        tally(periods, [*by, "span", "start"]),
+        by,
         **{f"{name}_week_max": best(name, "week") for name in [*_SITE_FIGURES, "all_posts"]},
         travel_bonus="sum(extra_sites) FILTER (WHERE span = 'week')",
         qsource_weeks="count_if(span = 'week' AND qsource_posts > 0)",

@@ -11,8 +11,6 @@ from pyspark.sql.types import ArrayType, StructType
 from muster.settings import PLAUSIBLE_DATES, Period
 from muster.sources.tables import Source
 
-_DATABASE_LIST = "(SELECT schema_name AS db_name FROM information_schema.schemata) AS db_list"
-
 
 def conform(raw: DataFrame, schema: StructType | str) -> DataFrame:
     """The declared columns of ``raw``, matched by name in any case.
@@ -41,9 +39,13 @@ class DatabaseServer:
     connections: int = 8
     dates: Period = PLAUSIBLE_DATES
 
+    def query(self, spark: SparkSession, statement: str) -> DataFrame:
+        """The result of SQL that the server runs itself, over one connection: for small results."""
+        return spark.read.jdbc(self.url, f"({statement}) AS result", properties={**self.properties})
+
     def databases(self, spark: SparkSession) -> DataFrame:
         """The ``db_name`` of every database, regional or not."""
-        return spark.read.jdbc(self.url, _DATABASE_LIST, properties=dict(self.properties))
+        return self.query(spark, "SELECT schema_name AS db_name FROM information_schema.schemata")
 
     def stacked(self, spark: SparkSession, source: Source, regions: Sequence[str]) -> DataFrame:
         """The table ``source`` of all the given regions, each row tagged with its ``region``."""

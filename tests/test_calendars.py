@@ -2,11 +2,12 @@
 
 import html
 import random
+import re
 from datetime import datetime
 
 from muster import queries
 from tests.rows import REGION, day
-from tests.support import tuples, write_tables
+from tests.support import run_sql, tuples, write_tables
 
 MARK = 'class="pta-sus-calendar"'
 
@@ -83,6 +84,19 @@ def test_rendered_tables_are_read_back(spark, tmp_path):
     ]
 
 
+def test_sample_pages_agree_with_a_plain_reading(spark, sample_dir):
+    """The sample's calendars are well formed and not nested, so patterns can read them too."""
+    expected = []
+    for number, markup in tuples(run_sql(sample_dir, "SELECT page_id, html FROM schedule_pages")):
+        shown = re.sub(r"(?s)<!--.*?-->|<(script|style)>.*?</\1>", "", markup or "")
+        calendar = re.search(r"(?s)pta-sus-calendar[ '\"].*?</table>", shown)
+        for r, row in enumerate(calendar[0].split("<tr>")[1:] if calendar else [], 1):
+            for c, (tag, inner) in enumerate(re.findall(r"(?si)<(t[dh])\b.*?>(.*?)</\1>", row), 1):
+                text = html.unescape(re.sub("<.*?>", "", inner.replace("<br>", " ")))
+                expected.append((number, r, c, tag == "th", " ".join(text.split())))
+    assert expected and tuples(queries.schedule_calendar_cells(spark, sample_dir)) == expected
+
+
 def test_slots_against_recorded_workouts(spark, tmp_path):
     newest = table(
         ("Date", "Time", "Q"),

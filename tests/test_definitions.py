@@ -1,6 +1,8 @@
 """Every query that has a SQL definition returns exactly what that states."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +11,15 @@ from tests.support import assert_same_table, run_sql
 
 DEFINED = sorted(definitions.names() & set(queries.__all__))
 
+# The test modules that check the values of the other queries.
+CHECKED_OTHERWISE = ["test_calendars", "test_estimates", "test_iterative", "test_models"]
+
+
+def test_every_query_has_its_values_checked():
+    texts = (Path(__file__).with_stem(name).read_text("utf-8") for name in CHECKED_OTHERWISE)
+    called = set(re.findall(r"queries\.(\w+)", "".join(texts)))
+    assert set(queries.__all__) <= called | set(DEFINED)
+
 
 @pytest.fixture(scope="module")
 def results(spark, request):
@@ -17,7 +28,7 @@ def results(spark, request):
     def run(name, data_dir):
         return getattr(queries, name)(spark, data_dir).toArrow()
 
-    selected = [test for test in request.session.items if test.module is request.module]
+    selected = [test for test in request.session.items if "results" in test.fixturenames]
     cases = [(test.callspec.params["name"], test.callspec.params["data"]) for test in selected]
     pool = ThreadPoolExecutor(4)
     yield {(n, data): pool.submit(run, n, request.getfixturevalue(data)) for n, data in cases}

@@ -18,6 +18,9 @@ from muster.sources.store import StoredTable
 from tests.support import final_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+CANNOT_GROW = re.compile(
+    r"CartesianProduct|Broadcast|BatchEvalPython|windowspecdefinition\((specified|[^,]* (A|DE)SC )"
+)
 
 
 def plan_of(rows):
@@ -50,8 +53,21 @@ def test_query_runs_on_empty_tables_and_its_plans_can_grow(spark, monkeypatch, e
         plans.append(plan_of(result))
         assert len(result.collect()) == (6 if name == "join_key_checks" else 0)
     for plan in plans:
-        assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", plan)
-        assert not re.search(r"windowspecdefinition\((specified|[^,]* (ASC|DESC) )", plan)
+        assert not CANNOT_GROW.search(plan)
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT * FROM range(9) a, range(9) b",
+        "SELECT /*+ BROADCAST(b) */ * FROM range(9) a JOIN range(9) b USING (id)",
+        "SELECT row_number() OVER (ORDER BY id) FROM range(9)",
+        "SELECT sum(id) OVER () FROM range(9)",
+    ],
+)
+def test_plans_that_cannot_grow_are_recognised(spark, statement):
+    with overriding(spark, NO_BROADCAST):
+        assert CANNOT_GROW.search(plan_of(spark.sql(statement)))
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
