@@ -23,7 +23,7 @@ from muster.sources.external import DatabaseServer
 from muster.sources.store import publish
 from muster.streaming.activity import start_activity_spells, start_weekly_activity
 from muster.streaming.milestones import start_milestone_awards
-from muster.streaming.overdue import start_overdue_reports
+from muster.streaming.overdue import close_overdue_reports, start_overdue_reports
 from muster.streaming.reports import start_report_ingest
 from muster.streaming.roster import start_roster_upsert
 from muster.streaming.runtime import Trigger
@@ -32,6 +32,7 @@ _COMMANDS: dict[str, Callable] = {
     function.__name__: function
     for function in (
         *(getattr(queries, name) for name in queries.__all__),
+        close_overdue_reports,
         deliver_to_folder,
         land_chat_export,
         land_databases,

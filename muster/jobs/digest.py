@@ -33,7 +33,7 @@ def compose_digests(members: DataFrame, site_leaders: DataFrame) -> DataFrame:
     """
     waited = "nvl(days_since_lead || ' days since last Q', 'no Q yet')"
     flagged = members.where("is_lapsed OR is_idle").selectExpr(
-        *("region", "home_site", "member", "member_id", "is_lapsed"),
+        "region", "home_site", "member", "member_id", "is_lapsed",
         f"if(is_lapsed, member, member || ' (' || {waited} || ')') AS entry",
     )
     listed = "sort_array(collect_list(struct(member, member_id, entry)) FILTER (WHERE {})).entry"

@@ -111,7 +111,7 @@ def fact_csv_handoff(
     fact = with_report_text(build_fact(sources, run_date), sources.reports)
     folder = export_csv(fact, output_dir or new_folder(spark), "attendance_fact_csv")
     return read_export(spark, folder, fact.schema).selectExpr(
-        *("workout_id", "member_id", "member", "site", "bd_date", "pax_count", "lead_flag"),
+        "workout_id", "member_id", "member", "site", "bd_date", "pax_count", "lead_flag",
         "length(report_text) AS text_chars",
         "sha2(report_text, 256) AS text_sha256",
     )

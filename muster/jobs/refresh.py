@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.dates import instant
+from muster.keys import SITE_DAY
 from muster.operators.joins import lookup
 from muster.operators.partitioning import shuffled_unless_small
 from muster.plans.fact.attendance import (
@@ -22,7 +23,7 @@ from muster.plans.fact.attendance import (
     claim_from_text,
 )
 from muster.plans.fact.home_sites import find_home_sites, with_home_site
-from muster.plans.fact.roster import SITE_DAY, list_reported_days
+from muster.plans.fact.roster import list_reported_days
 from muster.plans.fact.stored import ATTENDANCE_SCHEMA, FACT_KEY
 from muster.settings import RUN_DATE
 from muster.sources import files
@@ -155,6 +156,6 @@ def fact_incremental_refresh(
     for until in cutoffs:
         fact.refresh(sources, until, run_date)
     return fact.read().select(
-        *("workout_id", "member_id", "region", "source", "site", "bd_date", "pax_count"),
-        *("lead_flag", "standard_flag", "home_site", "first_batch"),
+        "workout_id", "member_id", "region", "source", "site", "bd_date", "pax_count",
+        "lead_flag", "standard_flag", "home_site", "first_batch",
     )

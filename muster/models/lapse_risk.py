@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.dates import within
+from muster.keys import MEMBER
 from muster.models.storage import report_quality, store_model
 from muster.operators.grouping import summarize
 from muster.operators.joins import lookup
-from muster.plans.fact.home_sites import MEMBER
 from muster.settings import Period
 from muster.sources.scratch import materialize, new_folder
 from muster.sources.store import publish

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.dates import within
+from muster.keys import MEMBER
 from muster.models.storage import report_quality
 from muster.operators.grouping import summarize, top_per_group
 from muster.operators.joins import lookup
-from muster.plans.fact.home_sites import MEMBER
 from muster.plans.fact.roster import distinct_posts
 from muster.settings import HELD_OUT_WEEKS, Period
 from muster.sources.scratch import new_folder

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.dates import within
+from muster.keys import MEMBER
 from muster.operators.grouping import summarize
-from muster.plans.fact.home_sites import MEMBER
 from muster.plans.fact.roster import distinct_posts
 from muster.settings import AWARD_YEAR, Period
 from muster.sources.scratch import materialize, new_folder

@@ -1,31 +1,18 @@
 """Iterative graph algorithms as joins and aggregates.
 
 Neighbours are never collected: a node with millions of them is reduced by partial aggregation and
-joined through `lookup`. Every pass starts from a table in the shared folder, so a lost executor
-costs at most that pass.
+joined through `lookup`. Progress is kept in tables in the shared folder, so a lost executor costs
+only the passes since the last one.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.operators.grouping import summarize
+from muster.operators.iteration import iterate
 from muster.operators.joins import lookup
 from muster.sources.scratch import materialize, temporary_folder
 
-# Planning time grows faster than the plan, so fixed iterations run this many to a query.
-_STEPS_PER_QUERY = 4
-
-
-def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
-    """Apply ``step`` repeatedly, cutting the lineage on the way. It should read its input once."""
-    for done in range(times):
-        if done and done % _STEPS_PER_QUERY == 0:
-            state = materialize(state)
-        state = step(state)
-    return state
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of the undirected ``links`` (``a``, ``b``) with their component's least node.

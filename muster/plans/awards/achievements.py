@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from muster.functions.dates import date_parts
+from muster.keys import MEMBER
 from muster.operators.grouping import summarize, with_rank
 from muster.operators.joins import lookup
 from muster.plans.awards.profiles import NAMED_MEMBER, keep_year, profile_year
 from muster.plans.awards.rules import BOARD_CODES, RULES, Rule
 from muster.plans.fact.attendance import read_attendance
-from muster.plans.fact.home_sites import MEMBER
 from muster.settings import AWARD_YEAR
 from muster.sources.scratch import materialize
 from muster.sources.tables import CATALOGUE
@@ -82,7 +82,7 @@ def date_achievements(fact: DataFrame, year: int, rules: Sequence[Rule] = RULES)
         keep_year(fact, year)
         .select("*", *date_parts("week_monday"))
         .selectExpr(
-            *("member_id", "region", "bd_date"),
+            "member_id", "region", "bd_date",
             f"stack({len(cells)}, {', '.join(cells)}) AS (counter, bucket, once_at, gains)",
         )
         .where("gains")

@@ -4,12 +4,11 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from muster.keys import MEMBER, POST
 from muster.operators.graphs import connected_components
 from muster.operators.grouping import summarize
 from muster.operators.joins import lookup
 from muster.operators.overlap import overlapping_sets
-from muster.plans.fact.home_sites import MEMBER
-from muster.plans.fact.roster import POST
 from muster.sources.scratch import materialize
 from muster.sources.tables import ROSTER
 

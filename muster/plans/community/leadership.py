@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from muster.functions.dates import within
+from muster.keys import MEMBER, POST
 from muster.operators.graphs import page_rank, trace_forest
 from muster.operators.grouping import summarize
 from muster.operators.joins import lookup
-from muster.plans.fact.home_sites import MEMBER
-from muster.plans.fact.roster import POST
 from muster.settings import PLAUSIBLE_DATES, Period
 from muster.sources.scratch import materialize
 from muster.sources.tables import ROSTER

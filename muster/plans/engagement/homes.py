@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.kinds import at_regular_site
+from muster.keys import MEMBER
 from muster.operators.grouping import summarize
 from muster.operators.joins import lookup
 from muster.plans.fact.attendance import read_attendance
-from muster.plans.fact.home_sites import MEMBER, choose_home_sites, counts_for_home
+from muster.plans.fact.home_sites import choose_home_sites, counts_for_home
 from muster.settings import HOME_SITE_WEEKS, RUN_DATE, UNKNOWN_SITE
 from muster.sources.scratch import materialize
 
@@ -29,6 +30,7 @@ def backfill_home_sites(fact: DataFrame, last_day: date, weeks: int) -> DataFram
     """
     first_day = f"DATE '{last_day - timedelta(weeks=weeks)}'"
     all_weeks = range(weeks + 1)
+    # Week 0 ends on the first day. A post counts for its own week and the following ones.
     posts = fact.withColumn("week", F.expr(f"int(ceil(datediff(bd_date, {first_day}) / 7))"))
     counts = at_regular_site() & F.col("week").between(1 - HOME_SITE_WEEKS, weeks)
     in_window = (
@@ -44,6 +46,7 @@ def backfill_home_sites(fact: DataFrame, last_day: date, weeks: int) -> DataFram
         for week in all_weeks
     )
     timelines = summarize(visits, MEMBER, homes=f"array({', '.join(best)}).site")
+    # A period begins in the first week, and in each whose home differs from the week before.
     moves = f"filter(sequence(0, {weeks}), w -> w = 0 OR NOT homes[w] <=> homes[w - 1])"
     return (
         timelines.selectExpr("*", f"{moves} AS moves")

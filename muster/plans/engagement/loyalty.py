@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from muster.functions.dates import date_parts, week_monday, within
+from muster.keys import MEMBER
 from muster.operators.grouping import medians, summarize
-from muster.plans.fact.home_sites import MEMBER
 from muster.plans.fact.roster import distinct_posts
 from muster.settings import PLAUSIBLE_DATES, RUN_DATE, Period
 from muster.sources.tables import ROSTER

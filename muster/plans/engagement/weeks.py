@@ -7,10 +7,10 @@ region paused makes nobody lapse.
 from pyspark.sql import DataFrame, SparkSession
 
 from muster.functions.dates import date_parts
+from muster.keys import MEMBER
 from muster.operators.grouping import summarize
 from muster.operators.joins import lookup
 from muster.plans.fact.attendance import read_attendance
-from muster.plans.fact.home_sites import MEMBER
 from muster.settings import THRESHOLDS, Thresholds
 from muster.sources.scratch import materialize
 
@@ -58,7 +58,7 @@ def build_week_grid(fact: DataFrame, thresholds: Thresholds = THRESHOLDS) -> Dat
     """The dense grid, with a ``posts_<n>`` column for each of the lapse rule's two spans."""
     spans = (thresholds.quiet_weeks, thresholds.watched_weeks)
     return _densify(count_member_weeks(fact)).selectExpr(
-        *("member_id", "week_start", "region"),
+        "member_id", "week_start", "region",
         f"{_rolling(1)} AS posts",
         *(f"{_rolling(weeks)} AS posts_{weeks}" for weeks in spans),
     )

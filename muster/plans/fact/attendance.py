@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from muster.functions.dates import date_parts
 from muster.functions.kinds import KIND_FLAGS, is_standard
+from muster.keys import MEMBER
 from muster.operators.grouping import summarize
 from muster.operators.joins import lookup
 from muster.plans.fact.directories import flatten_accounts, with_site_id
-from muster.plans.fact.home_sites import MEMBER, find_home_sites, with_home_site
+from muster.plans.fact.home_sites import find_home_sites, with_home_site
 from muster.plans.fact.reports import explode_tags, with_parsed_text
 from muster.plans.fact.roster import fill_from_roster
 from muster.plans.fact.stored import fact_table
@@ -51,8 +52,8 @@ def claim_from_text(reports: DataFrame, channels: DataFrame) -> DataFrame:
     return explode_tags(with_site_id(with_parsed_text(reports), channels)).selectExpr(
         "string(backblast_id) AS workout_id",
         "'text' AS source",
-        *("member_id", "region", "site", "site_id", "bd_date", "pax_count", "fng_count"),
-        *("achievement", "points", "lead_flag", *KIND_FLAGS),
+        "member_id", "region", "site", "site_id", "bd_date", "pax_count", "fng_count",
+        "achievement", "points", "lead_flag", *KIND_FLAGS,
     )
 
 

@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.kinds import at_regular_site
+from muster.keys import MEMBER
 from muster.operators.grouping import summarize
 from muster.operators.joins import lookup
 from muster.settings import HOME_SITE_WEEKS, UNKNOWN_SITE
 
-MEMBER = ["region", "member_id"]
-
 
 def counts_for_home(run_date: date) -> Column:
     """Rows at a regular site from the last eight weeks on. Later dates count too."""

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muster.keys import POST, SITE_DAY
 from muster.operators.grouping import summarize
 from muster.operators.joins import lookup
 from muster.plans.fact.directories import with_site_name
 from muster.sources.tables import CHANNELS, REPORTS, ROSTER
 
-SITE_DAY = ["region", "site_id", "bd_date"]
-POST = [*SITE_DAY, "member_id"]
+# A post is a lead if any of its records names the member as the leader.
 LED = "bool_or(leader_id <=> member_id)"
 
 
@@ -39,7 +39,7 @@ def fill_from_roster(roster: DataFrame, reports: DataFrame, channels: DataFrame)
     return with_site_name(lookup(posts, turnout, SITE_DAY), channels).select(
         "region",
         F.concat_ws(":", "site_id", "bd_date").alias("workout_id"),
-        *("member_id", "site_id", "site", "bd_date", "pax_count", "lead_flag"),
+        "member_id", "site_id", "site", "bd_date", "pax_count", "lead_flag",
     )
 
 

@@ -26,7 +26,7 @@ def repair_dates(reports: DataFrame, max_delay_days: int = 60) -> DataFrame:
                                  d -> day(d) = day(bd_date) AND {plausible("d")})) AS same_day""",
         )
         .selectExpr(
-            *("backblast_id", "region", "bd_date"),
+            "backblast_id", "region", "bd_date",
             """CASE WHEN bd_date IS NULL THEN 'missing'
                     WHEN bd_date > posted_on THEN 'future'
                     ELSE 'too_old' END AS problem""",

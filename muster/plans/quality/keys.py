@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from muster.functions.kinds import KIND_RULES
 from muster.functions.reports import field
 from muster.functions.text import folded
+from muster.keys import POST
 from muster.operators.grouping import summarize
 from muster.operators.joins import lookup
 from muster.plans.fact.directories import flatten_accounts, index_by_name
-from muster.plans.fact.roster import POST
 from muster.sources import tables
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.dates import date_parts, day_name
-from muster.operators.graphs import iterate
 from muster.operators.grouping import summarize
+from muster.operators.iteration import iterate
 from muster.operators.joins import lookup
 from muster.plans.regions.turnout import read_study_workouts
 from muster.settings import STUDY_DATES, Period

@@ -19,7 +19,7 @@ def combine_regions(workouts: DataFrame, databases: DataFrame, period: Period) -
     """The workouts of every listed regional database within ``period``, with their date parts."""
     regions = databases.where(in_regional_database())
     return lookup(workouts.where(within(period)), regions, ["region"], "semi").select(
-        *("region", "site", "bd_date", "pax_count", "fng_count"),
+        "region", "site", "bd_date", "pax_count", "fng_count",
         *date_parts("month_name", "day_of_week", "iso_year", "iso_week", "iso_day"),
     )
 

@@ -43,7 +43,7 @@ def summarize_region_weeks(fact: DataFrame, period: Period) -> DataFrame:
     )
     paired = join_one_to_one(members, workouts, ["region", "week_monday"])
     return paired.where(within(period, "week_start")).selectExpr(
-        *("region", "week_start", "workouts", "pax_count", "fng_count"),
+        "region", "week_start", "workouts", "pax_count", "fng_count",
         "members + fng_count AS unique_posters",
         "pax_count / workouts AS avg_posts_per_workout",
         "try_divide(pax_count, members + fng_count) AS avg_posts_per_member",

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from muster.functions.dates import date_parts, within
+from muster.keys import MEMBER, POST
 from muster.operators.grouping import summarize
 from muster.operators.joins import lookup
-from muster.plans.fact.home_sites import MEMBER
-from muster.plans.fact.roster import POST
 from muster.settings import PLAUSIBLE_DATES, RUN_DATE, Period
 from muster.sources import files
 from muster.sources.store import StoredTable

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from muster.functions.dates import date_parts
+from muster.keys import POST
 from muster.operators.grouping import summarize
 from muster.plans.awards.rules import POSTS, RULES
-from muster.plans.fact.roster import POST
 from muster.sources import files
 from muster.sources.store import StoredTable
 from muster.sources.tables import ROSTER

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from muster.keys import SITE_DAY
 from muster.operators.grouping import summarize
 from muster.operators.joins import lookup, salted_lookup
 from muster.operators.partitioning import shuffled_unless_small
 from muster.plans.fact.directories import with_site_name
-from muster.plans.fact.roster import SITE_DAY
 from muster.sources import files
 from muster.sources.store import StoredTable
 from muster.sources.tables import CHANNELS, REPORTS, ROSTER

@@ -40,8 +40,8 @@ def start_report_ingest(
         with_rejection_reason(tags, flatten_accounts(ACCOUNTS.read(spark, data_dir)))
         .withColumn("standard_flag", is_standard())
         .selectExpr(
-            *("backblast_id", "member_id", "region", "member", "site", "site_id", "bd_date"),
-            *("lead_flag", "standard_flag", "reason"),
+            "backblast_id", "member_id", "region", "member", "site", "site_id", "bd_date",
+            "lead_flag", "standard_flag", "reason",
             "if(reason IS NULL, 'accepted', 'quarantined') AS status",
         )
     )

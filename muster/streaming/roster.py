@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from muster.keys import POST
 from muster.operators.grouping import summarize
-from muster.plans.fact.roster import LED, POST
+from muster.plans.fact.roster import LED
 from muster.sources import files
 from muster.sources.store import StoredTable
 from muster.sources.tables import ROSTER

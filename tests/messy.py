@@ -12,17 +12,17 @@ _SITES = [
     *"rucking qsource blackops 1st-f run-club".split(),
 ]
 _NAMES = [
-    *["Gasket", "Gasket", "gasket", "Basket", "Gaskets", "Gasket (Metro)", "Turnip ", " Turnip"],
-    *["Smörgås", "Smorgås", "Ladle 💪", "Ladle \uff5e", 'Say "hi", \\o/', "(South)", "  ", "", None],
+    "Gasket", "Gasket", "gasket", "Basket", "Gaskets", "Gasket (Metro)", "Turnip ", " Turnip",
+    "Smörgås", "Smorgås", "Ladle 💪", "Ladle \uff5e", 'Say "hi", \\o/', "(South)", "  ", "", None,
 ]
 _TITLES = [
     *["Morning"] * 12,
-    *["Pre-Ruck", "preruck2", "ruck", "QSource", "(Q4.11)", "q0.1", "BLACKOPS forge", "éforge"],
-    *["forge_", "Forge!", "blackops qsource", "forge²", ""],
+    "Pre-Ruck", "preruck2", "ruck", "QSource", "(Q4.11)", "q0.1", "BLACKOPS forge", "éforge",
+    "forge_", "Forge!", "blackops qsource", "forge²", "",
 ]
 _LABELS = [
     *["{}: "] * 8,
-    *["{}:", "{} ", "{}", "{} :", "_{}:_ ", "{}:\u00a0", "{}:\n", "Co{}: ", "{}-"],
+    "{}:", "{} ", "{}", "{} :", "_{}:_ ", "{}:\u00a0", "{}:\n", "Co{}: ", "{}-",
 ]
 _UNTAGGED = ["@Gasket_", "*gaskt*", "smörgas", "Nick1", "ladle 💪x", "<@"]
 _SHOWN_NAMES = [*_NAMES, "Nick1 ( south )", "Nick2(Metro) (x)", "Nick3 (North", "Nick0"]
@@ -30,11 +30,11 @@ _DATABASES = [*REGIONS[1:], "club_empty", "Club_x", "clubXy"]
 # Members with these numbers first come in the last weeks.
 _NEWCOMERS = ("-37", "-38", "-39")
 _EXTRAS = [
-    *["Achievement: night_owl", "achievement:the_monk\u00a0", "ACHIEVEMENT: Night_Owl, cadre"],
-    *["Achievement: ", "achievement: el_quatro", "Points: 5", "patch_points: -12 "],
+    "Achievement: night_owl", "achievement:the_monk\u00a0", "ACHIEVEMENT: Night_Owl, cadre",
+    "Achievement: ", "achievement: el_quatro", "Points: 5", "patch_points: -12 ",
     "Points: 1234567",
-    *["points: five", "points: ٣", "AO: <#C0-ao-hill|hill>", "Where: #AO-Lake ", "Location:"],
-    *["ao: <#C1-ao-mill", "where: behind the mill", 'He said "go", \\ then\u2028left\r'],
+    "points: five", "points: ٣", "AO: <#C0-ao-hill|hill>", "Where: #AO-Lake ", "Location:",
+    "ao: <#C1-ao-mill", "where: behind the mill", 'He said "go", \\ then\u2028left\r',
 ]
 _CODES = "the_monk night_owl leader_of_men cadre el_quatro 6_pack golden_boy the_boss".split()
 
