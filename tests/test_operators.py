@@ -42,8 +42,10 @@ def test_one_to_one_join_pairs_rows(spark):
 def test_one_to_one_join_fails_on_missing_or_repeated_keys(spark, keys):
     left = frame(spark, [(1, 0), (2, 0)], "k int, x int")
     right = frame(spark, [(key, 0) for key in keys], "k int, y int")
-    with pytest.raises(Exception, match="do not pair one to one"):
-        join_one_to_one(left, right, ["k"]).select("k").collect()
+    paired = join_one_to_one(left, right, ["k"])
+    for use in (paired.select("k"), paired.where("x >= 0 AND y >= 0")):
+        with pytest.raises(Exception, match="do not pair one to one"):
+            use.collect()
 
 
 def test_medians_are_exact(spark):

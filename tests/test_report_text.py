@@ -1,5 +1,7 @@
 """Reading labels, tags and kinds from reports. The texts are made up, many damaged on purpose."""
 
+import random
+
 from muster import queries
 from tests.rows import account, report
 from tests.support import tuples, write_tables
@@ -31,6 +33,31 @@ def test_people_lines(spark, tmp_path):
     assert [row[1:] for row in found] == list(cases.values())
 
 
+def read_line_by_hand(text, word):
+    """Try every spelling of the label, with what must follow it, at every position."""
+    gaps = " \n\u00a0"
+    labels = [(f"_{word}:", ""), (f"{word}:", "<"), (word, "<@")]
+    for gap in gaps:
+        labels += [(f"{word}:{gap}", ""), (f"{word}{gap}:", ""), (f"{word}{gap}", "<")]
+    for start in range(len(text)):
+        for label, following in labels:
+            if text.lower().startswith(label + following, start):
+                value, line_feed, _ = text[start + len(label) :].partition("\n")
+                return value if value and line_feed else None
+    return None
+
+
+def test_people_lines_of_random_scraps(spark, tmp_path):
+    scraps = ["pax", "PAX", "Q", "q", "<@", *":::_<> \u00a0\n\nx"]
+    chance = random.Random(6)
+    texts = ["".join(chance.choices(scraps, k=12)) for _ in range(20_000)]
+    parsed = run(spark, tmp_path, queries.parse_reports, texts)
+    assert tuples(parsed.select("backblast_id", "pax_list", "q_list")) == [
+        (number, read_line_by_hand(text, "pax"), read_line_by_hand(text, "q"))
+        for number, text in enumerate(texts)
+    ]
+
+
 def test_title_achievement_and_points(spark, tmp_path):
     cases = {
         "One\nACHIEVEMENT:\u00a0The Monk \r\npatch_points: 5 \n": ("One", "The Monk", "5"),
