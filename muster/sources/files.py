@@ -1,5 +1,7 @@
 """Folder operations on whatever file system a path names: local, HDFS or an object store."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -24,3 +26,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(path):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small new file. It is an error if the file exists."""
+    file_system, path = locate(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
