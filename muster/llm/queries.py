@@ -1,21 +1,31 @@
 """Each operator applied, with production settings, to the whole of a corpus folder's tables."""
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.llm import sharding
-from muster.llm.corpus import BENCHMARK, DOCUMENTS, EMBEDDINGS
+from muster.llm.corpus import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS
 from muster.llm.credentials import PARTS, find_secrets
 from muster.llm.decontamination import Decontaminator
 from muster.llm.encoders import load_encoder
+from muster.llm.licenses import known_digests, scan_licenses
 from muster.llm.packing import Packer
+from muster.llm.pseudonyms import pseudonymize
 from muster.llm.simhash import SimHash
 from muster.llm.token_counts import count_tokens
+from muster.llm.toxicity import THRESHOLD, ToxicityModel, ToxicityTrainer
 from muster.llm.vector_search import ApproximationFile, to_integers
 from muster.sources.scratch import materialize, new_folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
+# Spark hides settings with "secret" in their name from its logs.
+KEY_SETTING = "spark.muster.pseudonyms.secret"
+_TRIAL_KEY = "a public key for trial runs only"
+# The third of the documents whose labels are never learnt from.
+HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +34,11 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the known licence that it is, those that it gives notice of, and their terms."""
+    return scan_licenses(DOCUMENTS.read(spark, data_dir), known_digests(spark))
+
+
 def balanced_shards(
     spark: SparkSession, data_dir: str, map_dir: str | None = None, shards: int = 8
 ) -> DataFrame:
@@ -50,6 +65,23 @@ def balanced_shards(
     )
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learnt from the labelled documents that are not held out."""
+    labels = LABELS.read(spark, data_dir).where(f"NOT ({HELD_OUT})")
+    return ToxicityTrainer().fit(DOCUMENTS.read(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, whether that rejects it, and whether its label was held out."""
+    scored = toxicity_model(spark, data_dir).score(DOCUMENTS.read(spark, data_dir))
+    return scored.selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "toxicity AS score",
+        f"int(toxicity >= {THRESHOLD}D) AS predicted",
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, counts and a digest of the self-evident secrets, and all reported spans."""
     strong = [part.kind for part in PARTS if not part.is_weak]
@@ -82,6 +114,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with pseudonyms for its personal data, and their kinds and spans.
+
+    The key is the session's `KEY_SETTING`. Without it, a public key is used, with a warning.
+    """
+    key = spark.conf.get(KEY_SETTING, _TRIAL_KEY)
+    if key == _TRIAL_KEY:
+        warnings.warn(f"{KEY_SETTING} is not set, so anyone can undo the pseudonyms.", stacklevel=2)
+    return pseudonymize(DOCUMENTS.read(spark, data_dir), key.encode()).selectExpr(
+        "doc_id", "text", "bigint(size(pseudonyms)) AS n_replaced", "pseudonyms"
+    )
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer: str = PACKING_TOKENIZER
 ) -> DataFrame:

@@ -1,12 +1,12 @@
 """Stretches of a text, as ``start`` and exclusive ``end`` in code points from 0."""
 
+from codecs import BOM_UTF32_BE
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from muster.llm.corpus import whole_text
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
-
 
 def replace_spans(spans: Column, mark: str) -> Column:
     """The text with ``mark`` in place of each of its sorted, disjoint spans; null without any.
@@ -18,7 +18,8 @@ def replace_spans(spans: Column, mark: str) -> Column:
     def rewrite(wide: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             part = F.substr(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
+            # Decoding drops one leading byte order mark; let it be this one and not the text's.
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
 
         resumes = F.concat(F.array(F.lit(0)), spans["end"])
         pauses = F.concat(spans["start"], F.array(F.length(whole_text())))
