@@ -40,14 +40,14 @@ LICENSES = {
 
 # The canonical digests of the licences whose full texts are too long to keep here.
 LONG_TEXT_DIGESTS = {
-    "Apache-2.0": "6143bef1d1029e4b1164eb0883da072914e5829c61c7fe5315220d8aab1a5ee6",
-    "CC0-1.0": "a1c5451395262a9c57097cf8ed1be6259bce24f74691c20b350916c920658336",
-    "GFDL-1.3": "af030cf9d06dc0fc02ed9b70a4be6da4b274e2fe946a622cc398a964015b5723",
-    "GPL-2.0": "d7d70a5bb547336d490619ac3c6e599c9833a73adf9df81d04b5aeb2e780a43f",
-    "GPL-3.0": "875df70df17167d49eb375b5d7eeec9a3f83e3c2b160e2349a2edf6879c38a64",
-    "LGPL-2.1": "ceb95aaf1adefb337fe6c3450256bdb78f977c63191e58fd106b5090a34528fb",
-    "LGPL-3.0": "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d",
-    "MPL-2.0": "38012e6a06af79770946c2e6f2ab20888eaeaa97943326ae9bf6a7a7bacc9a61",
+    "Apache-2.0": "04e64e0427d80fdde16fa8415931bf2c09bc943f13ec322a09df188bf23a3543",
+    "CC0-1.0": "cccf7894e1b9f4ba9f97728bf0c5baf9e07bc2ac93da7a51556451b1fb2b868e",
+    "GFDL-1.3": "2d36daeff2ad303badb6dee8149748be25e22974dd468e1e8a55cf40f16fc01d",
+    "GPL-2.0": "e95eb1718f9f373d56cc586a5f7d1bfa11668867f6e85e982d2b6108b97d90a1",
+    "GPL-3.0": "0a85ab25a52f42a58c2cc4bf76b4808eb5d0505467f60ad614ac4d676f443478",
+    "LGPL-2.1": "d3826e4e563a04a354453ff139a32b19d6c3fe283f518eb566107c54e18cd01f",
+    "LGPL-3.0": "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be",
+    "MPL-2.0": "6fedd8db6adb0e102fc0f69b9e1501d2edaf25940e34910831cab46f9f5d4e4d",
 }
 
 _MIT = """
@@ -136,8 +136,8 @@ def known_texts() -> Iterator[tuple[str, str]]:
     subjects = ["", *(f"This {work} is" for work in _WORKS)]
     for license_id in LICENSES:
         yield license_id, f"SPDX-License-Identifier: {license_id}"
-        for subject, verb, article, name in product(subjects, _VERBS, _ARTICLES, _names(license_id)):
-            yield license_id, f"{subject} {verb} under {article} {name}."
+        for words in product(subjects, _VERBS, ["under"], _ARTICLES, _names(license_id)):
+            yield license_id, " ".join(words)
     yield "LicenseRef-All-Rights-Reserved", "All rights reserved."
 
 

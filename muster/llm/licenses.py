@@ -41,17 +41,22 @@ SPELLINGS = {
     "labelled": "labeled",
     "labour": "labor",
     "licence": "license",
+    "non commercial": "noncommercial",
+    "non infringement": "noninfringement",
     "offence": "offense",
     "optimise": "optimize",
     "organisation": "organization",
+    "per cent": "percent",
     "practise": "practice",
     "programme": "program",
     "recognise": "recognize",
+    "sub licence": "sublicense",
+    "sub license": "sublicense",
     "utilisation": "utilization",
     "whilst": "while",
     "willful": "wilful",
-    "&": "and",
-    "©": "c",
+    "&": " and ",
+    "©": " c ",
 }
 
 _BROADCAST_ROWS = 200_000
@@ -60,7 +65,7 @@ _COPYRIGHT_LINE = (
     r"(?m)^[^\pL\pN\n]*(?:copyright:? *(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\) *\d{4}).*"
     r"(?:\n[^\pL\pN\n]*all rights reserved[^\pL\pN\n]*$)?"
 )
-_ASCII_MARKS = bytes(byte for byte in range(128) if not chr(byte).isalnum() and chr(byte) != "\n")
+_MARKS_TO_SPACES = re.sub(rb"[^0-9a-z\n\x80-\xFF]", b" ", bytes(range(256)))
 _DIGESTS = "digest string, parts array<string>"
 _DIGESTS_TYPE = pa.struct({"digest": pa.string(), "parts": pa.list_(pa.string())})
 
@@ -72,13 +77,13 @@ def canonical_digests(texts: pa.Array) -> pa.Array:
     has_variant = np.asarray(pc.match_substring_regex(lowered, _VARIANT))
     respelt = [_respell(text) for text in lowered.filter(has_variant).to_pylist()]
     lowered = pc.replace_with_mask(lowered, has_variant, pa.array(respelt, lowered.type))
-    letters = pc.replace_substring_regex(lowered, r"[^\pL\pN\x00-\x7F]", "").cast(pa.large_binary())
+    letters = pc.replace_substring_regex(lowered, r"[^\pL\pN\x00-\x7F]", " ").cast(pa.binary())
     digests = []
     for text in letters.to_numpy(zero_copy_only=False):
-        lines = text.translate(None, _ASCII_MARKS).split(b"\n")
-        paragraphs = (b"".join(run) for _, run in groupby(lines, bool))
+        lines = [b" ".join(line.split()) for line in text.translate(_MARKS_TO_SPACES).split(b"\n")]
+        paragraphs = [b" ".join(run) for has_words, run in groupby(lines, bool) if has_words]
         parts = [sha256(part).hexdigest() for part in {*lines, *paragraphs} if part]
-        digests.append((sha256(b"".join(lines)).hexdigest(), sorted(parts)))
+        digests.append((sha256(b" ".join(paragraphs)).hexdigest(), sorted(parts)))
     return pa.array(digests, _DIGESTS_TYPE)
 
 
@@ -118,8 +123,8 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
         "doc_id", "text.digest AS whole", "explode(array_append(text.parts, text.digest)) AS digest"
     )
     catalogue = catalogue.select("digest", "license", "terms")
-    is_small = catalogue.count() <= _BROADCAST_ROWS
-    matched = lookup(candidates, catalogue.hint("broadcast" if is_small else "shuffle_hash"), ["digest"])
+    hash_join = "broadcast" if catalogue.count() <= _BROADCAST_ROWS else "shuffle_hash"
+    matched = lookup(candidates, catalogue.hint(hash_join), ["digest"])
     demand = F.array_position(F.lit(list(TERMS)), F.col("terms"))
     return summarize(
         matched.where("digest = whole OR license IS NOT NULL"),
