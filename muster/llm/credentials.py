@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from muster.llm.corpus import row_key, spare_name, whole_text, with_edited_text
+from muster.llm.corpus import row_key, spare_name, whole_text
 from muster.llm.spans import replace_spans
 from muster.operators.grouping import summarize
 from muster.sources.scratch import materialize
@@ -107,8 +107,7 @@ def redact_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
     runs = summarize(parts, ["key", "run"], start="min(start)", end="max(end)")
     found = summarize(runs, ["key"], spans="sort_array(collect_list(struct(start, end)))")
     name = spare_name(documents, "_spans")
-    edited = replace_spans(F.col(name), REDACTION_MARK)
-    return with_edited_text(_attach(documents, found, name), edited).drop(name)
+    return replace_spans(_attach(documents, found, name), F.col(name), REDACTION_MARK).drop(name)
 
 
 def _attach(documents: DataFrame, found: DataFrame, name: str) -> DataFrame:

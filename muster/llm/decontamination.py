@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.llm.batches import map_texts
-from muster.llm.corpus import row_key, spare_name, whole_text, with_edited_text, with_fields
+from muster.llm.corpus import row_key, spare_name, whole_text, with_fields
 from muster.llm.spans import replace_spans
 from muster.llm.suffix_automaton import UNKNOWN, Pattern, SuffixAutomaton
 from muster.llm.words import LETTER_OR_DIGIT, find_words
@@ -69,8 +69,8 @@ class Decontaminator:
         """Add what each document shares with the benchmark.
 
         ``n_hit`` of its ``n_words`` words lie in leaks, and ``spans`` holds their runs as ``start``
-        and exclusive ``end`` in code points. ``item_ids`` lists the leaked items, sorted as strings.
-        ``longest_match`` is the most consecutive words that a leak shares with one item, or 0.
+        and exclusive ``end`` in code points. ``item_ids`` lists the leaked items, sorted as
+        strings. ``longest_match`` is the most words in a row that a leak shares with an item.
         """
         name = spare_name(documents, "_finding")
         return with_fields(self._with_finding(documents, benchmark, name), F.col(name)).drop(name)
@@ -82,7 +82,7 @@ class Decontaminator:
         kept = self._with_finding(documents, benchmark, name).where(
             found["n_hit"] <= self.max_hit_share * found["n_words"]
         )
-        return with_edited_text(kept, replace_spans(found["spans"], GAP_MARK)).drop(name)
+        return replace_spans(kept, found["spans"], GAP_MARK).drop(name)
 
     def _with_finding(self, documents: DataFrame, benchmark: DataFrame, name: str) -> DataFrame:
         *others, last = self._shares(benchmark)

@@ -2,28 +2,28 @@
 
 from codecs import BOM_UTF32_BE
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from muster.llm.corpus import whole_text
+from muster.llm.corpus import spare_name, whole_text, with_edited_text
 
 
-def replace_spans(spans: Column, mark: str) -> Column:
-    """The text with ``mark`` in place of each of its sorted, disjoint spans; null without any.
+def replace_spans(documents: DataFrame, spans: Column, mark: str) -> DataFrame:
+    """Put ``mark`` in place of each of a text's sorted, disjoint ``spans``, which may be null.
 
     The text is sliced as UTF-32. Slicing a string would count from its start for every span, which
     takes quadratic time on a long text with many.
     """
-
-    def rewrite(wide: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            part = F.substr(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
-            # Decoding drops one leading byte order mark; let it be this one and not the text's.
-            return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
-
-        resumes = F.concat(F.array(F.lit(0)), spans["end"])
-        pauses = F.concat(spans["start"], F.array(F.length(whole_text())))
-        return F.array_join(F.zip_with(resumes, pauses, between), mark)
-
-    once = F.transform(F.array(F.encode(whole_text(), "UTF-32")), rewrite)
-    return F.when(F.array_size(spans) > 0, once[0])
+    name = spare_name(documents, "_wide")
+    wide = F.col(name)
+
+    def between(start: Column, end: Column) -> Column:
+        part = F.substr(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+        # Decoding drops one leading byte order mark; let it be this one and not the text's.
+        return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
+
+    resumes = F.concat(F.array(F.lit(0)), spans["end"])
+    pauses = F.concat(spans["start"], F.array((F.length(wide) / 4).cast("bigint")))
+    edited = F.when(wide.isNotNull(), F.array_join(F.zip_with(resumes, pauses, between), mark))
+    encoded = F.when(F.array_size(spans) > 0, F.encode(whole_text(), "UTF-32"))
+    return with_edited_text(documents.withColumn(name, encoded), edited).drop(name)
