@@ -40,7 +40,7 @@ class Feistel:
 
 
 def _walk(value: int, size: int, seed: bytes, backwards: bool) -> int:
-    """Apply the network on the next square from ``size`` until the value is below ``size`` again."""
+    """Apply the network on the next square from ``size`` until the value is below ``size``."""
     side = math.isqrt(size - 1) + 1
 
     def scramble(stage: int, half: int) -> int:

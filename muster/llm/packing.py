@@ -163,15 +163,13 @@ class Packer:
         padding = np.where(np.bitwise_count(used) == 1, 0, self.capacity - used)
         ids = unpack(placed["ids"].combine_chunks())[0].view(TOKEN).astype(np.int32)
         padded = np.insert(ids, np.repeat(np.cumsum(used), padding), self.pad_token)
+        columns = {
+            "sequence_id": sequence_ids,
+            "n_tokens": used,
+            "input_ids": pa.ListArray.from_arrays(offsets_of(used + padding), padded),
+        }
         piece_bounds = np.append(firsts, len(placed))
-        return pa.table(
-            {
-                "sequence_id": sequence_ids,
-                "n_tokens": used,
-                "input_ids": pa.ListArray.from_arrays(offsets_of(used + padding), padded),
-                **{
-                    f"{name}s": pa.ListArray.from_arrays(piece_bounds, placed[name].combine_chunks())
-                    for name in ("doc_id", "start", "length")
-                },
-            }
-        )
+        for name in ("doc_id", "start", "length"):
+            values = placed[name].combine_chunks()
+            columns[f"{name}s"] = pa.ListArray.from_arrays(piece_bounds, values)
+        return pa.table(columns)

@@ -112,8 +112,8 @@ def _date(order: str, layout: str) -> Callable[[str, Feistel], str]:
         if not _FIRST_DATE <= day <= _LAST_DATE:
             raise ValueError("no date of a living person")
         days = cipher.number((day - _FIRST_DATE).days, (_LAST_DATE - _FIRST_DATE).days + 1, "date")
-        other = _FIRST_DATE + timedelta(days)
-        return layout.format(y=other.year, m=other.month, d=other.day, name=_MONTHS[other.month - 1])
+        day = _FIRST_DATE + timedelta(days)
+        return layout.format(y=day.year, m=day.month, d=day.day, name=_MONTHS[day.month - 1])
 
     return replace
 
@@ -129,7 +129,8 @@ class Format(NamedTuple):
 _MONTH = f"(?:{'|'.join(_MONTHS)})"
 FORMATS = (
     Format("email", r"(?u:[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8})[A-Za-z]{2,24}", _email),
-    Format("iban", r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?(?![A-Z]+\b)[A-Z\d]{4}){1,6}(?: ?\d{1,3})?", _iban),
+    Format("iban", r"[A-Z]{2}\d\d[A-Z\d]{11,30}", _iban),
+    Format("iban", r"[A-Z]{2}\d\d [A-Z\d]{4}(?: (?![A-Z]{4})[A-Z\d]{4}){1,6}(?: \d{1,3})?", _iban),
     Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
     Format("phone", r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", _phone),

@@ -35,7 +35,7 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the known licence that it is, those that it gives notice of, and their terms."""
+    """Per document, the known licence that it is, those it gives notice of, and their terms."""
     return scan_licenses(DOCUMENTS.read(spark, data_dir), known_digests(spark))
 
 

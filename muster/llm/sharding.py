@@ -98,8 +98,8 @@ def place(records: DataFrame, slot_map: SlotMap) -> DataFrame:
     starts = starts.select(lane, (so_far - F.col("rows")).alias(before))
     nth = F.row_number().over(Window.partitionBy(lane).orderBy("doc_id", "content"))
     # There are at most twice as many lanes as slots.
-    numbered = records.join(F.broadcast(starts), lane).withColumn("position", F.col(before) + nth - 1)
-    return numbered.drop(lane, before)
+    numbered = records.join(F.broadcast(starts), lane)
+    return numbered.withColumn("position", F.col(before) + nth - 1).drop(lane, before)
 
 
 def write_shards(placed: DataFrame, folder: str) -> None:

@@ -43,7 +43,7 @@ class SuffixAutomaton:
         return len(self._depth)
 
     def scan(self, words: Sequence[int]) -> Iterator[tuple[int, int, int]]:
-        """Stream ``words``; at each that ends a window, yield its place, longest match and state."""
+        """Stream ``words``; where a window ends, yield the place, longest match and state."""
         moves, link, depth, shortest = self._moves, self._link, self._depth, self._shortest
         state = length = 0
         for place, word in enumerate(words):

@@ -10,7 +10,6 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from muster.llm.batches import map_texts, slices
 from muster.llm.corpus import whole_text
@@ -67,8 +66,7 @@ def frequent_lengths(
             leaders = _most_frequent(pa.concat_tables([leaders, short.cast(_TALLY)]), entries)
         yield from leaders.to_batches()
 
-    sample = documents.select(whole_text().alias("text"), "doc_id").sample(share, seed=0)
-    sample = sample.repartition(_SAMPLE_TASKS, F.col("doc_id")).coalesce(_SAMPLE_TASKS)
+    sample = documents.sample(share, seed=0).select(whole_text()).repartition(_SAMPLE_TASKS)
     tallies = sample.mapInArrow(tally, "pre_token binary, times bigint").toArrow()
     chosen = _most_frequent(tallies, entries)[0].combine_chunks().cast(pa.large_binary())
     table = WordTable(pa.int32())

@@ -72,14 +72,14 @@ class ApproximationFile:
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id.
         """
         asked, count = _paged(queries, self.page_components // 4, lambda exact: {})
-        asked = asked.selectExpr(
-            "page AS query_page", f"explode(sequence(0L, {self.count - 1})) AS page", "content AS asked"
-        )
+        asked = asked.toDF("query_page", "asked")
+        asked = asked.withColumn("page", F.expr(f"explode(sequence(0L, {self.count - 1}))"))
         pages = self.pages.withColumn("query_page", F.expr(f"explode(sequence(0L, {count - 1}))"))
         both = ["page", "query_page"]
         limit = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         tasks = min(2 * count * self.count, limit)
-        met = pages.repartition(tasks, *both).join(asked.repartition(tasks, *both).hint("merge"), both)
+        pages, asked = (side.repartition(tasks, *both) for side in (pages, asked))
+        met = pages.join(asked.hint("merge"), both)
 
         def search_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -140,9 +140,9 @@ def _search_page(
     step = max(1, _BOUNDS_PER_STEP // len(exact))
     for first in range(0, len(asked["ids"]), step):
         queries = asked["exact"][first : first + step, :width].astype(np.int64)
-        estimates, errors = queries @ centres.T, abs(queries) @ radii.T
+        bounded = zip(asked["ids"][first:], queries, queries @ centres.T, abs(queries) @ radii.T)
         hits = []
-        for query_id, query, estimate, error in zip(asked["ids"][first:], queries, estimates, errors):
+        for query_id, query, estimate, error in bounded:
             others = np.flatnonzero(page["ids"] != query_id)
             rows = _candidates(others, estimate - error, estimate + error, k)
             rows, scores = read_until_certain(exact, query, rows, (estimate + error)[rows], k)
