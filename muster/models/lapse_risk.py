@@ -24,23 +24,23 @@ _NAME = "lapse_risk"
 _ACTIVE_DAYS = 28
 _HORIZON_DAYS = 14
 _LOOKBACK_DAYS = (7, 14, 28, 56, 112)
-_EARLIER_CUTOFFS = 8
 
 
 def build_examples(roster: DataFrame, cutoff: date) -> DataFrame:
-    """A row per member active at ``cutoff`` (``step`` 0) or at one a multiple of two weeks earlier.
+    """A row per member active at ``cutoff`` (``step`` 0) or at any multiple of two weeks earlier.
 
     Only rows up to ``cutoff`` are read, so ``missed`` is meaningful from step 1 on.
     """
     reach = max(_LOOKBACK_DAYS)
-    history = Period(cutoff - timedelta(days=reach + _EARLIER_CUTOFFS * _HORIZON_DAYS), cutoff)
+    # A day is the outcome of the cut-off before it, and a signal for those within reach after it.
+    steps = f"sequence((ago - {reach}) DIV {_HORIZON_DAYS}, ago DIV {_HORIZON_DAYS} + 1)"
     days = (
-        roster.where(within(history) & F.isnotnull("member_id"))
-        .select(*MEMBER, "bd_date")
+        roster.where((F.col("bd_date") <= cutoff) & F.isnotnull("member_id"))
+        .selectExpr(*MEMBER, f"datediff(DATE '{cutoff}', bd_date) AS ago")
         .distinct()
-        .selectExpr("*", f"explode(sequence(0, {_EARLIER_CUTOFFS})) AS step")
-        .selectExpr("*", f"datediff(DATE '{cutoff}', bd_date) - step * {_HORIZON_DAYS} AS age")
-        .where(f"age >= -{_HORIZON_DAYS} AND age < {reach}")
+        .selectExpr("*", f"explode({steps}) AS step")
+        .selectExpr("*", f"ago - step * {_HORIZON_DAYS} AS age")
+        .where(f"step >= 0 AND age < {reach}")
     )
     signals = [
         *(f"count_if(age BETWEEN 0 AND {span - 1})" for span in _LOOKBACK_DAYS),

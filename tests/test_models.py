@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 
 from muster import definitions, queries
+from muster.models.lapse_risk import build_examples
 from muster.sources.store import read_published
-from tests.rows import post, report
+from muster.sources.tables import ROSTER
+from tests.rows import day, post, report
 from tests.support import run_sql, tuples, write_tables
 
 POSTS = f"({definitions.statement('roster_posts')})"
@@ -34,6 +36,13 @@ def test_lapse_risk_tells_who_stays_away(spark, large_dir, out):
     assert quality(spark, out, "lapse_risk").first().roc_auc == pytest.approx(area, abs=0.005)
 
 
+def test_lapse_risk_learns_from_all_earlier_cutoffs(spark, tmp_path):
+    posts = [post("ann", on) for on in ("2021-01-01", "2021-01-08")]
+    roster = ROSTER.read(spark, write_tables(tmp_path, bd_attendance=posts))
+    examples = build_examples(roster, day("2022-12-04")).select("step", "active_days", "missed")
+    assert tuples(examples) == [(48, 1, 1.0), (49, 2, 1.0), (50, 1, 0.0)]
+
+
 def test_turnout_forecast_beats_the_overall_mean(spark, large_dir, out):
     rows = "beatdown_info WHERE starts_with(region, 'club_') AND ao IS NOT NULL AND bd_date"
     ((mean,),) = tuples(run_sql(large_dir, f"SELECT avg(pax_count) FROM {rows} <= '2022-11-06'"))
