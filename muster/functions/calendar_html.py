@@ -1,7 +1,7 @@
 """The cells of the sign-up calendar in a stored web page.
 
-Nested tables, optional end tags and named entities are beyond regular expressions, so this is the
-library's one Python function; it runs on Arrow batches inside the scan.
+Nested tables, optional end tags and named entities are beyond regular expressions, so this runs in
+Python, on Arrow batches inside the scan.
 """
 
 import re
@@ -18,6 +18,24 @@ CALENDAR_CLASS = "pta-sus-calendar"
 # HTML elements without content, and those that only group a table's rows.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SECTIONS = frozenset("caption colgroup thead tbody tfoot".split())
+# The blocks that fence in a list item, and all those whose start ends a paragraph.
+_FENCES = frozenset(
+    """article aside blockquote center details dir dl fieldset figcaption figure footer form h1 h2
+    h3 h4 h5 h6 header hgroup main menu nav ol pre section summary table ul""".split()
+)
+_BLOCKS = _FENCES | {"address", "dd", "dialog", "div", "dt", "hr", "li", "p"}
+# End tags that may be left out: the start tags that imply one, the elements that it ends, and the
+# elements beyond which it does not reach.
+_IMPLIED_ENDS = (
+    ({"li"}, {"li"}, _FENCES | {"dd", "dt"}),
+    ({"dd", "dt"}, {"dd", "dt"}, _FENCES | {"li"}),
+    ({"td", "th", "tr"} | _SECTIONS, {"td", "th"}, {"table"}),
+    ({"tr"} | _SECTIONS, {"tr"}, {"table"}),
+    (_SECTIONS, _SECTIONS, {"table"}),
+    (_BLOCKS, {"p"}, {"table", "button", "object"}),
+)
+# Browsers read a character number of any length; beyond seven digits it stands for U+FFFD.
+_LONG_NUMBER = re.compile(r"&#([0-9]{8,})")
 
 # Tasks carry this module with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,12 +53,21 @@ class _CalendarReader(HTMLParser):
         self.rows: list[list[dict]] = []
         self._open: list[str] = []
         self._marked_at: int | None = None
-        self._tables = 0
+        self._tables = self._templates = 0
+        self._has_doctype = False
         self._row: list[dict] | None = None
         self._cell: dict | None = None
 
+    def handle_decl(self, decl):
+        self._has_doctype = True
+
     def handle_starttag(self, tag, attrs):
-        if not self._tables:
+        if tag == "template" or self._templates:
+            self._templates += tag == "template"
+        elif not self._tables:
+            # Only on a page without a doctype may a table stand within a paragraph.
+            if tag != "table" or self._has_doctype:
+                self._imply_end_tags(tag)
             self._look_for_calendar(tag, attrs)
         elif tag == "br":
             self.handle_data(" ")
@@ -58,6 +85,13 @@ class _CalendarReader(HTMLParser):
                 self._cell = {"is_header": tag == "th", "pieces": []}
                 self._row.append(self._cell)
 
+    def _imply_end_tags(self, tag):
+        for starts, ended, fences in _IMPLIED_ENDS:
+            if tag in starts:
+                nearest = next((t for t in reversed(self._open) if t in ended or t in fences), None)
+                if nearest in ended:
+                    self.handle_endtag(nearest)
+
     def _look_for_calendar(self, tag, attrs):
         classes = next((value or "" for name, value in attrs if name == "class"), "")
         if self._marked_at is None and CALENDAR_CLASS in re.split("[ \t\n\f\r]", classes):
@@ -70,7 +104,9 @@ class _CalendarReader(HTMLParser):
             self._open.append(tag)
 
     def handle_endtag(self, tag):
-        if not self._tables:
+        if self._templates:
+            self._templates -= tag == "template"
+        elif not self._tables:
             if tag in self._open:
                 while self._open.pop() != tag:
                     pass
@@ -89,7 +125,7 @@ class _CalendarReader(HTMLParser):
                 self._cell = None
 
     def handle_data(self, data):
-        if self._cell and not self.cdata_elem:
+        if self._cell and not self.cdata_elem and not self._templates:
             self._cell["pieces"].append(data)
 
     # Browsers ignore the slash in <td/> and take <![...]> for a comment.
@@ -97,15 +133,18 @@ class _CalendarReader(HTMLParser):
     parse_marked_section = HTMLParser.parse_bogus_comment
 
 
+def _short_number(reference: re.Match) -> str:
+    digits = reference[1].lstrip("0")
+    return f"&#0{digits}" if len(digits) < 8 else f"&#{0xFFFD}"
+
+
 def _read_calendar(html: str | None) -> list[list[dict]]:
     reader = _CalendarReader()
     try:
         # The final line feed flushes trailing text; an unfinished tag or comment is dropped.
-        reader.feed(f"{html or ''}\n")
+        reader.feed(_LONG_NUMBER.sub(_short_number, html or "") + "\n")
     except _CalendarEnded:
         pass
-    except ValueError:
-        return []
     return reader.rows
 
 
@@ -121,4 +160,6 @@ def calendar_rows(html: Column | str) -> Column:
     def read_calendars(pages: pa.Array) -> pa.Array:
         return pa.array(map(_read_calendar, pages.to_pylist()), pa.list_(pa.list_(cell)))
 
-    return read_calendars(html)
+    # A page without a table, such as an error page, is not sent to Python.
+    page = F.col(html) if isinstance(html, str) else html
+    return read_calendars(F.when(page.rlike("(?i)<table"), page))

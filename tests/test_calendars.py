@@ -38,8 +38,19 @@ def test_which_table_is_the_calendar(spark, tmp_path):
         f"<div {MARK}><div>hint<br></div><table>{right}<table>{wrong}</div>",
         f"<![if old]><![nonsense]><div {MARK}/><table title='a > b'>{right}",
         f"<table><tr><td><div {MARK}><table>{right}</div></td><td>wrong</td></tr></table>",
+        f"<template><template></template><table {MARK}>{wrong}</template><table {MARK}>{right}",
+        f"<table {MARK}><template><tr><td>wrong</td></tr></template>{right}",
+        f"<ul><li {MARK}><ul><li>a<li><table>{right}",
+        f"<p {MARK}><table>{right}",
+        f"&#{'9' * 5000};<table {MARK}>{right}",
+        f"<table {MARK}><tr><td>&#{'0' * 5000}120;</table>",
     ]
     without = [
+        f"<ul><li {MARK}>a<li><table>{wrong}",
+        f"<dl><dt {MARK}><b>a<dd><table>{wrong}",
+        f"<p {MARK}>a<div><table>{wrong}",
+        f"<!DOCTYPE html><p {MARK}><table>{wrong}",
+        f"<table><tr><td {MARK}>a<td><table>{wrong}",
         f"<div {MARK}>empty</div><table>{wrong}",
         f"<main><span {MARK}></main><table>{wrong}",
         f"<img {MARK}><table {MARK}>{wrong}",
