@@ -25,7 +25,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+    # The listing is fetched from the JVM as one string, because every call to it is slow.
+    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(entries)
+    prefix = join(file_system.makeQualified(path).toString(), "")
+    return sorted(f",{listing[1:-1]}".split(f",{prefix}")[1:])
 
 
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
@@ -33,3 +37,9 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     file_system, path = locate(spark, location)
     with closing(file_system.create(path, False)) as stream:
         stream.write(content)
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under ``folder``."""
+    file_system, path = locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()

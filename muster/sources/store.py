@@ -7,6 +7,7 @@ a failed one. A table has one writer at a time.
 
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,14 +17,16 @@ from pyspark.sql.types import StructType
 
 from muster.operators.grouping import top_per_group
 from muster.operators.joins import lookup
-from muster.operators.partitioning import file_bytes, shuffled_unless_small
+from muster.operators.partitioning import shuffled_unless_small
 from muster.sources import files
 
-# A table is rewritten once this many change sets have piled up and amount to this share of its
-# size. So the cost of rewriting stays in proportion to the changes.
+# Once this many change sets are live, they are folded into fewer. If they amount to this share of
+# the table's size, it is rewritten instead; so that cost stays in proportion to the changes.
 _MAX_CHANGE_SETS = 16
 _MAX_CHANGED_SHARE = 0.25
-_FOLDER_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|changes)(?:-(?P<label>.+))?")
+_FOLDER_NAME = re.compile(
+    r"(?P<number>\d{8})-(?P<kind>full|changes|since(?P<first>\d{8}))(?:-(?P<label>.+))?"
+)
 _OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
     # Room for long repeated values: a report's text is then stored once, not once per attendee.
@@ -33,27 +36,29 @@ _OPTIONS = {
 
 @dataclass(frozen=True)
 class Version:
+    """A full copy, or the changes of the versions from ``first`` up to its own ``number``."""
+
     folder: str
     number: int
+    first: int
     is_full: bool
     label: str | None
 
 
-def _all_versions(spark: SparkSession, location: str) -> list[Version]:
-    matches = filter(None, map(_FOLDER_NAME.fullmatch, files.list_names(spark, location)))
-    return [
-        Version(files.join(location, m[0]), int(m["number"]), m["kind"] == "full", m["label"])
-        for m in matches
-    ]
+def _all_versions(spark: SparkSession, location: str) -> Iterator[Version]:
+    """Newest first, from one listing."""
+    for m in filter(None, map(_FOLDER_NAME.fullmatch, reversed(files.list_names(spark, location)))):
+        number, first = int(m["number"]), int(m["first"] or m["number"])
+        yield Version(files.join(location, m[0]), number, first, m["kind"] == "full", m["label"])
 
 
 def _is_complete(spark: SparkSession, version: Version) -> bool:
     return files.exists(spark, files.join(version.folder, "_SUCCESS"))
 
 
-def _complete_versions(spark: SparkSession, location: str) -> Iterator[Version]:
-    """Newest first."""
-    return (v for v in reversed(_all_versions(spark, location)) if _is_complete(spark, v))
+def latest_version(spark: SparkSession, location: str) -> Version | None:
+    """The newest complete version under ``location``, if there is one."""
+    return next((v for v in _all_versions(spark, location) if _is_complete(spark, v)), None)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -65,16 +70,25 @@ def next_folder(
     spark: SparkSession, location: str, kind: str = "full", label: str | None = None
 ) -> str:
     """The folder for the next version under ``location``, beyond any that a failed write left."""
-    number = max((version.number for version in _all_versions(spark, location)), default=0) + 1
+    number = next((version.number for version in _all_versions(spark, location)), 0) + 1
     return files.join(location, f"{number:08d}-{kind}" + (f"-{label}" if label else ""))
 
 
+@contextmanager
+def new_version(spark: SparkSession, location: str, label: str | None = None) -> Iterator[str]:
+    """A folder for several tables, which become the next version together if the block succeeds."""
+    folder = next_folder(spark, location, label=label)
+    yield folder
+    files.write_bytes(spark, files.join(folder, "_SUCCESS"), b"")
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """The last full copy under ``location`` with the change sets written since applied by ``key``.
 
-    A merge writes only the rows that change, however large the table is. A write may carry a
-    ``label``, such as a batch number; repeating a labelled write does nothing.
+    A merge writes only the rows that change, however large the table is, and a reader opens a
+    bounded number of change sets, however old it is. A write may carry a ``label``, such as a batch
+    number; repeating a labelled write does nothing.
     """
 
     spark: SparkSession
@@ -93,7 +107,7 @@ class StoredTable:
             changed = shuffled_unless_small(changes)
             parts = [lookup(part, changed, self.key, "anti") for part in parts]
             if len(change_sets) > 1:
-                changes = top_per_group(changes, self.key, [F.desc("_file")], places=1)
+                changes = self._latest(changes)
             parts.append(changes.where("NOT _deleted").select(self._columns()))
         if not parts:
             return no_rows(self.spark, self.schema)
@@ -121,8 +135,7 @@ class StoredTable:
             removed = deletes.select(*self.key).to(self.struct())
             changes = changes.union(removed.withColumn("_deleted", F.lit(True)))
         self._save(changes.write, "changes", label)
-        if self._is_due_for_rewrite():
-            self.replace(self.read())
+        self._compact()
 
     def insert(self, rows: DataFrame) -> None:
         """Add those of ``rows`` whose key is new, and leave the others as they are."""
@@ -137,7 +150,7 @@ class StoredTable:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
     def exists(self) -> bool:
-        return any(_complete_versions(self.spark, self.location))
+        return latest_version(self.spark, self.location) is not None
 
     def has(self, label: str | None) -> bool:
         """Whether a write with this label was completed."""
@@ -148,37 +161,54 @@ class StoredTable:
 
     def last_label(self) -> str | None:
         """The label of the latest completed write that had one."""
-        labels = (version.label for version in _complete_versions(self.spark, self.location))
-        return next(filter(None, labels), None)
+        versions = _all_versions(self.spark, self.location)
+        return next((v.label for v in versions if v.label and _is_complete(self.spark, v)), None)
 
     def superseded(self) -> list[str]:
         """Folders that neither a new reader nor a restart needs, for a retention policy to drop."""
         current, label = self._current(), self.last_label()
-        return [
+        return sorted(
             version.folder
             for version in _all_versions(self.spark, self.location)
-            if current and version.number < current[0].number
+            if current and version.number < current[-1].number and version not in current
             if label is None or version.label != label
-        ]
+        )
 
     def _save(self, writer: DataFrameWriter, kind: str, label: str | None) -> None:
         writer.options(**_OPTIONS).parquet(next_folder(self.spark, self.location, kind, label))
 
     def _current(self) -> list[Version]:
+        """The live versions, oldest first. Those that were folded away are not even looked at."""
         current = []
-        for version in _complete_versions(self.spark, self.location):
-            current.insert(0, version)
-            if version.is_full:
-                break
+        for version in _all_versions(self.spark, self.location):
+            is_folded = current and version.number >= current[0].first
+            if not is_folded and _is_complete(self.spark, version):
+                current.insert(0, version)
+                if version.is_full:
+                    break
         return current
 
-    def _is_due_for_rewrite(self) -> bool:
+    def _compact(self) -> None:
         current = self._current()
         change_sets = [version for version in current if not version.is_full]
         if len(change_sets) < _MAX_CHANGE_SETS:
-            return False
-        size = sum(file_bytes(self._scan(version.folder)) for version in current if version.is_full)
-        return file_bytes(self._scan_changes(change_sets)) >= _MAX_CHANGED_SHARE * size
+            return
+        sizes = [files.total_bytes(self.spark, version.folder) for version in change_sets]
+        size = sum(files.total_bytes(self.spark, v.folder) for v in current if v.is_full)
+        if sum(sizes) >= _MAX_CHANGED_SHARE * size:
+            self.replace(self.read().hint("rebalance", *self.partition_by))
+            return
+        # Fold the newer half, and each older set that is no larger than all after it. A row is then
+        # rewritten a logarithmic number of times.
+        kept = len(change_sets) // 2
+        while kept and sizes[kept - 1] <= sum(sizes[kept:]):
+            kept -= 1
+        folded = self._latest(self._scan_changes(change_sets[kept:]))
+        self._save(folded.write, f"since{change_sets[kept].first:08d}", None)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        newest = top_per_group(changes, self.key, [F.desc("_file")], places=1)
+        return newest.select(*self._columns(), "_deleted")
 
     def _columns(self) -> list[str]:
         return self.struct().fieldNames()
@@ -206,7 +236,7 @@ def publish(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
 def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """The latest complete version of a table that `publish` wrote."""
     location = files.join(output_dir, name)
-    latest = next(_complete_versions(spark, location), None)
+    latest = latest_version(spark, location)
     if latest is None:
         raise FileNotFoundError(f"There is no table at {location}.")
     if not latest.is_full:

@@ -75,6 +75,43 @@ def test_change_sets_are_folded_into_a_full_copy(monkeypatch, table, rows):
     ]
 
 
+def test_small_merges_into_a_large_table_leave_few_live_versions(monkeypatch, spark, table, rows):
+    monkeypatch.setattr("muster.sources.store._MAX_CHANGE_SETS", 4)
+    table.replace(spark.range(20_000).selectExpr("id", "sha2(string(id), 256) AS value"))
+    expected = dict(tuples(table.read()))
+    for number in range(30):
+        changed, deleted = number % 7, 7 + number % 5 if number % 2 else (number + 3) % 7
+        table.merge(rows(changed, changed + 1, number), deletes=rows(deleted, deleted + 1, ""))
+        expected[changed] = str(number)
+        expected.pop(deleted, None)
+        live = {Path(file).parent.name for file in table.read().inputFiles()}
+        assert len(live) <= 4 and "00000001-full" in live
+    assert dict(tuples(table.read())) == expected
+    dropped = {Path(folder).name for folder in table.superseded()}
+    assert dropped == set(files.list_names(spark, table.location)) - live
+
+
+def test_a_merge_looks_at_no_more_folders_as_the_table_ages(monkeypatch, spark, table, rows):
+    table.replace(rows(0, 9, "a"))
+    for number in range(2, 1000):
+        Path(table.location, f"{number:08d}-changes").mkdir()
+    folded = rows(0, 1, "b").selectExpr("*", "false AS _deleted")
+    folded.write.parquet(files.join(table.location, "00001000-since00000002"))
+    probes, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *given: probes.append(given) or exists(*given))
+    table.merge(rows(1, 2, "c"), label="batch-1")
+    assert len(probes) <= 3
+    assert tuples(table.read())[:3] == [(0, "b"), (1, "c"), (2, "a")]
+
+
+def test_folder_names_are_listed_as_they_are(spark, tmp_path):
+    names = ["a, b", "c]", "d e%20", "é"]
+    for name in names:
+        (tmp_path / "in, here" / name).mkdir(parents=True)
+    assert files.list_names(spark, f"{tmp_path}/in, here/") == names
+    assert files.list_names(spark, f"file://{tmp_path}/in, here/c]") == []
+
+
 def test_a_published_result_is_found_by_name(spark, out, rows):
     publish(rows(0, 1, "old"), out, "result")
     publish(rows(0, 1, "new"), out, "result")
