@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.settings import Period
@@ -11,6 +11,8 @@ from muster.settings import Period
 _MONTHS = "January February March April May June July August September October November December"
 _DAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
 WEDNESDAY, SUNDAY = 3, 7
+# The date parts by which large stored tables are partitioned.
+MONTH = ["year_num", "month_num"]
 
 
 def week_monday(day: Column | str = "bd_date") -> Column:
@@ -60,6 +62,18 @@ def within(period: Period, day: str = "bd_date") -> Column:
     return F.col(day).between(period.first, period.last)
 
 
+def on_dates_of(rows: DataFrame) -> tuple[str, str]:
+    """Two filters by which scans skip all but the dates of ``rows``: on the day, and on `MONTH`."""
+    distinct = rows.select("bd_date").dropna().distinct()
+    # The calendar bounds this list.
+    days = distinct.selectExpr("string(bd_date)", "100 * year(bd_date) + month(bd_date)").collect()
+    if not days:
+        return "false", "false"
+    dates = ", ".join(f"DATE '{day}'" for day, _ in days)
+    months = ", ".join(sorted({str(month) for _, month in days}))
+    return f"bd_date IN ({dates})", f"100 * year_num + month_num IN ({months})"
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal without a zone, like the arrival times of the source tables."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

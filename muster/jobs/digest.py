@@ -11,7 +11,7 @@ from muster.operators.grouping import summarize
 from muster.operators.joins import lookup
 from muster.plans.engagement.attention import assess_members, list_caretakers
 from muster.plans.fact.attendance import FactSources
-from muster.settings import RUN_DATE, THRESHOLDS, Thresholds
+from muster.settings import HOME_SITE_WEEKS, RUN_DATE, THRESHOLDS, Thresholds
 from muster.sources.scratch import new_folder
 from muster.sources.store import publish
 from muster.sources.tables import SITE_LEADERS
@@ -93,11 +93,12 @@ def weekly_digest_run(
     output_dir: str | None = None,
     run_date: date = RUN_DATE,
     thresholds: Thresholds = THRESHOLDS,
+    home_weeks: int = HOME_SITE_WEEKS,
 ) -> DataFrame:
     """Rebuild the fact, find lapsed members and idle leaders, and queue a digest per site leader.
 
     If the rebuild fails the run ends there, so no digest rests on an old fact.
     """
     output_dir = output_dir or new_folder(spark)
-    fact = store_fact(FactSources.read(spark, data_dir), output_dir, run_date)
+    fact = store_fact(FactSources.read(spark, data_dir), output_dir, run_date, home_weeks).read()
     return queue_digests(fact, SITE_LEADERS.read(spark, data_dir), output_dir, run_date, thresholds)

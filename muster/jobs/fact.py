@@ -1,7 +1,7 @@
 """Storing the attendance fact, with the directories behind it and the rows it rejects."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,33 +9,51 @@ from pyspark.sql import functions as F
 from muster.operators.joins import lookup
 from muster.plans.fact.attendance import (
     FactSources,
+    build_attendance,
     build_fact,
     claim_attendance,
     with_rejection_reason,
     with_report_text,
 )
 from muster.plans.fact.directories import flatten_accounts
-from muster.plans.fact.stored import fact_table
-from muster.settings import RUN_DATE
+from muster.plans.fact.home_sites import find_home_sites
+from muster.plans.fact.stored import StoredFact
+from muster.settings import HOME_SITE_WEEKS, RUN_DATE
 from muster.sources.csv_files import export_csv, read_export
-from muster.sources.scratch import materialize, new_folder
+from muster.sources.scratch import materialize, new_folder, temporary_folder
 from muster.sources.store import StoredTable, no_rows, publish
 from muster.sources.tables import ACCOUNTS
 
 
-def store_fact(sources: FactSources, output_dir: str, run_date: date) -> DataFrame:
-    """Rebuild the fact, store it in place of the previous one and read it back."""
-    table = fact_table(sources.reports.sparkSession, output_dir)
-    table.replace(with_report_text(build_fact(sources, run_date), sources.reports))
-    return table.read()
+def store_fact(
+    sources: FactSources,
+    output_dir: str,
+    run_date: date,
+    home_weeks: int = HOME_SITE_WEEKS,
+    until: datetime | None = None,
+) -> StoredFact:
+    """Rebuild the fact and store it in place of the previous one.
 
-
-def load_fact(spark: SparkSession, data_dir: str, output_dir: str, run_date: date) -> DataFrame:
-    """The fact stored in ``output_dir``. It is built first only if there is none yet."""
-    table = fact_table(spark, output_dir)
-    if table.exists():
-        return table.read()
-    return store_fact(FactSources.read(spark, data_dir), output_dir, run_date)
+    The reports are parsed once, into slim rows. Home sites come from those, and texts join last.
+    The next refresh goes on from ``until``, by default the end of the sources' arrivals.
+    """
+    fact = StoredFact(sources.reports.sparkSession, output_dir)
+    batch = fact.next_batch(until or sources.end_of_arrivals())
+    with temporary_folder(fact.spark) as folder:
+        rows = materialize(build_attendance(sources), folder)
+        fact.home_sites(batch).replace(find_home_sites(rows, run_date, home_weeks))
+        whole = with_report_text(rows, sources.reports)
+        fact.rows.replace(whole.withColumn("first_batch", F.lit(batch.number)), batch.label)
+    return fact
+
+
+def stored_attendance(
+    spark: SparkSession, data_dir: str, output_dir: str, run_date: date, fact_dir: str | None
+) -> DataFrame:
+    """The rows of the fact stored in ``fact_dir``, or else of one rebuilt now in ``output_dir``."""
+    if fact_dir:
+        return StoredFact(spark, fact_dir).attendance()
+    return store_fact(FactSources.read(spark, data_dir), output_dir, run_date).attendance()
 
 
 def merge_corrections(table: StoredTable, corrections: DataFrame) -> DataFrame:
@@ -48,7 +66,11 @@ def merge_corrections(table: StoredTable, corrections: DataFrame) -> DataFrame:
 
 
 def attendance_fact(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    home_weeks: int = HOME_SITE_WEEKS,
 ) -> DataFrame:
     """Build and store the attendance fact, the member directory and the site directory.
 
@@ -58,7 +80,8 @@ def attendance_fact(
     sources = FactSources.read(spark, data_dir)
     publish(sources.members, output_dir, "member_directory")
     publish(sources.channels, output_dir, "site_directory")
-    return store_fact(sources, output_dir, run_date).drop("points", "report_text")
+    fact = store_fact(sources, output_dir, run_date, home_weeks)
+    return fact.read().drop("points", "report_text", "first_batch")
 
 
 def member_directory(
@@ -92,7 +115,7 @@ def fact_corrections_merge(
     """
     output_dir = output_dir or new_folder(spark)
     sources = FactSources.read(spark, data_dir)
-    table = fact_table(spark, output_dir)
+    table = StoredFact(spark, output_dir).rows
     if not table.exists():
         uncorrected = replace(sources, corrections=no_rows(spark, sources.corrections.schema))
         store_fact(uncorrected, output_dir, run_date)

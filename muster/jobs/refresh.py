@@ -1,146 +1,92 @@
-"""Keeping a stored fact current from newly arrived reports and roster rows.
+"""Keeping the stored fact current from newly arrived reports and roster rows.
 
-Only new reports are parsed, and only the site days they touch are redone and written. Home sites
-are stored per member and joined in on reading, so a move does not rewrite a member's history.
+Only new reports are parsed, only the site days they touch are redone and written, and only the
+months of those days and of the home-site window are read from the stored fact.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from datetime import date, datetime, timedelta
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.functions.dates import instant
+from muster.functions.dates import instant, on_dates_of
+from muster.jobs.fact import store_fact
 from muster.keys import SITE_DAY
 from muster.operators.joins import lookup
 from muster.operators.partitioning import shuffled_unless_small
 from muster.plans.fact.attendance import (
     FactSources,
     accept_claims,
-    build_attendance,
     claim_from_roster,
     claim_from_text,
+    with_report_text,
 )
-from muster.plans.fact.home_sites import find_home_sites, with_home_site
+from muster.plans.fact.home_sites import find_home_sites
 from muster.plans.fact.roster import list_reported_days
-from muster.plans.fact.stored import ATTENDANCE_SCHEMA, FACT_KEY
-from muster.settings import RUN_DATE
-from muster.sources import files
+from muster.plans.fact.stored import FACT_KEY, StoredFact
+from muster.settings import HOME_SITE_WEEKS, RUN_DATE
 from muster.sources.scratch import materialize, new_folder, temporary_folder
-from muster.sources.store import StoredTable
 
 BACKFILL_CUTOFFS = (datetime(2022, 7, 1), datetime(2022, 12, 1), datetime.max)
 
-_HOME_SCHEMA = "region string, member_id string, home_site string"
-_LABEL_TIME = "%Y%m%dT%H%M%S.%f"
 
+def refresh_fact(
+    sources: FactSources,
+    output_dir: str,
+    until: datetime,
+    run_date: date,
+    home_weeks: int = HOME_SITE_WEEKS,
+) -> None:
+    """Load what arrived before ``until``, unless a rebuild or a batch already reached that far.
 
-@dataclass(frozen=True)
-class Batch:
-    """A load of everything that arrived before ``until``."""
-
-    number: int
-    until: datetime
-
-    @property
-    def label(self) -> str:
-        return f"batch-{self.number}-until-{self.until:{_LABEL_TIME}}"
-
-    @classmethod
-    def from_label(cls, label: str) -> "Batch":
-        _, number, _, until = label.split("-")
-        return cls(int(number), datetime.strptime(until, _LABEL_TIME))
-
-
-class LiveFact:
-    """The fact, without report texts, with the ``first_batch`` that brought each row.
-
-    A batch stores its home sites under its own label and then merges its rows. That one labelled
-    merge is the record that the batch is loaded, so a stopped batch leaves no visible trace.
+    ``datetime.max`` loads everything so far. Changes to the directories and corrections affect only
+    the rows of later batches; a rebuild picks them up everywhere.
     """
-
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self._spark = spark
-        self._folder = files.join(output_dir, "attendance_fact_live")
-        schema = f"{ATTENDANCE_SCHEMA}, first_batch int"
-        self._rows = StoredTable(spark, files.join(self._folder, "rows"), schema, FACT_KEY)
-
-    def last_batch(self) -> Batch | None:
-        label = self._rows.last_label()
-        return Batch.from_label(label) if label else None
-
-    def read(self) -> DataFrame:
-        batch = self.last_batch()
-        if batch is None:
-            raise FileNotFoundError(f"No batch has been loaded into {self._folder}.")
-        return with_home_site(self._rows.read(), self._home_sites(batch).read())
-
-    def refresh(self, sources: FactSources, until: datetime, run_date: date) -> None:
-        """Load what arrived before ``until``, unless an earlier batch already reached that far.
-
-        ``datetime.max`` loads everything so far. Changes to the directories and corrections affect
-        only the rows of later batches; a full rebuild picks them up everywhere.
-        """
-        if until == datetime.max:
-            until = _after_last_arrival(sources)
-        last = self.last_batch()
-        if last and until <= last.until:
-            return
-        batch = Batch(last.number + 1 if last else 1, until)
-        arrived = replace(
-            sources,
-            reports=sources.reports.where(F.col("posted_at") < instant(until)),
-            roster=sources.roster.where(F.col("recorded_at") < instant(until)),
-        )
-        if last:
-            self._merge(arrived, last.until, batch, run_date)
-        else:
-            rows = build_attendance(arrived).withColumn("first_batch", F.lit(batch.number))
-            self._home_sites(batch).replace(find_home_sites(rows, run_date))
-            self._rows.replace(rows, batch.label)
-
-    def _merge(self, arrived: FactSources, since: datetime, batch: Batch, run_date: date) -> None:
-        """Add the rows of the new reports, and redo the roster rows of every site day touched."""
-        new_reports = arrived.reports.where(F.col("posted_at") >= instant(since))
-        new_roster = arrived.roster.where(F.col("recorded_at") >= instant(since))
-        reported = list_reported_days(new_reports, arrived.channels)
-        site_days = new_roster.select(SITE_DAY).union(reported).dropna().distinct()
-        stored = self._rows.read()
-        with temporary_folder(self._spark) as folder:
-            touched = materialize(site_days, folder)
-            on_those_dates, touched = _date_filter(touched), shuffled_unless_small(touched)
-            roster = lookup(arrived.roster.where(on_those_dates), touched, SITE_DAY, "semi")
-            claims = claim_from_text(new_reports, arrived.channels).unionByName(
-                claim_from_roster(roster, arrived.reports.where(on_those_dates), arrived.channels)
-            )
-            fresh = materialize(accept_claims(claims, arrived.members, arrived.corrections), folder)
-            filled = stored.where("source = 'roster'").where(on_those_dates)
-            stale = lookup(filled, touched, SITE_DAY, "semi").select(*FACT_KEY, "first_batch")
-            stale = shuffled_unless_small(materialize(stale, folder))
-
-            upserts = lookup(fresh, stale, FACT_KEY).fillna({"first_batch": batch.number})
-            merged = lookup(stored, stale, FACT_KEY, "anti").unionByName(upserts)
-            self._home_sites(batch).replace(find_home_sites(merged, run_date))
-            deletes = lookup(stale, shuffled_unless_small(fresh), FACT_KEY, "anti")
-            self._rows.merge(upserts, deletes, batch.label)
-
-    def _home_sites(self, batch: Batch) -> StoredTable:
-        location = files.join(self._folder, "home_sites", batch.label)
-        return StoredTable(self._spark, location, _HOME_SCHEMA)
-
-
-def _after_last_arrival(sources: FactSources) -> datetime:
-    arrivals = sources.reports.select("posted_at").union(sources.roster.select("recorded_at"))
-    (last,) = arrivals.agg(F.max("posted_at")).first()
-    return last + timedelta.resolution if last else datetime(1970, 1, 1)
-
-
-def _date_filter(rows: DataFrame) -> str:
-    """SQL that keeps just the dates of ``rows``, so that scans can skip all others."""
-    # The calendar bounds this list.
-    dates = [f"DATE '{row.bd_date}'" for row in rows.select("bd_date").distinct().collect()]
-    return f"bd_date IN ({', '.join(dates)})" if dates else "false"
+    fact = StoredFact(sources.reports.sparkSession, output_dir)
+    until = sources.end_of_arrivals() if until == datetime.max else until
+    last, batch = fact.last_batch(), fact.next_batch(until)
+    if last and until <= last.until:
+        return
+    arrived = replace(
+        sources,
+        reports=sources.reports.where(F.col("posted_at") < instant(until)),
+        roster=sources.roster.where(F.col("recorded_at") < instant(until)),
+    )
+    if last is None:
+        store_fact(arrived, output_dir, run_date, home_weeks, until)
+        return
+    stored = fact.rows.read().drop("report_text")
+    with temporary_folder(fact.spark) as folder:
+        fresh, stale = _redo_touched_days(arrived, last.until, stored, folder)
+        upserts = lookup(fresh, stale, FACT_KEY).fillna({"first_batch": batch.number})
+        merged = lookup(stored, stale, FACT_KEY, "anti").unionByName(upserts)
+        fact.home_sites(batch).replace(find_home_sites(merged, run_date, home_weeks))
+        new_reports = arrived.reports.where(F.col("posted_at") >= instant(last.until))
+        deletes = lookup(stale, shuffled_unless_small(fresh), FACT_KEY, "anti")
+        fact.rows.merge(with_report_text(upserts, new_reports), deletes, batch.label)
+
+
+def _redo_touched_days(
+    arrived: FactSources, since: datetime, stored: DataFrame, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of new reports and of the site days touched, and the roster rows they replace."""
+    new_reports = arrived.reports.where(F.col("posted_at") >= instant(since))
+    new_roster = arrived.roster.where(F.col("recorded_at") >= instant(since))
+    reported = list_reported_days(new_reports, arrived.channels)
+    touched = materialize(new_roster.select(SITE_DAY).union(reported).dropna().distinct(), folder)
+    on_those_dates, in_those_months = on_dates_of(touched)
+    touched = shuffled_unless_small(touched)
+
+    roster = lookup(arrived.roster.where(on_those_dates), touched, SITE_DAY, "semi")
+    claims = claim_from_text(new_reports, arrived.channels).unionByName(
+        claim_from_roster(roster, arrived.reports.where(on_those_dates), arrived.channels)
+    )
+    fresh = materialize(accept_claims(claims, arrived.members, arrived.corrections), folder)
+    filled = stored.where(f"source = 'roster' AND {on_those_dates} AND {in_those_months}")
+    stale = lookup(filled, touched, SITE_DAY, "semi").select(*FACT_KEY, "first_batch")
+    return fresh, shuffled_unless_small(materialize(stale, folder))
 
 
 def fact_incremental_refresh(
@@ -149,13 +95,14 @@ def fact_incremental_refresh(
     output_dir: str | None = None,
     run_date: date = RUN_DATE,
     cutoffs: Sequence[datetime] = BACKFILL_CUTOFFS,
+    home_weeks: int = HOME_SITE_WEEKS,
 ) -> DataFrame:
     """Load the fact in batches by arrival time, letting late reports displace roster rows."""
-    fact = LiveFact(spark, output_dir or new_folder(spark))
+    output_dir = output_dir or new_folder(spark)
     sources = FactSources.read(spark, data_dir)
     for until in cutoffs:
-        fact.refresh(sources, until, run_date)
-    return fact.read().select(
+        refresh_fact(sources, output_dir, until, run_date, home_weeks)
+    return StoredFact(spark, output_dir).read().select(
         "workout_id", "member_id", "region", "source", "site", "bd_date", "pax_count",
         "lead_flag", "standard_flag", "home_site", "first_batch",
     )

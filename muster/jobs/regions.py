@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from muster.jobs.fact import load_fact
+from muster.jobs.fact import stored_attendance
 from muster.plans.regions.estimates import merge_monthly_sketches, sketch_members
 from muster.plans.regions.inventory import combine_regions
 from muster.plans.regions.visitors import count_home_and_away
@@ -22,11 +22,12 @@ def region_weekly_summary(
     output_dir: str | None = None,
     period: Period = SUMMARY_WEEKS,
     run_date: date = RUN_DATE,
+    fact_dir: str | None = None,
 ) -> DataFrame:
     """Store each region's weekly posts, unique posters, newcomers, workouts and averages."""
     output_dir = output_dir or new_folder(spark)
-    summary = summarize_region_weeks(load_fact(spark, data_dir, output_dir, run_date), period)
-    return publish(summary, output_dir, "region_weekly_summary")
+    fact = stored_attendance(spark, data_dir, output_dir, run_date, fact_dir)
+    return publish(summarize_region_weeks(fact, period), output_dir, "region_weekly_summary")
 
 
 def cross_region_post_counts(
@@ -35,10 +36,11 @@ def cross_region_post_counts(
     output_dir: str | None = None,
     year: int = COMPARISON_YEAR,
     run_date: date = RUN_DATE,
+    fact_dir: str | None = None,
 ) -> DataFrame:
     """Export as CSV an ISO year's posts per name and kind: at home, away and in total."""
     output_dir = output_dir or new_folder(spark)
-    fact = load_fact(spark, data_dir, output_dir, run_date)
+    fact = stored_attendance(spark, data_dir, output_dir, run_date, fact_dir)
     counts = count_home_and_away(fact, NAMED_POSTS.read(spark, data_dir), year)
     return read_export(spark, export_csv(counts, output_dir, f"post_counts/{year}"), counts.schema)
 

@@ -9,8 +9,8 @@ from muster.functions.dates import within
 from muster.operators.grouping import summarize, top_per_group
 from muster.operators.joins import lookup
 from muster.plans.engagement.weeks import count_member_weeks, list_region_weeks
-from muster.plans.fact.attendance import read_fact
-from muster.settings import RUN_DATE, THRESHOLDS, UNKNOWN_SITE, Period, Thresholds
+from muster.plans.fact.attendance import read_visits
+from muster.settings import HOME_SITE_WEEKS, RUN_DATE, THRESHOLDS, UNKNOWN_SITE, Period, Thresholds
 from muster.sources.tables import SITE_LEADERS
 
 _PERSON = ["member_id", "region", "member", "home_site"]
@@ -80,9 +80,12 @@ def lapsed_members(
     data_dir: str,
     run_date: date = RUN_DATE,
     thresholds: Thresholds = THRESHOLDS,
+    home_weeks: int = HOME_SITE_WEEKS,
+    fact_dir: str | None = None,
 ) -> DataFrame:
     """Members who stopped coming: nothing in the last two weeks, but a post in the two before."""
-    members = assess_members(read_fact(spark, data_dir, run_date), run_date, thresholds)
+    visits = read_visits(spark, data_dir, run_date, home_weeks, fact_dir)
+    members = assess_members(visits, run_date, thresholds)
     return members.where("is_lapsed").selectExpr(
         *_PERSON, "week_start", f"watched_posts AS posts_{thresholds.watched_weeks}"
     )
@@ -93,9 +96,12 @@ def idle_leaders(
     data_dir: str,
     run_date: date = RUN_DATE,
     thresholds: Thresholds = THRESHOLDS,
+    home_weeks: int = HOME_SITE_WEEKS,
+    fact_dir: str | None = None,
 ) -> DataFrame:
     """Active members who have not led a workout of any kind for over four weeks, or never have."""
-    members = assess_members(read_fact(spark, data_dir, run_date), run_date, thresholds)
+    visits = read_visits(spark, data_dir, run_date, home_weeks, fact_dir)
+    members = assess_members(visits, run_date, thresholds)
     return members.where("is_idle").selectExpr(
         *_PERSON, f"recent_posts AS posts_{thresholds.quiet_weeks}", "last_lead", "days_since_lead"
     )
@@ -106,11 +112,14 @@ def leader_coverage(
     data_dir: str,
     run_date: date = RUN_DATE,
     thresholds: Thresholds = THRESHOLDS,
+    home_weeks: int = HOME_SITE_WEEKS,
+    fact_dir: str | None = None,
 ) -> DataFrame:
     """Per home site, how many members need attention and whether any site leader hears of them."""
     site = ["region", "home_site"]
+    visits = read_visits(spark, data_dir, run_date, home_weeks, fact_dir)
     needs = summarize(
-        assess_members(read_fact(spark, data_dir, run_date), run_date, thresholds),
+        assess_members(visits, run_date, thresholds),
         site,
         members="count(*)",
         lapsed="count_if(is_lapsed)",
@@ -124,6 +133,12 @@ def leader_coverage(
     )
 
 
-def recent_newcomers(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def recent_newcomers(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    home_weeks: int = HOME_SITE_WEEKS,
+    fact_dir: str | None = None,
+) -> DataFrame:
     """Members first seen in the last four weeks, and whether they came back on a later day."""
-    return find_newcomers(read_fact(spark, data_dir, run_date), run_date)
+    return find_newcomers(read_visits(spark, data_dir, run_date, home_weeks, fact_dir), run_date)

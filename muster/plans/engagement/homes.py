@@ -15,14 +15,14 @@ from muster.settings import HOME_SITE_WEEKS, RUN_DATE, UNKNOWN_SITE
 from muster.sources.scratch import materialize
 
 
-def list_home_sites(fact: DataFrame, run_date: date) -> DataFrame:
+def list_home_sites(fact: DataFrame, run_date: date, home_weeks: int) -> DataFrame:
     """Every member's home site, with their recent posts there and at all regular sites."""
-    recent_site = F.when(counts_for_home(run_date), F.col("site")).alias("site")
+    recent_site = F.when(counts_for_home(run_date, home_weeks), F.col("site")).alias("site")
     homes = choose_home_sites(summarize(fact, [*MEMBER, recent_site], posts="count(*)"), MEMBER)
     return homes.select("member_id", "region", "home_site", "home_posts", "recent_posts")
 
 
-def backfill_home_sites(fact: DataFrame, last_day: date, weeks: int) -> DataFrame:
+def backfill_home_sites(fact: DataFrame, last_day: date, weeks: int, home_weeks: int) -> DataFrame:
     """Home sites on ``last_day`` and on that weekday in each of the ``weeks`` weeks before.
 
     Consecutive weeks with the same home site form one period of validity. The weeks are columns
@@ -32,10 +32,8 @@ def backfill_home_sites(fact: DataFrame, last_day: date, weeks: int) -> DataFram
     all_weeks = range(weeks + 1)
     # Week 0 ends on the first day. A post counts for its own week and the following ones.
     posts = fact.withColumn("week", F.expr(f"int(ceil(datediff(bd_date, {first_day}) / 7))"))
-    counts = at_regular_site() & F.col("week").between(1 - HOME_SITE_WEEKS, weeks)
-    in_window = (
-        f"sum(int(week > {week - HOME_SITE_WEEKS} AND week <= {week}))" for week in all_weeks
-    )
+    counts = at_regular_site() & F.col("week").between(1 - home_weeks, weeks)
+    in_window = (f"sum(int(week > {week - home_weeks} AND week <= {week}))" for week in all_weeks)
     visits = summarize(
         posts,
         [*MEMBER, F.when(counts, F.col("site")).alias("site")],
@@ -61,9 +59,9 @@ def backfill_home_sites(fact: DataFrame, last_day: date, weeks: int) -> DataFram
     )
 
 
-def map_travel(fact: DataFrame, run_date: date) -> DataFrame:
+def map_travel(fact: DataFrame, run_date: date, home_weeks: int) -> DataFrame:
     """Recent posts by home site and visited site, and their ``share`` of the home site's posts."""
-    recent = fact.where(counts_for_home(run_date))
+    recent = fact.where(counts_for_home(run_date, home_weeks))
     visits = materialize(summarize(recent, [*MEMBER, "site"], posts="count(*)"))
     homes = choose_home_sites(visits, MEMBER)
     home = ["region", "home_site"]
@@ -74,18 +72,36 @@ def map_travel(fact: DataFrame, run_date: date) -> DataFrame:
     return lookup(cells, totals, home).selectExpr(*cells.columns, "posts / all_posts AS share")
 
 
-def home_site(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The regular site that each member attended most in the last eight weeks, or 'unknown'."""
-    return list_home_sites(read_attendance(spark, data_dir), run_date)
+def home_site(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    home_weeks: int = HOME_SITE_WEEKS,
+    fact_dir: str | None = None,
+) -> DataFrame:
+    """The regular site that each member attended most in the last ``home_weeks``, or 'unknown'."""
+    return list_home_sites(read_attendance(spark, data_dir, fact_dir), run_date, home_weeks)
 
 
 def home_site_history(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, weeks: int = 52
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    weeks: int = 52,
+    home_weeks: int = HOME_SITE_WEEKS,
+    fact_dir: str | None = None,
 ) -> DataFrame:
     """Each member's home site on every weekly run date of the past year, as periods of validity."""
-    return backfill_home_sites(read_attendance(spark, data_dir), run_date, weeks)
+    fact = read_attendance(spark, data_dir, fact_dir)
+    return backfill_home_sites(fact, run_date, weeks, home_weeks)
 
 
-def site_travel_matrix(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Where the members of each home site posted in the last eight weeks."""
-    return map_travel(read_attendance(spark, data_dir), run_date)
+def site_travel_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    home_weeks: int = HOME_SITE_WEEKS,
+    fact_dir: str | None = None,
+) -> DataFrame:
+    """Where the members of each home site posted in the last ``home_weeks`` weeks."""
+    return map_travel(read_attendance(spark, data_dir, fact_dir), run_date, home_weeks)

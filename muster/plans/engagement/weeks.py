@@ -4,7 +4,8 @@ A region's calendar holds only the weeks in which it has any post, so a week in
 region paused makes nobody lapse.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from muster.functions.dates import date_parts
 from muster.keys import MEMBER
@@ -43,15 +44,16 @@ def _densify(member_weeks: DataFrame) -> DataFrame:
     )
     return (
         lookup(members, calendars, ["region"])
+        # The join leaves a large region in few tasks, and looks too small for Spark to split.
+        .repartition(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), *MEMBER)
         .selectExpr("*", "transform(calendar, w -> coalesce(posted[w.week_monday], 0)) AS series")
         .selectExpr(*MEMBER, "series", "posexplode(calendar.week_start) AS (week_no, week_start)")
     )
 
 
-def _rolling(weeks: int, ago: int = 0) -> str:
-    """SQL for the posts in the ``weeks`` weeks that end ``ago`` weeks before a dense row's own."""
-    terms = (f"coalesce(get(series, week_no - {back}), 0)" for back in range(ago, ago + weeks))
-    return f"({' + '.join(terms)})"
+def _rolling(weeks: int) -> str:
+    """SQL for the posts in the ``weeks`` weeks that end with a dense row's own."""
+    return " + ".join(f"coalesce(get(series, week_no - {back}), 0)" for back in range(weeks))
 
 
 def build_week_grid(fact: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
@@ -65,31 +67,49 @@ def build_week_grid(fact: DataFrame, thresholds: Thresholds = THRESHOLDS) -> Dat
 
 
 def replay_lapses(fact: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
-    """Per region and week, the members who were active, lapsed, newly lapsed or back again."""
-
-    def lapsed(ago: int) -> str:
-        quiet = _rolling(thresholds.quiet_weeks, ago)
-        return f"({quiet} = 0 AND {_rolling(thresholds.watched_weeks, ago)} > 0)"
-
-    return summarize(
-        _densify(count_member_weeks(fact)),
-        ["region", "week_start"],
-        active=f"count_if({_rolling(thresholds.quiet_weeks)} > 0)",
-        lapsed=f"count_if({lapsed(0)})",
-        newly_lapsed=f"count_if({lapsed(0)} AND NOT {lapsed(1)})",
-        returned=f"count_if({lapsed(1)} AND {_rolling(1)} > 0)",
+    """Per region and week, the members who were active, lapsed, newly lapsed or back again.
+
+    All four follow from the weeks since a member's latest post. So each week with a post speaks for
+    the few weeks after it, up to the member's next, and no dense grid is built.
+    """
+    quiet, watched = thresholds.quiet_weeks, thresholds.watched_weeks
+    member_weeks = count_member_weeks(fact)
+    week_no = F.row_number().over(Window.partitionBy("region").orderBy("week_monday"))
+    calendar = list_region_weeks(member_weeks).withColumn("week_no", week_no)
+    next_week = F.lead("week_no").over(Window.partitionBy(*MEMBER).orderBy("week_no"))
+    posted = lookup(member_weeks, calendar, ["region", "week_monday"]).withColumn(
+        "pause", F.least(next_week - F.col("week_no"), F.lit(watched + 1))
+    )
+    pauses = summarize(posted, ["region", "week_no", "pause"], members="count(*)")
+    states = {
+        "active": f"since < pause AND since < {quiet}",
+        "lapsed": f"since < pause AND since >= {quiet} AND since < {watched}",
+        "newly_lapsed": f"since < pause AND since = {quiet}",
+        "returned": f"since = pause AND since > {quiet}",
+    }
+    counts = summarize(
+        pauses.withColumn("since", F.expr(f"explode(sequence(0, {watched}))")),
+        ["region", F.expr("week_no + since AS week_no")],
+        **{name: f"sum(if({holds}, members, 0))" for name, holds in states.items()},
     )
+    return calendar.join(counts, ["region", "week_no"]).select("region", "week_start", *states)
 
 
 def member_week_grid(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = THRESHOLDS
+    spark: SparkSession,
+    data_dir: str,
+    thresholds: Thresholds = THRESHOLDS,
+    fact_dir: str | None = None,
 ) -> DataFrame:
     """Every member's posts in every week of their region, with rolling two- and four-week sums."""
-    return build_week_grid(read_attendance(spark, data_dir), thresholds)
+    return build_week_grid(read_attendance(spark, data_dir, fact_dir), thresholds)
 
 
 def lapse_history(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = THRESHOLDS
+    spark: SparkSession,
+    data_dir: str,
+    thresholds: Thresholds = THRESHOLDS,
+    fact_dir: str | None = None,
 ) -> DataFrame:
     """The lapse rule replayed over every past week: how many members lapsed and came back."""
-    return replay_lapses(read_attendance(spark, data_dir), thresholds)
+    return replay_lapses(read_attendance(spark, data_dir, fact_dir), thresholds)

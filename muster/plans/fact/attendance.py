@@ -1,17 +1,18 @@
 """The attendance fact: one row per workout and member, from reports and, failing those, the roster.
 
-Report texts are parsed where they are read and never travel with the attendee rows. All that is
-known about a member (name, corrections, home site) is gathered on the small member table first, so
-the attendee rows are shuffled for a single join.
+Report texts are parsed where they are read and never travel with the attendee rows. A member's
+name and corrections are gathered on the small member table first, so the attendee rows are shuffled
+for a single join.
 """
 
+import math
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from muster.functions.dates import date_parts
+from muster.functions.dates import MONTH, date_parts
 from muster.functions.kinds import KIND_FLAGS, is_standard
 from muster.keys import MEMBER
 from muster.operators.grouping import summarize
@@ -20,10 +21,14 @@ from muster.plans.fact.directories import flatten_accounts, with_site_id
 from muster.plans.fact.home_sites import find_home_sites, with_home_site
 from muster.plans.fact.reports import explode_tags, with_parsed_text
 from muster.plans.fact.roster import fill_from_roster
-from muster.plans.fact.stored import fact_table
+from muster.plans.fact.stored import StoredFact
+from muster.settings import HOME_SITE_WEEKS
+from muster.sources.scratch import materialize
 from muster.sources.tables import ACCOUNTS, CHANNELS, CORRECTIONS, REPORTS, ROSTER
 
 _DATE_PARTS = "year_num month_num day_num iso_year iso_week month_name day_of_week".split()
+# With a few dozen months, this gives every task a few lanes to write.
+_TASKS_PER_LANE = 8
 
 
 @dataclass(frozen=True)
@@ -37,15 +42,22 @@ class FactSources:
     corrections: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "FactSources":
+    def read(cls, spark: SparkSession, data_dir: str, pull_dir: str | None = None) -> "FactSources":
+        """The tables of ``data_dir``, but the reports and roster of ``pull_dir`` if it is given."""
         return cls(
-            reports=REPORTS.read(spark, data_dir),
-            roster=ROSTER.read(spark, data_dir),
+            reports=REPORTS.read(spark, pull_dir or data_dir),
+            roster=ROSTER.read(spark, pull_dir or data_dir),
             members=flatten_accounts(ACCOUNTS.read(spark, data_dir)),
             channels=CHANNELS.read(spark, data_dir),
             corrections=CORRECTIONS.read(spark, data_dir),
         )
 
+    def end_of_arrivals(self) -> datetime:
+        """The first moment before which all reports and roster rows had arrived."""
+        arrivals = self.reports.select("posted_at").union(self.roster.select("recorded_at"))
+        (last,) = arrivals.agg(F.max("posted_at")).first()
+        return last + timedelta.resolution if last else datetime.min
+
 
 def claim_from_text(reports: DataFrame, channels: DataFrame) -> DataFrame:
     """Attendance as the reports' tags claim it, before ids and dates are checked."""
@@ -87,10 +99,9 @@ def with_rejection_reason(claims: DataFrame, members: DataFrame) -> DataFrame:
 def accept_claims(claims: DataFrame, members: DataFrame, corrections: DataFrame) -> DataFrame:
     """Turn the dated claims of named members into fact rows.
 
-    A correction says that whoever bears a name led on a day. ``members`` may carry ``home_site``.
+    A correction says that whoever bears a name led on a day.
     """
-    carried = [column for column in ("member", "home_site") if column in members.columns]
-    named = members.where("member IS NOT NULL").select(*MEMBER, *carried)
+    named = members.where("member IS NOT NULL").select(*MEMBER, "member")
     # A set of dates is bounded by the calendar, however often a correction is repeated.
     corrected = summarize(corrections, ["region", "member"], led_on="collect_set(bd_date)")
     known = lookup(named, corrected, ["region", "member"])
@@ -108,45 +119,57 @@ def build_attendance(sources: FactSources) -> DataFrame:
     return accept_claims(claims, sources.members, sources.corrections)
 
 
-def build_fact(sources: FactSources, run_date: date) -> DataFrame:
-    """The fact with every member's ``home_site`` as of ``run_date``.
-
-    Home sites come from a second read of just the last eight weeks, which costs far less than
-    storing all rows and shuffling them again.
-    """
-    claims = claim_attendance(sources.reports, sources.roster, sources.channels)
-    members = with_home_site(sources.members, find_home_sites(claims, run_date))
-    return accept_claims(claims, members, sources.corrections)
+def build_fact(
+    sources: FactSources, run_date: date, home_weeks: int = HOME_SITE_WEEKS
+) -> DataFrame:
+    """The fact with every member's ``home_site`` as of ``run_date``. Reports are parsed once."""
+    rows = materialize(build_attendance(sources))
+    return with_home_site(rows, find_home_sites(rows, run_date, home_weeks))
 
 
 def with_report_text(fact: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add ``report_text``.
+    """Add ``report_text``, and leave the rows grouped by month and in order of date.
 
-    Joined last, a text is shuffled once and not once per attendee. The merge join leaves the rows
-    in date order, so a writer need not sort them again with their texts, and files skip by date.
+    A text is shuffled once, not once per attendee, and sorted in just ahead of its report's rows.
+    Unlike a join, that lets a task take a lane of a few months, so a writer makes few, large files.
     """
-    texts = reports.selectExpr(
-        "year(bd_date) AS year_num", "bd_date", "string(backblast_id) AS workout_id", "report_text"
+    tasks = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = math.ceil(tasks / _TASKS_PER_LANE)
+    # Roster rows need no text, so even the largest of their workouts is spread over all lanes.
+    lane = F.expr(f"pmod(xxhash64(workout_id, if(source = 'roster', member_id, '')), {lanes})")
+    texts = reports.where("bd_date IS NOT NULL").select(
+        F.expr("string(backblast_id) AS workout_id"),
+        "region", "bd_date", *date_parts(*MONTH), "report_text",
+    )
+    workout = Window.partitionBy(*MONTH, "lane", "bd_date", "region", "workout_id")
+    text_first = workout.orderBy("member_id").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        fact.unionByName(texts, allowMissingColumns=True)
+        .withColumn("lane", lane)
+        .repartition(*MONTH, "lane")
+        .withColumn("report_text", F.nth_value("report_text", 1).over(text_first))
+        .where("member_id IS NOT NULL")
+        .drop("lane")
     )
-    joined = fact.join(texts.hint("merge"), ["year_num", "bd_date", "workout_id"], "left")
-    return joined.select(*fact.columns, "report_text")
 
 
-def read_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact of ``data_dir``, without home sites.
+def read_attendance(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
+    """The fact without home sites: the one stored in ``fact_dir``, as of its last batch.
 
-    If the fact was stored in that folder it is read from there. Otherwise it is derived from the
-    source tables as part of the query, and date filters reach their scans.
+    Without that folder it is derived from the source tables as part of the query, and date filters
+    reach their scans.
     """
-    stored = fact_table(spark, data_dir)
-    if stored.exists():
-        return stored.read().drop("home_site", "report_text")
+    if fact_dir:
+        return StoredFact(spark, fact_dir).attendance().drop("report_text", "first_batch")
     return build_attendance(FactSources.read(spark, data_dir))
 
 
-def read_fact(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    """`read_attendance` with home sites as of ``run_date``, whenever the fact was stored."""
-    if fact_table(spark, data_dir).exists():
-        rows = read_attendance(spark, data_dir)
-        return with_home_site(rows, find_home_sites(rows, run_date))
-    return build_fact(FactSources.read(spark, data_dir), run_date)
+def read_visits(
+    spark: SparkSession, data_dir: str, run_date: date, home_weeks: int, fact_dir: str | None
+) -> DataFrame:
+    """Who was where and when by `read_attendance`, and their home site as of ``run_date``."""
+    visits = read_attendance(spark, data_dir, fact_dir).select(
+        *MEMBER, "member", "site", "bd_date", *MONTH, "lead_flag"
+    )
+    visits = visits if fact_dir else materialize(visits)
+    return with_home_site(visits, find_home_sites(visits, run_date, home_weeks))

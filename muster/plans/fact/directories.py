@@ -6,10 +6,11 @@ from muster.operators.grouping import summarize
 from muster.operators.joins import lookup
 
 
-def flatten_accounts(accounts: DataFrame) -> DataFrame:
+def flatten_accounts(accounts: DataFrame, *more: str) -> DataFrame:
     """One flat row per account, with ``member``, the name that the chat shows.
 
-    The real name stands in for an empty display name, but not for a missing one.
+    The real name stands in for an empty display name, but not for a missing one. ``more`` names
+    further fields of the profile to keep.
     """
     return accounts.selectExpr(
         "member_id",
@@ -19,6 +20,7 @@ def flatten_accounts(accounts: DataFrame) -> DataFrame:
         "profile.real_name AS real_name_profile",
         "profile.email AS email",
         "deleted",
+        *(f"profile.{name} AS {name}" for name in more),
     )
 
 

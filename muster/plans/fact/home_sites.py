@@ -10,12 +10,15 @@ from muster.functions.kinds import at_regular_site
 from muster.keys import MEMBER
 from muster.operators.grouping import summarize
 from muster.operators.joins import lookup
-from muster.settings import HOME_SITE_WEEKS, UNKNOWN_SITE
+from muster.settings import UNKNOWN_SITE
 
 
-def counts_for_home(run_date: date) -> Column:
-    """Rows at a regular site from the last eight weeks on. Later dates count too."""
-    return (F.col("bd_date") > run_date - timedelta(weeks=HOME_SITE_WEEKS)) & at_regular_site()
+def counts_for_home(run_date: date, home_weeks: int) -> Column:
+    """Fact rows at a regular site from the last ``home_weeks`` weeks on. Later dates count too."""
+    since = run_date - timedelta(weeks=home_weeks)
+    # The month follows from the date, but lets a stored fact skip its older partitions.
+    recent_month = F.expr(f"100 * year_num + month_num >= {100 * since.year + since.month}")
+    return (F.col("bd_date") > since) & recent_month & at_regular_site()
 
 
 def choose_home_sites(visits: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -33,9 +36,10 @@ def choose_home_sites(visits: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def find_home_sites(rows: DataFrame, run_date: date) -> DataFrame:
+def find_home_sites(rows: DataFrame, run_date: date, home_weeks: int) -> DataFrame:
     """The ``home_site`` of those members who have one. Only recent rows are read."""
-    visits = summarize(rows.where(counts_for_home(run_date)), [*MEMBER, "site"], posts="count(*)")
+    recent = rows.where(counts_for_home(run_date, home_weeks))
+    visits = summarize(recent, [*MEMBER, "site"], posts="count(*)")
     return choose_home_sites(visits, MEMBER).select(*MEMBER, "home_site")
 
 

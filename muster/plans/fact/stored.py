@@ -1,23 +1,85 @@
-"""Where and in what form the attendance fact is stored."""
+"""Where and in what form the attendance fact is stored.
 
-from pyspark.sql import SparkSession
+There is one stored fact. A rebuild replaces its rows, and a refresh or a correction merges into
+them. Home sites are stored per member and joined in on reading, so a move does not rewrite a
+member's history.
+"""
 
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from muster.functions.dates import MONTH
+from muster.plans.fact.home_sites import with_home_site
 from muster.sources import files
 from muster.sources.store import StoredTable
 
 # A workout has one date. Having it in the key lets date filters pass through merged changes.
 FACT_KEY = ["workout_id", "member_id", "bd_date"]
-ATTENDANCE_SCHEMA = (
+
+_ROW_SCHEMA = (
     "workout_id string, member_id string, region string, source string, member string,"
     " site string, site_id string, bd_date date, pax_count int, fng_count int, achievement string,"
     " points string, lead_flag boolean, ruck_flag boolean, qsource_flag boolean,"
     " blackops_flag boolean, forge_flag boolean, standard_flag boolean, year_num int,"
-    " month_num int, day_num int, iso_year int, iso_week int, month_name string, day_of_week string"
+    " month_num int, day_num int, iso_year int, iso_week int, month_name string,"
+    " day_of_week string, report_text string, first_batch int"
 )
+_HOME_SCHEMA = "region string, member_id string, home_site string"
+_LABEL_TIME = "%m%dT%H%M%S.%f"
+
+
+@dataclass(frozen=True)
+class Batch:
+    """A load, by rebuild or refresh, of everything that arrived before ``until``."""
+
+    number: int
+    until: datetime
+
+    @property
+    def label(self) -> str:
+        return f"batch-{self.number}-until-{self.until.year:04d}{self.until:{_LABEL_TIME}}"
+
+    @classmethod
+    def from_label(cls, label: str) -> "Batch":
+        _, number, _, until = label.split("-")
+        return cls(int(number), datetime.strptime(until, f"%Y{_LABEL_TIME}"))
+
+
+class StoredFact:
+    """The fact in ``folder``. Its ``rows`` hold their report's text and their ``first_batch``.
+
+    A batch stores its home sites under its own label and then writes its rows. That one labelled
+    write is the record that the batch is loaded, so a stopped batch leaves no visible trace.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self._folder = files.join(folder, "attendance_fact")
+        location = files.join(self._folder, "rows")
+        self.rows = StoredTable(spark, location, _ROW_SCHEMA, FACT_KEY, partition_by=MONTH)
+
+    def last_batch(self) -> Batch | None:
+        label = self.rows.last_label()
+        return Batch.from_label(label) if label else None
+
+    def next_batch(self, until: datetime) -> Batch:
+        last = self.last_batch()
+        return Batch(last.number + 1 if last else 1, until)
+
+    def home_sites(self, batch: Batch) -> StoredTable:
+        location = files.join(self._folder, "home_sites", batch.label)
+        return StoredTable(self.spark, location, _HOME_SCHEMA)
 
+    def attendance(self) -> DataFrame:
+        """The rows without home sites. It is an error if no fact has been stored."""
+        if not self.rows.exists():
+            raise FileNotFoundError(f"No fact has been stored in {self._folder}.")
+        return self.rows.read()
 
-def fact_table(spark: SparkSession, folder: str) -> StoredTable:
-    """The fact stored in ``folder``, with each report's text, partitioned by calendar year."""
-    schema = f"{ATTENDANCE_SCHEMA}, home_site string, report_text string"
-    location = files.join(folder, "attendance_fact")
-    return StoredTable(spark, location, schema, FACT_KEY, partition_by=["year_num"])
+    def read(self) -> DataFrame:
+        """The rows with the ``home_site`` that the last batch found."""
+        return with_home_site(self.attendance(), self.home_sites(self.last_batch()).read()).select(
+            *self.rows.struct().fieldNames(), "home_site"
+        )

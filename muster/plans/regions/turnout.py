@@ -19,14 +19,21 @@ _REGION_WEEK = ["region", "week_monday"]
 _COUNTS = {"pax_count": "coalesce(sum(pax_count), 0)", "fng_count": "coalesce(sum(fng_count), 0)"}
 
 
-def read_study_workouts(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
-    """The workouts that regional databases record at regular sites within ``period``."""
+def read_study_workouts(
+    spark: SparkSession, data_dir: str, period: Period, region: str | None = None
+) -> DataFrame:
+    """The workouts that ``region``, or all regions, record at regular sites within ``period``."""
     studied = in_regional_database() & at_regular_site() & within(period)
-    return WORKOUTS.read(spark, data_dir).where(studied)
+    return _of_region(WORKOUTS.read(spark, data_dir), region).where(studied)
+
+
+def _read_regular_reports(spark: SparkSession, data_dir: str, region: str | None) -> DataFrame:
+    reports = _of_region(REPORTS.read(spark, data_dir), region)
+    return reports.where(at_regular_site()).where("bd_date IS NOT NULL")
 
 
-def _read_regular_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return REPORTS.read(spark, data_dir).where(at_regular_site()).where("bd_date IS NOT NULL")
+def _of_region(rows: DataFrame, region: str | None) -> DataFrame:
+    return rows if region is None else rows.where(F.col("region") == region)
 
 
 def _ratio_to_mean(total: str, size: str, week: Sequence[str]) -> Column:
@@ -83,24 +90,24 @@ def total_days(workouts: DataFrame) -> DataFrame:
 
 
 def weekday_relativity(
-    spark: SparkSession, data_dir: str, period: Period = STUDY_DATES
+    spark: SparkSession, data_dir: str, period: Period = STUDY_DATES, region: str | None = None
 ) -> DataFrame:
     """How each weekday's turnout compares with the week's average, raw and adjusted for site."""
-    return compare_weekdays(read_study_workouts(spark, data_dir, period))
+    return compare_weekdays(read_study_workouts(spark, data_dir, period, region))
 
 
 def region_daily_totals(
-    spark: SparkSession, data_dir: str, period: Period = STUDY_DATES
+    spark: SparkSession, data_dir: str, period: Period = STUDY_DATES, region: str | None = None
 ) -> DataFrame:
     """Daily workouts, posts and newcomers per region, each day set against its week's mean day."""
-    return total_days(read_study_workouts(spark, data_dir, period))
+    return total_days(read_study_workouts(spark, data_dir, period, region))
 
 
 def weekday_relativity_daily(
-    spark: SparkSession, data_dir: str, period: Period = STUDY_DATES
+    spark: SparkSession, data_dir: str, period: Period = STUDY_DATES, region: str | None = None
 ) -> DataFrame:
     """How each weekday's regional totals of posts and newcomers compare with the average day."""
-    days = region_daily_totals(spark, data_dir, period).select("*", *date_parts("iso_day"))
+    days = region_daily_totals(spark, data_dir, period, region).select("*", *date_parts("iso_day"))
     return _per_weekday(
         days.where(F.col("iso_day") != SUNDAY),
         day_pax_rel="avg(pax_rel)",
@@ -108,27 +115,31 @@ def weekday_relativity_daily(
     )
 
 
-def weekly_counts(spark: SparkSession, data_dir: str, period: Period = STUDY_DATES) -> DataFrame:
+def weekly_counts(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_DATES, region: str | None = None
+) -> DataFrame:
     """Weekly posts and newcomers at the regular sites of every region."""
-    workouts = read_study_workouts(spark, data_dir, period)
+    workouts = read_study_workouts(spark, data_dir, period, region)
     week = ["region", *date_parts("week_monday")]
     return summarize(workouts, week, week_start="min(bd_date)", **_COUNTS).drop("week_monday")
 
 
-def weekday_mean_turnout(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_mean_turnout(
+    spark: SparkSession, data_dir: str, region: str | None = None
+) -> DataFrame:
     """Mean head count per weekday in the written reports, plain and relative to the site's week."""
     return _per_weekday(
-        _site_days(_read_regular_reports(spark, data_dir)),
+        _site_days(_read_regular_reports(spark, data_dir, region)),
         reports="sum(workouts)",
         mean_pax="try_divide(sum(heads), sum(counted))",
         mean_ratio="try_divide(sum(site_ratios), sum(rated))",
     )
 
 
-def site_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_week_totals(spark: SparkSession, data_dir: str, region: str | None = None) -> DataFrame:
     """Reports, posts and mean head count per regular site and week."""
     return summarize(
-        _read_regular_reports(spark, data_dir),
+        _read_regular_reports(spark, data_dir, region),
         ["region", "site", *date_parts("iso_year", "iso_week")],
         reports="count(*)",
         pax_count=_COUNTS["pax_count"],

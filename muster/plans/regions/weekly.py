@@ -109,23 +109,25 @@ def score_site_months(fact: DataFrame) -> DataFrame:
     return totals.withColumn("posts_change", F.when(follows_on, change))
 
 
-def workout_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def workout_register(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """One row per workout: its kind, its recorded counts, and the members and leaders found."""
-    return roll_up_workouts(read_attendance(spark, data_dir))
+    return roll_up_workouts(read_attendance(spark, data_dir, fact_dir))
 
 
 def category_weekly(
-    spark: SparkSession, data_dir: str, period: Period = SUMMARY_WEEKS
+    spark: SparkSession, data_dir: str, period: Period = SUMMARY_WEEKS, fact_dir: str | None = None
 ) -> DataFrame:
     """Weekly workouts and recorded posts per kind of workout, such as study sessions."""
-    return summarize_category_weeks(read_attendance(spark, data_dir), period)
+    return summarize_category_weeks(read_attendance(spark, data_dir, fact_dir), period)
 
 
-def reports_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def reports_per_week(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """Plain workouts per week over the whole history, and how many of them lack a report."""
-    return count_plain_workouts(read_attendance(spark, data_dir))
+    return count_plain_workouts(read_attendance(spark, data_dir, fact_dir))
 
 
-def site_month_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_month_scorecard(
+    spark: SparkSession, data_dir: str, fact_dir: str | None = None
+) -> DataFrame:
     """Monthly health of each regular site: turnout, newcomers and how much rests on one leader."""
-    return score_site_months(read_attendance(spark, data_dir))
+    return score_site_months(read_attendance(spark, data_dir, fact_dir))

@@ -10,7 +10,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from muster.sources.store import StoredTable
@@ -131,3 +131,21 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as adaptive execution left it after running ``rows``."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of ``rows`` before it runs."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recording_plans() -> Iterator[list[str]]:
+    """Gather the plan of everything that is written in the block."""
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def record_plan(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(plan_of(rows))
+        start_writer(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", record_plan):
+        yield plans

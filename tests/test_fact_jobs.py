@@ -7,22 +7,23 @@ from pathlib import Path
 import pytest
 
 from muster import queries
-from muster.jobs.refresh import Batch, LiveFact
+from muster.jobs.refresh import refresh_fact
 from muster.plans.fact.attendance import FactSources, build_fact
-from muster.plans.fact.stored import fact_table
+from muster.plans.fact.stored import Batch, StoredFact
 from muster.settings import RUN_DATE, Period
 from muster.sources.store import read_published
 from tests.rows import REGION, account, channels, day, post, report, tagging
-from tests.support import Stop, stopping_at_write, tuples, write_tables
+from tests.support import Stop, stopping_at_write, tuples, write_table, write_tables
 
 TEXT = tagging("ann", "bob", "ghost", extra="Points: 5")
+FIRST_REPORT = report(1, "2022-12-05", TEXT, at="2022-12-20", pax_count=4, fng_count=1)
 
 
 @pytest.fixture
 def club(tmp_path):
     return write_tables(
         tmp_path / "data",
-        backblasts=[report(1, "2022-12-05", TEXT, at="2022-12-20", pax_count=4, fng_count=1)],
+        backblasts=[FIRST_REPORT],
         bd_attendance=[
             post("cy", "2022-12-05"),
             post("bob", "2022-12-06", "lake", leader="ann"),
@@ -52,7 +53,7 @@ FACT = [
 def test_a_rerun_replaces_the_stored_tables(spark, club, out):
     for _ in range(2):
         assert essentials(queries.attendance_fact(spark, club, out)) == FACT
-    stored = fact_table(spark, out).read().select("source", "points", "report_text").distinct()
+    stored = StoredFact(spark, out).read().select("source", "points", "report_text").distinct()
     assert tuples(stored) == [("roster", None, None), ("text", "5", TEXT)]
     assert read_published(spark, out, "member_directory").count() == 4
     assert read_published(spark, out, "site_directory").count() == 2
@@ -62,50 +63,71 @@ def test_corrections_change_the_stored_fact_once(spark, club, out):
     changed = queries.fact_corrections_merge(spark, club, out)
     assert tuples(changed) == [("lake:2022-12-06", "cy", REGION, "Cy", day("2022-12-06"), True)]
     assert queries.fact_corrections_merge(spark, club, out).isEmpty()
-    assert essentials(fact_table(spark, out).read()) == FACT
+    assert essentials(StoredFact(spark, out).read()) == FACT
 
 
 def test_region_reports_read_the_stored_fact(spark, club, empty_dir, out):
     queries.attendance_fact(spark, club, out)
     weeks = Period(day("2022-12-05"), day("2022-12-05"))
-    summary = queries.region_weekly_summary(spark, empty_dir, out, weeks)
+    summary = queries.region_weekly_summary(spark, empty_dir, out, weeks, fact_dir=out)
     assert tuples(summary) == [(REGION, day("2022-12-05"), 2, 6, 1, 4, 3.0, 1.5)]
-    queries.cross_region_post_counts(spark, empty_dir, out, year=2022)
+    queries.cross_region_post_counts(spark, empty_dir, out, year=2022, fact_dir=out)
     (export,) = Path(out, "post_counts", "2022").rglob("*.csv")
     header, *lines = export.read_text().splitlines()
     assert header.startswith("region,member,standard_home,") and len(lines) == 4
 
 
-def test_queries_use_a_fact_stored_in_the_data_folder(spark, club):
+def test_queries_use_a_stored_fact_only_when_told_to(spark, club, out):
     derived = tuples(queries.recent_newcomers(spark, club))
     queries.attendance_fact(spark, club, club, run_date=day("2030-01-01"))
-    newcomers = queries.recent_newcomers(spark, club)
+    newcomers = queries.recent_newcomers(spark, club, fact_dir=club)
     assert all("attendance_fact" in file for file in newcomers.inputFiles())
     assert len(derived) == 3 and tuples(newcomers) == derived
+    assert not any("attendance_fact" in f for f in queries.home_site(spark, club).inputFiles())
+    with pytest.raises(FileNotFoundError):
+        queries.home_site(spark, club, fact_dir=out)
+
+
+def test_a_refresh_reaches_the_fact_that_queries_read(spark, club, out):
+    queries.attendance_fact(spark, club, out)
+    arrival = report(2, "2022-12-28", tagging("dee"), "ao-lake")
+    write_table(Path(club, "backblasts.parquet"), "backblasts", [FIRST_REPORT, arrival])
+    queries.fact_incremental_refresh(spark, club, out, cutoffs=[datetime.max])
+    homes = queries.home_site(spark, club, fact_dir=out)
+    assert tuples(homes)[-1] == ("dee", REGION, "ao-lake", 1, 1)
+    added = StoredFact(spark, out).read().where("first_batch = 2")
+    assert tuples(added.select("member", "report_text")) == [("Dee", tagging("dee"))]
+
+
+@pytest.mark.parametrize(("weeks", "home"), [(8, "unknown"), (9, "ao-lake")])
+def test_the_home_site_window_is_an_argument(spark, club, weeks, home):
+    for query in (queries.attendance_fact, queries.home_site):
+        rows = query(spark, club, home_weeks=weeks)
+        assert rows.where("member_id = 'dee'").first().home_site == home
 
 
 def test_loading_everything_so_far_leaves_room_for_later_arrivals(spark, club, out):
-    table = LiveFact(spark, out)
+    table = StoredFact(spark, out)
     for _ in range(2):
-        table.refresh(FactSources.read(spark, club), datetime.max, RUN_DATE)
+        refresh_fact(FactSources.read(spark, club), out, datetime.max, RUN_DATE)
     assert essentials(table.read()) == FACT
     assert table.last_batch() == Batch(1, datetime(2022, 12, 21, microsecond=1))
 
 
 def test_late_rows_displace_and_update_stored_ones(spark, club, out):
-    table, sources = LiveFact(spark, out), FactSources.read(spark, club)
-    table.refresh(sources, datetime(2022, 12, 10), RUN_DATE)
+    table, sources = StoredFact(spark, out), FactSources.read(spark, club)
+    refresh_fact(sources, out, datetime(2022, 12, 10), RUN_DATE)
     early = [
         ("hill:2022-12-05", "Cy", 1, False, "ao-hill"),
         ("lake:2022-11-06", "Dee", 1, False, "unknown"),
         ("lake:2022-12-06", "Bob", 1, False, "ao-lake"),
     ]
     with stopping_at_write(1), pytest.raises(Stop):
-        table.refresh(sources, datetime(2023, 1, 1), RUN_DATE)
+        refresh_fact(sources, out, datetime(2023, 1, 1), RUN_DATE)
     assert essentials(table.read()) == early
 
     for until in (datetime(2023, 1, 1), datetime(2023, 1, 1), datetime(2022, 12, 10)):
-        table.refresh(sources, until, RUN_DATE)
+        refresh_fact(sources, out, until, RUN_DATE)
     assert essentials(table.read()) == FACT
     batches = table.read().select("workout_id", "member_id", "first_batch")
     assert [batch for *_, batch in tuples(batches)] == [2, 2, 1, 1, 2]
@@ -113,9 +135,9 @@ def test_late_rows_displace_and_update_stored_ones(spark, club, out):
 
 
 def test_every_batch_leaves_what_a_rebuild_would(spark, messy_dir, out):
-    table, sources = LiveFact(spark, out), FactSources.read(spark, messy_dir)
+    table, sources = StoredFact(spark, out), FactSources.read(spark, messy_dir)
     for until in (datetime(2022, 11, 20), datetime(2022, 12, 20, 12), datetime(2023, 1, 20)):
-        table.refresh(sources, until, until.date())
+        refresh_fact(sources, out, until, until.date())
         arrived = replace(
             sources,
             reports=sources.reports.where(f"posted_at < TIMESTAMP_NTZ '{until}'"),

@@ -1,21 +1,19 @@
 """What the plans must look like for the jobs to work on large and lopsided data."""
 
 import re
+from datetime import datetime
 
 import pytest
-from pyspark.sql import DataFrameWriter
-from pyspark.sql import functions as F
 
 from muster import queries
 from muster.operators.grouping import top_per_group
 from muster.operators.joins import lookup, salted_lookup
-from muster.operators.partitioning import spread
 from muster.plans.awards.profiles import profile_year
-from muster.plans.fact.stored import fact_table
+from muster.plans.fact.stored import StoredFact
 from muster.session import overriding
 from muster.sources.scratch import materialize
 from muster.sources.store import StoredTable
-from tests.support import final_plan
+from tests.support import final_plan, plan_of, recording_plans
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 CANNOT_GROW = re.compile(
@@ -23,10 +21,6 @@ CANNOT_GROW = re.compile(
 )
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def scans(plan, table):
     return [line for line in plan.splitlines() if "FileScan" in line and table in line]
 
@@ -39,16 +33,9 @@ def whole_plans(spark):
 
 
 @pytest.mark.parametrize("name", queries.__all__)
-def test_query_runs_on_empty_tables_and_its_plans_can_grow(spark, monkeypatch, empty_dir, name):
+def test_query_runs_on_empty_tables_and_its_plans_can_grow(spark, empty_dir, name):
     """No plan, written or returned, has a cross join, a forced broadcast or a global window."""
-    plans, start_writer = [], DataFrameWriter.__init__
-
-    def record_plan(writer, rows):
-        plans.append(plan_of(rows))
-        start_writer(writer, rows)
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", record_plan)
-    with overriding(spark, NO_BROADCAST):
+    with recording_plans() as plans, overriding(spark, NO_BROADCAST):
         result = getattr(queries, name)(spark, empty_dir)
         plans.append(plan_of(result))
         assert len(result.collect()) == (6 if name == "join_key_checks" else 0)
@@ -104,9 +91,8 @@ def test_top_rows_are_cut_down_before_the_shuffle(spark):
     assert re.search("WindowGroupLimit.*Partial", plan_of(top_per_group(rows, ["key"], ["id"], 3)))
 
 
-def test_only_small_inputs_are_spread(spark):
-    assert "Exchange" in plan_of(spread(spark.range(1000), F.col("id")))
-    assert "Exchange" not in plan_of(spread(spark.range(10**13), F.col("id")))
+def test_reports_are_parsed_where_they_lie(spark, sample_dir):
+    assert "Exchange" not in plan_of(queries.parse_reports(spark, sample_dir))
 
 
 def test_a_year_filter_reaches_every_source_scan(spark, sample_dir):
@@ -124,6 +110,34 @@ def test_each_label_is_searched_once_and_only_if_needed(spark, sample_dir):
 
 def test_the_stored_fact_is_pruned_by_year_and_column(spark, messy_dir, out):
     queries.attendance_fact(spark, messy_dir, out)
-    (scan,) = scans(plan_of(profile_year(fact_table(spark, out).read(), 2022)), "attendance_fact")
+    profiles = profile_year(StoredFact(spark, out).attendance(), 2022)
+    (scan,) = scans(plan_of(profiles), "attendance_fact")
     assert re.search(r"PartitionFilters: \[[^]]*year_num#\d+ = 2022", scan)
     assert "report_text" not in scan
+
+
+@pytest.mark.parametrize(("name", "text_scans"), [("attendance_fact", 2), ("lapsed_members", 1)])
+def test_reports_are_parsed_once(spark, messy_dir, name, text_scans):
+    with recording_plans() as plans, overriding(spark, NO_BROADCAST):
+        plans.append(plan_of(getattr(queries, name)(spark, messy_dir)))
+    texts = [sum("backblast:string" in s for s in scans(plan, "backblasts")) for plan in plans]
+    assert sum(texts) == text_scans
+    assert [count for count, plan in zip(texts, plans) if "regexp_extract" in plan] == [1]
+
+
+def test_a_refresh_reads_only_the_months_it_needs(spark, messy_dir, out):
+    queries.fact_incremental_refresh(spark, messy_dir, out, cutoffs=[datetime(2022, 12, 20)])
+    with recording_plans() as plans:
+        queries.fact_incremental_refresh(spark, messy_dir, out, cutoffs=[datetime(2022, 12, 21)])
+    stored = [scan for plan in plans for scan in scans(plan, "attendance_fact/rows")]
+    assert len(stored) == 2
+    assert all(re.search(r"PartitionFilters: \[[^]]*month_num", scan) for scan in stored)
+    assert not any("report_text" in scan for scan in stored)
+
+
+def test_a_study_of_one_region_reads_only_that(spark, sample_dir):
+    study = queries.weekly_counts(spark, sample_dir, region="club_metro")
+    assert "EqualTo(region,club_metro)" in plan_of(study)
+    assert set(study.collect()) == {
+        row for row in queries.weekly_counts(spark, sample_dir).collect() if row[0] == "club_metro"
+    }
