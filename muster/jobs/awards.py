@@ -5,6 +5,7 @@ whatever the ledger has and the outbox lacks. So wherever a run stops, the next
 award nor announces one twice.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,39 +16,46 @@ from muster.jobs.outbox import address, count_messages, outbox_table
 from muster.plans.awards.achievements import find_earned
 from muster.plans.awards.ledger import AWARD, number_new_awards, pivot_ledger, unpivot_ledger
 from muster.plans.fact.attendance import FactSources, read_attendance
-from muster.settings import AWARD_YEAR, RUN_DATE
+from muster.settings import AWARD_YEAR, LEDGER_YEAR, PLAUSIBLE_DATES, RUN_DATE
 from muster.sources import files
 from muster.sources.csv_files import export_csv
-from muster.sources.scratch import materialize, new_folder
+from muster.sources.scratch import materialize, new_folder, temporary_folder
 from muster.sources.store import StoredTable
 from muster.sources.tables import CATALOGUE, read_wide_ledger
 
 _LEDGER_SCHEMA = (
-    "member_id string, code string, region string, name string, verb string, award_no int,"
-    " awarded_on date"
+    "year_num int, member_id string, code string, region string, name string, verb string,"
+    " award_no int, awarded_on date"
 )
 _ANNOUNCEMENT = "Well done, <@%s>! You have earned *%s* for %s. That is your award #%d this year."
 
 
-def ledger_table(spark: SparkSession, output_dir: str, year: int) -> StoredTable:
-    """A year's ledger, one row per award. Imported awards have only a member and a code."""
-    location = files.join(output_dir, "award_ledger", str(year))
-    return StoredTable(spark, location, _LEDGER_SCHEMA, AWARD)
+def ledger_table(spark: SparkSession, output_dir: str) -> StoredTable:
+    """The ledger of all years, one row per award. Imported awards have nothing but their key."""
+    location = files.join(output_dir, "award_ledger")
+    return StoredTable(spark, location, _LEDGER_SCHEMA, ["year_num", *AWARD], ["year_num"])
 
 
-def open_ledger(spark: SparkSession, data_dir: str, output_dir: str, year: int) -> StoredTable:
-    """The stored ledger, after taking in what the year's wide ledger in ``data_dir`` holds."""
-    ledger = ledger_table(spark, output_dir, year)
-    ledger.insert(unpivot_ledger(read_wide_ledger(spark, data_dir)).to(ledger.struct()))
+def open_ledger(
+    spark: SparkSession, data_dir: str, output_dir: str, ledger_year: int
+) -> StoredTable:
+    """The stored ledger, after filing under ``ledger_year`` what the hand-kept one holds."""
+    ledger = ledger_table(spark, output_dir)
+    held = unpivot_ledger(read_wide_ledger(spark, data_dir))
+    ledger.insert(held.withColumn("year_num", F.lit(ledger_year)).to(ledger.struct()))
     return ledger
 
 
+def _held_in(ledger: StoredTable, year: int) -> DataFrame:
+    return ledger.read().where(F.col("year_num") == year)
+
+
 def find_new_awards(
     fact: DataFrame, catalogue: DataFrame, ledger: StoredTable, year: int, run_date: date
 ) -> DataFrame:
-    """Ledger rows for the awards that were earned and are not yet held."""
-    new = number_new_awards(find_earned(fact, catalogue, year), ledger.read())
-    return new.withColumn("awarded_on", F.lit(run_date))
+    """Ledger rows for the awards that were earned in ``year`` and are not yet held for it."""
+    new = number_new_awards(find_earned(fact, catalogue, year), _held_in(ledger, year))
+    return new.withColumns({"year_num": F.lit(year), "awarded_on": F.lit(run_date)})
 
 
 def announce_awards(
@@ -59,7 +67,7 @@ def announce_awards(
         _ANNOUNCEMENT, "member_id", F.nvl("name", blank), F.nvl("verb", blank), "award_no"
     )
     granted = (
-        ledger.read()
+        _held_in(ledger, year)
         .where("awarded_on IS NOT NULL")
         .withColumn("message", text)
         .selectExpr("*", "member_id || ':' || code AS subject", "1L AS items")
@@ -73,11 +81,16 @@ def announce_awards(
 
 
 def grant_awards(
-    fact: DataFrame, data_dir: str, output_dir: str, year: int, run_date: date
+    fact: DataFrame,
+    data_dir: str,
+    output_dir: str,
+    year: int,
+    run_date: date,
+    ledger_year: int = LEDGER_YEAR,
 ) -> DataFrame:
     """Record and announce the awards that ``fact`` supports; return those announced now."""
     spark = fact.sparkSession
-    ledger = open_ledger(spark, data_dir, output_dir, year)
+    ledger = open_ledger(spark, data_dir, output_dir, ledger_year)
     ledger.merge(find_new_awards(fact, CATALOGUE.read(spark, data_dir), ledger, year, run_date))
     return announce_awards(fact, ledger, outbox_table(spark, output_dir), year, run_date)
 
@@ -88,14 +101,16 @@ def awards_run(
     output_dir: str | None = None,
     year: int = AWARD_YEAR,
     run_date: date = RUN_DATE,
+    ledger_year: int = LEDGER_YEAR,
 ) -> DataFrame:
     """Rebuild the fact, then record and announce the year's achievements not yet awarded.
 
-    If the rebuild fails nothing is awarded. A second run over the same data returns no rows.
+    If the rebuild fails nothing is awarded. A second run over the same data returns no rows. Each
+    year starts afresh: the hand-kept ledger counts only for ``ledger_year``.
     """
     output_dir = output_dir or new_folder(spark)
-    fact = store_fact(FactSources.read(spark, data_dir), output_dir, run_date)
-    return grant_awards(fact, data_dir, output_dir, year, run_date)
+    fact = store_fact(FactSources.read(spark, data_dir), output_dir, run_date).attendance()
+    return grant_awards(fact, data_dir, output_dir, year, run_date, ledger_year)
 
 
 def award_ledger_upsert(
@@ -104,6 +119,8 @@ def award_ledger_upsert(
     output_dir: str | None = None,
     year: int = AWARD_YEAR,
     run_date: date = RUN_DATE,
+    ledger_year: int = LEDGER_YEAR,
+    fact_dir: str | None = None,
 ) -> DataFrame:
     """Merge new awards into the stored ledger, and export it as CSV with a column per code.
 
@@ -111,15 +128,45 @@ def award_ledger_upsert(
     Returns the ledger; ``is_new`` tells awards granted here from imported ones.
     """
     output_dir = output_dir or new_folder(spark)
-    ledger = open_ledger(spark, data_dir, output_dir, year)
-    fact, catalogue = read_attendance(spark, data_dir), CATALOGUE.read(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, output_dir, ledger_year)
+    fact, catalogue = read_attendance(spark, data_dir, fact_dir), CATALOGUE.read(spark, data_dir)
     new = materialize(find_new_awards(fact, catalogue, ledger, year, run_date))
     ledger.insert(new)
     ledger.insert(new)
-    held = ledger.read()
+    held = _held_in(ledger, year)
     export_csv(pivot_ledger(held), output_dir, f"award_ledger_csv/{year}")
     return held.select(
         *AWARD,
         F.isnotnull("awarded_on").alias("is_new"),
         F.count("*").over(Window.partitionBy("member_id")).cast("int").alias("awards_held"),
     )
+
+
+def award_ledger_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    years: Sequence[int] = range(PLAUSIBLE_DATES.first.year, PLAUSIBLE_DATES.last.year + 1),
+    run_date: date = RUN_DATE,
+    ledger_year: int = LEDGER_YEAR,
+    fact_dir: str | None = None,
+) -> DataFrame:
+    """Fill the stored ledger with the awards of several years, each of which starts afresh.
+
+    A year is one merge, so a stopped run is simply run again. Nothing is announced here; the next
+    `awards_run` for a year does that. Returns the whole ledger; ``times_held`` counts the years so
+    far in which the member held the code.
+    """
+    ledger = open_ledger(spark, data_dir, output_dir or new_folder(spark), ledger_year)
+    fact, catalogue = read_attendance(spark, data_dir, fact_dir), CATALOGUE.read(spark, data_dir)
+    with temporary_folder(spark) as folder:
+        rows = materialize(fact.where(F.col("year_num").isin(*years)), folder)
+        for year in years:
+            ledger.merge(find_new_awards(rows, catalogue, ledger, year, run_date))
+    return ledger.read().select(
+        "year_num",
+        *AWARD,
+        F.isnotnull("awarded_on").alias("is_new"),
+        "award_no",
+        F.row_number().over(Window.partitionBy(*AWARD).orderBy("year_num")).alias("times_held"),
+    )

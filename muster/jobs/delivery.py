@@ -4,8 +4,10 @@ Messages go out in waves, and a wave is logged once its sender has returned. A s
 executor can therefore repeat part of one wave; senders use ``message_id`` to drop such repeats.
 """
 
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from muster.jobs.digest import queue_digests
 from muster.jobs.fact import store_fact
 from muster.jobs.outbox import message_table, outbox_table
 from muster.plans.fact.attendance import FactSources
-from muster.settings import AWARD_YEAR, RUN_DATE
+from muster.settings import AWARD_YEAR, HOME_SITE_WEEKS, LEDGER_YEAR, RUN_DATE
 from muster.sources import files
 from muster.sources.scratch import materialize, new_folder, temporary_folder
 from muster.sources.store import StoredTable
@@ -48,28 +50,36 @@ def deliver(
     spark: SparkSession,
     output_dir: str,
     sender: Sender,
-    waves: int = 2,
+    wave_size: int = 10_000,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Send what the outbox holds and the log lacks, and return the log.
 
-    Digests and awards are spread over ``waves`` waves; the summaries that count them follow in one
-    more. ``stop_after`` ends the call after that many waves and leaves the rest for the next.
+    Digests and awards go out in waves of about ``wave_size``, and then the summaries that count
+    them. ``stop_after`` ends the call after that many waves and leaves the rest for the next.
     """
     log = log_table(spark, output_dir)
-    spread = F.pmod(F.xxhash64("message_id"), F.lit(waves))
-    wave = F.when(F.col("kind") == "summary", waves).otherwise(spread)
     with temporary_folder(spark) as folder:
-        unsent = log.absent(outbox_table(spark, output_dir).read())
-        pending = materialize(unsent.withColumn("wave", wave), folder)
-        due = sorted(row.wave for row in pending.select("wave").distinct().collect())
-        for number in due[:stop_after]:
-            messages = pending.where(F.col("wave") == number).drop("wave")
-            sender(messages)
-            log.merge(messages)
+        pending = materialize(log.absent(outbox_table(spark, output_dir).read()), folder)
+        turns = (pending.where(f"kind {test} 'summary'") for test in ("!=", "="))
+        waves = chain.from_iterable(_in_waves(messages, wave_size, folder) for messages in turns)
+        for wave in islice(waves, stop_after):
+            sender(wave)
+            log.merge(wave)
     return log.read()
 
 
+def _in_waves(messages: DataFrame, size: int, folder: str) -> Iterator[DataFrame]:
+    """The messages are stored in order of their wave, so that each wave reads just its own part."""
+    count = math.ceil(messages.count() / size)
+    if not count:
+        return
+    dealt = messages.withColumn("wave", F.pmod(F.xxhash64("message_id"), F.lit(count)))
+    dealt = materialize(dealt.orderBy("wave"), folder)
+    for number in range(count):
+        yield dealt.where(F.col("wave") == number).drop("wave")
+
+
 def deliver_to_folder(spark: SparkSession, output_dir: str, sent_dir: str) -> DataFrame:
     """Deliver the pending messages of the outbox to a folder, and log them."""
     return deliver(spark, output_dir, folder_sender(spark, sent_dir))
@@ -82,6 +92,8 @@ def notification_delivery(
     year: int = AWARD_YEAR,
     run_date: date = RUN_DATE,
     sender: Sender | None = None,
+    ledger_year: int = LEDGER_YEAR,
+    home_weeks: int = HOME_SITE_WEEKS,
 ) -> DataFrame:
     """Queue the digests, awards and summaries of a run date, deliver them and return the log.
 
@@ -90,9 +102,9 @@ def notification_delivery(
     """
     output_dir = output_dir or new_folder(spark)
     sender = sender or folder_sender(spark, files.join(output_dir, "sent"))
-    fact = store_fact(FactSources.read(spark, data_dir), output_dir, run_date)
-    queue_digests(fact, SITE_LEADERS.read(spark, data_dir), output_dir, run_date)
-    grant_awards(fact, data_dir, output_dir, year, run_date)
+    fact = store_fact(FactSources.read(spark, data_dir), output_dir, run_date, home_weeks)
+    queue_digests(fact.read(), SITE_LEADERS.read(spark, data_dir), output_dir, run_date)
+    grant_awards(fact.attendance(), data_dir, output_dir, year, run_date, ledger_year)
     deliver(spark, output_dir, sender, stop_after=1)
     log = deliver(spark, output_dir, sender)
     return log.select("region", "kind", "subject", "items", "message")

@@ -1,6 +1,7 @@
 """Who earned which achievement, by rule or by a tag in a report, and when."""
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,13 +11,14 @@ from muster.keys import MEMBER
 from muster.operators.grouping import summarize, with_rank
 from muster.operators.joins import lookup
 from muster.plans.awards.profiles import NAMED_MEMBER, keep_year, profile_year
-from muster.plans.awards.rules import BOARD_CODES, RULES, Rule
+from muster.plans.awards.rules import BOARD_CODES, RULES, Measure, Rule
 from muster.plans.fact.attendance import read_attendance
-from muster.settings import AWARD_YEAR
+from muster.settings import AWARD_YEAR, PROGRESS_DATE
 from muster.sources.scratch import materialize
 from muster.sources.tables import CATALOGUE
 
 _ACHIEVEMENT = ["member_id", "code", "region"]
+_COUNTER = ["member_id", "region", "counter", "bucket"]
 
 
 def _against_rules(rules: Sequence[Rule], values: Sequence[str]) -> Column:
@@ -67,13 +69,8 @@ def find_earned(fact: DataFrame, catalogue: DataFrame, year: int) -> DataFrame:
     return lookup(earned, index_catalogue(catalogue), ["code"], "inner")
 
 
-def date_achievements(fact: DataFrame, year: int, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The day ``earned_on`` which each member first met each rule.
-
-    Gains are summed per day and then accumulated. As each step adds at least 1, only the first
-    steps of a count can matter, and Spark drops the others before it shuffles.
-    """
-    measures = list(dict.fromkeys(rule.measure for rule in rules))
+def _count_steps(fact: DataFrame, year: int, measures: Sequence[Measure]) -> DataFrame:
+    """The ``step`` by which a day raised a member's ``counter``-th measure in a ``bucket``."""
     cells = [
         f"{number}, string({m.per}), {'struct(site_id)' if m.once_per_site else 'NULL'}, {m.gain}"
         for number, m in enumerate(measures)
@@ -87,14 +84,53 @@ def date_achievements(fact: DataFrame, year: int, rules: Sequence[Rule] = RULES)
         )
         .where("gains")
     )
-    counter = ["member_id", "region", "counter", "bucket"]
-    steps = summarize(
+    return summarize(
         gains,
-        [*counter, "once_at", F.expr("if(once_at IS NULL, bd_date, NULL) AS day")],
+        [*_COUNTER, "once_at", F.expr("if(once_at IS NULL, bd_date, NULL) AS day")],
         bd_date="min(bd_date)",
         step="if(once_at IS NULL, count(*), 1)",
     )
-    in_order = Window.partitionBy(*counter).orderBy("bd_date")
+
+
+def measure_progress(fact: DataFrame, run_date: date, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Per member and count under way on ``run_date``, the lowest award not yet earned by it.
+
+    Weekly and monthly counts are those of the run date's week and month, for past ones can no
+    longer grow. Rows dated after the run date do not count.
+    """
+    measures = list(dict.fromkeys(rule.measure for rule in rules))
+    steps = _count_steps(fact.where(F.col("bd_date") <= run_date), run_date.year, measures)
+    now = {"week_monday": run_date - timedelta(run_date.weekday()), "month_num": run_date.month}
+    is_open = [f"bucket = '{now[m.per]}'" if m.per in now else "true" for m in measures]
+    counts = summarize(
+        summarize(steps, _COUNTER, total="sum(step)"),
+        ["member_id", "region", "counter"],
+        best="max(total)",
+        running=f"max(total) FILTER (WHERE array({', '.join(is_open)})[counter])",
+    )
+
+    def while_next(rule: Rule) -> str:
+        ladder = [other.threshold for other in rules if other.measure == rule.measure]
+        start = max([step for step in ladder if step < rule.threshold], default=0)
+        is_next = f"best >= {start} AND best < {rule.threshold}"
+        return f"if(counter = {measures.index(rule.measure)} AND {is_next}, running, NULL)"
+
+    return (
+        counts.select("*", _against_rules(rules, [while_next(rule) for rule in rules]))
+        .where("measure IS NOT NULL")
+        .selectExpr(*_ACHIEVEMENT, "measure", "threshold", "threshold - measure AS missing")
+    )
+
+
+def date_achievements(fact: DataFrame, year: int, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The day ``earned_on`` which each member first met each rule.
+
+    Gains are summed per day and then accumulated. As each step adds at least 1, only the first
+    steps of a count can matter, and Spark drops the others before it shuffles.
+    """
+    measures = list(dict.fromkeys(rule.measure for rule in rules))
+    steps = _count_steps(fact, year, measures)
+    in_order = Window.partitionBy(*_COUNTER).orderBy("bd_date")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = steps.withColumns(
         {"total": F.sum("step").over(so_far), "step_no": F.row_number().over(so_far)}
@@ -104,41 +140,40 @@ def date_achievements(fact: DataFrame, year: int, rules: Sequence[Rule] = RULES)
     return summarize(met, _ACHIEVEMENT, earned_on="min(bd_date)")
 
 
-def automatic_achievements(spark: SparkSession, data_dir: str, year: int = AWARD_YEAR) -> DataFrame:
+def automatic_achievements(
+    spark: SparkSession, data_dir: str, year: int = AWARD_YEAR, fact_dir: str | None = None
+) -> DataFrame:
     """The threshold rules that each member met in a year. A higher award keeps the lower ones."""
-    return apply_rules(profile_year(read_attendance(spark, data_dir), year, MEMBER))
-
+    return apply_rules(profile_year(read_attendance(spark, data_dir, fact_dir), year, MEMBER))
 
-def award_progress(spark: SparkSession, data_dir: str, year: int = AWARD_YEAR) -> DataFrame:
-    """For each thing a member has begun to count up, the next award and how much is missing."""
 
-    def while_next(rule: Rule) -> str:
-        ladder = [other.threshold for other in RULES if other.measure == rule.measure]
-        start = max([step for step in ladder if step < rule.threshold], default=1)
-        return f"if({rule.measure.final} >= {start}, {rule.measure.final}, NULL)"
-
-    return (
-        profile_year(read_attendance(spark, data_dir), year, MEMBER)
-        .select("member_id", "region", _against_rules(RULES, [while_next(rule) for rule in RULES]))
-        .where("measure < threshold")
-        .selectExpr(*_ACHIEVEMENT, "measure", "threshold", "threshold - measure AS missing")
-    )
+def award_progress(
+    spark: SparkSession, data_dir: str, run_date: date = PROGRESS_DATE, fact_dir: str | None = None
+) -> DataFrame:
+    """For each count under way on the run date, a member's next award and how much is missing."""
+    return measure_progress(read_attendance(spark, data_dir, fact_dir), run_date)
 
 
-def manual_achievements(spark: SparkSession, data_dir: str, year: int = AWARD_YEAR) -> DataFrame:
+def manual_achievements(
+    spark: SparkSession, data_dir: str, year: int = AWARD_YEAR, fact_dir: str | None = None
+) -> DataFrame:
     """Achievements granted by a tag in a report, and whether the catalogue knows the tag."""
     codes = CATALOGUE.read(spark, data_dir).selectExpr("code", "true AS in_catalogue").distinct()
-    tags = lookup(collect_tags(read_attendance(spark, data_dir), year), codes, ["code"])
+    tags = lookup(collect_tags(read_attendance(spark, data_dir, fact_dir), year), codes, ["code"])
     return tags.selectExpr(
         *_ACHIEVEMENT, "first_date", "tagged_posts", "in_catalogue IS TRUE AS in_catalogue"
     )
 
 
 def achievements_wide(
-    spark: SparkSession, data_dir: str, year: int = AWARD_YEAR, codes: Sequence[str] = BOARD_CODES
+    spark: SparkSession,
+    data_dir: str,
+    year: int = AWARD_YEAR,
+    codes: Sequence[str] = BOARD_CODES,
+    fact_dir: str | None = None,
 ) -> DataFrame:
     """The award board: one row per member and a ``has_<code>`` flag per achievement."""
-    fact = read_attendance(spark, data_dir)
+    fact = read_attendance(spark, data_dir, fact_dir)
     shown = collect_tags(fact, year).where(F.col("code").isin(*codes))
     tags = summarize(shown, ["member_id"], tags="collect_set(code)")
     by_rule = {rule.code: f"{rule.measure.final} >= {rule.threshold}" for rule in RULES}
@@ -152,9 +187,9 @@ def achievements_wide(
 
 
 def achievement_earned_dates(
-    spark: SparkSession, data_dir: str, year: int = AWARD_YEAR
+    spark: SparkSession, data_dir: str, year: int = AWARD_YEAR, fact_dir: str | None = None
 ) -> DataFrame:
     """The day each automatic achievement was earned, and who in the region got there first."""
-    dated = materialize(date_achievements(read_attendance(spark, data_dir), year))
+    dated = materialize(date_achievements(read_attendance(spark, data_dir, fact_dir), year))
     ranked = with_rank(dated, ["region", "code"], "earned_on", "region_rank")
     return ranked.selectExpr(*_ACHIEVEMENT, "earned_on", "int(region_rank) AS region_rank")

@@ -1,22 +1,26 @@
 """The ledger of announced awards: reading its wide form, auditing it and numbering new awards."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from muster.plans.awards.achievements import find_earned
 from muster.plans.fact.attendance import read_attendance
-from muster.settings import AWARD_YEAR
+from muster.settings import AWARD_YEAR, LEDGER_YEAR
 from muster.sources.tables import AWARDED_SUFFIX, CATALOGUE, read_wide_ledger
 
 AWARD = ["member_id", "code"]
 
 
-def unpivot_ledger(wide: DataFrame) -> DataFrame:
-    """One row per member and code with a true cell in any of the member's rows."""
+def held_codes(wide: DataFrame) -> Column:
+    """The codes whose cell is true in a row of the wide ledger, sorted."""
     flags = [name for name in wide.columns if name.endswith(AWARDED_SUFFIX)]
     held = [F.when(F.col(f"`{flag}`"), flag.removesuffix(AWARDED_SUFFIX)) for flag in flags]
-    codes = F.explode(F.array(*held).cast("array<string>"))
-    return wide.select("pax_id", codes).toDF(*AWARD).where("code IS NOT NULL").distinct()
+    return F.sort_array(F.array_compact(F.array(*held).cast("array<string>")))
+
+
+def unpivot_ledger(wide: DataFrame) -> DataFrame:
+    """One row per member and code with a true cell in any of the member's rows."""
+    return wide.select("pax_id", F.explode(held_codes(wide))).toDF(*AWARD).distinct()
 
 
 def pivot_ledger(held: DataFrame) -> DataFrame:
@@ -39,10 +43,21 @@ def number_new_awards(earned: DataFrame, held: DataFrame) -> DataFrame:
     return numbered.where("held IS NULL").select(*AWARD, "region", "name", "verb", "award_no")
 
 
-def award_ledger_audit(spark: SparkSession, data_dir: str, year: int = AWARD_YEAR) -> DataFrame:
-    """The ledger against the attendance record: each award is confirmed, pending or unearned."""
-    earned = find_earned(read_attendance(spark, data_dir), CATALOGUE.read(spark, data_dir), year)
-    return _side_by_side(earned, unpivot_ledger(read_wide_ledger(spark, data_dir))).selectExpr(
+def award_ledger_audit(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = AWARD_YEAR,
+    ledger_year: int = LEDGER_YEAR,
+    fact_dir: str | None = None,
+) -> DataFrame:
+    """The ledger against the attendance record: each award is confirmed, pending or unearned.
+
+    The hand-kept ledger holds the awards of ``ledger_year``; in any other year all are pending.
+    """
+    fact = read_attendance(spark, data_dir, fact_dir)
+    earned = find_earned(fact, CATALOGUE.read(spark, data_dir), year)
+    held = unpivot_ledger(read_wide_ledger(spark, data_dir)).where(F.lit(year == ledger_year))
+    return _side_by_side(earned, held).selectExpr(
         *AWARD,
         """CASE WHEN basis IS NULL THEN 'unearned'
                 WHEN held THEN 'confirmed'

@@ -18,6 +18,16 @@ NAMED_MEMBER = ("member_id", "region", "member")
 
 _SITE_FIGURES = ["posts", "leads", "sites", "sites_led"]
 _MONTH_FIGURES = [*_SITE_FIGURES, "places_led", "qsource_posts", "blackops_posts"]
+_COUNTED = {
+    "posts": IS_POST,
+    "leads": f"{IS_POST} AND lead_flag",
+    "forge": f"{IS_POST} AND forge_flag",
+    "leads_anywhere": "standard_flag AND lead_flag",
+    "all_posts": "standard_flag OR blackops_flag",
+    "qsource_posts": "qsource_flag",
+    "blackops_posts": "blackops_flag",
+}
+_SUMS = {name: f"sum({name})" for name in _COUNTED}
 
 
 def keep_year(fact: DataFrame, year: int) -> DataFrame:
@@ -25,30 +35,26 @@ def keep_year(fact: DataFrame, year: int) -> DataFrame:
     return fact.where(within(Period.calendar_year(year))).where(f"year_num = {year:d}")
 
 
+def _count_per_site(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    return summarize(rows, [*by, "site_id"], **{n: f"count_if({c})" for n, c in _COUNTED.items()})
+
+
 def tally(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count posts, leads and sites per group. Counting per site first spares distinct counts."""
-    per_site = summarize(
-        rows,
-        [*by, "site_id"],
-        posts=f"count_if({IS_POST})",
-        leads=f"count_if({IS_POST} AND lead_flag)",
-        forge=f"count_if({IS_POST} AND forge_flag)",
-        led_here="bool_or(standard_flag AND lead_flag)",
-        all_posts="count_if(standard_flag OR blackops_flag)",
-        qsource_posts="count_if(qsource_flag)",
-        blackops_posts="count_if(blackops_flag)",
-    )
-    summed = ("posts", "leads", "forge", "all_posts", "qsource_posts", "blackops_posts")
+    return _add_up_sites(_count_per_site(rows, by), by)
+
+
+def _add_up_sites(per_site: DataFrame, by: Sequence[str]) -> DataFrame:
     return summarize(
         per_site,
         by,
-        **{name: f"sum({name})" for name in summed},
+        **_SUMS,
         sites="count_if(posts > 0)",
         extra_sites="greatest(count_if(posts > 0) - 1, 0)",
         sites_led="count_if(leads > 0)",
         forge_sites="count_if(forge > 0)",
         # Here all unlisted sites together count as one more place.
-        places_led="count_if(led_here)",
+        places_led="count_if(leads_anywhere > 0)",
         best_site_posts="max(posts)",
     )
 
@@ -56,24 +62,22 @@ def tally(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 def profile_year(fact: DataFrame, year: int, by: Sequence[str] = NAMED_MEMBER) -> DataFrame:
     """One row per member: the year's totals, best weeks, best months and travel bonus.
 
-    Each row is counted under its week, its month and the year in one pass, so there is no join.
-    ``by`` names the member's columns to keep; fewer make that pass cheaper.
+    The rows are reduced to counts per site, month and week. Those are then added up under their
+    week, their month and the year in one pass, so there is no join. ``by`` names the member's
+    columns to keep; fewer make it cheaper.
     """
-    periods = (
-        keep_year(fact, year)
-        .select("*", *date_parts("week_monday", "month_start"))
-        .selectExpr(
-            "*",
-            "stack(3, 'week', week_monday, 'month', month_start, 'year', NULL) AS (span, start)",
-        )
+    rows = keep_year(fact, year).select("*", *date_parts("week_monday", "month_start"))
+    periods = _count_per_site(rows, [*by, "week_monday", "month_start"]).selectExpr(
+        "*", "stack(3, 'week', week_monday, 'month', month_start, 'year', NULL) AS (span, start)"
     )
+    period = [*by, "span", "start"]
 
     def best(figure: str, span: str) -> str:
         return f"max({figure}) FILTER (WHERE span = '{span}')"
 
     yearly = ("posts", "leads", "forge", "sites", "sites_led", "forge_sites")
     return summarize(
-        tally(periods, [*by, "span", "start"]),
+        _add_up_sites(summarize(periods, [*period, "site_id"], **_SUMS), period),
         by,
         **{f"{name}_week_max": best(name, "week") for name in [*_SITE_FIGURES, "all_posts"]},
         travel_bonus="sum(extra_sites) FILTER (WHERE span = 'week')",
@@ -86,20 +90,26 @@ def profile_year(fact: DataFrame, year: int, by: Sequence[str] = NAMED_MEMBER) -
     )
 
 
-def member_week_profile(spark: SparkSession, data_dir: str, year: int = AWARD_YEAR) -> DataFrame:
+def member_week_profile(
+    spark: SparkSession, data_dir: str, year: int = AWARD_YEAR, fact_dir: str | None = None
+) -> DataFrame:
     """Weekly posts, leads and sites per member: the base of weekly awards and the travel bonus."""
     week = ["member_id", "iso_year", "iso_week"]
-    tallies = tally(keep_year(read_attendance(spark, data_dir), year), week)
+    tallies = tally(keep_year(read_attendance(spark, data_dir, fact_dir), year), week)
     return tallies.select(*week, *_SITE_FIGURES, "extra_sites", "all_posts", "qsource_posts")
 
 
-def member_month_profile(spark: SparkSession, data_dir: str, year: int = AWARD_YEAR) -> DataFrame:
+def member_month_profile(
+    spark: SparkSession, data_dir: str, year: int = AWARD_YEAR, fact_dir: str | None = None
+) -> DataFrame:
     """Monthly posts, leads, sites and special sessions per member: the base of monthly awards."""
     month = ["member_id", "month_num"]
-    tallies = tally(keep_year(read_attendance(spark, data_dir), year), month)
+    tallies = tally(keep_year(read_attendance(spark, data_dir, fact_dir), year), month)
     return tallies.select(*month, *_MONTH_FIGURES)
 
 
-def member_year_profile(spark: SparkSession, data_dir: str, year: int = AWARD_YEAR) -> DataFrame:
+def member_year_profile(
+    spark: SparkSession, data_dir: str, year: int = AWARD_YEAR, fact_dir: str | None = None
+) -> DataFrame:
     """Each member's yearly totals, best weeks, best months, best site and travel bonus."""
-    return profile_year(read_attendance(spark, data_dir), year)
+    return profile_year(read_attendance(spark, data_dir, fact_dir), year)

@@ -45,10 +45,12 @@ def score_members(fact: DataFrame, year: int, weights: Mapping[str, int]) -> Dat
     return parts.withColumn("score", sum(F.col(part) * worth for part, worth in weights.items()))
 
 
-def member_weekly_points(spark: SparkSession, data_dir: str, year: int = AWARD_YEAR) -> DataFrame:
+def member_weekly_points(
+    spark: SparkSession, data_dir: str, year: int = AWARD_YEAR, fact_dir: str | None = None
+) -> DataFrame:
     """The points that reports grant their attendees, per member and week, with a running total."""
     weekly = summarize(
-        read_points(read_attendance(spark, data_dir), year),
+        read_points(read_attendance(spark, data_dir, fact_dir), year),
         ["member_id", "iso_year", "iso_week"],
         points="coalesce(sum(value), 0)",
         invalid_tags="count_if(value IS NULL)",
@@ -62,22 +64,27 @@ def yearly_points_standings(
     data_dir: str,
     year: int = AWARD_YEAR,
     weights: Mapping[str, int] = SCORE_WEIGHTS,
+    fact_dir: str | None = None,
 ) -> DataFrame:
     """Members ranked in their region by posts, leads, travel, study weeks and tagged points.
 
     Equal scores share a ``region_rank``.
     """
-    scores = materialize(score_members(read_attendance(spark, data_dir), year, weights))
+    scores = materialize(score_members(read_attendance(spark, data_dir, fact_dir), year, weights))
     ranked = with_rank(scores, ["region"], "score", "region_rank", descending=True)
     return ranked.select(*scores.columns, "region_rank")
 
 
 def region_leaderboard(
-    spark: SparkSession, data_dir: str, year: int = AWARD_YEAR, places: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    year: int = AWARD_YEAR,
+    places: int = 10,
+    fact_dir: str | None = None,
 ) -> DataFrame:
     """Each region's top members of the year for posts, leads, study sessions and travel."""
     cells = ", ".join(f"'{board}', {score}" for board, score in BOARDS.items())
-    scores = profile_year(read_attendance(spark, data_dir), year).selectExpr(
+    scores = profile_year(read_attendance(spark, data_dir, fact_dir), year).selectExpr(
         *NAMED_MEMBER, f"stack({len(BOARDS)}, {cells}) AS (board, score)"
     )
     order = [F.desc("score"), "member_id"]

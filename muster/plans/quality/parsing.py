@@ -92,12 +92,15 @@ def roster_report_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """On site days that have both, the members whom only the roster or only the reports name.
 
     The fact trusts the reports, so the posts ``found_in`` the roster alone count for no award.
+    A tag written ``<@id|name>`` names the member with that id.
     """
     reports = REPORTS.read(spark, data_dir)
     posts = ROSTER.read(spark, data_dir).where("member_id IS NOT NULL")
     roster = with_site_name(posts, CHANNELS.read(spark, data_dir), "inner")
     sighting = [*_NAMED_DAY, "member_id"]
-    tags = explode_tags(with_parsed_text(reports)).selectExpr(*sighting, "false AS on_roster")
+    tags = explode_tags(with_parsed_text(reports)).selectExpr(
+        *_NAMED_DAY, "substring_index(member_id, '|', 1) AS member_id", "false AS on_roster"
+    )
     one_sided = summarize(
         tags.union(roster.selectExpr(*sighting, "true AS on_roster")),
         sighting,

@@ -2,7 +2,7 @@
 WITH reports AS (
     SELECT backblast_id, region, ao AS site, bd_date FROM backblasts
 ), tagged AS (
-    SELECT r.region, site, r.bd_date, member_id
+    SELECT r.region, site, r.bd_date, split_part(member_id, '|', 1) AS member_id
     FROM reports r JOIN report_mentions USING (backblast_id)
 ), recorded AS (
     SELECT p.region, name AS site, bd_date, member_id

@@ -1,6 +1,6 @@
 """Every query and job of the library. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
 
-from muster.jobs.awards import award_ledger_upsert, awards_run
+from muster.jobs.awards import award_ledger_backfill, award_ledger_upsert, awards_run
 from muster.jobs.delivery import notification_delivery
 from muster.jobs.digest import weekly_digest_run
 from muster.jobs.fact import (
@@ -93,97 +93,4 @@ from muster.streaming.overdue import stream_overdue_reports
 from muster.streaming.reports import stream_report_ingest
 from muster.streaming.roster import stream_roster_upsert
 
-__all__ = [
-    "achievement_earned_dates",
-    "achievements_wide",
-    "actual_site_resolution",
-    "all_regions_union",
-    "approx_rolling_active",
-    "approx_site_overlap",
-    "approx_turnout_quantiles",
-    "approx_unique_posters",
-    "attendance_fact",
-    "attendance_streaks",
-    "automatic_achievements",
-    "award_ledger_audit",
-    "award_ledger_upsert",
-    "award_progress",
-    "awards_run",
-    "bad_date_repair",
-    "calendar_parts",
-    "category_weekly",
-    "classify_reports",
-    "cohort_retention",
-    "cross_region_post_counts",
-    "duplicate_reports",
-    "fact_corrections_merge",
-    "fact_csv_handoff",
-    "fact_incremental_refresh",
-    "first_lead_wait",
-    "flag_conflicts",
-    "home_site",
-    "home_site_history",
-    "idle_leaders",
-    "join_key_checks",
-    "lapse_history",
-    "lapse_risk_model",
-    "lapsed_members",
-    "leader_coverage",
-    "leader_influence_rank",
-    "leader_lineage",
-    "leader_suggestions",
-    "manual_achievements",
-    "member_directory",
-    "member_identity_clusters",
-    "member_month_profile",
-    "member_segments",
-    "member_site_history",
-    "member_week_grid",
-    "member_week_profile",
-    "member_weekly_points",
-    "member_year_profile",
-    "missing_reports",
-    "notification_delivery",
-    "parse_reports",
-    "recent_newcomers",
-    "reconcile_attendance",
-    "region_catalog",
-    "region_daily_totals",
-    "region_extents",
-    "region_leaderboard",
-    "region_weekly_summary",
-    "rejected_attendance",
-    "report_category_model",
-    "report_mentions",
-    "report_parse_coverage",
-    "reports_per_week",
-    "roster_fill",
-    "roster_report_mismatches",
-    "rule_variant_diff",
-    "schedule_calendar_cells",
-    "schedule_vs_actual",
-    "site_extents",
-    "site_month_scorecard",
-    "site_travel_matrix",
-    "site_week_totals",
-    "site_weekday_factors",
-    "stream_activity_spells",
-    "stream_milestone_awards",
-    "stream_overdue_reports",
-    "stream_report_ingest",
-    "stream_roster_upsert",
-    "stream_weekly_activity",
-    "turnout_forecast",
-    "turnout_outliers",
-    "unmatched_sites",
-    "untagged_name_matching",
-    "visitor_flows",
-    "weekday_mean_turnout",
-    "weekday_relativity",
-    "weekday_relativity_daily",
-    "weekly_counts",
-    "weekly_digest_run",
-    "workout_circles",
-    "workout_register",
-    "yearly_points_standings",
-]
+__all__ = [name for name in dir() if not name.startswith("_")]

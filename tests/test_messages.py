@@ -108,7 +108,7 @@ def test_an_award_run_may_stop_at_any_write(spark, club, fact, out):
         except Stop:
             grant_awards(fact, club, folder, 2022, RUN_DATE)
             assert queued(spark, folder) == AWARDS
-            assert ledger_table(spark, folder, 2022).read().count() == 5
+            assert ledger_table(spark, folder).read().count() == 5
         else:
             break
     assert write > 2
@@ -142,7 +142,7 @@ def test_delivery_resumes_after_every_failed_wave(spark, full_outbox):
 
     while True:
         try:
-            log = deliver(spark, full_outbox, every_other_wave, waves=3)
+            log = deliver(spark, full_outbox, every_other_wave, wave_size=2)
         except Stop:
             continue
         break
