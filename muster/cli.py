@@ -6,7 +6,7 @@ A command's options are the parameters of its function, so the two cannot drift
 import inspect
 import json
 from argparse import ArgumentParser
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import date, datetime
 from pathlib import Path
@@ -16,10 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from muster import queries
 from muster.jobs.delivery import deliver_to_folder
-from muster.jobs.landing import land_chat_export, land_databases, land_hand_kept_lists
+from muster.jobs.landing import land_chat_export, land_databases, land_hand_kept_lists, pull_regions
 from muster.session import build_session
 from muster.settings import Period, Thresholds
-from muster.sources.external import DatabaseServer
+from muster.sources.external import DatabaseDump, Databases, DatabaseServer
 from muster.sources.store import publish
 from muster.streaming.activity import start_activity_spells, start_weekly_activity
 from muster.streaming.milestones import start_milestone_awards
@@ -37,6 +37,7 @@ _COMMANDS: dict[str, Callable] = {
         land_chat_export,
         land_databases,
         land_hand_kept_lists,
+        pull_regions,
         start_activity_spells,
         start_milestone_awards,
         start_overdue_reports,
@@ -60,24 +61,39 @@ def moments(text: str) -> list[datetime]:
     return [datetime.fromisoformat(moment) for moment in text.split(",")]
 
 
-def server(file: str) -> DatabaseServer:
-    return DatabaseServer(**json.loads(Path(file).read_text(encoding="utf-8")))
+def numbers(text: str) -> list[int]:
+    return [int(number) for number in text.split(",")]
+
+
+def renames(text: str) -> dict[str, str]:
+    return dict(pair.split("=") for pair in text.split(","))
+
+
+def databases(place: str) -> Databases:
+    if not place.endswith(".json"):
+        return DatabaseDump(place)
+    return DatabaseServer(**json.loads(Path(place).read_text(encoding="utf-8")))
 
 
 # How a parameter of each type is read, and what it looks like. Others keep their defaults.
-_OPTION_TYPES: dict[object, tuple[Callable[[str], object], str]] = {
+_OPTION_TYPES: dict[object, tuple[Callable[[str], object], str | None]] = {
     str: (str, "FOLDER"),
+    str | None: (str, None),
     int: (int, "N"),
+    int | None: (int, "N"),
+    Sequence[int]: (numbers, "N,..."),
+    Sequence[str] | None: (lambda text: text.split(","), "NAME,..."),
+    Mapping[str, str] | None: (renames, "OURS=THEIRS,..."),
     date: (date.fromisoformat, "YYYY-MM-DD"),
     Period: (period, "FIRST..LAST"),
     Thresholds: (thresholds, ",".join(f"{field.name}=N" for field in fields(Thresholds))),
     Sequence[datetime]: (moments, "TIME,..."),
     Trigger: (lambda interval: {"processingTime": interval}, "INTERVAL"),
-    DatabaseServer: (server, "JSON_FILE"),
+    Databases: (databases, "SERVER.json|DUMP_FOLDER"),
 }
 
 # These must be given: a scheduled run should never fall back on the dates of the sample data.
-_DATES = {"run_date", "year", "period", "cutoff", "cutoffs"}
+_DATES = {"run_date", "year", "years", "ledger_year", "period", "cutoff", "cutoffs"}
 
 
 def _add_options(command: ArgumentParser, function: Callable) -> None:
@@ -92,20 +108,20 @@ def _add_options(command: ArgumentParser, function: Callable) -> None:
             command.add_argument(flag, type=read, metavar=shape, required=required)
 
 
-def build_parser() -> ArgumentParser:
+def build_parser(functions: Mapping[str, Callable] = _COMMANDS) -> ArgumentParser:
     parser = ArgumentParser("muster", description="Attendance analytics for workout clubs.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in _COMMANDS.items():
+    for name, function in functions.items():
         text = inspect.getdoc(function)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _add_options(command, function)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, functions: Mapping[str, Callable] = _COMMANDS) -> None:
     """Run a command. A job stores its own tables; a query's result is stored under its name."""
-    given = vars(build_parser().parse_args(argv))
-    function = _COMMANDS[given["command"]]
+    given = vars(build_parser(functions).parse_args(argv))
+    function = functions[given["command"]]
     accepted = inspect.signature(function).parameters
     arguments = {name: given[name] for name in accepted if given.get(name) is not None}
     result = function(build_session(f"muster {function.__name__}"), **arguments)

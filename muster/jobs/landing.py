@@ -1,41 +1,154 @@
-"""Pulling the sources into a new data folder, as the Parquet tables that all other jobs read."""
+"""Pulling the sources into a data folder, as the Parquet tables that all other jobs read.
 
-from pyspark.sql import SparkSession
+The tables of a landing are written to a new version and appear together when the last is complete.
+So a landing can be repeated at any time, and one that fails leaves the earlier one in place.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from muster.functions.kinds import in_regional_database
+from muster.jobs.fact import store_fact
+from muster.operators.grouping import summarize
+from muster.operators.joins import lookup
+from muster.plans.fact.attendance import FactSources
+from muster.plans.fact.directories import flatten_accounts
+from muster.settings import HOME_SITE_WEEKS, RUN_DATE
 from muster.sources import files, tables
-from muster.sources.external import DatabaseServer, conform, read_chat_export, read_hand_kept
-from muster.sources.store import no_rows
+from muster.sources.external import Databases, conform, read_chat_export, read_hand_kept
+from muster.sources.store import latest_version, new_version, no_rows
+
+# A report's id is its region's number, followed by this many bits for its number in that region.
+_NUMBER_BITS = 40
+
+
+def land_databases(
+    spark: SparkSession,
+    databases: Databases,
+    data_dir: str,
+    regions: Sequence[str] | None = None,
+    table_names: Mapping[str, str] | None = None,
+) -> None:
+    """Find the regional databases and stack each of their workout tables, replacing the last pull.
+
+    ``regions`` narrows the pull. ``table_names`` says what the databases call a table, such as
+    ``backblasts``, if they call it otherwise. Reports get ids that are unique across regions and
+    stay the same from pull to pull.
+    """
+    location = tables.landing_folder(data_dir, tables.DATABASES.landing)
+    earlier = latest_version(spark, location)
+    pull = int(earlier.label.removeprefix("pull-")) + 1 if earlier else 1
+
+    def landed_before(source: tables.Source) -> DataFrame:
+        return source.read_raw(spark, earlier.folder) if earlier else no_rows(spark, source.schema)
+
+    with new_version(spark, location, f"pull-{pull}") as folder:
+        tables.DATABASES.write(databases.databases(spark), folder)
+        chosen = _choose_regions(tables.DATABASES.read(spark, folder), regions)
+        numbers = dict(landed_before(tables.REGION_NUMBERS).collect())
+        for region in chosen:
+            numbers.setdefault(region, len(numbers) + 1)
+        numbering = spark.createDataFrame(list(numbers.items()), tables.REGION_NUMBERS.schema)
+        tables.REGION_NUMBERS.write(numbering.coalesce(1), folder)
 
-# Regions read by one query. This bounds the plan's size and the load on the server.
-_REGIONS_PER_QUERY = 32
+        for source in tables.REGIONAL_TABLES:
+            source.write(no_rows(spark, source.schema), folder)
+            theirs = replace(source, name=(table_names or {}).get(source.name, source.name))
+            for rows in databases.stacked(spark, theirs, chosen):
+                if source is tables.REPORTS:
+                    rows = _identify(rows, tables.REGION_NUMBERS.read(spark, folder))
+                source.write(rows, folder)
 
+        reports = replace(tables.REPORT_REGISTER, name=tables.REPORTS.name).read(spark, folder)
+        known = landed_before(tables.REPORT_REGISTER).select("backblast_id", "first_pull")
+        register = reports.drop("first_pull").join(known.hint("merge"), "backblast_id", "left")
+        tables.REPORT_REGISTER.write(register.fillna({"first_pull": pull}), folder)
 
-def land_databases(spark: SparkSession, server: DatabaseServer, data_dir: str) -> None:
-    """Find the regional databases on ``server`` and stack each of their workout tables."""
-    server.databases(spark).write.parquet(tables.DATABASES.location(data_dir))
-    regional = tables.DATABASES.read(spark, data_dir).where(in_regional_database())
+
+def _choose_regions(listed: DataFrame, regions: Sequence[str] | None) -> list[str]:
     # Only names are collected: each database needs a reader of its own.
-    regions = sorted(row.region for row in regional.collect())
-    for source in tables.REGIONAL_TABLES:
-        no_rows(spark, source.schema).write.parquet(source.location(data_dir))
-        for start in range(0, len(regions), _REGIONS_PER_QUERY):
-            rows = server.stacked(spark, source, regions[start : start + _REGIONS_PER_QUERY])
-            rows.write.mode("append").parquet(source.location(data_dir))
+    found = {row.region for row in listed.where(in_regional_database()).collect()}
+    if missing := set(regions or ()) - found:
+        raise ValueError(f"There is no regional database {', '.join(sorted(missing))}.")
+    return sorted(found if regions is None else set(regions))
+
+
+def _identify(reports: DataFrame, numbering: DataFrame) -> DataFrame:
+    """Keep each report's number in its own database as ``source_no``, and give it a global id.
+
+    A report without a usable number gets a negative id, hashed from its content and from which
+    repeat of that content it is. Such an id changes if the report is edited.
+    """
+    content = [name for name in reports.columns if name != "backblast_id"]
+    reports = reports.withColumnRenamed("backblast_id", "source_no")
+    in_range = f"source_no BETWEEN 0 AND {2**_NUMBER_BITS - 1}"
+    numbered = lookup(reports.where(in_range), numbering, ["region"]).selectExpr(
+        f"shiftleft(region_no, {_NUMBER_BITS}) + source_no AS backblast_id", "source_no", *content
+    )
+    others = reports.where(f"source_no IS NULL OR NOT {in_range}")
+    repeat = F.row_number().over(Window.partitionBy("digest").orderBy("digest"))
+    hashed = others.withColumn("digest", F.sha2(F.to_json(F.struct("*")), 256)).select(
+        F.xxhash64("digest", repeat).bitwiseOR(-(2**63)), "source_no", *content
+    )
+    return numbered.union(hashed)
+
+
+def pull_regions(
+    spark: SparkSession,
+    databases: Databases,
+    data_dir: str,
+    output_dir: str,
+    run_date: date = RUN_DATE,
+    regions: Sequence[str] | None = None,
+    table_names: Mapping[str, str] | None = None,
+    home_weeks: int = HOME_SITE_WEEKS,
+) -> DataFrame:
+    """Land the regional databases in ``output_dir``, and build and store the fact from that copy.
+
+    Directories and corrections come from ``data_dir``, which may be the same folder. Returns one
+    row per landed report: its ids, its text's SHA-256, the pull that first brought it, and its
+    number of rows in the fact.
+    """
+    land_databases(spark, databases, output_dir, regions, table_names)
+    sources = FactSources.read(spark, data_dir, pull_dir=output_dir)
+    fact = store_fact(sources, output_dir, run_date, home_weeks).attendance()
+    report = F.expr("bigint(workout_id) AS backblast_id")
+    counts = summarize(fact.where("source = 'text'"), [report], fact_rows="count(*)")
+    register = tables.REPORT_REGISTER.read(spark, output_dir)
+    return (
+        sources.reports.withColumn("text_sha256", F.sha2("report_text", 256))
+        .join(register.hint("merge"), "backblast_id")
+        .join(counts.hint("merge"), "backblast_id", "left")
+        .selectExpr(
+            "region", "source_no", "backblast_id AS report_id", "site", "bd_date", "pax_count",
+            "text_sha256", "first_pull", "nvl(fact_rows, 0) AS fact_rows",
+        )
+    )
 
 
 def land_chat_export(spark: SparkSession, export_dir: str, data_dir: str) -> None:
-    """Land the directories from the folders ``members`` and ``channels`` of a chat export."""
-    for listing, source in (("members", tables.ACCOUNTS), ("channels", tables.CHANNELS)):
-        entries = read_chat_export(spark, files.join(export_dir, listing), source, listing)
-        entries.write.parquet(source.location(data_dir))
+    """Land the directories from the folders ``members`` and ``channels`` of a chat export.
+
+    The accounts are stored as they come and as a flat table. An id that several pages list gets one
+    row, the same whatever the order of the pages.
+    """
+    with new_version(spark, tables.landing_folder(data_dir, tables.ACCOUNTS.landing)) as folder:
+        for listing, source in (("members", tables.ACCOUNTS), ("channels", tables.CHANNELS)):
+            entries = read_chat_export(spark, files.join(export_dir, listing), source, listing)
+            once = summarize(entries, ["id"], entry=F.max(F.struct(*entries.columns)))
+            source.write(once.select("entry.*"), folder)
+        accounts = tables.ACCOUNTS.read(spark, folder)
+        tables.MEMBERS.write(flatten_accounts(accounts, "display_name", "status_text"), folder)
 
 
 def land_hand_kept_lists(spark: SparkSession, lists_dir: str, data_dir: str) -> None:
     """Land site leaders, award catalogue, corrections and award ledger from ``<table>.csv``."""
-    for source in (tables.SITE_LEADERS, tables.CATALOGUE, tables.CORRECTIONS):
-        rows = read_hand_kept(spark, files.join(lists_dir, f"{source.name}.csv"))
-        conform(rows, source.schema).write.parquet(source.location(data_dir))
-    ledger = read_hand_kept(spark, files.join(lists_dir, f"{tables.WIDE_LEDGER}.csv"))
-    typed = conform(ledger, tables.wide_ledger_schema(ledger.columns))
-    typed.write.parquet(files.join(data_dir, f"{tables.WIDE_LEDGER}.parquet"))
+    with new_version(spark, tables.landing_folder(data_dir, tables.CATALOGUE.landing)) as folder:
+        for source in tables.HAND_KEPT_LISTS:
+            rows = read_hand_kept(spark, files.join(lists_dir, f"{source.name}.csv"))
+            typed = tables.wide_ledger(rows.columns) if source is tables.WIDE_LEDGER else source
+            source.write(conform(rows, typed.schema), folder)

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from muster.sources import files
@@ -11,37 +11,44 @@ from muster.sources.store import next_folder
 # A file with line breaks inside its fields cannot be split, so it must suit a single task.
 _ROWS_PER_FILE = 250_000
 
-# Quotes are doubled and nothing else escapes. Fixing the line end keeps carriage returns.
+# Fixing the line end keeps carriage returns.
+_LINE_END = "\n"
+# Quotes are doubled and nothing else escapes.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
-def export_csv(rows: DataFrame, output_dir: str, name: str) -> str:
-    """Write ``rows`` as the next version of the export ``name`` and return its folder.
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` to a new folder. Null is written as nothing, an empty text as two quotes."""
+    rows.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT).csv(folder, lineSep=_LINE_END)
+
 
-    Null is written as nothing and the empty string as a pair of quotes.
-    """
+def export_csv(rows: DataFrame, output_dir: str, name: str) -> str:
+    """Write ``rows`` as the next version of the export ``name`` and return its folder."""
     folder = next_folder(rows.sparkSession, files.join(output_dir, name))
-    rows.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT).csv(folder)
+    write_csv(rows, folder)
     return folder
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what `export_csv` wrote. A damaged record or a different header is an error."""
+    return _reader(spark).csv(folder, schema=schema, lineSep=_LINE_END)
+
+
+def read_list(spark: SparkSession, location: str) -> DataFrame:
+    """Read a CSV list from any system by its header, all as text. A damaged record is an error."""
+    return _reader(spark).csv(location)
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
     # By default Spark reads quoted empty fields as null too. With a null marker that no field can
     # equal, only bare empty fields are null.
-    return spark.read.options(**_DIALECT).csv(
-        folder,
-        schema=schema,
-        multiLine=True,
-        nullValue=uuid.uuid4().hex,
-        enforceSchema=False,
-        mode="FAILFAST",
+    return spark.read.options(
+        **_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, enforceSchema=False, mode="FAILFAST"
     )

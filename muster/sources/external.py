@@ -1,6 +1,6 @@
 """Where the source tables come from: the regions' databases, chat exports and hand-kept lists."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -9,16 +9,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from muster.settings import PLAUSIBLE_DATES, Period
-from muster.sources.tables import Source
+from muster.sources import files
+from muster.sources.csv_files import read_list
+from muster.sources.tables import DATABASES, Source
+
+# Regions read by one query. This bounds the plan's size and the load on the server.
+_REGIONS_PER_QUERY = 32
+# A database need not number its reports.
+_OPTIONAL = {"backblast_id"}
 
 
 def conform(raw: DataFrame, schema: StructType | str) -> DataFrame:
     """The declared columns of ``raw``, matched by name in any case.
 
-    A missing column is an error; a value that does not fit its type becomes null.
+    A missing column is an error, but for a report's number. A value that does not fit its type
+    becomes null.
     """
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return raw.select([F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in fields])
+    absent = _OPTIONAL - {name.lower() for name in raw.columns}
+    values = (F.lit(None) if f.name in absent else F.col(f"`{f.name}`") for f in fields)
+    return raw.select([v.try_cast(f.dataType).alias(f.name) for v, f in zip(values, fields)])
 
 
 @dataclass(frozen=True)
@@ -47,13 +57,17 @@ class DatabaseServer:
         """The ``db_name`` of every database, regional or not."""
         return self.query(spark, "SELECT schema_name AS db_name FROM information_schema.schemata")
 
-    def stacked(self, spark: SparkSession, source: Source, regions: Sequence[str]) -> DataFrame:
-        """The table ``source`` of all the given regions, each row tagged with its ``region``."""
-        return reduce(DataFrame.union, (self._table(spark, source, region) for region in regions))
+    def stacked(
+        self, spark: SparkSession, source: Source, regions: Sequence[str]
+    ) -> Iterator[DataFrame]:
+        """The table ``source`` of all the given regions, in parts, each row with its ``region``."""
+        for first in range(0, len(regions), _REGIONS_PER_QUERY):
+            some = regions[first : first + _REGIONS_PER_QUERY]
+            yield reduce(DataFrame.union, (self._table(spark, source, region) for region in some))
 
     def _table(self, spark: SparkSession, source: Source, region: str) -> DataFrame:
-        if not region.isidentifier():
-            raise ValueError(f"{region!r} is not a plain database name.")
+        if not (region.isidentifier() and source.name.isidentifier()):
+            raise ValueError(f"{region}.{source.name} is not a plain database name and table name.")
         rows = spark.read.jdbc(
             self.url,
             f"{region}.{source.name}",
@@ -69,20 +83,47 @@ class DatabaseServer:
         return conform(tagged.withColumnRenamed(self.date_column, "bd_date"), source.schema)
 
 
+@dataclass(frozen=True)
+class DatabaseDump:
+    """The databases as Parquet files, with the methods of a `DatabaseServer`.
+
+    ``folder`` holds their list as ``region_dbs.parquet``, and each table as the folders
+    ``<table>/region=<database>``. A database without rows needs no folder.
+    """
+
+    folder: str
+
+    def databases(self, spark: SparkSession) -> DataFrame:
+        return DATABASES.read_raw(spark, self.folder)
+
+    def stacked(
+        self, spark: SparkSession, source: Source, regions: Sequence[str]
+    ) -> Iterator[DataFrame]:
+        rows = spark.read.schema(source.schema).parquet(files.join(self.folder, source.name))
+        yield conform(rows.where(F.col("region").isin(list(regions))), source.schema)
+
+
+Databases = DatabaseServer | DatabaseDump
+
+
 def read_chat_export(spark: SparkSession, folder: str, source: Source, listing: str) -> DataFrame:
     """The entries of the chat service's ``listing``, such as "members", from its JSON responses.
 
-    Each page of a response is a file in ``<folder>/region=<name>/``.
+    Each page of a response is a file in ``<folder>/region=<name>/``. A file that is empty, is not
+    JSON or lacks the listing, as an error response does, is an error.
     """
     entry = StructType([f for f in StructType.fromDDL(source.schema) if f.name != "region"])
     page = StructType().add(listing, ArrayType(entry)).add("region", "string")
     pages = spark.read.json(folder, schema=page, multiLine=True, mode="FAILFAST")
+    listed = pages.where(F.isnotnull(listing)).select("_metadata.file_path").distinct()
+    if unreadable := len(pages.inputFiles()) - listed.count():
+        raise ValueError(f"{unreadable} of the pages in {folder} hold no list of {listing}.")
     return conform(pages.select("region", F.inline(listing)), source.schema)
 
 
 def read_hand_kept(spark: SparkSession, location: str) -> DataFrame:
     """A CSV list with a header, all as text. ``list_pos`` rises with a row's place in its file."""
-    rows = spark.read.csv(location, header=True, multiLine=True, escape='"')
+    rows = read_list(spark, location)
     if "list_pos" in rows.columns:
         return rows
     return rows.withColumn("list_pos", F.monotonically_increasing_id() + 1)

@@ -1,44 +1,64 @@
 """The source tables: their declared schemas, and the names the library gives their columns.
 
-A data folder holds each table as ``<name>.parquet``, a file or a folder of files. The tables stack
-all regions; ``region`` names the database or chat workspace that a row came from.
+A data folder holds each table as ``<name>.parquet``, a file or a folder of files. Once a table has
+been landed there, its latest complete landing is read instead. The tables stack all regions;
+``region`` names the database or chat workspace that a row came from.
 """
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from muster.sources import files
+from muster.sources.store import latest_version
 
 
 @dataclass(frozen=True)
 class Source:
     name: str
-    schema: str
+    schema: StructType | str
     renames: Mapping[str, str] = field(default_factory=dict)
     arrival: str | None = None
+    landing: str | None = None
 
-    def location(self, data_dir: str) -> str:
-        return files.join(data_dir, f"{self.name}.parquet")
+    def location(self, spark: SparkSession, data_dir: str) -> str:
+        landed = self.landing and latest_version(spark, landing_folder(data_dir, self.landing))
+        return self._within(landed.folder if landed else data_dir)
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Add ``rows`` to the table in the ``folder`` of a landing under way."""
+        rows.write.mode("append").parquet(self._within(folder))
 
     def read_raw(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table under its stored column names."""
-        return spark.read.schema(self.schema).parquet(self.location(data_dir))
+        return spark.read.schema(self.schema).parquet(self.location(spark, data_dir))
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table under the library's column names."""
         return self.adopt(self.read_raw(spark, data_dir))
 
-    def stream(self, spark: SparkSession, feed_dir: str) -> DataFrame:
-        """The rows of the Parquet files that arrive in ``feed_dir``."""
-        return self.adopt(spark.readStream.schema(self.schema).parquet(feed_dir))
+    def stream(self, spark: SparkSession, feed_dir: str, batch_bytes: int | None) -> DataFrame:
+        """The rows of the Parquet files that arrive in ``feed_dir``, the oldest file first.
+
+        A batch takes files up to ``batch_bytes``, and at least one; with None, all that are there.
+        """
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        return self.adopt(spark.readStream.schema(self.schema).options(**limit).parquet(feed_dir))
 
     def adopt(self, raw: DataFrame) -> DataFrame:
         """Give rows of this table, wherever they were read, the library's column names."""
         return raw.withColumnsRenamed(dict(self.renames))
 
+    def _within(self, folder: str) -> str:
+        return files.join(folder, f"{self.name}.parquet")
+
+
+def landing_folder(data_dir: str, landing: str) -> str:
+    """Where the versions of the tables that are landed together lie."""
+    return files.join(data_dir, "landings", landing)
+
 
 REPORTS = Source(
     "backblasts",
@@ -46,6 +66,7 @@ REPORTS = Source(
     " pax_count int, fng_count int, fngs string, backblast string, posted_at timestamp_ntz",
     {"ao": "site", "backblast": "report_text"},
     arrival="posted_at",
+    landing="databases",
 )
 ROSTER = Source(
     "bd_attendance",
@@ -53,50 +74,75 @@ ROSTER = Source(
     " recorded_at timestamp_ntz",
     {"user_id": "member_id", "ao_id": "site_id", "q_user_id": "leader_id"},
     arrival="recorded_at",
+    landing="databases",
 )
 NAMED_POSTS = Source(
-    "attendance_view", "pax string, region string, ao string, bd_date date", {"ao": "site"}
+    "attendance_view",
+    "pax string, region string, ao string, bd_date date",
+    {"ao": "site"},
+    landing="databases",
 )
 WORKOUTS = Source(
     "beatdown_info",
     "region string, ao string, bd_date date, q string, coq string, pax_count int, fng_count int",
     {"ao": "site"},
+    landing="databases",
 )
-DATABASES = Source("region_dbs", "db_name string", {"db_name": "region"})
+DATABASES = Source("region_dbs", "db_name string", {"db_name": "region"}, landing="databases")
 ACCOUNTS = Source(
     "member_list",
     "id string, region string, real_name string, deleted boolean,"
     " profile struct<display_name: string, real_name: string, email: string, status_text: string>",
     {"id": "member_id"},
+    landing="chat",
 )
 CHANNELS = Source(
     "channel_list",
     "id string, region string, name string, is_archived boolean",
     {"id": "site_id", "name": "site"},
+    landing="chat",
 )
 SITE_LEADERS = Source(
     "site_qs",
     "ao string, region string, site_q string, user_id string",
     {"ao": "site", "site_q": "leader_name", "user_id": "leader_id"},
+    landing="lists",
 )
-CATALOGUE = Source("achievement_list", "list_pos bigint, code string, name string, verb string")
-CORRECTIONS = Source("q_fixes", "pax string, region string, bd_date date", {"pax": "member"})
+CATALOGUE = Source(
+    "achievement_list", "list_pos bigint, code string, name string, verb string", landing="lists"
+)
+CORRECTIONS = Source(
+    "q_fixes", "pax string, region string, bd_date date", {"pax": "member"}, landing="lists"
+)
+WIDE_LEDGER = Source("awarded_table", "pax_id string", landing="lists")
 PAGES = Source(
     "schedule_pages",
     "page_id bigint, region string, url string, fetched_at timestamp_ntz, html string",
 )
 
-# The tables that every regional database has.
+# The tables that every regional database has, and those that are kept by hand.
 REGIONAL_TABLES = (REPORTS, ROSTER, NAMED_POSTS, WORKOUTS)
+HAND_KEPT_LISTS = (SITE_LEADERS, CATALOGUE, CORRECTIONS, WIDE_LEDGER)
+
+# What the landings add: every region ever pulled, where each report is from, and flat accounts.
+REGION_NUMBERS = Source("region_numbers", "region string, region_no bigint", landing="databases")
+REPORT_REGISTER = Source(
+    "report_register", "backblast_id bigint, source_no bigint, first_pull int", landing="databases"
+)
+MEMBERS = Source(
+    "members",
+    "member_id string, region string, member string, real_name string, real_name_profile string,"
+    " email string, deleted boolean, display_name string, status_text string",
+    landing="chat",
+)
 
-WIDE_LEDGER = "awarded_table"
 AWARDED_SUFFIX = "_awarded"
 
 
-def wide_ledger_schema(columns: Iterable[str]) -> StructType:
-    """The award ledger's schema: the member id, and a flag for each ``<code>_awarded`` column."""
+def wide_ledger(columns: Iterable[str]) -> Source:
+    """The award ledger with the member id, and a flag for each ``<code>_awarded`` column."""
     flags = [StructField(name, BooleanType()) for name in columns if name.endswith(AWARDED_SUFFIX)]
-    return StructType([StructField("pax_id", StringType()), *flags])
+    return replace(WIDE_LEDGER, schema=StructType([StructField("pax_id", StringType()), *flags]))
 
 
 def read_wide_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +151,5 @@ def read_wide_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     It gains a column whenever a code is first announced, so the names of the flags are taken from
     the file while their types are declared.
     """
-    location = files.join(data_dir, f"{WIDE_LEDGER}.parquet")
-    schema = wide_ledger_schema(spark.read.parquet(location).columns)
-    return spark.read.schema(schema).parquet(location)
+    columns = spark.read.parquet(WIDE_LEDGER.location(spark, data_dir)).columns
+    return wide_ledger(columns).read(spark, data_dir)

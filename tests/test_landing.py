@@ -1,17 +1,19 @@
 """Landing the sources. The server's address, its password and all rows are made up."""
 
 import json
+from itertools import product
 
 import pytest
 from pyspark.sql import DataFrameReader
 
 from muster import queries
-from muster.jobs.landing import land_chat_export, land_databases, land_hand_kept_lists
+from muster.jobs.landing import land_chat_export, land_databases, land_hand_kept_lists, pull_regions
 from muster.plans.awards.ledger import unpivot_ledger
+from muster.plans.fact.stored import StoredFact
 from muster.sources import tables
-from muster.sources.external import DatabaseServer
-from tests.rows import day
-from tests.support import frame, tuples
+from muster.sources.external import DatabaseDump, DatabaseServer
+from tests.rows import account, day, report
+from tests.support import frame, tuples, write_table, write_tables
 
 SERVER = DatabaseServer("jdbc:mysql://db.example.org", {"password": "made-up"}, connections=4)
 
@@ -21,26 +23,38 @@ def write(file, text):
     file.write_text(text, encoding="utf-8")
 
 
-def test_regional_databases_are_found_and_stacked(spark, monkeypatch, out):
-    asked = {}
+@pytest.fixture
+def asked(spark, monkeypatch):
+    """Stands in for the server, whose regions all number their reports from 0. Notes each read."""
+    reads = {}
 
     def answer(_reader, url, table, properties):
-        asked[table] = properties
+        reads[table] = properties
         if "information_schema" in table:
-            return frame(spark, [("club_a",), ("club_empty",), ("clubhouse",)], "db_name string")
-        texts = "AO Q CoQ PAX fngs backblast user_id ao_id q_user_id".split()
+            names = [("club_a",), ("club_b",), ("club_empty",), ("clubhouse",)]
+            return frame(spark, names, "db_name string")
+        texts = "AO Q CoQ PAX fngs user_id ao_id q_user_id".split()
         return spark.range(0 if "empty" in table else 2).selectExpr(
             *(f"'ao-hill' AS {column}" for column in texts),
             *(f"id AS {column}" for column in ("backblast_id", "pax_count", "fng_count")),
             *(f"'2021-03-02 06:00' AS {column}" for column in ("posted_at", "recorded_at")),
+            f"'Q: <@{table[:6]}>\\n' AS backblast",
             "if(id = 0, '2021-03-01', 'soon') AS Date",
         )
 
     monkeypatch.setattr(DataFrameReader, "jdbc", answer)
+    return reads
+
+
+def test_regional_databases_are_found_and_stacked(spark, asked, out):
     land_databases(spark, SERVER, out)
     sizes = queries.region_catalog(spark, out).groupBy("region", "row_count", "last_date").count()
-    assert tuples(sizes) == [("club_a", 2, day("2021-03-01"), 4), ("club_empty", 0, None, 4)]
-    assert len(asked) == 9
+    assert tuples(sizes) == [
+        ("club_a", 2, day("2021-03-01"), 4),
+        ("club_b", 2, day("2021-03-01"), 4),
+        ("club_empty", 0, None, 4),
+    ]
+    assert len(asked) == 13
     assert asked["club_a.bd_attendance"] == {
         "password": "made-up",
         "partitionColumn": "date",
@@ -50,22 +64,83 @@ def test_regional_databases_are_found_and_stacked(spark, monkeypatch, out):
     }
 
 
+def test_equal_report_numbers_in_two_regions_double_no_rows(spark, asked, tmp_path, out):
+    regions = ["club_a", "club_b"]
+    data = write_tables(tmp_path, member_list=[account(db) | {"region": db} for db in regions])
+    pulled = pull_regions(
+        spark, SERVER, data, out, regions=regions, table_names={"backblasts": "reports"}
+    )
+    assert tuples(pulled.select("region", "source_no", "fact_rows")) == [
+        (region, number, 1 - number) for region in regions for number in (0, 1)
+    ]
+    assert pulled.select("report_id").distinct().count() == 4
+    stored = StoredFact(spark, out).read().select("region", "report_text")
+    assert tuples(stored) == [(region, f"Q: <@{region}>\n") for region in regions]
+    assert "club_a.reports" in asked and not any("empty" in table for table in asked)
+    with pytest.raises(ValueError, match="clubhouse"):
+        land_databases(spark, SERVER, out, ["clubhouse"])
+
+
+def dump(folder, **reports):
+    """Databases with the given reports, and no other rows."""
+    write_table(folder / "region_dbs.parquet", "region_dbs", [{"db_name": db} for db in reports])
+    for source, (region, rows) in product(tables.REGIONAL_TABLES, reports.items()):
+        file = folder / source.name / f"region={region}" / "all.parquet"
+        write_table(file, source.name, rows if source is tables.REPORTS else [])
+    return DatabaseDump(str(folder))
+
+
+def test_pulls_keep_ids_and_a_stopped_one_shows_nothing(spark, tmp_path, out):
+    def register():
+        landed = tables.REPORTS.read(spark, out).join(
+            tables.REPORT_REGISTER.read(spark, out), "backblast_id"
+        )
+        return set(tuples(landed.select("backblast_id", "report_text", "first_pull")))
+
+    old = [report(1, "2022-03-01", "numbered"), *[report(None, "2022-03-01", "twice")] * 2]
+    land_databases(spark, dump(tmp_path / "first", club_b=old), out)
+    first = register()
+    assert len(first) == 3
+
+    later = dict(club_a=old[:1], club_b=[report(None, "2022-03-02", "new"), *reversed(old)])
+    broken = dump(tmp_path / "broken", **later)
+    write(tmp_path / "broken" / "beatdown_info" / "region=club_b" / "all.parquet", "damaged")
+    with pytest.raises(Exception, match="all.parquet"):
+        land_databases(spark, broken, out)
+    assert register() == first
+
+    land_databases(spark, dump(tmp_path / "second", **later), out)
+    second = register()
+    assert first < second
+    assert sorted(row[1:] for row in second - first) == [("new", 2), ("numbered", 2)]
+    land_databases(spark, DatabaseDump(str(tmp_path / "second")), out)
+    assert register() == second
+
+
 def test_a_database_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="plain database name"):
-        SERVER.stacked(spark, tables.ROSTER, ["club_a; --"])
+        next(SERVER.stacked(spark, tables.ROSTER, ["club_a; --"]))
 
 
 def test_chat_pages_become_directories(spark, tmp_path, out):
     ann = {"id": "ann", "real_name": "Ann Ek", "tz": "UTC", "profile": {"display_name": ""}}
     pages = {
         "members/region=club_a/1.json": {"ok": True, "members": [ann]},
-        "members/region=club_a/2.json": {"members": [{"id": "bob", "deleted": True}]},
+        "members/region=club_a/2.json": {"members": [{"id": "bob", "deleted": True}, ann]},
         "members/region=club_b/1.json": {"members": []},
         "channels/region=club_b/1.json": {"channels": [{"id": "C1", "name": "ao-hill"}]},
     }
     for name, payload in pages.items():
         write(tmp_path / name, json.dumps(payload, indent=2))
-    land_chat_export(spark, str(tmp_path), out)
+    for _ in range(2):
+        land_chat_export(spark, str(tmp_path), out)
+    write(tmp_path / "members/region=club_a/3.json", json.dumps({"members": [{"id": "unseen"}]}))
+    for unreadable in ('{"channels": [{"id": "C2"', '{"ok": false, "error": "busy"}', ""):
+        write(tmp_path / "channels/region=club_b/2.json", unreadable)
+        with pytest.raises(Exception, match="channels"):
+            land_chat_export(spark, str(tmp_path), out)
+    flat = tables.MEMBERS.read(spark, out).select("member", "display_name")
+    assert tuples(flat) == [("Ann Ek", ""), (None, None)]
     directory = queries.member_directory(spark, out)
     members = directory.select("member_id", "region", "member", "deleted")
     assert tuples(members) == [("ann", "club_a", "Ann Ek", None), ("bob", "club_a", None, True)]
@@ -81,7 +156,13 @@ def test_hand_kept_lists_are_matched_by_header(spark, tmp_path, out):
     }
     for name, text in lists.items():
         write(tmp_path / f"{name}.csv", text)
-    land_hand_kept_lists(spark, str(tmp_path), out)
+    for _ in range(2):
+        land_hand_kept_lists(spark, str(tmp_path), out)
+    write(tmp_path / "site_qs.csv", "region,user_id,ao,site_q\n")
+    for unreadable in ("member,ace_awarded\nann,True\n", "pax_id,ace_awarded\nann,True,more\n"):
+        write(tmp_path / "awarded_table.csv", unreadable)
+        with pytest.raises(Exception, match="pax_id|awarded_table"):
+            land_hand_kept_lists(spark, str(tmp_path), out)
     leaders = tables.SITE_LEADERS.read(spark, out)
     assert tuples(leaders) == [("ao-hill", "club_a", 'Lee, "the" Q', "lee")]
     assert tuples(tables.CATALOGUE.read(spark, out)) == [
