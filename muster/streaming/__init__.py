@@ -3,6 +3,7 @@
 Each ``start_`` function starts a job that resumes from its checkpoint in the output folder. Each
 ``stream_`` function runs that job over the stored history and returns the resulting table.
 
-Workout dates are typed by hand and rows come months late, so no job drops rows by a watermark. The
-state is keyed finely enough to spread over all executors, and is kept on disk.
+Workout dates are typed by hand and rows come months late, so no job drops rows by a watermark. Nor
+does any hold state per post: a batch is compared with a stored table of posts, of which it reads
+only the months that it touches.
 """

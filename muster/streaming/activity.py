@@ -7,20 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from muster.functions.dates import date_parts, within
-from muster.keys import MEMBER, POST
+from muster.keys import MEMBER
 from muster.operators.grouping import summarize
-from muster.operators.joins import lookup
 from muster.settings import PLAUSIBLE_DATES, RUN_DATE, Period
 from muster.sources import files
 from muster.sources.store import StoredTable
 from muster.sources.tables import ROSTER
 from muster.streaming.history import replay
 from muster.streaming.runtime import (
+    BATCH_BYTES,
     UNTIL_CAUGHT_UP,
     Trigger,
     checkpoint_folder,
-    first_sightings,
-    on_updates,
+    on_new_posts,
     start,
     upsert_into,
 )
@@ -37,35 +36,40 @@ def weekly_table(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def start_weekly_activity(
-    spark: SparkSession, feed_dir: str, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    feed_dir: str,
+    output_dir: str,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> StreamingQuery:
     """Keep exact weekly counts of distinct posts, posters and site days per region.
 
-    Each of the three is a key of its own in the state, so no week holds a growing set. A batch adds
-    the keys it sees first to the stored counts.
+    A batch adds to the stored counts its new posts, and those of their posters and site days that
+    no earlier post of the week has.
     """
-    counted = (
-        ROSTER.stream(spark, feed_dir)
-        .dropna(subset=POST)
-        .select("*", *date_parts("week_monday"))
-        .selectExpr(
-            *_WEEK,
-            """stack(3, 'posts', member_id, site_id, bd_date,
-                        'unique_posters', member_id, NULL, NULL,
-                        'site_days', NULL, site_id, bd_date) AS (figure, who, place, day)""",
-        )
-    )
     table = weekly_table(spark, output_dir)
 
-    def apply(new: DataFrame, label: str) -> None:
-        gains = summarize(new, _WEEK, **{name: f"count_if(figure = '{name}')" for name in _FIGURES})
-        before = table.read().withColumnsRenamed({name: f"old_{name}" for name in _FIGURES})
+    def apply(new: DataFrame, earlier: DataFrame, label: str) -> None:
+        new, earlier = (posts.select("*", *date_parts("week_monday")) for posts in (new, earlier))
+
+        def firsts(figure: str, *key: str) -> DataFrame:
+            now, before = (posts.select(*_WEEK, *key).distinct() for posts in (new, earlier))
+            unseen = now.join(before.hint("merge"), now.columns, "anti")
+            return unseen.selectExpr(*_WEEK, f"'{figure}'")
+
+        counted = (
+            new.selectExpr(*_WEEK, "'posts' AS figure")
+            .union(firsts("unique_posters", "member_id"))
+            .union(firsts("site_days", "site_id", "bd_date"))
+        )
+        gains = summarize(counted, _WEEK, **{n: f"count_if(figure = '{n}')" for n in _FIGURES})
+        stored = table.read().withColumnsRenamed({name: f"old_{name}" for name in _FIGURES})
         totals = (f"{name} + nvl(old_{name}, 0) AS {name}" for name in _FIGURES)
-        table.merge(lookup(gains, before, _WEEK).selectExpr(*_WEEK, *totals), label=label)
+        table.merge(gains.join(stored, _WEEK, "left").selectExpr(*_WEEK, *totals), label=label)
 
-    new_keys = first_sightings(counted, counted.columns).select(*_WEEK, "figure")
-    checkpoint = checkpoint_folder(output_dir, "weekly_activity")
-    return start(spark, on_updates(new_keys, apply), checkpoint, trigger)
+    rows = ROSTER.stream(spark, feed_dir, batch_bytes)
+    writer = on_new_posts(rows, files.join(output_dir, "weekly_activity_posts"), apply)
+    return start(spark, writer, checkpoint_folder(output_dir, "weekly_activity"), trigger)
 
 
 def spells_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -81,9 +85,11 @@ def start_activity_spells(
     output_dir: str,
     period: Period = PLAUSIBLE_DATES,
     trigger: Trigger = UNTIL_CAUGHT_UP,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> StreamingQuery:
     """Keep each member's spells current. A member's state is at most the days of ``period``."""
-    rows = ROSTER.stream(spark, feed_dir).where("member_id IS NOT NULL").where(within(period))
+    rows = ROSTER.stream(spark, feed_dir, batch_bytes)
+    rows = rows.where("member_id IS NOT NULL").where(within(period))
     after_pause = f"i = 0 OR datediff(days[i], days[i - 1]) > {_MAX_PAUSE_DAYS}"
     spells = (
         summarize(rows, MEMBER, days="sort_array(collect_set(bd_date))")
@@ -110,7 +116,7 @@ def read_spells(spark: SparkSession, output_dir: str, run_date: date) -> DataFra
 
 def stream_weekly_activity(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Weekly posts, unique posters and site days per region, as the live job keeps them."""
-    job = partial(start_weekly_activity, spark)
+    job = partial(start_weekly_activity, spark, batch_bytes=None)
     return weekly_table(spark, replay(spark, data_dir, [ROSTER], job, batches)).read()
 
 
@@ -122,5 +128,5 @@ def stream_activity_spells(
     batches: int = 3,
 ) -> DataFrame:
     """Each member's spells of activity, as the live job keeps them; two quiet weeks end one."""
-    job = partial(start_activity_spells, spark, period=period)
+    job = partial(start_activity_spells, spark, period=period, batch_bytes=None)
     return read_spells(spark, replay(spark, data_dir, [ROSTER], job, batches), run_date)

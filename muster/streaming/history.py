@@ -8,15 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from muster.functions.dates import instant
-from muster.operators.partitioning import file_bytes
-from muster.session import overriding
 from muster.sources import files
 from muster.sources.scratch import new_folder, temporary_folder
 from muster.sources.tables import Source
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_FILE_BYTES_PER_STATE_STORE = 4 << 20
-
 
 def replay(
     spark: SparkSession,
@@ -29,6 +24,7 @@ def replay(
 
     The rows are cut into ``batches`` equal spans of arrival time. After each span is copied to the
     feed folders, ``start_job(*feed_dirs, output_dir)`` resumes and catches up, as on a schedule.
+    It must take the span as one batch, for the files of a span are in no order.
     """
     output_dir = new_folder(spark)
     tables = [source.read_raw(spark, data_dir) for source in sources]
@@ -38,9 +34,7 @@ def replay(
         for since, until in zip([None, *cuts], [*cuts, None]):
             for source, rows, feed_dir in zip(sources, tables, feed_dirs):
                 _arrived(rows, source.arrival, since, until).write.mode("append").parquet(feed_dir)
-            with overriding(spark, {_PARTITIONS: _state_stores(spark, tables)}):
-                job = start_job(*feed_dirs, output_dir)
-            job.awaitTermination()
+            start_job(*feed_dirs, output_dir).awaitTermination()
     return output_dir
 
 
@@ -55,9 +49,3 @@ def _arrived(
     if since:
         rows = rows.where(F.col(arrival) >= instant(since))
     return rows.where(F.col(arrival) < instant(until)) if until else rows
-
-
-def _state_stores(spark: SparkSession, tables: Sequence[DataFrame]) -> int:
-    """A stream opens a state store per shuffle partition, so a short history is given fewer."""
-    needed = int(sum(map(file_bytes, tables)) / _FILE_BYTES_PER_STATE_STORE)
-    return min(int(spark.conf.get(_PARTITIONS)), max(needed, spark.sparkContext.defaultParallelism))

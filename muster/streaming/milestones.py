@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from muster.functions.dates import date_parts
-from muster.keys import POST
 from muster.operators.grouping import summarize
 from muster.plans.awards.rules import POSTS, RULES
 from muster.sources import files
@@ -15,11 +14,11 @@ from muster.sources.store import StoredTable
 from muster.sources.tables import ROSTER
 from muster.streaming.history import replay
 from muster.streaming.runtime import (
+    BATCH_BYTES,
     UNTIL_CAUGHT_UP,
     Trigger,
     checkpoint_folder,
-    first_sightings,
-    on_updates,
+    on_new_posts,
     start,
 )
 
@@ -36,7 +35,11 @@ def milestone_outbox(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def start_milestone_awards(
-    spark: SparkSession, feed_dir: str, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    feed_dir: str,
+    output_dir: str,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> StreamingQuery:
     """Append each milestone to the outbox in the batch that reaches it.
 
@@ -47,8 +50,9 @@ def start_milestone_awards(
         spark, files.join(output_dir, "yearly_posts"), f"{_KEY_SCHEMA}, posts bigint", _MEMBER_YEAR
     )
 
-    def apply(new_posts: DataFrame, label: str) -> None:
-        days = summarize(new_posts, [*_MEMBER_YEAR, "reached_on"], gained="count(*)")
+    def apply(new: DataFrame, _earlier: DataFrame, label: str) -> None:
+        arrivals = new.select("*", *date_parts("year_num"), F.expr("date(recorded_at) reached_on"))
+        days = summarize(arrivals, [*_MEMBER_YEAR, "reached_on"], gained="count(*)")
         gained = F.sum("gained").over(Window.partitionBy(*_MEMBER_YEAR).orderBy("reached_on"))
         before = totals.read().hint("merge")
         progress = days.withColumn("so_far", gained).join(before, _MEMBER_YEAR, "left")
@@ -58,15 +62,12 @@ def start_milestone_awards(
         outbox.merge(reached.where("milestone BETWEEN posts - gained + 1 AND posts"), label=label)
         totals.merge(summarize(progress, _MEMBER_YEAR, posts="max(posts)"), label=label)
 
-    rows = ROSTER.stream(spark, feed_dir).dropna(subset=POST)
-    new_posts = first_sightings(rows, POST, reached_on="date(min(recorded_at))").select(
-        "region", "member_id", *date_parts("year_num"), "reached_on"
-    )
-    checkpoint = checkpoint_folder(output_dir, "milestones")
-    return start(spark, on_updates(new_posts, apply), checkpoint, trigger)
+    rows = ROSTER.stream(spark, feed_dir, batch_bytes)
+    writer = on_new_posts(rows, files.join(output_dir, "milestone_posts"), apply)
+    return start(spark, writer, checkpoint_folder(output_dir, "milestones"), trigger)
 
 
 def stream_milestone_awards(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The yearly post milestones that the live job announces, and the day each was reached."""
-    job = partial(start_milestone_awards, spark)
+    job = partial(start_milestone_awards, spark, batch_bytes=None)
     return milestone_outbox(spark, replay(spark, data_dir, [ROSTER], job, batches)).read()

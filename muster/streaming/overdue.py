@@ -37,8 +37,10 @@ def _raise_alerts(days: DataFrame, output_dir: str) -> None:
     alert_table(days.sparkSession, output_dir).insert(alerts)
 
 
-def _track_site_days(roster: DataFrame, reports: DataFrame, channels: DataFrame) -> DataFrame:
-    """Per site day, its ``deadline`` and when its first and last report were posted, or nulls."""
+def _track_site_days(
+    roster: DataFrame, reports: DataFrame, channels: DataFrame, feed_lag_hours: int
+) -> DataFrame:
+    """Per site day, its ``deadline``, its ``first_report``, and the time its rows show has come."""
     located = salted_lookup(reports, channels, ["region", "site"], "inner", "backblast_id")
     events = roster.select(*SITE_DAY, "recorded_at").unionByName(
         located.select(*SITE_DAY, "posted_at"), allowMissingColumns=True
@@ -48,7 +50,7 @@ def _track_site_days(roster: DataFrame, reports: DataFrame, channels: DataFrame)
         SITE_DAY,
         deadline=f"min(recorded_at) + {_GRACE}",
         first_report="min(posted_at)",
-        last_report="max(posted_at)",
+        reached=f"greatest(max(posted_at), max(recorded_at) - INTERVAL {feed_lag_hours:d} HOURS)",
     )
 
 
@@ -59,22 +61,24 @@ def start_overdue_reports(
     report_feed: str,
     output_dir: str,
     trigger: Trigger = UNTIL_CAUGHT_UP,
+    feed_lag_hours: int = 24,
 ) -> StreamingQuery:
     """Raise an alert for each listed site's day with no report by 48 hours after its first record.
 
-    Each feed must arrive in order, but either may run ahead of the other: a deadline has passed
-    only when a report posted after it has been seen, for then no timely one can still come.
+    Each feed must arrive in order, and the reports at most ``feed_lag_hours`` behind the roster. A
+    deadline has passed once a later report has been seen, or a roster row that much later still; so
+    alerts go on when no reports come at all. A batch takes all that both feeds hold, because
+    cutting them by size would let the roster run ahead.
     """
     channels = CHANNELS.read(spark, data_dir)
-    days = _track_site_days(
-        ROSTER.stream(spark, roster_feed), REPORTS.stream(spark, report_feed), channels
-    )
+    feeds = ROSTER.stream(spark, roster_feed, None), REPORTS.stream(spark, report_feed, None)
+    days = _track_site_days(*feeds, channels, feed_lag_hours)
     waiting = waiting_table(spark, output_dir)
-    clock = StoredTable(spark, files.join(output_dir, "report_clock"), "last_report timestamp_ntz")
+    clock = StoredTable(spark, files.join(output_dir, "report_clock"), "reached timestamp_ntz")
 
     def apply(updated: DataFrame, label: str) -> None:
-        seen = clock.read().union(updated.select("last_report"))
-        clock.replace(summarize(seen, [], last_report="max(last_report)"), label)
+        seen = clock.read().union(updated.select("reached"))
+        clock.replace(summarize(seen, [], reached="max(reached)"), label)
         passed = F.coalesce(F.col("deadline") < clock.read().scalar(), F.lit(False))
         untouched = lookup(waiting.read(), shuffled_unless_small(updated), SITE_DAY, "anti")
         lacking = updated.where("deadline IS NOT NULL AND (first_report <= deadline) IS NOT TRUE")

@@ -12,7 +12,7 @@ from muster.plans.fact.reports import explode_tags, with_parsed_text
 from muster.sources import files
 from muster.sources.tables import ACCOUNTS, CHANNELS, REPORTS
 from muster.streaming.history import replay
-from muster.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, checkpoint_folder, start
+from muster.streaming.runtime import BATCH_BYTES, UNTIL_CAUGHT_UP, Trigger, checkpoint_folder, start
 
 _TABLE = "report_attendance"
 _SCHEMA = (
@@ -28,13 +28,14 @@ def start_report_ingest(
     feed_dir: str,
     output_dir: str,
     trigger: Trigger = UNTIL_CAUGHT_UP,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> StreamingQuery:
     """Append a row per tag of each arriving report; the directories are those in ``data_dir``.
 
     Accepted and quarantined rows are two partitions of one file sink, so a batch commits both or
     neither.
     """
-    parsed = with_parsed_text(REPORTS.stream(spark, feed_dir))
+    parsed = with_parsed_text(REPORTS.stream(spark, feed_dir, batch_bytes))
     tags = explode_tags(with_site_id(parsed, CHANNELS.read(spark, data_dir)))
     rows = (
         with_rejection_reason(tags, flatten_accounts(ACCOUNTS.read(spark, data_dir)))
@@ -67,5 +68,5 @@ def read_quarantined(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def stream_report_ingest(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The attendance rows that the ingest job makes of all reports posted so far."""
-    job = partial(start_report_ingest, spark, data_dir)
+    job = partial(start_report_ingest, spark, data_dir, batch_bytes=None)
     return read_accepted(spark, replay(spark, data_dir, [REPORTS], job, batches))

@@ -3,8 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from muster.functions.dates import MONTH, date_parts
 from muster.keys import POST
 from muster.operators.grouping import summarize
 from muster.plans.fact.roster import LED
@@ -12,45 +14,86 @@ from muster.sources import files
 from muster.sources.store import StoredTable
 from muster.sources.tables import ROSTER
 from muster.streaming.history import replay
-from muster.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, checkpoint_folder, on_updates, start
+from muster.streaming.runtime import (
+    BATCH_BYTES,
+    UNTIL_CAUGHT_UP,
+    Trigger,
+    checkpoint_folder,
+    on_updates,
+    post_table,
+    start,
+    stored_on_dates_of,
+)
 
-_KEY_SCHEMA = "region string, site_id string, bd_date date, member_id string"
 _IS_COMPLETE = " AND ".join(f"{column} IS NOT NULL" for column in POST)
+# Of two such values, the lesser is that of the later record, or else of the first leader id.
+_NAMING = "struct(TIMESTAMP_NTZ '1970-01-01' - recorded_at AS age, leader_id)"
 
 
-def roster_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    schema = f"{_KEY_SCHEMA}, lead_flag boolean, times_recorded bigint, latest_leader_id string"
-    return StoredTable(spark, files.join(output_dir, "roster"), schema, POST)
+def _roster_table(spark: SparkSession, output_dir: str) -> StoredTable:
+    latest = "latest struct<age: interval day to second, leader_id: string>"
+    location = files.join(output_dir, "roster")
+    return post_table(spark, location, "lead_flag boolean", "times_recorded bigint", latest)
 
 
-def quarantine_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    """Rows with a null in their key: each distinct ``record`` as JSON, and how often it came."""
-    schema = f"{_KEY_SCHEMA}, record string, times_recorded bigint"
-    return StoredTable(spark, files.join(output_dir, "roster_quarantine"), schema, ["record"])
+def _quarantine_table(spark: SparkSession, output_dir: str) -> StoredTable:
+    """Only ever appended to: a record that comes in several batches has a row for each."""
+    schema = (
+        "region string, site_id string, bd_date date, member_id string, record string,"
+        " batch string, times_recorded bigint"
+    )
+    location = files.join(output_dir, "roster_quarantine")
+    return StoredTable(spark, location, schema, ["record", "batch"])
 
 
 def start_roster_upsert(
-    spark: SparkSession, feed_dir: str, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    feed_dir: str,
+    output_dir: str,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> StreamingQuery:
-    """Upsert one row per post. A batch writes only the posts it touches and reads no table."""
-    rows = ROSTER.stream(spark, feed_dir)
-    posts = summarize(
-        rows.selectExpr("*", f"if({_IS_COMPLETE}, NULL, to_json(struct(*))) AS record"),
-        [*POST, "record"],
-        lead_flag=LED,
-        times_recorded="count(*)",
-        latest_leader_id="""(min(struct(TIMESTAMP_NTZ '1970-01-01' - recorded_at, leader_id))
-                             FILTER (WHERE leader_id IS NOT NULL)).leader_id""",
+    """Upsert one row per post. A batch reads only its own months and writes only its own posts."""
+    roster, quarantine = _roster_table(spark, output_dir), _quarantine_table(spark, output_dir)
+
+    def apply(rows: DataFrame, label: str) -> None:
+        arrived = summarize(
+            rows.where(_IS_COMPLETE),
+            POST,
+            led=LED,
+            records="count(*)",
+            named=f"min({_NAMING}) FILTER (WHERE leader_id IS NOT NULL)",
+        )
+        merged = arrived.join(stored_on_dates_of(rows, roster), POST, "left").select(
+            *POST,
+            *date_parts(*MONTH),
+            F.expr("led OR lead_flag IS TRUE AS lead_flag"),
+            F.expr("records + nvl(times_recorded, 0) AS times_recorded"),
+            F.expr("least(named, latest) AS latest"),
+        )
+        roster.merge(merged, label=label)
+        broken = rows.where(f"NOT ({_IS_COMPLETE})").withColumn("record", F.to_json(F.struct("*")))
+        set_aside = summarize(broken, [*POST, "record"], times_recorded="count(*)")
+        quarantine.merge(set_aside.withColumn("batch", F.lit(label)), label=label)
+
+    writer = on_updates(ROSTER.stream(spark, feed_dir, batch_bytes), apply)
+    return start(spark, writer, checkpoint_folder(output_dir, "roster"), trigger)
+
+
+def read_roster(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The clean roster so far: one row per post."""
+    return _roster_table(spark, output_dir).read().selectExpr(
+        *POST, "lead_flag", "times_recorded", "latest.leader_id AS latest_leader_id"
     )
 
-    def apply(updated: DataFrame, label: str) -> None:
-        roster_table(spark, output_dir).merge(updated.where("record IS NULL"), label=label)
-        quarantine_table(spark, output_dir).merge(updated.where("record IS NOT NULL"), label=label)
 
-    return start(spark, on_updates(posts, apply), checkpoint_folder(output_dir, "roster"), trigger)
+def read_quarantined(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Rows with a null in their key: each distinct ``record`` as JSON, and how often it came."""
+    rows = _quarantine_table(spark, output_dir).read()
+    return summarize(rows, [*POST, "record"], times_recorded="sum(times_recorded)")
 
 
 def stream_roster_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The clean roster that the upsert job makes of all rows recorded so far."""
-    job = partial(start_roster_upsert, spark)
-    return roster_table(spark, replay(spark, data_dir, [ROSTER], job, batches)).read()
+    job = partial(start_roster_upsert, spark, batch_bytes=None)
+    return read_roster(spark, replay(spark, data_dir, [ROSTER], job, batches))

@@ -1,21 +1,24 @@
-"""What the streaming jobs share: starting, handling batches, telling new keys from repeats."""
+"""What the streaming jobs share: starting, handling batches, telling new posts from repeats."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from muster.functions.dates import MONTH, date_parts, on_dates_of
+from muster.keys import POST
 from muster.operators.grouping import summarize
 from muster.session import overriding
 from muster.sources import files
-from muster.sources.scratch import temporary_folder
+from muster.sources.scratch import materialize, temporary_folder
 from muster.sources.store import StoredTable
 
 Trigger = Mapping[str, object]
 
 # Work off what has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
+# A backlog is worked off in batches of about this many bytes of files.
+BATCH_BYTES = 8 << 30
 
 # Used where the session does not say otherwise.
 _STATE_SETTINGS = {
@@ -46,7 +49,7 @@ def upsert_into(updates: DataFrame, table: StoredTable) -> DataStreamWriter:
 
 
 def on_updates(updates: DataFrame, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
-    """Call ``apply`` with each batch's updated aggregates and a label for its writes.
+    """Call ``apply`` with each batch's rows or updated aggregates, and a label for its writes.
 
     The batch is stored first. So the state advances exactly once however often ``apply`` reads it,
     and the joins in ``apply`` run as ordinary batch queries, with adaptive execution.
@@ -62,12 +65,39 @@ def on_updates(updates: DataFrame, apply: Callable[[DataFrame, str], None]) -> D
     return updates.writeStream.outputMode("update").foreachBatch(handle)
 
 
-def first_sightings(rows: DataFrame, key: Sequence[str], **figures: str) -> DataFrame:
-    """In update mode, each ``key`` only in the batch that first holds it, with its figures there.
+def post_table(spark: SparkSession, location: str, *figures: str) -> StoredTable:
+    """A table with a row per post, partitioned by month. ``figures`` declare further columns."""
+    key = "region string, site_id string, bd_date date, member_id string"
+    schema = ", ".join([key, *figures, "year_num int, month_num int"])
+    return StoredTable(spark, location, schema, POST, partition_by=MONTH)
 
-    Unlike ``dropDuplicates`` this combines repeats before the shuffle and can aggregate them. In a
-    stream ``now()`` is the batch's own timestamp, which a repeated batch gets again.
+
+def stored_on_dates_of(rows: DataFrame, posts: StoredTable) -> DataFrame:
+    """The rows of a `post_table` on the dates of ``rows``. They are never broadcast."""
+    return posts.read().where(" AND ".join(on_dates_of(rows))).hint("merge")
+
+
+def on_new_posts(
+    roster: DataFrame, seen_at: str, apply: Callable[[DataFrame, DataFrame, str], None]
+) -> DataStreamWriter:
+    """Call ``apply`` with each batch's new posts, the earlier ones of their weeks, and a label.
+
+    A new post has its first ``recorded_at``. The posts seen so far are a table at ``seen_at``,
+    which is written last: a batch that is repeated before then finds the same posts new.
     """
-    stamped = rows.withColumn("_batch", F.now())
-    seen = summarize(stamped, key, _first="min(_batch) = max(_batch)", **figures)
-    return seen.where("_first").drop("_first")
+    spark = roster.sparkSession
+    seen = post_table(spark, seen_at)
+
+    def handle(rows: DataFrame, label: str) -> None:
+        if seen.has(label):
+            return
+        weeks = rows.select(*date_parts("week_monday")).distinct()
+        days = weeks.selectExpr("explode(sequence(week_monday, week_monday + 6)) AS bd_date")
+        earlier = stored_on_dates_of(days, seen)
+        posts = summarize(rows, POST, recorded_at="min(recorded_at)")
+        with temporary_folder(spark) as folder:
+            new = materialize(posts.join(earlier, POST, "anti"), folder)
+            apply(new, earlier, label)
+            seen.merge(new.select("*", *date_parts(*MONTH)), label=label)
+
+    return on_updates(roster.dropna(subset=POST).select(*POST, "recorded_at"), handle)

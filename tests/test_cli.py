@@ -8,7 +8,7 @@ from muster import queries
 from muster.cli import build_parser, main
 from muster.settings import Period, Thresholds
 from muster.sources.store import read_published
-from muster.streaming.roster import roster_table
+from muster.streaming.roster import read_roster
 from tests.rows import day, post
 from tests.support import tuples, write_table
 
@@ -30,13 +30,22 @@ def test_options_are_read_by_type():
     assert digest.thresholds == Thresholds(quiet_weeks=3, idle_posts=9)
     refresh = parse("fact_incremental_refresh --run-date 2022-05-01 --cutoffs 2022-05-01T06:00")
     assert refresh.cutoffs == [datetime(2022, 5, 1, 6)]
+    homes = parse("home_site --run-date 2022-05-01 --home-weeks 4 --fact-dir kept")
+    assert (homes.home_weeks, homes.fact_dir) == (4, "kept")
+    pull = parse(
+        "pull_regions --databases dump --run-date 2022-05-01 --regions club_a,club_b"
+        " --table-names backblasts=reports"
+    )
+    assert (pull.databases.folder, pull.regions) == ("dump", ["club_a", "club_b"])
+    assert pull.table_names == {"backblasts": "reports"}
 
 
 @pytest.mark.parametrize(
     "line",
     [
-        "awards_run --year 2022",
-        "awards_run --run-date 2023-01-01",
+        "awards_run --year 2022 --ledger-year 2022",
+        "awards_run --run-date 2023-01-01 --ledger-year 2022",
+        "awards_run --run-date 2023-01-01 --year 2022",
         "weekly_counts --period 2021-01-01",
         "lapse_history --thresholds quiet_weeks=0",
         "lapse_history --thresholds loud_weeks=1",
@@ -62,4 +71,4 @@ def test_a_query_is_stored_under_its_name(spark, messy_dir, out):
 def test_a_stream_catches_up_and_ends(spark, tmp_path, out):
     write_table(tmp_path / "feed" / "1.parquet", "bd_attendance", [post("ann", "2022-03-01")] * 2)
     main(["start_roster_upsert", "--feed-dir", str(tmp_path / "feed"), "--output-dir", out])
-    assert roster_table(spark, out).read().first().times_recorded == 2
+    assert read_roster(spark, out).first().times_recorded == 2

@@ -1,9 +1,12 @@
 """The streaming jobs under odd batch boundaries, arrival orders and stops."""
 
+import os
 import random
+import time
 from datetime import date, timedelta
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -31,7 +34,10 @@ class Feed:
         self.folder.mkdir(parents=True)
 
     def add(self, rows):
-        write_table(self.folder / f"{next(self.numbers)}.parquet", self.table, rows)
+        number = next(self.numbers)
+        write_table(file := self.folder / f"{number}.parquet", self.table, rows)
+        # Files are taken in the order of their times, which quick writes may share.
+        os.utime(file, (time.time() + number,) * 2)
 
 
 def in_parts(data_dir, table, order=None):
@@ -48,14 +54,14 @@ def in_parts(data_dir, table, order=None):
 ROSTER_JOBS = {
     "stream_roster_upsert": (
         roster.start_roster_upsert,
-        lambda spark, out: roster.roster_table(spark, out).read(),
+        roster.read_roster,
         2,
         None,
     ),
     "stream_weekly_activity": (
         activity.start_weekly_activity,
         lambda spark, out: activity.weekly_table(spark, out).read(),
-        1,
+        2,
         None,
     ),
     "stream_activity_spells": (
@@ -67,7 +73,7 @@ ROSTER_JOBS = {
     "stream_milestone_awards": (
         milestones.start_milestone_awards,
         lambda spark, out: milestones.milestone_outbox(spark, out).read(),
-        2,
+        3,
         "recorded_at",
     ),
 }
@@ -88,6 +94,32 @@ def test_a_batch_that_stops_after_any_write_counts_once(spark, messy_dir, tmp_pa
     assert_same_table(read(spark, out), run_sql(messy_dir, definitions.statement(name)))
 
 
+@pytest.mark.parametrize("name", sorted(set(ROSTER_JOBS) - {"stream_activity_spells"}))
+def test_a_backlog_takes_several_batches_and_no_state(spark, messy_dir, tmp_path, out, name):
+    start, read, _, order = ROSTER_JOBS[name]
+    feed = Feed(tmp_path, "bd_attendance")
+    for part in in_parts(messy_dir, "bd_attendance", order):
+        feed.add(part)
+    job = start(spark, feed.path, out, batch_bytes=1)
+    job.awaitTermination()
+    assert [batch.stateOperators for batch in job.recentProgress] == [[], []]
+    assert_same_table(read(spark, out), run_sql(messy_dir, definitions.statement(name)))
+
+
+def test_a_batch_reads_only_the_months_it_touches(spark, monkeypatch, tmp_path, out):
+    monkeypatch.setattr("muster.sources.store._MAX_CHANGE_SETS", 1)
+    feed = Feed(tmp_path, "bd_attendance")
+    feed.add([post("ann", "2022-03-01"), post("ann", "2022-04-01", leader="bob")])
+    roster.start_roster_upsert(spark, feed.path, out).awaitTermination()
+    monkeypatch.undo()
+    (march,) = Path(out, "roster").glob("*-full/year_num=2022/month_num=3/*.parquet")
+    march.write_text("damaged on purpose")
+    feed.add([post("ann", "2022-04-01", leader="ann", at="2022-05-01")])
+    roster.start_roster_upsert(spark, feed.path, out).awaitTermination()
+    changes = spark.read.parquet(str(max(Path(out, "roster").iterdir())))
+    assert tuples(changes.select("lead_flag", "times_recorded")) == [(True, 2)]
+
+
 def test_a_running_job_keeps_the_week_current(spark, tmp_path, out):
     feed = Feed(tmp_path, "bd_attendance")
     job = activity.start_weekly_activity(spark, feed.path, out, {"processingTime": "0 seconds"})
@@ -106,9 +138,9 @@ def test_roster_rows_with_a_null_key_are_quarantined(spark, tmp_path, out):
     for _ in range(2):
         feed.add([post(None, "2022-03-01"), post("ann", None), post("ann", "2022-03-01")])
         roster.start_roster_upsert(spark, feed.path, out).awaitTermination()
-    set_aside = roster.quarantine_table(spark, out).read().select("member_id", "times_recorded")
+    set_aside = roster.read_quarantined(spark, out).select("member_id", "times_recorded")
     assert tuples(set_aside) == [("ann", 2), (None, 2)]
-    assert roster.roster_table(spark, out).read().count() == 1
+    assert roster.read_roster(spark, out).count() == 1
 
 
 def test_every_tag_is_either_ingested_or_quarantined(spark, messy_dir, tmp_path, out):
@@ -139,7 +171,8 @@ def test_an_alert_waits_until_no_timely_report_can_come(spark, tmp_path, out):
     sites = ["early", "just-in-time", "late", "never", "pending"]
     data = write_tables(tmp_path / "data", channel_list=channels(*sites))
     posts, texts = Feed(tmp_path, "bd_attendance"), Feed(tmp_path, "backblasts")
-    start = partial(overdue.start_overdue_reports, spark, data, posts.path, texts.path, out)
+    folders = (data, posts.path, texts.path, out)
+    start = partial(overdue.start_overdue_reports, spark, *folders, feed_lag_hours=30 * 24)
 
     def alerts():
         start().awaitTermination()
@@ -161,3 +194,12 @@ def test_an_alert_waits_until_no_timely_report_can_come(spark, tmp_path, out):
         ("never", day("2022-03-03")),
         ("pending", day("2022-03-22")),
     ]
+
+
+def test_alerts_go_on_while_no_reports_come(spark, tmp_path, out):
+    data = write_tables(tmp_path / "data", channel_list=channels("hill"))
+    posts, texts = Feed(tmp_path, "bd_attendance"), Feed(tmp_path, "backblasts")
+    posts.add([post("ann", on) for on in ("2022-03-01", "2022-08-28", "2022-08-29", "2022-09-01")])
+    overdue.start_overdue_reports(spark, data, posts.path, texts.path, out).awaitTermination()
+    alerts = overdue.alert_table(spark, out).read().select("due_on")
+    assert tuples(alerts) == [(day("2022-03-03"),), (day("2022-08-30"),)]
