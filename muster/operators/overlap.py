@@ -1,9 +1,10 @@
 """An exact set-similarity join that does not pair up the owners of popular elements.
 
-If two sets must share n elements, either may hold back any n - 1 of its own and they still meet on
-another (the prefix filter of Chaudhuri et al., 2006). Every set holds back its most popular
-elements, so an element that a third of all sets contain proposes no pairs. Held-back elements are
-compared afterwards, only for pairs that can still reach their threshold.
+Elements are put in one order, the rarest first. Two sets that must share n elements meet on their
+first common one while each has at least n left, so a set offers only the elements up to there (the
+prefix and positional filters of Xiao et al., 2008). An element that a third of all sets contain
+thus proposes no pairs. Where sets do meet, a bitmap of each bounds their overlap (Sandes et al.,
+2020), and only pairs that can still reach their threshold become rows and are compared in full.
 """
 
 from collections.abc import Sequence
@@ -20,6 +21,10 @@ from muster.sources.scratch import materialize
 # About this many owners of one element, or elements of one set, are handled together. More are
 # split into several tiles, which can go to different tasks.
 _TILE = 512
+# Equally popular elements are told apart into this many ranks.
+_RANKS = 64
+# A set's bitmap is these 64-bit words.
+_BITMAP = [f"bits_{word}" for word in range(8)]
 
 
 def overlapping_sets(
@@ -49,10 +54,10 @@ def overlapping_sets(
     shared = materialize(shared.withColumn("item", F.monotonically_increasing_id()))
     postings = lookup(memberships, shuffled_unless_small(shared), [scope, *element], "inner")
     postings = lookup(postings, sets, [scope, owner], "inner")
-    postings = materialize(postings.select("id", "size", "need", "item", "owners"))
-    postings = lookup(postings, materialize(_cutoffs(postings)), ["id"])
+    postings = materialize(postings.select("id", "need", "item", "owners"))
+    outlines = materialize(_outline(postings))
 
-    pairs = _verified(_candidates(postings), postings)
+    pairs = _verified(_meetings(postings, outlines).distinct(), postings, outlines)
     pairs = lookup(pairs, sets.selectExpr("id", scope, f"{owner} AS one", "size"), ["id"])
     others = sets.selectExpr("id AS other_id", f"{owner} AS other", "size AS other_size")
     return lookup(pairs, others, ["other_id"]).selectExpr(
@@ -64,78 +69,67 @@ def overlapping_sets(
     )
 
 
-def _cutoffs(postings: DataFrame) -> DataFrame:
-    """Per set, the number of owners from which it holds elements back, and how many are ``held``.
+def _outline(postings: DataFrame) -> DataFrame:
+    """Per set, its ``items`` that others have too, their bitmap, and their number of ``tiles``.
 
-    The less is held back, the more pairs are ruled out by counting alone. So a set spends the
-    second half of its allowance only on elements that would propose more pairs than all the less
-    popular ones together.
+    Each item sets one bit, so two bitmaps differ in no more bits than their sets do in items.
     """
-    by_popularity = Window.partitionBy("id").orderBy(F.desc("owners"))
-    less_popular = by_popularity.rowsBetween(1, Window.unboundedFollowing)
-    histogram = summarize(postings, ["id", "need", "owners"], items="count(*)").withColumns(
-        {
-            "so_far": F.sum("items").over(by_popularity),
-            "rest": F.expr("sum(items * owners)").over(less_popular),
-        }
-    )
-    worth_holding = "so_far < need AND (2 * so_far < need OR owners > nvl(rest, 0))"
-    return summarize(
-        histogram,
-        ["id"],
-        cutoff=f"coalesce(min(owners) FILTER (WHERE {worth_holding}), max(owners) + 1)",
-        held=f"max(if({worth_holding}, so_far, 0))",
-    )
+    bits = postings.selectExpr("id", f"int(pmod(xxhash64(item), {64 * len(_BITMAP)})) AS bit")
+    words = {
+        name: f"bit_or(if(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0L))"
+        for word, name in enumerate(_BITMAP)
+    }
+    tiles = f"shiftleft(1L, greatest(0, int(log2(count(*) / {_TILE}))))"
+    return summarize(bits, ["id"], items="count(*)", tiles=tiles, **words)
 
 
-def _candidates(postings: DataFrame) -> DataFrame:
-    """Pairs that may reach their ``need``, with the elements ``counted`` so far.
+def _meetings(postings: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Pairs that may reach their ``need``, once for each offered element that says so.
 
-    The set with the lower cutoff comes first: all common elements not yet counted are among those
-    it held back.
+    What a set has ``left`` is read off a histogram of ranks, so no task sorts a large set.
     """
-    offered = postings.where("owners < cutoff").selectExpr("*", f"ceil(owners / {_TILE}) AS tiles")
-    first = offered.selectExpr("*", "explode(sequence(0, tiles - 1)) AS tile")
+    ranked = postings.selectExpr("*", f"owners * {_RANKS} + pmod(hash(item), {_RANKS}) AS rank")
+    left = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("rank")))
+    prefixes = ranked.groupBy("id", "need", "rank").count().withColumn("left", left)
+    prefixes = lookup(prefixes.where("left >= need").drop("need"), outlines, ["id"])
+    offered = lookup(ranked, prefixes, ["id", "rank"], "inner")
+    offered = offered.selectExpr("*", f"ceil(owners / {_TILE}) AS lanes")
+
+    first = offered.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
     second = offered.selectExpr(
         "item",
-        "pmod(xxhash64(id), tiles) AS tile",
-        *(f"{column} AS other_{column}" for column in ("id", "size", "need", "cutoff")),
+        "pmod(xxhash64(id), lanes) AS lane",
+        *(f"{name} AS other_{name}" for name in ("id", "need", "left", "items", "tiles", *_BITMAP)),
     )
+    need = "greatest(need, other_need)"
+    differing = " + ".join(f"bit_count({word} ^ other_{word})" for word in _BITMAP)
     # Both sides grow with the data, so neither is broadcast.
-    met = (
-        first.join(second.hint("merge"), ["item", "tile"])
-        .where("cutoff < other_cutoff OR (cutoff = other_cutoff AND id < other_id)")
-        .where("size >= other_need AND other_size >= need")
+    return (
+        first.join(second.hint("merge"), ["item", "lane"])
+        .where(f"id < other_id AND least(left, other_left) >= {need}")
+        .where(f"items + other_items - ({differing}) >= 2 * {need}")
+        .selectExpr("id", "other_id", "tiles", "other_tiles", f"{need} AS need")
     )
-    return summarize(
-        met,
-        ["id", "other_id"],
-        counted="count(*)",
-        held="max(held)",
-        need="max(greatest(need, other_need))",
-    ).where("counted + held >= need")
 
 
-def _verified(candidates: DataFrame, postings: DataFrame) -> DataFrame:
-    """The candidates that reach their ``need`` once held-back elements are counted too.
+def _verified(candidates: DataFrame, postings: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The candidates whose ``common`` elements reach their ``need``.
 
-    A set's elements travel as arrays. Their number is a power of two, so each array of one set
-    lines up with exactly one of a coarser set.
+    A set's elements travel as arrays. Their number is a power of two, so each array of the finer
+    set is joined to the one array of the coarser set that it lines up with.
     """
-    tiles = f"shiftleft(1L, greatest(0, int(log2(size / {_TILE}))))"
     arrays = summarize(
-        postings.selectExpr("*", f"{tiles} AS tiles", "pmod(xxhash64(item), tiles) AS tile"),
-        ["id", "tiles", "tile"],
+        lookup(postings, outlines, ["id"]),
+        ["id", F.expr("pmod(xxhash64(item), tiles) AS tile")],
         items="collect_list(item)",
-        held_back="collect_list(item) FILTER (WHERE owners >= cutoff)",
     )
     others = arrays.toDF(*(f"other_{column}" for column in arrays.columns))
-    lined_up = "pmod(tile - other_tile, least(tiles, other_tiles)) = 0"
+    parts = candidates.selectExpr(
+        "*", "explode(sequence(0L, greatest(tiles, other_tiles) - 1)) AS part"
+    ).selectExpr("*", "part % tiles AS tile", "part % other_tiles AS other_tile")
     totals = summarize(
-        lookup(lookup(candidates, arrays, ["id"]), others, ["other_id"]),
-        ["id", "other_id", "need", "counted"],
-        found=f"sum(if({lined_up}, size(array_intersect(other_items, held_back)), 0))",
-    )
-    return totals.where("counted + found >= need").selectExpr(
-        "id", "other_id", "counted + found AS common"
+        lookup(lookup(parts, arrays, ["id", "tile"]), others, ["other_id", "other_tile"]),
+        ["id", "other_id", "need"],
+        common="sum(array_size(array_intersect(items, other_items)))",
     )
+    return totals.where("common >= need").drop("need")

@@ -6,8 +6,10 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations, product
 
+import numpy as np
 import pytest
 
+from muster.operators import overlap
 from muster.operators.graphs import connected_components, trace_forest
 from muster.operators.grouping import medians, with_rank
 from muster.operators.joins import join_one_to_one, lookup, salted_lookup
@@ -119,6 +121,19 @@ def test_overlapping_sets_are_exact(spark, monkeypatch, share, common):
     assert expected and tuples(found) == expected
 
 
+def test_a_crowded_site_makes_rows_for_few_of_its_meetings(spark, monkeypatch):
+    chance = np.random.default_rng(5)
+    attended = chance.permuted(np.tile(np.arange(200) < 20, (2000, 1)), axis=1)
+    met = np.triu(attended.astype(float) @ attended.T, 1)
+    rows = [("a", *pair) for pair in np.argwhere(attended).tolist()]
+    made, meet = [], overlap._meetings
+    monkeypatch.setattr(overlap, "_meetings", lambda *given: made.append(meet(*given)) or made[0])
+    memberships = frame(spark, rows, "scope string, owner int, element int")
+    found = overlapping_sets(memberships, "scope", "owner", ["element"], Fraction(1, 3), 5)
+    assert tuples(found.select("a", "b")) == list(map(tuple, np.argwhere(met >= 7).tolist()))
+    assert made[0].count() < met.sum() / 50
+
+
 def test_one_edit_matches_are_exact(spark):
     alphabet = "ab💪"
     words = ["".join(word) for length in range(5) for word in product(alphabet, repeat=length)]
