@@ -1,6 +1,7 @@
 """Makes the library importable in Python workers that do not have it installed."""
 
 import io
+import uuid
 import zipfile
 from pathlib import Path
 from weakref import WeakSet
@@ -24,7 +25,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    location = files.join(new_folder(spark), f"{_PACKAGE.name}-code.zip")
+    location = files.join(new_folder(spark), f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip")
     files.write_bytes(spark, location, content.getvalue())
     spark.sparkContext.addPyFile(location)
     _supplied.add(spark.sparkContext)
