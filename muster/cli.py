@@ -77,7 +77,7 @@ def databases(place: str) -> Databases:
 
 # How a parameter of each type is read, and what it looks like. Others keep their defaults.
 _OPTION_TYPES: dict[object, tuple[Callable[[str], object], str | None]] = {
-    str: (str, "FOLDER"),
+    str: (str, None),
     str | None: (str, None),
     int: (int, "N"),
     int | None: (int, "N"),
@@ -99,7 +99,7 @@ _DATES = {"run_date", "year", "years", "ledger_year", "period", "cutoff", "cutof
 def _add_options(command: ArgumentParser, function: Callable) -> None:
     signature = inspect.signature(function)
     if signature.return_annotation is not None:
-        command.add_argument("--output-dir", required=True, metavar="FOLDER")
+        command.add_argument("--output-dir", required=True)
     for name, parameter in signature.parameters.items():
         if name != "output_dir" and parameter.annotation in _OPTION_TYPES:
             read, shape = _OPTION_TYPES[parameter.annotation]

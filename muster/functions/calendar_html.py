@@ -133,8 +133,8 @@ class _CalendarReader(HTMLParser):
     parse_marked_section = HTMLParser.parse_bogus_comment
 
 
-def _short_number(reference: re.Match) -> str:
-    digits = reference[1].lstrip("0")
+def _short_number(number: re.Match) -> str:
+    digits = number[1].lstrip("0")
     return f"&#0{digits}" if len(digits) < 8 else f"&#{0xFFFD}"
 
 

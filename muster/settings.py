@@ -60,6 +60,10 @@ class Thresholds:
 RUN_DATE = date(2023, 1, 1)
 THRESHOLDS = Thresholds()
 AWARD_YEAR = 2022
+# The year of the awards in the hand-kept ledger, which does not say so itself.
+LEDGER_YEAR = 2022
+# The last day on which the awards of the year could still be earned.
+PROGRESS_DATE = date(2022, 12, 31)
 COMPARISON_YEAR = 2021
 HOME_SITE_WEEKS = 8
 
