@@ -6,6 +6,10 @@ other pairs of tiles are compared in full with exclusive-or and bit counts.
 
 Copies collapse before the comparison, and a pair of tiles reports a spanning forest rather than its
 links. So neither exact nor near copies make rows for all their pairs.
+
+Pairs of tiles grow with the square of their number, so tiles are paired only within buckets of
+bounded size. Fingerprints too many for one bucket are dealt into several, in such a way that every
+linked pair still shares one.
 """
 
 from collections.abc import Iterator
@@ -28,6 +32,7 @@ from muster.sources.scratch import materialize
 _SEED = 42
 # Pairs compared in one step: few enough for the processor's cache.
 _PAIRS_PER_STEP = 1 << 17
+_MAX_SHARED_BLOCKS = 3
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
@@ -37,20 +42,20 @@ class SimHash:
 
     Null and wordless texts have fingerprint zero and are linked like any other. Rows without an id
     are left out. Rows that share an id are one document, with the least of their fingerprints.
+    Texts of any length count whole, other columns play no part, and an empty table has no groups.
 
     Attributes:
         shingle_words: words in a shingle. A text with fewer is one shingle.
         radius: the most bits in which linked fingerprints differ.
         tile_size: about how many fingerprints a tile holds.
-        shared_blocks: for corpora too large to compare all tiles of near counts. Of ``radius`` + n
-            blocks of bits, linked fingerprints agree in n, so tiles can be formed and compared
-            apart for each choice and value of n blocks. The result is the same for every n.
+        bucket_size: about the most distinct fingerprints whose tiles are paired with each other.
+            Neither size changes the result.
     """
 
     shingle_words: int = 4
     radius: int = 4
     tile_size: int = 16_384
-    shared_blocks: int = 0
+    bucket_size: int = 2_000_000
 
     def components(self, documents: DataFrame) -> DataFrame:
         """Per ``doc_id``, its ``fingerprint`` and ``component_id``, the least id it can reach."""
@@ -88,7 +93,8 @@ class SimHash:
     def tile_pairs(self, distinct: DataFrame) -> DataFrame:
         """A row for every two tiles of ``fingerprint`` and ``node`` that can hold a link."""
         level = ["bucket", "ones"]
-        buckets = [f"xxhash64({mask}L, fingerprint & {mask}L)" for mask in self._masks()]
+        masks = self.bucket_masks(distinct.count())
+        buckets = [f"xxhash64({mask}L, fingerprint & {mask}L)" for mask in masks]
         entries = distinct.selectExpr(
             "*", f"explode(array({', '.join(buckets)})) AS bucket", "bit_count(fingerprint) AS ones"
         )
@@ -115,11 +121,20 @@ class SimHash:
         tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return pairs.repartition(tasks, *level, "tile", "other_tile").select("members", "others")
 
-    def _masks(self) -> list[int]:
-        """The bits of each choice of ``shared_blocks`` blocks, as signed numbers."""
-        count = self.radius + self.shared_blocks
-        blocks = [sum(1 << bit for bit in range(first, 64, count)) for first in range(count)]
-        masks = [sum(chosen) for chosen in combinations(blocks, self.shared_blocks)]
+    def bucket_masks(self, count: int) -> list[int]:
+        """The sets of bits by whose values ``count`` fingerprints are dealt into buckets.
+
+        Of ``radius`` + n blocks of bits, linked fingerprints agree in some n. So there is a mask
+        for each choice of n blocks, with the least n that makes the buckets small enough.
+        """
+
+        def is_enough(shared: int) -> bool:
+            return count <= self.bucket_size << 64 * shared // max(1, self.radius + shared)
+
+        shared = next(filter(is_enough, range(_MAX_SHARED_BLOCKS)), _MAX_SHARED_BLOCKS)
+        step = self.radius + shared
+        blocks = [sum(1 << bit for bit in range(first, 64, step)) for first in range(step)]
+        masks = [sum(chosen) for chosen in combinations(blocks, shared)]
         return np.array(masks, np.uint64).view(np.int64).tolist()
 
     def _shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

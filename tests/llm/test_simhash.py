@@ -39,8 +39,8 @@ def test_fingerprints(width):
     assert found.view(np.uint64).tolist() == [fingerprint(text, width) for text in texts]
 
 
-@pytest.mark.parametrize("shared_blocks", [0, 2])
-def test_chains_of_near_copies_are_one_group(spark, shared_blocks):
+@pytest.mark.parametrize("bucket_size", [1000, 10])
+def test_chains_of_near_copies_are_one_group(spark, bucket_size):
     chance, texts = random.Random(2), list(ODD_TEXTS)
     for _ in range(8):
         words = prose(chance, 250).split()
@@ -49,11 +49,20 @@ def test_chains_of_near_copies_are_one_group(spark, shared_blocks):
             texts.append(" ".join(words))
     chance.shuffle(texts)
     expected = least_reachable(list(map(fingerprint, texts)), 4)
-    found = SimHash(tile_size=5, shared_blocks=shared_blocks).components(documents(spark, texts))
+    found = SimHash(tile_size=5, bucket_size=bucket_size).components(documents(spark, texts))
     assert [row[2] for row in tuples(found)] == expected
     assert 20 < len(set(expected)) < 150
 
 
+@pytest.mark.parametrize(("count", "copies"), [(10**6, 1), (10**9, 5), (10**11, 15)])
+def test_linked_fingerprints_share_a_bucket_at_any_size(count, copies):
+    masks, chance = SimHash().bucket_masks(count), random.Random(4)
+    assert len(masks) == copies
+    for _ in range(5000):
+        differing = sum(1 << bit for bit in chance.sample(range(64), 4))
+        assert any(mask & differing == 0 for mask in masks)
+
+
 def test_tiles_meet_once_and_only_within_the_radius(spark):
     prints = [((1 << ones) - 1, ones) for ones in (0, 4, 5, 10)]
     pairs = SimHash().tile_pairs(frame(spark, prints, "fingerprint bigint, node bigint"))
