@@ -87,7 +87,8 @@ def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
 
     Positions count code points from 0. Parts are sorted by start, then in the order of `PARTS`.
     Those of one kind are leftmost and never overlap; those of different kinds may. Null and empty
-    texts have none.
+    texts have none, and long ones are searched whole. All rows stay, repeated or without an id,
+    with all columns but an earlier ``secrets``; an empty table stays empty.
     """
     place = F.array_position(F.lit([part.kind for part in PARTS]), F.col("kind"))
     in_order = F.sort_array(F.collect_list(F.struct("start", place, "kind", "end")))
@@ -99,7 +100,10 @@ def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
 
 
 def redact_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
-    """Put `REDACTION_MARK` in place of the reported parts, one mark for those that overlap."""
+    """Put `REDACTION_MARK` in place of the reported parts, one mark for those that overlap.
+
+    Nothing changes but those texts and their ``n_chars``.
+    """
     in_order = Window.partitionBy("key").orderBy("start", "end")
     covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     parts = _reported(documents, reach).withColumn("is_apart", F.col("start") > covered)

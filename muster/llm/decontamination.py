@@ -46,7 +46,10 @@ class Decontaminator:
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
     Null texts have none, and an item without words matches nothing. An item without an id is found
-    but not listed; items that share an id are listed once.
+    but not listed; items that share an id are listed once. Each document is judged by its whole
+    text alone, so repeated rows and rows without an id fare like any other. Other columns pass
+    through, unless a result has their name. An empty benchmark leaks nothing, and an empty table of
+    documents stays empty.
 
     Attributes:
         min_words: a stretch of this many words in common with an item is a leak.

@@ -116,7 +116,8 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
     ``license`` is the licence that the entire text is, the first by name if several are, or null.
     ``notices`` lists, sorted, all licences that it or any line or paragraph of it is, and ``terms``
     is the most demanding of their `TERMS`, or null. Null, empty and wordless texts share one digest
-    and match nothing. Rows with the same ``doc_id`` and digest give one row.
+    and match nothing. Long texts are read whole. Rows with the same ``doc_id``, null included, and
+    digest give one row. Other columns are ignored, and an empty table gives no rows.
     """
     digests = map_texts(documents.sparkSession, canonical_digests, _DIGESTS)
     candidates = documents.select("doc_id", digests.alias("text")).selectExpr(

@@ -19,6 +19,7 @@ from muster.llm.batches import map_texts
 from muster.llm.corpus import spare_name
 from muster.llm.encoders import TOKEN, Encoder
 from muster.llm.words import offsets_of, pack, unpack
+from muster.shipping import ship_library
 
 # What a row costs beside its text, so that a group of empty documents is bounded too.
 _ROW_BYTES = 64
@@ -57,7 +58,7 @@ class Packer:
 
     A null or empty text is one piece holding the end token. Repeated rows are packed as often as
     they occur, and rows without an id like any other. Columns but ``doc_id`` and ``text`` are
-    ignored.
+    ignored, and an empty table gives no sequence.
 
     Attributes:
         capacity: the most tokens in a sequence.
@@ -143,6 +144,7 @@ class Packer:
         finish: Callable[[pa.Table], pa.Table],
         schema: StructType | str,
     ) -> DataFrame:
+        ship_library(pieces.sparkSession)
         name = spare_name(pieces, "_group")
 
         def pack_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:

@@ -161,6 +161,9 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
 
     That is a list of ``kind``, ``start`` and exclusive ``end``, in code points of the new text.
     Texts without valid values, null and empty ones too, stay as they are and get an empty list.
+    Long texts are searched whole; of values that overlap the leftmost counts, then the first in
+    `FORMATS`. All rows stay, repeated or without an id, with all columns but an earlier
+    ``pseudonyms``; an empty table stays empty.
     """
     return _exchange(documents, Feistel(key))
 

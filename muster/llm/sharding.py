@@ -81,7 +81,9 @@ def place(records: DataFrame, slot_map: SlotMap) -> DataFrame:
     """Add ``virtual_slot``, ``shard`` and ``position``, which numbers a shard's records from 0.
 
     A shard is numbered slot by slot, and a crowded slot in lanes of about the mean slot's rows, so
-    no task sorts more than that. Repeated rows get a position each.
+    no task sorts more than that. Within a lane, records go by ``doc_id``, null first; repeated rows
+    get a position each. Other columns pass through, unless a result has their name, and an empty
+    table stays empty.
     """
     slots = len(slot_map.owners)
     slot = F.col("virtual_slot")

@@ -28,9 +28,12 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_tokens``: the number of ids that the tokenizer gives the whole text.
 
-    No begin or end token is counted, so null and empty texts have 0. ``frequent`` is a table from
-    `frequent_lengths` for the same tokenizer; pass one to reuse it across runs. What it holds
-    changes the speed and never a count.
+    No begin or end token is counted, so null and empty texts have 0, and no text is truncated. All
+    rows stay, repeated or without an id, with all columns but an earlier ``n_tokens``; an empty
+    table stays empty.
+
+    ``frequent`` is a table from `frequent_lengths` for the same tokenizer; pass one to reuse it
+    across runs. What it holds changes the speed and never a count.
     """
     spark = documents.sparkSession
     if frequent is None:

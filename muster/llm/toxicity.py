@@ -41,13 +41,18 @@ _MODEL_SCHEMA = "terms array<int>, values array<double>, parameters array<array<
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A ``machine`` whose features are the sorted hashed ``terms``."""
+    """A ``machine`` whose features are the sorted hashed ``terms``.
+
+    A score rests on the whole text and nothing else, so repeated rows and rows without an id fare
+    like any other. Other columns pass through, but for an earlier ``toxicity``, and an empty table
+    stays empty.
+    """
 
     terms: np.ndarray
     machine: FactorizationMachine
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Add ``toxicity``, from 0 to 1 and from the text alone. Null and empty score the bias."""
+        """Add ``toxicity``, from 0 to 1. Null and empty texts have no terms, and score the bias."""
         return documents.withColumn("toxicity", self._toxicity(documents.sparkSession))
 
     def reject(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -49,7 +49,8 @@ class ApproximationFile:
     """A stored index: ``count`` pages, each a row of ``page`` number and ``content``.
 
     Vectors of different lengths are compared as if filled up with zeros. Of rows that share an id,
-    only the one with the least vector counts.
+    only the one with the least vector counts. Other columns are ignored, and without vectors or
+    without queries there are no results.
     """
 
     pages: DataFrame

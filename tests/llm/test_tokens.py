@@ -44,8 +44,8 @@ def through_pre_tokens(encoder, texts):
 @pytest.mark.parametrize("file", FILES)
 def test_pre_tokens_give_the_ids_of_the_whole_text(monkeypatch, file):
     monkeypatch.setattr("muster.llm.encoders._CACHE_BYTES", 200_000)
-    pieces = [*"   \n\r\t\x0b\x0c.,;!?'<>|)*/-1aeZsΣİé▁💪\xa0\u3000\u0301\x85\0", "the", "'ll", "<s>"]
-    pieces += ["<|endoftext|>", "    ", "ing", "日本"]
+    pieces = [*"   \n\r\t\x0b\x0c.,;!?'<>|)*/-1aeZsΣİé▁💪\xa0\u3000\u0301\x85\0"]
+    pieces += ["the", "'ll", "<s>", "<|endoftext|>", "    ", "ing", "日本"]
     chance, encoder = random.Random(1), load_encoder(file)
     for _ in range(4):
         texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(2000)]
