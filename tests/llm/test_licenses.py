@@ -28,7 +28,7 @@ def digest(text):
         MIT.replace('"', "“").replace("\n", "\r\n").replace(",", " —"),
         MIT.replace("sublicense", "sub-licence").replace(" and ", " & "),
         f"Copyright (c) 2019-2021 Ann Ek\nAll rights reserved.\n© Bo Ltd\n{MIT}",
-        textwrap.indent(textwrap.fill(MIT, 10), " * "),
+        textwrap.indent(textwrap.fill(MIT, 10, break_long_words=False), " * "),
     ],
     ids=["case", "punctuation", "spelling", "copyright", "layout"],
 )
