@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from muster.llm.batches import map_texts
 from muster.llm.corpus import row_key, spare_name, whole_text, with_fields
 from muster.llm.spans import replace_spans
-from muster.llm.suffix_automaton import UNKNOWN, Pattern, SuffixAutomaton
+from muster.llm.suffix_automaton import Pattern, SuffixAutomaton
 from muster.llm.words import LETTER_OR_DIGIT, find_words
 from muster.operators.grouping import summarize
 from muster.sources.scratch import materialize
@@ -28,6 +28,7 @@ from muster.sources.scratch import materialize
 # Stands where a passage was. It is a word, so that the words around it form no new passage.
 GAP_MARK = "[…]"
 
+_UNKNOWN = -1
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _FINDING = (
     "n_words bigint, n_hit bigint, longest_match bigint, item_ids array<string>,"
@@ -55,14 +56,14 @@ class Decontaminator:
         min_words: a stretch of this many words in common with an item is a leak.
         min_coverage: so is a shorter stretch that covers this share of its item.
         max_hit_share: `clean` drops documents of which more than this share is leaked.
-        automaton_bytes: about how much item text one automaton holds. It takes some hundred times
-            that in every worker.
+        automaton_bytes: about how much item text one automaton holds. It takes ten times that in
+            every worker, and eighty times while it is built.
     """
 
     min_words: int = 10
     min_coverage: float = 1.0
     max_hit_share: float = 0.5
-    automaton_bytes: int = 2 << 20
+    automaton_bytes: int = 8 << 20
 
     def __post_init__(self) -> None:
         if self.min_words < 1 or not 0 < self.min_coverage <= 1:
@@ -123,27 +124,27 @@ class _ItemIndex:
         words = find_words(items["text"].combine_chunks(), LETTER_OR_DIGIT)
         self._vocabulary, numbers = words.distinct()
         covering = np.ceil(np.round(limits.min_coverage * words.counts(), 9)).astype(int)
-        windows = np.minimum(covering, limits.min_words).tolist()
-        sequences = (part.tolist() for part in np.split(numbers, words.bounds[1:-1]))
-        patterns = map(Pattern, items["item_id"].to_pylist(), sequences, windows)
-        patterns = [pattern for pattern in patterns if pattern.words]
-        self._automaton = SuffixAutomaton(patterns)
-        self._shortest = min((pattern.window for pattern in patterns), default=1)
+        windows = np.minimum(covering, limits.min_words)
+        sequences = map(memoryview, np.split(numbers, words.bounds[1:-1]))
+        self._automaton = SuffixAutomaton(list(map(Pattern, sequences, windows.tolist())))
+        self._item_ids = items["item_id"].to_pylist()
+        # Per word, the shortest window that can hold it. The last entry is for unknown words.
+        self._shortest = np.full(len(self._vocabulary) + 1, np.iinfo(np.int32).max, np.int32)
+        np.minimum.at(self._shortest, numbers, np.repeat(windows, words.counts()))
+        # Marks the hashes of the pairs of words that follow each other in an item.
+        self._follows = np.zeros(8 * len(numbers) + 1, bool)
+        self._follows[self._pair_hashes(numbers)] = True
 
     def scan(self, texts: pa.Array, earlier: pa.Array) -> pa.Array:
         """The finding for each text, merged with its ``earlier`` findings for other items."""
         words = find_words(texts, LETTER_OR_DIGIT)
-        numbers = pc.index_in(words.values, self._vocabulary).fill_null(UNKNOWN).to_numpy()
-        stream = np.insert(numbers, words.bounds, UNKNOWN)
-        firsts = words.bounds + np.arange(len(words.bounds)) + 1
-
-        # An unknown word ends every match, so runs too short for a window need not be streamed.
-        runs = np.diff(np.flatnonzero(stream == UNKNOWN))
-        places = np.flatnonzero(np.repeat(runs > self._shortest, runs))
+        numbers = pc.index_in(words.values, self._vocabulary).fill_null(_UNKNOWN).to_numpy()
         matches = defaultdict(list)
-        for nth, length, state in self._automaton.scan(stream[places].tolist()):
-            text = int(firsts.searchsorted(places[nth], "right")) - 1
-            matches[text].append((places[nth] - firsts[text], length, state))
+        for start, end in self._promising_runs(numbers, words.bounds):
+            text = int(words.bounds.searchsorted(start, "right")) - 1
+            skipped = start - int(words.bounds[text])
+            for place, length, state in self._automaton.scan(numbers[start:end].tolist()):
+                matches[text].append((skipped + place, length, state))
 
         findings = [(count, 0, 0, [], []) for count in words.counts().tolist()]
         for text in {*matches, *np.flatnonzero(earlier.is_valid()).tolist()}:
@@ -151,6 +152,23 @@ class _ItemIndex:
             findings[text] = self._finding(texts[text].as_py(), matches[text], before)
         return pa.array(findings, _FINDING_TYPE)
 
+    def _promising_runs(self, numbers: np.ndarray, bounds: np.ndarray) -> list[list[int]]:
+        """The stretches of words that are worth streaming.
+
+        The automaton starts afresh with each text, and between two words that follow each other in
+        no item. A stretch between such places that is too short for a window cannot hold one.
+        """
+        known = numbers != _UNKNOWN
+        is_cut = np.ones(len(numbers) + 1, bool)
+        is_cut[1:-1] = ~(known[:-1] & known[1:] & self._follows[self._pair_hashes(numbers)])
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        long_enough = np.diff(cuts) >= np.minimum.reduceat(self._shortest[numbers], cuts[:-1])
+        return np.column_stack([cuts[:-1], cuts[1:]])[long_enough].tolist()
+
+    def _pair_hashes(self, numbers: np.ndarray) -> np.ndarray:
+        return (numbers[:-1] * np.int64(2_654_435_761) + numbers[1:]) % len(self._follows)
+
     def _finding(self, text: str, matches: list[tuple], earlier: list[dict]) -> tuple:
         places = np.fromiter((word.span() for word in _WORD.finditer(text)), (np.int64, 2))
         starts, ends = places.T.copy()
@@ -159,7 +177,8 @@ class _ItemIndex:
             ending_here = set(self._automaton.windows(length, state))
             hit[last + 1 - max(ending_here)[0] : last + 1] = True
             windows |= ending_here
-        items = set().union(*(self._automaton.names(*window) for window in windows))
+        leaked = (self._automaton.patterns(start, stop) for _, start, stop in windows)
+        items = {self._item_ids[item] for item in set().union(*leaked)}
         lengths = [length for _, length, _ in matches]
         for finding in earlier:
             items.update(finding["item_ids"])

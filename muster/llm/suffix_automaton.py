@@ -1,110 +1,149 @@
 """A generalised suffix automaton (Blumer et al., 1987) over sequences of numbered words."""
 
-import math
-from collections.abc import Hashable, Iterator, Sequence
+from array import array
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
-# A word that no sequence holds.
-UNKNOWN = -1
+import numpy as np
+
+_NO_WINDOW = 2**31 - 1
 
 
 class Pattern(NamedTuple):
     """A sequence whose every ``window`` consecutive words are to be found."""
 
-    name: Hashable
     words: Sequence[int]
     window: int
 
 
+class _Entries(NamedTuple):
+    """Each state's sorted ``keys`` and their ``values``, which begin at ``first[state]``."""
+
+    first: array
+    keys: array
+    values: array
+
+    @classmethod
+    def of(cls, triples: Iterable[tuple[int, int, int]], states: int) -> "_Entries":
+        columns = np.fromiter(triples, (np.intc, 3)).T
+        owners, keys, values = columns[:, np.lexsort(columns[::-1])]
+        first = owners.searchsorted(np.arange(states + 1)).astype(np.intc)
+        return cls(*(array("i", column.tobytes()) for column in (first, keys, values)))
+
+
 class SuffixAutomaton:
-    """Accepts every stretch of every pattern, with at most two states per word."""
+    """Accepts every stretch of every pattern. It is kept in flat arrays, some 60 bytes per word."""
 
     def __init__(self, patterns: Sequence[Pattern]) -> None:
-        self._moves: list[dict[int, int]] = [{}]
-        self._link, self._depth = [-1], [0]
-        for pattern in patterns:
-            state = 0
-            for word in pattern.words:
-                state = self._extend(state, word)
-
-        # Per state, the windows among its own strings: by length, the patterns that have them.
-        self._windows: dict[int, dict[int, set]] = {}
-        for pattern in patterns:
-            self._mark(pattern)
+        graph = _Graph(pattern.words for pattern in patterns)
+        self._link, self._depth = graph.link, graph.depth
+        self._moves = _Entries.of(
+            ((state, *move) for state, moves in enumerate(graph.moves) for move in moves.items()),
+            len(self),
+        )
+        # The windows among a state's own strings: their lengths, and the patterns that have them.
+        self._windows = _Entries.of(
+            ((state, p.window, n) for n, p in enumerate(patterns) for state in graph.windows(p)),
+            len(self),
+        )
 
         # Per state, the shortest window that ends its strings, and the nearest state that has one.
-        self._shortest, self._marked = [math.inf] * len(self), [0] * len(self)
-        for state in sorted(range(1, len(self)), key=self._depth.__getitem__):
-            link = self._link[state]
-            self._shortest[state] = min([self._shortest[link], *self._windows.get(state, ())])
-            self._marked[state] = state if state in self._windows else self._marked[link]
+        first, lengths, _ = self._windows
+        self._shortest, self._marked = (array("i", [n]) * len(self) for n in (_NO_WINDOW, 0))
+        for state in np.argsort(self._depth)[1:].tolist():
+            link, has_window = self._link[state], first[state] < first[state + 1]
+            own = lengths[first[state]] if has_window else _NO_WINDOW
+            self._shortest[state] = min(own, self._shortest[link])
+            self._marked[state] = state if has_window else self._marked[link]
 
     def __len__(self) -> int:
         return len(self._depth)
 
     def scan(self, words: Sequence[int]) -> Iterator[tuple[int, int, int]]:
-        """Stream ``words``; where a window ends, yield the place, longest match and state."""
-        moves, link, depth, shortest = self._moves, self._link, self._depth, self._shortest
+        """Stream ``words``; where a window ends, yield the place, longest match and state.
+
+        Each word must occur in some pattern.
+        """
+        first, labels, targets = self._moves
+        link, depth, shortest = self._link, self._depth, self._shortest
         state = length = 0
         for place, word in enumerate(words):
-            if word == UNKNOWN:
-                state = length = 0
-                continue
-            while word not in moves[state]:
+            while True:
+                end = first[state + 1]
+                move = bisect_left(labels, word, first[state], end)
+                if move < end and labels[move] == word:
+                    break
                 state = link[state]
                 length = depth[state]
-            state = moves[state][word]
-            length += 1
+            state, length = targets[move], length + 1
             if length >= shortest[state]:
                 yield place, length, state
 
-    def windows(self, length: int, state: int) -> Iterator[tuple[int, int]]:
-        """The windows that end a match, each as its own length and state."""
+    def windows(self, length: int, state: int) -> Iterator[tuple[int, int, int]]:
+        """The windows that end a match: each one's length, and a range for `patterns`."""
+        first, lengths, _ = self._windows
         state = self._marked[state]
         while state:
-            yield from ((size, state) for size in self._windows[state] if size <= length)
+            start, end = first[state], first[state + 1]
+            while start < end and lengths[start] <= length:
+                stop = bisect_right(lengths, lengths[start], start, end)
+                yield lengths[start], start, stop
+                start = stop
             state = self._marked[self._link[state]]
 
-    def names(self, length: int, state: int) -> set:
-        """The patterns that have a window."""
-        return self._windows[state][length]
+    def patterns(self, start: int, stop: int) -> Sequence[int]:
+        """The indices of the patterns that have a window."""
+        return self._windows.values[start:stop]
+
+
+class _Graph:
+    """The automaton while it is built, word by word, with at most two states for each."""
+
+    def __init__(self, sequences: Iterable[Sequence[int]]) -> None:
+        self.moves: list[dict[int, int]] = [{}]
+        self.link, self.depth = array("i", [-1]), array("i", [0])
+        for words in sequences:
+            state = 0
+            for word in words:
+                state = self._extend(state, word)
 
-    def _mark(self, pattern: Pattern) -> None:
+    def windows(self, pattern: Pattern) -> Iterator[int]:
+        """The state of each window of a pattern that the graph holds."""
         state = 0
         for seen, word in enumerate(pattern.words, 1):
-            state = self._moves[state][word]
-            while self._depth[self._link[state]] >= pattern.window:
-                state = self._link[state]
+            state = self.moves[state][word]
+            while self.depth[self.link[state]] >= pattern.window:
+                state = self.link[state]
             if seen >= pattern.window:
-                by_length = self._windows.setdefault(state, {})
-                by_length.setdefault(pattern.window, set()).add(pattern.name)
+                yield state
 
     def _extend(self, last: int, word: int) -> int:
         """The state of ``last``'s longest string followed by ``word``, made if need be."""
-        if word in self._moves[last]:
+        if word in self.moves[last]:
             return self._solid_target(last, word)
-        new = self._add_state(self._depth[last] + 1, 0, {})
-        while last >= 0 and word not in self._moves[last]:
-            self._moves[last][word] = new
-            last = self._link[last]
+        new = self._add_state(self.depth[last] + 1, 0, {})
+        while last >= 0 and word not in self.moves[last]:
+            self.moves[last][word] = new
+            last = self.link[last]
         if last >= 0:
-            self._link[new] = self._solid_target(last, word)
+            self.link[new] = self._solid_target(last, word)
         return new
 
     def _solid_target(self, state: int, word: int) -> int:
         """Where ``word`` leads from ``state``, split off if that state has longer strings too."""
-        target = self._moves[state][word]
-        if self._depth[target] == self._depth[state] + 1:
+        target = self.moves[state][word]
+        if self.depth[target] == self.depth[state] + 1:
             return target
-        twin = self._add_state(self._depth[state] + 1, self._link[target], self._moves[target])
-        self._link[target] = twin
-        while state >= 0 and self._moves[state].get(word) == target:
-            self._moves[state][word] = twin
-            state = self._link[state]
+        twin = self._add_state(self.depth[state] + 1, self.link[target], self.moves[target])
+        self.link[target] = twin
+        while state >= 0 and self.moves[state].get(word) == target:
+            self.moves[state][word] = twin
+            state = self.link[state]
         return twin
 
     def _add_state(self, depth: int, link: int, moves: dict[int, int]) -> int:
-        self._depth.append(depth)
-        self._link.append(link)
-        self._moves.append(dict(moves))
-        return len(self) - 1
+        self.depth.append(depth)
+        self.link.append(link)
+        self.moves.append(dict(moves))
+        return len(self.moves) - 1

@@ -36,7 +36,7 @@ def brute_force(text, items, min_words, coverage):
 def test_the_automaton_tracks_the_longest_match():
     chance = random.Random(1)
     sequences = [chance.choices(range(3), k=chance.randint(1, 12)) for _ in range(30)]
-    automaton = SuffixAutomaton([Pattern(n, words, 1) for n, words in enumerate(sequences)])
+    automaton = SuffixAutomaton([Pattern(words, 1) for words in sequences])
     known = {part for words in sequences for n in range(1, 13) for part in stretches(words, n)}
     stream = chance.choices(range(3), k=500)
     assert [length for _, length, _ in automaton.scan(stream)] == [
