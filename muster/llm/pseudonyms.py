@@ -127,8 +127,10 @@ class Format(NamedTuple):
 
 
 _MONTH = f"(?:{'|'.join(_MONTHS)})"
+# A name in any script begins with a word; one in ASCII may follow other letters without a space.
+_MAILBOX = r"(?:(?u:(?<!\w)[\w.%+-]{1,64})|[\w.%+-]{1,64})"
 FORMATS = (
-    Format("email", r"(?u:[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8})[A-Za-z]{2,24}", _email),
+    Format("email", _MAILBOX + r"@(?u:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     Format("iban", r"[A-Z]{2}\d\d[A-Z\d]{11,30}", _iban),
     Format("iban", r"[A-Z]{2}\d\d [A-Z\d]{4}(?: (?![A-Z]{4})[A-Z\d]{4}){1,6}(?: \d{1,3})?", _iban),
     Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),

@@ -107,7 +107,7 @@ def place(records: DataFrame, slot_map: SlotMap) -> DataFrame:
 def write_shards(placed: DataFrame, folder: str) -> None:
     """Write placed records to a new ``folder``, as ``shard=<n>/virtual_slot=<m>`` Parquet folders.
 
-    A slot that changes hands is then one folder to move.
+    A slot that changes hands is then one folder to move, though its positions are the old map's.
     """
     in_order = placed.sortWithinPartitions("shard", "virtual_slot", "position")
     in_order.write.partitionBy("shard", "virtual_slot").parquet(folder)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from muster.operators.grouping import top_per_group
+from muster.operators.grouping import summarize, top_per_group
 from muster.shipping import ship_library
 from muster.sources.scratch import materialize
 
@@ -101,19 +101,18 @@ def _paged(
     count = max(1, math.ceil(size / components))
 
     def write_page(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        lists = rows["vector"].combine_chunks()
+        rows = rows.sort_by("vec_id")
+        ids, lists = rows["vec_id"].to_numpy(), rows["vector"].combine_chunks()
         lengths = lists.value_lengths().to_numpy()
-        matrix = np.zeros((len(rows), lengths.max()), np.int64)
-        matrix[np.arange(lengths.max()) < lengths[:, None]] = lists.flatten().to_numpy()
-        order = np.lexsort([*matrix.T[::-1], rows["vec_id"].to_numpy()])
-        ids, firsts = np.unique(rows["vec_id"].to_numpy()[order], return_index=True)
-        exact = matrix[order[firsts]]
+        exact = np.zeros((len(rows), lengths.max()), np.int64)
+        exact[np.arange(lengths.max()) < lengths[:, None]] = lists.flatten().to_numpy()
         narrowest = np.min_scalar_type(-1 - np.abs(exact).max(initial=0))
         content = io.BytesIO()
         np.savez(content, ids=ids, exact=exact.astype(narrowest), **describe(exact))
         return pa.table({"page": [key[0].as_py()], "content": [content.getvalue()]})
 
-    dealt = vectors.selectExpr("vec_id", "vector", f"pmod(xxhash64(vec_id), {count}) AS page")
+    once = summarize(vectors, ["vec_id"], vector="min(vector)")
+    dealt = once.selectExpr("*", f"pmod(xxhash64(vec_id), {count}) AS page")
     return dealt.groupBy("page").applyInArrow(write_page, "page bigint, content binary"), count
 
 
