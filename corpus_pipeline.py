@@ -13,7 +13,7 @@ from muster.llm.encoders import load_encoder
 from muster.llm.packing import Packer
 from muster.llm.queries import PACKING_TOKENIZER, toxicity_model
 from muster.llm.simhash import SimHash
-from muster.sources.scratch import materialize
+from muster.sources.scratch import materialize, temporary_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,6 +56,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages. Each result is written to the shared folder as Parquet and read again."""
     docs = DOCUMENTS.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, last) = STAGES
+    with temporary_folder(spark) as folder:
+        for _, stage in cleaning:
+            docs = materialize(stage(spark, docs, sf_dir), folder)
+        return materialize(last(spark, docs, sf_dir))
