@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from muster.llm.corpus import row_key, spare_name, whole_text
 from muster.llm.spans import replace_spans
 from muster.operators.grouping import summarize
+from muster.operators.partitioning import shuffled_unless_small
 from muster.sources.scratch import materialize
 
 REDACTION_MARK = "[REDACTED]"
@@ -27,59 +28,45 @@ REACH = 200
 
 
 class Part(NamedTuple):
-    """A kind of part. Its span is the pattern's ``group``, which must end where the match does."""
+    """A kind of part. Its span is the pattern's ``group``, which must end where the match does.
+
+    Only a text with one of the ``signs`` can have such a part to report, so no other is searched.
+    """
 
     kind: str
     role: str
     is_weak: bool
+    signs: tuple[str, ...]
     pattern: str
     group: int = 0
     min_length: int = 1
 
 
-_GIVEN = r"""["']?\x20*[:=]\x20*["']?"""
+def _setting(names: str, value: str) -> str:
+    """A ``value`` given to one of ``names``. The rare sign is found first, and the name after."""
+    name = rf"""(?<![a-z])(?:{names})["']?\x20{{0,16}}"""
+    return rf"""(?i)[:=](?<={name}[:=])\x20*["']?({value})"""
+
+
+_GIVES = (":", "=")
+_ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_ACCOUNT = _setting("user(?:_?name)?|login|uid|(?:client|key|app)_?id", r"[\w.@-]+")
+_PASSCODE = _setting("pass(?:word|wd|phrase)?|pwd|pin|secret", r"""[^\s"',;\[\]]+""")
+_HOST = _setting("host(?:_?name)?|server|endpoint", r"(?!\w+://)[\w.-]*\w(?::\d+)?")
+_URL = r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]*[\w/]"""
+# At least 32 characters of base 64, with digits and both cases, and no part of an address.
+_OPAQUE = r"(?<![\w+/:.-])(?=[\w+/-]{32})(?=[\w+/-]*\d)(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])[\w+/-]+=*"
 PARTS = (
-    Part(
-        "assign",
-        "secret",
-        False,
-        f"(?i)(password|passwd|secret|token|api_?key){_GIVEN}([A-Za-z0-9+/_.=-]+)",
-        group=2,
-        min_length=6,
-    ),
-    Part("access", "identifier", False, r"AKIA[A-Z0-9]{16,}"),
-    Part("hex", "secret", False, r"[0-9a-f]{24,}"),
-    Part(
-        "account",
-        "identifier",
-        True,
-        rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|uid|(?:client|key|app)_?id){_GIVEN}([\w.@-]+)",
-        group=1,
-    ),
-    Part(
-        "passcode",
-        "secret",
-        True,
-        rf"""(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|pin|secret){_GIVEN}([^\s"',;\[\]]+)""",
-        group=1,
-        min_length=4,
-    ),
-    Part(
-        "opaque",
-        "secret",
-        True,
-        r"(?<![\w+/:.-])(?=[\w+/-]{32})(?=[\w+/-]*\d)(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])[\w+/-]+=*",
-    ),
-    Part("url", "endpoint", True, r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]*[\w/]"""),
-    Part(
-        "host",
-        "endpoint",
-        True,
-        rf"(?i)(?<![a-z])(?:host(?:_?name)?|server|endpoint){_GIVEN}(?!\w+://)([\w.-]*\w(?::\d+)?)",
-        group=1,
-    ),
+    Part("assign", "secret", False, _GIVES, _ASSIGN, group=2, min_length=6),
+    Part("access", "identifier", False, ("AKIA",), "AKIA[A-Z0-9]{16,}"),
+    Part("hex", "secret", False, ("",), "[0-9a-f]{24,}"),
+    Part("account", "identifier", True, _GIVES, _ACCOUNT, group=1),
+    Part("passcode", "secret", True, _GIVES, _PASSCODE, group=1, min_length=4),
+    Part("opaque", "secret", True, (*_GIVES, "AKIA"), _OPAQUE),
+    Part("url", "endpoint", True, ("://",), _URL),
+    Part("host", "endpoint", True, _GIVES, _HOST, group=1),
 )
-_SCOPE_END = Part("scope", "", False, r"\n[\t\r ]*(?=\n|\[[\w .-]+\][\t\r ]*\n)")
+_SCOPE_END = Part("scope", "", False, ("\n",), r"\n[\t\r ]*(?=\n|\[[\w .-]+\][\t\r ]*\n)")
 
 
 def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
@@ -117,7 +104,8 @@ def redact_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
 def _attach(documents: DataFrame, found: DataFrame, name: str) -> DataFrame:
     """Join a table of row keys and values to the documents, the values as column ``name``."""
     key = spare_name(documents, "_key")
-    return documents.withColumn(key, row_key()).join(found.toDF(key, name), key, "left").drop(key)
+    found = shuffled_unless_small(materialize(found.toDF(key, name)))
+    return documents.withColumn(key, row_key()).join(found, key, "left").drop(key)
 
 
 def _reported(documents: DataFrame, reach: int) -> DataFrame:
@@ -138,7 +126,9 @@ def _reported(documents: DataFrame, reach: int) -> DataFrame:
     weak = in_cells(parts.where("is_weak"), 0).alias("weak")
     near = [F.expr(f"weak.{name} = other.{name}") for name in ("key", "scope", "cell", "is_secret")]
     near.append(F.expr(f"other.from <= end + {reach} AND start <= other.to + {reach}"))
-    linked = weak.join(complements.alias("other"), near, "semi").drop("cell").distinct()
+    # Both sides grow with the corpus, so neither is broadcast.
+    linked = weak.join(complements.hint("merge").alias("other"), near, "semi")
+    linked = linked.drop("cell").distinct()
     return parts.where("NOT is_weak").unionByName(linked).select("key", "kind", "start", "end")
 
 
@@ -169,7 +159,9 @@ def _locate(documents: DataFrame) -> DataFrame:
 
 
 def _matches(part: Part, group: int = 0) -> Column:
-    return F.regexp_extract_all("text", F.lit(part.pattern), group)
+    has_sign = reduce(or_, (F.col("text").contains(sign) for sign in part.signs))
+    matches = F.regexp_extract_all("text", F.lit(part.pattern), group)
+    return F.when(has_sign, matches).otherwise(F.array())
 
 
 def _steps(part: Part) -> Column:
