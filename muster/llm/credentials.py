@@ -62,6 +62,7 @@ PARTS = (
     Part("hex", "secret", False, ("",), "[0-9a-f]{24,}"),
     Part("account", "identifier", True, _GIVES, _ACCOUNT, group=1),
     Part("passcode", "secret", True, _GIVES, _PASSCODE, group=1, min_length=4),
+    Part("url_password", "secret", True, ("://",), r"://[^\s/:@]*:([^\s/@]+)(?=@)", group=1),
     Part("opaque", "secret", True, (*_GIVES, "AKIA"), _OPAQUE),
     Part("url", "endpoint", True, ("://",), _URL),
     Part("host", "endpoint", True, _GIVES, _HOST, group=1),

@@ -54,6 +54,9 @@ def test_weak_parts_need_a_complement_nearby(spark):
         "Host=db.example.org:5432;UID=ann;Pwd=hu!r2": [
             ("host", "db.example.org:5432"), ("account", "ann"), ("passcode", "hu!r2"),
         ],
+        "redis://ann:pw@example.org/0": [
+            ("url", "redis://ann:pw@example.org/0"), ("url_password", "pw"),
+        ],
         f"see https://api.example.org/v1. Key {HEX}": [
             ("url", "https://api.example.org/v1"), ("hex", HEX),
         ],
