@@ -1,16 +1,27 @@
 """The tables of a corpus folder, and helpers for frames of documents."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from muster.sources.tables import Source
 
-DOCUMENTS = Source(
+
+class CorpusTable(Source):
+    """A table that other tools wrote. It may have further columns, and other types that convert."""
+
+    def read_raw(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        stored = spark.read.parquet(self.location(spark, data_dir))
+        known = [field for field in StructType.fromDDL(self.schema) if field.name in stored.columns]
+        return stored.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in known})
+
+
+DOCUMENTS = CorpusTable(
     "documents", "doc_id bigint, text string, lang string, source string, n_chars bigint"
 )
-LABELS = Source("labels", "doc_id bigint, quality int, toxic int")
-BENCHMARK = Source("benchmark", "item_id bigint, text string")
-EMBEDDINGS = Source("embeddings", "vec_id bigint, embedding array<double>")
+LABELS = CorpusTable("labels", "doc_id bigint, toxic int")
+BENCHMARK = CorpusTable("benchmark", "item_id string, text string")
+EMBEDDINGS = CorpusTable("embeddings", "vec_id bigint, embedding array<double>")
 
 
 def whole_text() -> Column:

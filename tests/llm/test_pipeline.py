@@ -45,7 +45,7 @@ def corpus(spark, tmp_path_factory):
     marks = [(number, int(number >= 200)) for number in TEXTS if number and number < 300]
     DOCUMENTS.write(documents(spark, [*TEXTS.values()] * 2, [*TEXTS] * 2), folder)
     LABELS.write(frame(spark, marks, "doc_id bigint, toxic int"), folder)
-    BENCHMARK.write(frame(spark, [(1, PASSAGE)], BENCHMARK.schema), folder)
+    BENCHMARK.write(frame(spark, [("q1", PASSAGE)], BENCHMARK.schema), folder)
     return folder
 
 
