@@ -33,6 +33,8 @@ _SEED = 42
 # Pairs compared in one step: few enough for the processor's cache.
 _PAIRS_PER_STEP = 1 << 17
 _MAX_SHARED_BLOCKS = 3
+# Orders the texts of one id by length, and those of one length by their hash.
+_PRECEDENCE = "shiftleft(nvl(octet_length(text), -1L), 32) + hash(text) AS precedence"
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
@@ -41,7 +43,7 @@ class SimHash:
     """Finds groups of documents that are linked by close fingerprints.
 
     Null and wordless texts have fingerprint zero and are linked like any other. Rows without an id
-    are left out. Rows that share an id are one document, with the least of their fingerprints.
+    are in no group. Rows that share an id are one document, and the longest text stands for it.
     Texts of any length count whole, other columns play no part, and an empty table has no groups.
 
     Attributes:
@@ -61,9 +63,10 @@ class SimHash:
         """Per ``doc_id``, its ``fingerprint`` and ``component_id``, the least id it can reach."""
         fingerprint = map_texts(documents.sparkSession, self.fingerprints, "bigint")
         prints = documents.where("doc_id IS NOT NULL").select(
-            F.col("doc_id").cast("bigint"), fingerprint.alias("fingerprint")
+            F.col("doc_id").cast("bigint"), F.expr(_PRECEDENCE), fingerprint.alias("fingerprint")
         )
-        prints = materialize(summarize(prints, ["doc_id"], fingerprint="min(fingerprint)"))
+        prints = summarize(prints, ["doc_id"], fingerprint="max_by(fingerprint, precedence)")
+        prints = materialize(prints)
         distinct = materialize(summarize(prints, ["fingerprint"], node="min(doc_id)"))
         links = self.tile_pairs(distinct).mapInArrow(self._link_tiles, "a bigint, b bigint")
         labelled = lookup(distinct, connected_components(links), ["node"])
@@ -73,11 +76,12 @@ class SimHash:
         )
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
-        """One row of each group, with all its columns: the least id's, first by text."""
+        """One row of each group, the least id's, and all rows without an id. All columns stay."""
         kept = self.components(documents).where("doc_id = component_id").select("doc_id")
-        rows = documents.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
-        once = top_per_group(rows, ["doc_id"], ["row.text"], places=1)
-        return once.join(kept.hint("merge"), "doc_id", "semi").select("row.*")
+        rows = documents.selectExpr("bigint(doc_id) AS doc_id", _PRECEDENCE, "struct(*) AS row")
+        once = top_per_group(rows, ["doc_id"], [F.desc("precedence")], places=1)
+        chosen = once.join(kept.hint("merge"), "doc_id", "semi").select("row.*")
+        return chosen.union(documents.where("doc_id IS NULL"))
 
     def fingerprints(self, texts: pa.Array) -> pa.Array:
         """Per text, the bits that are set in the XXH64 of over half of its shingles."""

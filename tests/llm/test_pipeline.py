@@ -36,6 +36,7 @@ KEPT = {
     301: FIRST,
     303: f"{SECOND} {GAP_MARK} {REDACTION_MARK}",
     305: None,
+    None: THIRD,
 }
 
 
@@ -43,7 +44,7 @@ KEPT = {
 def corpus(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("corpus"))
     marks = [(number, int(number >= 200)) for number in TEXTS if number and number < 300]
-    DOCUMENTS.write(documents(spark, [*TEXTS.values()] * 2, [*TEXTS] * 2), folder)
+    DOCUMENTS.write(documents(spark, [*TEXTS.values(), *CLEAN], [*TEXTS, *range(120)]), folder)
     LABELS.write(frame(spark, marks, "doc_id bigint, toxic int"), folder)
     BENCHMARK.write(frame(spark, [("q1", PASSAGE)], BENCHMARK.schema), folder)
     return folder
@@ -58,7 +59,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
         kept = {row.doc_id for row in rows.select("doc_id").collect()}
         gone.append(present - kept)
         present = kept
-    assert gone == [{*range(200, 240), 300}, {302, 306, None}, {304}, set()]
+    assert gone == [{*range(200, 240), 300}, {302, 306}, {304}, set()]
     assert tuples(rows.select("doc_id", "text")) == list(KEPT.items())
 
 
@@ -66,7 +67,8 @@ def test_the_sequences_hold_exactly_the_cleaned_texts(spark, corpus):
     pieces = []
     for row in corpus_pipeline.run(spark, corpus).collect():
         pieces += zip(row.doc_ids, row.starts, np.split(row.input_ids, np.cumsum(row.lengths)))
-    found = np.concatenate([ids for *_, ids in sorted(pieces, key=lambda piece: piece[:2])])
+    pieces.sort(key=lambda piece: (list(KEPT).index(piece[0]), piece[1]))
+    found = np.concatenate([ids for *_, ids in pieces])
     encode = library(PACKING_TOKENIZER)
     assert found.tolist() == [token for text in KEPT.values() for token in [*encode(text or ""), 2]]
 

@@ -77,10 +77,11 @@ def test_a_crowd_of_near_copies_gives_a_tree_and_not_its_pairs():
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(random.Random(3), 300)
-    texts = [text, text, text.upper(), None, " ", "other words", "no id", *[text] * 3000]
-    rows = with_clashes(documents(spark, texts, [5, 5, 7, 9, 8, 1, None, *range(10, 3010)]))
+    texts = [text, None, text, text.upper(), None, " ", "others", "no id", *[text] * 3000]
+    rows = with_clashes(documents(spark, texts, [5, 5, 5, 7, 9, 8, 1, None, *range(10, 3010)]))
     kept = SimHash().deduplicate(rows.withColumnRenamed("lang", "fingerprint"))
-    assert tuples(kept.select("doc_id", "text")) == [(1, "other words"), (5, text), (8, " ")]
+    expected = [(1, "others"), (5, text), (8, " "), (None, "no id")]
+    assert tuples(kept.select("doc_id", "text")) == expected
     assert_clashes_survive(kept)
     assert SimHash().deduplicate(rows.limit(0)).isEmpty()
 
