@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, the least id's, of each group of near duplicates.
 
-    Null and blank texts are one group. Rows without an id go.
+    Null and blank texts are one group. Rows without an id all stay.
     """
     return SimHash(shingle_words=4, radius=4).deduplicate(docs)
 
