@@ -20,7 +20,7 @@ from muster.plans.fact.home_sites import find_home_sites
 from muster.plans.fact.stored import StoredFact
 from muster.settings import HOME_SITE_WEEKS, RUN_DATE
 from muster.sources.csv_files import export_csv, read_export
-from muster.sources.scratch import materialize, new_folder, temporary_folder
+from muster.sources.scratch import materialize, new_folder
 from muster.sources.store import StoredTable, no_rows, publish
 from muster.sources.tables import ACCOUNTS
 
@@ -34,16 +34,15 @@ def store_fact(
 ) -> StoredFact:
     """Rebuild the fact and store it in place of the previous one.
 
-    The reports are parsed once, into slim rows. Home sites come from those, and texts join last.
+    The reports are parsed once: home sites come from the latest months of the rows just written.
     The next refresh goes on from ``until``, by default the end of the sources' arrivals.
     """
     fact = StoredFact(sources.reports.sparkSession, output_dir)
     batch = fact.next_batch(until or sources.end_of_arrivals())
-    with temporary_folder(fact.spark) as folder:
-        rows = materialize(build_attendance(sources), folder)
-        fact.home_sites(batch).replace(find_home_sites(rows, run_date, home_weeks))
-        whole = with_report_text(rows, sources.reports)
-        fact.rows.replace(whole.withColumn("first_batch", F.lit(batch.number)), batch.label)
+    rows = with_report_text(build_attendance(sources), sources.reports)
+    rows = rows.withColumn("first_batch", F.lit(batch.number))
+    with fact.rows.replacing(rows, batch.label) as written:
+        fact.home_sites(batch).replace(find_home_sites(written, run_date, home_weeks))
     return fact
 
 

@@ -26,7 +26,7 @@ from muster.settings import HOME_SITE_WEEKS
 from muster.sources.scratch import materialize
 from muster.sources.tables import ACCOUNTS, CHANNELS, CORRECTIONS, REPORTS, ROSTER
 
-_DATE_PARTS = "year_num month_num day_num iso_year iso_week month_name day_of_week".split()
+_DAY_PARTS = "day_num iso_year iso_week month_name day_of_week".split()
 # With a few dozen months, this gives every task a few lanes to write.
 _TASKS_PER_LANE = 8
 
@@ -109,7 +109,7 @@ def accept_claims(claims: DataFrame, members: DataFrame, corrections: DataFrame)
     return (
         rows.withColumn("lead_flag", F.expr("lead_flag OR array_contains(led_on, bd_date) IS TRUE"))
         .drop("led_on")
-        .select("*", is_standard().alias("standard_flag"), *date_parts(*_DATE_PARTS))
+        .select("*", is_standard().alias("standard_flag"), *date_parts(*MONTH, *_DAY_PARTS))
     )
 
 
@@ -150,6 +150,8 @@ def with_report_text(fact: DataFrame, reports: DataFrame) -> DataFrame:
         .withColumn("report_text", F.nth_value("report_text", 1).over(text_first))
         .where("member_id IS NOT NULL")
         .drop("lane")
+        # Worked out again here, these need not travel with the rows.
+        .withColumns(dict(zip(_DAY_PARTS, date_parts(*_DAY_PARTS))))
     )
 
 

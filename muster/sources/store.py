@@ -27,8 +27,9 @@ _MAX_CHANGED_SHARE = 0.25
 _FOLDER_NAME = re.compile(
     r"(?P<number>\d{8})-(?P<kind>full|changes|since(?P<first>\d{8}))(?:-(?P<label>.+))?"
 )
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _OPTIONS = {
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    _MARK_COMPLETE: True,
     # Room for long repeated values: a report's text is then stored once, not once per attendee.
     "parquet.dictionary.page.size": 32 << 20,
 }
@@ -119,6 +120,14 @@ class StoredTable:
             writer = self._typed(rows).write.partitionBy(*self.partition_by)
             self._save(writer, "full", label)
 
+    @contextmanager
+    def replacing(self, rows: DataFrame, label: str | None = None) -> Iterator[DataFrame]:
+        """Write ``rows`` and let the block read them. They become the table if it succeeds."""
+        with new_version(self.spark, self.location, label) as folder:
+            writer = self._typed(rows).write.partitionBy(*self.partition_by)
+            writer.options(**_OPTIONS).option(_MARK_COMPLETE, False).parquet(folder)
+            yield self._scan(folder)
+
     def merge(
         self, upserts: DataFrame, deletes: DataFrame | None = None, label: str | None = None
     ) -> None:

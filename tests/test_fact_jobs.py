@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from muster import queries
+from muster.jobs.fact import store_fact
 from muster.jobs.refresh import refresh_fact
 from muster.plans.fact.attendance import FactSources, build_fact
 from muster.plans.fact.stored import Batch, StoredFact
@@ -145,3 +146,10 @@ def test_every_batch_leaves_what_a_rebuild_would(spark, messy_dir, out):
         )
         rebuilt = build_fact(arrived, until.date())
         assert tuples(table.read().select(rebuilt.columns)) == tuples(rebuilt)
+
+
+def test_a_rebuild_that_stops_before_its_home_sites_shows_nothing(spark, club, empty_dir, out):
+    store_fact(FactSources.read(spark, club), out, RUN_DATE)
+    with stopping_at_write(1), pytest.raises(Stop):
+        store_fact(FactSources.read(spark, empty_dir), out, RUN_DATE)
+    assert essentials(StoredFact(spark, out).read()) == FACT

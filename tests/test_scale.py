@@ -116,13 +116,15 @@ def test_the_stored_fact_is_pruned_by_year_and_column(spark, messy_dir, out):
     assert "report_text" not in scan
 
 
-@pytest.mark.parametrize(("name", "text_scans"), [("attendance_fact", 2), ("lapsed_members", 1)])
-def test_reports_are_parsed_once(spark, messy_dir, name, text_scans):
+@pytest.mark.parametrize(
+    ("name", "text_scans", "labels"), [("attendance_fact", 2, 4), ("lapsed_members", 1, 2)]
+)
+def test_reports_are_parsed_once(spark, messy_dir, name, text_scans, labels):
     with recording_plans() as plans, overriding(spark, NO_BROADCAST):
         plans.append(plan_of(getattr(queries, name)(spark, messy_dir)))
-    texts = [sum("backblast:string" in s for s in scans(plan, "backblasts")) for plan in plans]
-    assert sum(texts) == text_scans
-    assert [count for count, plan in zip(texts, plans) if "regexp_extract" in plan] == [1]
+    whole = "\n".join(plans)
+    assert sum("backblast:string" in scan for scan in scans(whole, "backblasts")) == text_scans
+    assert whole.count("regexp_extract(") == labels
 
 
 def test_a_refresh_reads_only_the_months_it_needs(spark, messy_dir, out):
