@@ -51,7 +51,7 @@ def compose_digests(members: DataFrame, site_leaders: DataFrame) -> DataFrame:
         _section(_IDLE_HEADING, "idle"),
     )
     return (
-        lookup(lists, names, _LEADER)
+        lists.join(names, _LEADER, "left")
         .withColumnRenamed("leader_id", "recipient_id")
         .select("region", "recipient_id", "leader_name", "lapsed", "idle", message.alias("message"))
     )

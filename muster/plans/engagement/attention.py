@@ -127,7 +127,7 @@ def leader_coverage(
     )
     caretakers = list_caretakers(SITE_LEADERS.read(spark, data_dir))
     return (
-        lookup(needs, summarize(caretakers, site, leaders="count(*)"), site)
+        needs.join(summarize(caretakers, site, leaders="count(*)"), site, "left")
         .fillna({"leaders": 0})
         .withColumn("unreached", F.expr("if(leaders = 0, lapsed + idle, 0)"))
     )

@@ -36,7 +36,7 @@ def fill_from_roster(roster: DataFrame, reports: DataFrame, channels: DataFrame)
     posts = summarize(unreported, POST, lead_flag=LED)
     # Counting lead_flag keeps both uses of the posts alike, so Spark computes them only once.
     turnout = summarize(posts, SITE_DAY, pax_count="int(count(lead_flag))")
-    return with_site_name(lookup(posts, turnout, SITE_DAY), channels).select(
+    return lookup(posts, with_site_name(turnout, channels), SITE_DAY).select(
         "region",
         F.concat_ws(":", "site_id", "bd_date").alias("workout_id"),
         "member_id", "site_id", "site", "bd_date", "pax_count", "lead_flag",
