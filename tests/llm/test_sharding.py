@@ -10,6 +10,7 @@ import pytest
 from muster.llm import queries
 from muster.llm.corpus import DOCUMENTS
 from muster.llm.sharding import balance, place, read_slot_map, weigh, write_shards
+from muster.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
 from tests.support import tuples
 
@@ -31,7 +32,8 @@ def records(spark):
     texts = [prose(chance, chance.randint(5, 80)) for _ in range(3700)]
     texts += [*ODD_TEXTS, *texts[:300], *[prose(chance, 40)] * 2000]
     ids = [None, 1, 1, *range(3, len(texts))]
-    return weigh(with_clashes(documents(spark, texts, ids), "size", "shard", "position"))
+    stored = materialize(documents(spark, texts, ids))
+    return weigh(with_clashes(stored, "size", "shard", "position"))
 
 
 def test_shards_are_even_despite_a_crowd_of_copies(spark, records, out, tmp_path):
