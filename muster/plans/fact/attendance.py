@@ -61,7 +61,9 @@ class FactSources:
 
 def claim_from_text(reports: DataFrame, channels: DataFrame) -> DataFrame:
     """Attendance as the reports' tags claim it, before ids and dates are checked."""
-    return explode_tags(with_site_id(with_parsed_text(reports), channels)).selectExpr(
+    # The channels grow with the data, so they are never broadcast. Only parsed lines are shuffled.
+    located = with_site_id(with_parsed_text(reports), channels.hint("merge"))
+    return explode_tags(located).selectExpr(
         "string(backblast_id) AS workout_id",
         "'text' AS source",
         "member_id", "region", "site", "site_id", "bd_date", "pax_count", "fng_count",
