@@ -61,9 +61,14 @@ SPELLINGS = {
 
 _BROADCAST_ROWS = 200_000
 _VARIANT = "|".join(variant.replace(" ", r"\W+") for variant in SPELLINGS)
-_COPYRIGHT_LINE = (
-    r"(?m)^[^\pL\pN\n]*(?:copyright:? *(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\) *\d{4}).*"
-    r"(?:\n[^\pL\pN\n]*all rights reserved[^\pL\pN\n]*$)?"
+# How notices and short licences begin. A copyright statement ends there, or else with its line.
+_TERMS_BEGIN = (
+    r"\b(?:(?:this \w+ is )?(?:not )?(?:licen[sc]ed|released|distributed|published|available) under"
+    r"|spdx-license-identifier|permission (?:is hereby|to use)|redistribution and use)\b"
+)
+_COPYRIGHT = (
+    r"(?m)^[^\pL\pN\n]*(?:copyright:? *(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\) *\d{4}).*?"
+    rf"(?:({_TERMS_BEGIN})|$(?:\n[^\pL\pN\n]*all rights reserved[^\pL\pN\n]*$)?)"
 )
 _MARKS_TO_SPACES = re.sub(rb"[^0-9a-z\n\x80-\xFF]", b" ", bytes(range(256)))
 _DIGESTS = "digest string, parts array<string>"
@@ -73,7 +78,7 @@ _DIGESTS_TYPE = pa.struct({"digest": pa.string(), "parts": pa.list_(pa.string())
 def canonical_digests(texts: pa.Array) -> pa.Array:
     """Per text, its canonical ``digest``, and those of its lines and paragraphs as ``parts``."""
     lowered = pc.utf8_lower(texts)
-    lowered = pc.replace_substring_regex(lowered, _COPYRIGHT_LINE, "")
+    lowered = pc.replace_substring_regex(lowered, _COPYRIGHT, r"\1")
     has_variant = np.asarray(pc.match_substring_regex(lowered, _VARIANT))
     respelt = [_respell(text) for text in lowered.filter(has_variant).to_pylist()]
     lowered = pc.replace_with_mask(lowered, has_variant, pa.array(respelt, lowered.type))

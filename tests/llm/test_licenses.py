@@ -42,6 +42,15 @@ def test_other_words_change_the_digest():
     assert digest("the copyright\n * owner") == digest("The Copyright Holder")
 
 
+def test_terms_on_a_copyright_line_count():
+    holder, notice = "// Copyright (c) 2020 Ann Ek, Inc.", "Licensed under the MIT License."
+    assert digest(f"{holder} All rights reserved. {notice}") == digest(notice)
+    assert digest(f"{holder} This file is {notice}") == digest(f"This file is {notice}")
+    assert digest(" ".join([holder, *MIT.split()])) == digest(MIT)
+    assert digest(f"{holder} Not {notice}") != digest(notice)
+    assert digest(f"{holder} Permission to use ends in 2021.\n{MIT}") != digest(MIT)
+
+
 def test_no_wording_belongs_to_two_licences():
     names, texts = zip(*known_texts())
     digests = canonical_digests(pa.array(texts)).field("digest").to_pylist()
