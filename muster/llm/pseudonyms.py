@@ -7,7 +7,7 @@ values or a shuffle, and only the key leads back.
 """
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date, timedelta
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
@@ -102,6 +102,15 @@ def _email(written: str, cipher: Feistel) -> str:
     return f"{_refill('[0-9A-Za-z]', name, cased)}@{domain}"
 
 
+def _other_day(day: date, cipher: Feistel) -> date:
+    """Days after the 12th are permuted among themselves, as they show which field is the month."""
+    other, size = day, (_LAST_DATE - _FIRST_DATE).days + 1
+    while True:
+        other = _FIRST_DATE + timedelta(cipher.number((other - _FIRST_DATE).days, size, "date"))
+        if (other.day > len(_MONTHS)) == (day.day > len(_MONTHS)):
+            return other
+
+
 def _date(order: str, layout: str) -> Callable[[str, Feistel], str]:
     """For dates with year, month and day in ``order``. Written by ``layout``, padded or not."""
 
@@ -111,13 +120,19 @@ def _date(order: str, layout: str) -> Callable[[str, Feistel], str]:
         day = date(*(numbers[order.index(field)] for field in "ymd"))
         if not _FIRST_DATE <= day <= _LAST_DATE:
             raise ValueError("no date of a living person")
-        days = cipher.number((day - _FIRST_DATE).days, (_LAST_DATE - _FIRST_DATE).days + 1, "date")
-        day = _FIRST_DATE + timedelta(days)
+        day = _other_day(day, cipher)
         return layout.format(y=day.year, m=day.month, d=day.day, name=_MONTHS[day.month - 1])
 
     return replace
 
 
+def _slashed_date(written: str, cipher: Feistel) -> str:
+    """The month comes first, unless the first number is too high for one."""
+    if int(written.split("/")[0]) > len(_MONTHS):
+        return _date("dmy", "{d:02d}/{m:02d}/{y}")(written, cipher)
+    return _date("mdy", "{m:02d}/{d:02d}/{y}")(written, cipher)
+
+
 class Format(NamedTuple):
     """``replace`` gives the pseudonym of a match, or raises ValueError if that is not valid."""
 
@@ -139,7 +154,7 @@ FORMATS = (
     Format("phone", r"\+1(?:[ .-]?\d){10}|\+[2-9](?:[ .()-]{0,2}\d){7,14}", _phone),
     Format("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     Format("date", r"\d{4}-\d\d-\d\d", _date("ymd", "{y}-{m:02d}-{d:02d}")),
-    Format("date", r"\d\d?/\d\d?/\d{4}", _date("mdy", "{m:02d}/{d:02d}/{y}")),
+    Format("date", r"\d\d?/\d\d?/\d{4}", _slashed_date),
     Format("date", r"\d\d?\.\d\d?\.\d{4}", _date("dmy", "{d:02d}.{m:02d}.{y}")),
     Format("date", rf"{_MONTH} \d\d?, \d{{4}}", _date("mdy", "{name} {d}, {y}")),
     Format("date", rf"\d\d? {_MONTH} \d{{4}}", _date("dmy", "{d} {name} {y}")),
@@ -163,49 +178,94 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
 
     That is a list of ``kind``, ``start`` and exclusive ``end``, in code points of the new text.
     Texts without valid values, null and empty ones too, stay as they are and get an empty list.
-    Long texts are searched whole; of values that overlap the leftmost counts, then the first in
-    `FORMATS`. All rows stay, repeated or without an id, with all columns but an earlier
+    Long texts are searched whole; of valid values that overlap the leftmost counts, then the first
+    in `FORMATS`. All rows stay, repeated or without an id, with all columns but an earlier
     ``pseudonyms``; an empty table stays empty.
     """
-    return _exchange(documents, Feistel(key))
+    cipher = _cipher(key, shift=1)
+
+    def hide(texts: pa.Array) -> pa.Array:
+        results = [(None, [])] * len(texts)
+        for row in np.flatnonzero(pc.match_substring_regex(texts, _HINT)).tolist():
+            text, spans = exchange_values(texts[row].as_py(), cipher)
+            results[row] = (text if spans else None, spans)
+        return pa.array(results, _RESULT_TYPE)
+
+    name = spare_name(documents, "_exchanged")
+    rows = documents.withColumn(name, map_texts(documents.sparkSession, hide, _RESULT))
+    edited = with_edited_text(rows, F.col(name)["text"])
+    return edited.withColumn("pseudonyms", F.col(name)["pseudonyms"]).drop(name)
 
 
 def restore(documents: DataFrame, key: bytes) -> DataFrame:
-    """Undo `pseudonymize`. Dates come back with the usual zeros for their format."""
-    return _exchange(documents, Feistel(key, shift=-1)).drop("pseudonyms")
+    """Undo `pseudonymize`. Dates come back with the usual zeros for their format.
+
+    This goes by the spans in ``pseudonyms``, null meaning none. A new search could go wrong, as
+    part of a pseudonym may by chance form a valid value with the digits beside it.
+    """
+    cipher = _cipher(key, shift=-1)
+
+    def reveal(text: str, spans: list[dict]) -> str:
+        matches = (_VALUE.fullmatch(text[span["start"] : span["end"]]) for span in spans)
+        changes = (_change(match, cipher, span["start"]) for match, span in zip(matches, spans))
+        return _apply(text, changes)[0]
+
+    def reveal_all(texts: pa.Array, pseudonyms: pa.Array) -> pa.Array:
+        rows = zip(texts, pseudonyms.to_pylist())
+        revealed = [reveal(text.as_py(), spans) if spans else None for text, spans in rows]
+        return pa.array(revealed, pa.string())
+
+    revealed = map_texts(documents.sparkSession, reveal_all, "string", F.col("pseudonyms"))
+    return with_edited_text(documents, revealed).drop("pseudonyms")
 
 
 def exchange_values(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]]:
     """One text with its valid values exchanged, and the kinds and spans of the new ones."""
-    spans, growth = [], 0
+    return _apply(text, _changes(text, cipher))
 
-    def exchange(match: re.Match) -> str:
-        nonlocal growth
-        found = FORMATS[match.lastindex - 1]
-        try:
-            other = found.replace(match[0], cipher)
-        except ValueError:
-            return match[0]
-        start = match.start() + growth
-        spans.append((found.kind, start, start + len(other)))
-        growth += len(other) - len(match[0])
-        return other
 
-    return _VALUE.sub(exchange, text), spans
+class _Change(NamedTuple):
+    kind: str
+    start: int
+    end: int
+    other: str
 
 
-def _exchange(documents: DataFrame, cipher: Feistel) -> DataFrame:
-    if len(cipher.key) < 16:
+def _cipher(key: bytes, shift: int) -> Feistel:
+    if len(key) < 16:
         raise ValueError("The key must have at least 16 bytes.")
+    return Feistel(key, shift)
 
-    def exchange(texts: pa.Array) -> pa.Array:
-        results = [(None, [])] * len(texts)
-        for row in np.flatnonzero(pc.match_substring_regex(texts, _HINT)).tolist():
-            text, spans = exchange_values(texts[row].as_py(), cipher)
-            results[row] = (text if spans else None, spans)
-        return pa.array(results, _RESULT_TYPE)
 
-    name = spare_name(documents, "_exchanged")
-    rows = documents.withColumn(name, map_texts(documents.sparkSession, exchange, _RESULT))
-    edited = with_edited_text(rows, F.col(name)["text"])
-    return edited.withColumn("pseudonyms", F.col(name)["pseudonyms"]).drop(name)
+def _change(match: re.Match, cipher: Feistel, start: int) -> _Change:
+    found = FORMATS[match.lastindex - 1]
+    return _Change(found.kind, start, start + len(match[0]), found.replace(match[0], cipher))
+
+
+def _changes(text: str, cipher: Feistel) -> Iterator[_Change]:
+    """A change for each valid value, from left to right.
+
+    A match may be invalid only because it took in a number beside the value. So it is tried again
+    without its last groups, and then the search goes on within it.
+    """
+    resume = 0
+    while match := _VALUE.search(text, resume):
+        start, resume = match.start(), match.start() + 1
+        while match:
+            try:
+                change = _change(match, cipher, start)
+            except ValueError:
+                gap = text.rfind(" ", *match.span())
+                match = _VALUE.match(text, start, gap) if gap > start else None
+            else:
+                yield change
+                match, resume = None, change.end
+
+
+def _apply(text: str, changes: Iterable[_Change]) -> tuple[str, list[tuple[str, int, int]]]:
+    pieces, spans, done, growth = [], [], 0, 0
+    for kind, start, end, other in changes:
+        pieces += [text[done:start], other]
+        spans.append((kind, start + growth, start + growth + len(other)))
+        done, growth = end, growth + len(other) - (end - start)
+    return "".join([*pieces, text[done:]]), spans

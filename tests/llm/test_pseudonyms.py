@@ -1,5 +1,6 @@
 """Pseudonyms by exact round trips. All numbers and addresses are made up or public examples."""
 
+import random
 import re
 
 import pytest
@@ -27,6 +28,8 @@ VALUES = {
     "192.0.2.44": "ip_address",
     "1984-02-29": "date",
     "02/29/1984": "date",
+    "29/02/1984": "date",
+    "03/04/1984": "date",
     "29.02.1984": "date",
 }
 
@@ -65,6 +68,7 @@ def test_equal_values_stay_linked_however_they_are_written():
     assert exchanged("ANN@EXAMPLE.ORG").lower() == exchanged("ann@example.org")
     year, _, day = exchanged("1984-02-29").split("-")
     assert re.fullmatch(f"[A-Z][a-z]+ {int(day)}, {year}", exchanged("February 29, 1984"))
+    assert exchanged("29/02/1984").split("/")[::-1] == exchanged("1984-02-29").split("-")
     assert exchanged("1984-02-29T06:00") == exchanged("1984-02-29") + "T06:00"
     assert exchanged("1984-02-29") != exchanged("1984-02-29", KEY + b"!")
 
@@ -75,6 +79,27 @@ def test_values_that_fail_validation_stay():
     assert exchange_values(text, Feistel(KEY)) == (text, [])
 
 
+@pytest.mark.parametrize(
+    ("around", "value"),
+    [
+        ("order 2020 {}", "4111 1111 1111 1111"),
+        ("{} 100 EUR", "ES91 2100 0418 4502 0005 1332"),
+        ("{} 2020 2021 12", "BE68 5390 0754 7034"),
+    ],
+)
+def test_numbers_beside_a_value_do_not_hide_it(around, value):
+    assert exchanged(around.format(value)) == around.format(exchanged(value))
+    assert exchanged(value) != value
+
+
+def test_crowded_values_come_back_exactly(spark):
+    chance = random.Random(1)
+    words = [*VALUES, "4111 1111 1111 1111", "BE68 5390 0754 7034", "May 1, 2001", "2020", "7"]
+    texts = [" ".join(chance.choices(words, k=20)) for _ in range(300)]
+    hidden = pseudonymize(documents(spark, texts), KEY)
+    assert by_id(restore(hidden, KEY), "text") == texts
+
+
 def test_odd_rows_come_back_exactly(spark):
     everything = " and ".join([*VALUES, "May 1, 2001", "30 September 1999", "éva@example.org"])
     texts = [*ODD_TEXTS, "1 2 " * 100_000 + everything, everything, everything, everything]
