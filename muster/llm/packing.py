@@ -2,7 +2,7 @@
 
 A document is cut only where it exceeds a sequence. The pieces are dealt at random into groups of a
 fixed size, however large the corpus, and each group is packed by itself. All choices follow from
-the ids and a seed, so a task that is run again packs alike.
+the rows and a seed, so a task that is run again packs alike.
 """
 
 import math
@@ -19,10 +19,15 @@ from muster.llm.batches import map_texts
 from muster.llm.corpus import spare_name
 from muster.llm.encoders import TOKEN, Encoder
 from muster.llm.words import offsets_of, pack, unpack
+from muster.operators.grouping import summarize
+from muster.operators.joins import lookup
+from muster.operators.partitioning import shuffled_unless_small
 from muster.shipping import ship_library
+from muster.sources.scratch import materialize
 
 # What a row costs beside its text, so that a group of empty documents is bounded too.
 _ROW_BYTES = 64
+_COPIES_PER_RUN = 4096
 _SEQUENCES = (
     "sequence_id bigint, n_tokens bigint, input_ids array<int>,"
     " doc_ids array<bigint>, starts array<bigint>, lengths array<bigint>"
@@ -52,13 +57,35 @@ def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[in
     return bins, offsets
 
 
+def _salted(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and a ``salt`` that tells apart the rows of one id, null included.
+
+    Equal rows differ only in their order, which a task that is run again need not repeat. So they
+    are counted, and made anew with numbers. Rows with an id of their own need no salt.
+    """
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text", "xxhash64(doc_id) AS id_hash")
+    shared = summarize(texts, ["id_hash"], rows="count(*)").where("rows > 1").select("id_hash")
+    shared = shuffled_unless_small(materialize(shared))
+    alone, sharing = (lookup(texts, shared, ["id_hash"], how) for how in ("anti", "semi"))
+    runs = summarize(sharing, ["doc_id", "text"], last="count(*) - 1").withColumn(
+        "first", F.expr(f"explode(sequence(0L, last, {_COPIES_PER_RUN}))")
+    )
+    # A row is small for the copies it stands for, so rows are dealt out by number, not by size.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = runs.repartition(tasks, "doc_id", "text", "first").withColumn(
+        "copy", F.expr(f"explode(sequence(first, least(last, first + {_COPIES_PER_RUN - 1})))")
+    )
+    salted = copies.selectExpr("doc_id", "text", "xxhash64(text, copy) AS salt")
+    return alone.selectExpr("doc_id", "text", "bigint(NULL) AS salt").union(salted)
+
+
 @dataclass(frozen=True)
 class Packer:
     """Cuts documents into pieces and packs those into sequences.
 
     A null or empty text is one piece holding the end token. Repeated rows are packed as often as
-    they occur, and rows without an id like any other. Columns but ``doc_id`` and ``text`` are
-    ignored, and an empty table gives no sequence.
+    they occur, and rows without an id like any other; however many, they crowd no group. Columns
+    but ``doc_id`` and ``text`` are ignored, and an empty table gives no sequence.
 
     Attributes:
         capacity: the most tokens in a sequence.
@@ -89,10 +116,10 @@ class Packer:
         return math.ceil((documents.agg(size).first()[0] or 1) / self.group_bytes)
 
     def cut(self, documents: DataFrame, encoder: Encoder) -> DataFrame:
-        """One row per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``.
+        """One row per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``ids``, ``salt``.
 
         ``ids`` holds little-endian unsigned 32-bit numbers, and ``start`` of the document's
-        ``doc_tokens`` ids come before them.
+        ``doc_tokens`` ids come before them. ``salt`` tells apart documents that share an id.
         """
         shared = documents.sparkSession.sparkContext.broadcast(encoder)
         encoded = map_texts(
@@ -101,25 +128,30 @@ class Packer:
             "doc_tokens bigint, pieces array<binary>",
         )
         return (
-            documents.select(F.col("doc_id").cast("bigint"), encoded.alias("encoded"))
-            .selectExpr("doc_id", "encoded.doc_tokens", "posexplode(encoded.pieces) AS (nth, ids)")
+            _salted(documents)
+            .select("doc_id", "salt", encoded.alias("encoded"))
+            .selectExpr(
+                "doc_id", "salt", "encoded.doc_tokens", "posexplode(encoded.pieces) AS (nth, ids)"
+            )
             .selectExpr(
                 "doc_id",
                 f"nth * {self.capacity}L AS start",
                 f"length(ids) DIV {TOKEN.itemsize} AS length",
                 "doc_tokens",
                 "ids",
+                "salt",
             )
         )
 
     def place(self, pieces: DataFrame, groups: int) -> DataFrame:
         """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``start`` and ``length``.
 
-        Pieces of equal length are placed in order of ``doc_id`` and ``start``.
+        Pieces of equal length are placed in order of ``doc_id`` and ``start``. A ``salt`` from
+        `cut` is used up; keep it for this step if ids may be missing or repeated.
         """
         pieces = pieces.drop("sequence_id", "offset")
         schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-        return self._per_group(pieces, groups, lambda placed: placed, schema)
+        return self._per_group(pieces, groups, lambda placed: placed, schema).drop("salt")
 
     def _encode(self, texts: pa.Array, encoder: Encoder) -> pa.Array:
         pre_tokens = encoder.pre_tokens(texts)
@@ -146,16 +178,17 @@ class Packer:
     ) -> DataFrame:
         ship_library(pieces.sparkSession)
         name = spare_name(pieces, "_group")
+        identity = [column for column in ("doc_id", "start", "salt") if column in pieces.columns]
 
         def pack_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-            order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
+            order = [("length", "descending"), *((column, "ascending") for column in identity)]
             group = group.drop_columns(name).sort_by(order)
             bins, offsets = first_fit(group["length"].to_numpy().tolist(), self.capacity)
             group = group.append_column("sequence_id", [np.array(bins) * groups + key[0].as_py()])
             return finish(group.append_column("offset", [offsets]))
 
         # Each full piece of a long document draws its own group, so no text can overfill one.
-        lot = F.pmod(F.xxhash64(F.lit(self.seed), "doc_id", "start", "length"), F.lit(groups))
+        lot = F.pmod(F.xxhash64(F.lit(self.seed), *identity, "length"), F.lit(groups))
         return pieces.withColumn(name, lot).groupBy(name).applyInArrow(pack_group, schema)
 
     def _assemble(self, placed: pa.Table) -> pa.Table:

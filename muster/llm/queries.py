@@ -133,7 +133,7 @@ def packed_pieces(
     """Where each piece of each document lies in the packed sequences, with its ids' checksum."""
     documents, packer = DOCUMENTS.read(spark, data_dir), Packer()
     pieces = packer.cut(documents, load_encoder(tokenizer)).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "salt"
     )
     return packer.place(pieces, packer.count_groups(documents))
 

@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -62,6 +62,16 @@ def test_sequences_give_every_document_back(spark):
     assert packer.sequences(rows.limit(0), load_encoder(FILE)).isEmpty()
 
 
+@pytest.mark.parametrize("crowded_id", [None, 7])
+def test_rows_that_share_an_id_crowd_no_group(spark, crowded_id):
+    texts = ["the same again"] * 9000 + [f"number {n}" for n in range(1000, 2000)] + [None] * 2
+    ids = [crowded_id] * len(texts)
+    rows = with_clashes(documents(spark, [*texts, "alone"], [*ids, 1]), "salt")
+    placed = Packer().place(Packer().cut(rows, load_encoder(FILE)), groups=20).collect()
+    assert Counter(row.doc_id for row in placed) == {crowded_id: len(texts), 1: 1}
+    assert max(Counter(row.sequence_id % 20 for row in placed).values()) < 1.2 * len(texts) / 20
+
+
 def test_the_sample_is_packed_whole_and_tightly(spark, sample_dir):
     texts = tuples(DOCUMENTS.read(spark, sample_dir).select("doc_id", "text"))
     ids = {number: np.array([*library(FILE)(text), 2], "<u4") for number, text in texts}
