@@ -5,8 +5,10 @@ population and notes every vector's cells. Scanning those bounds every score fro
 vectors are then read in order of their best possible score, which is the lower bound of their
 distance, until no unread one can reach the k-th result.
 
-Queries are paged alike, and every page of queries meets every page of vectors in a row of its own.
-Neither side is collected or broadcast, and equal vectors, dealt by id, crowd no task.
+A task takes one block of queries past one lane of pages, both of bounded size, and carries each
+query's k-th score from page to page. So later pages are mostly ruled out by their bounds, and only
+k results per query leave the lane. Neither side is collected or broadcast, and equal vectors, dealt
+by id, crowd no task.
 """
 
 import io
@@ -26,6 +28,9 @@ from muster.sources.scratch import materialize
 # The components in a page, and the bounds that a task holds at a time.
 PAGE_COMPONENTS = 1 << 19
 _BOUNDS_PER_STEP = 1 << 20
+# The most that one task searches: pages of vectors, and numbers in queries and their results.
+LANE_PAGES = 16
+BLOCK_NUMBERS = 1 << 21
 # Bounds are widened by this share of every component, far more than rounding can lose.
 _ROUNDING = 1e-9
 _HITS = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
@@ -55,7 +60,6 @@ class ApproximationFile:
 
     pages: DataFrame
     count: int
-    page_components: int
 
     @classmethod
     def build(
@@ -65,39 +69,55 @@ class ApproximationFile:
         if not 1 <= bits <= 8:
             raise ValueError("bits must be from 1 to 8")
         pages, count = _paged(vectors, page_components, lambda exact: _approximate(exact, bits))
-        return cls(materialize(pages), count, page_components)
-
-    def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
+        return cls(materialize(pages), count)
+
+    def search(
+        self,
+        queries: DataFrame,
+        k: int = 10,
+        lane_pages: int = LANE_PAGES,
+        block_numbers: int = BLOCK_NUMBERS,
+    ) -> DataFrame:
         """Each query's ``k`` highest scores, or all if fewer, among the vectors with another id.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id.
+        ``lane_pages`` and ``block_numbers`` trade a task's memory against the size of the shuffle,
+        and do not change the result.
         """
-        asked, count = _paged(queries, self.page_components // 4, lambda exact: {})
-        asked = asked.toDF("query_page", "asked")
-        asked = asked.withColumn("page", F.expr(f"explode(sequence(0L, {self.count - 1}))"))
-        pages = self.pages.withColumn("query_page", F.expr(f"explode(sequence(0L, {count - 1}))"))
-        both = ["page", "query_page"]
-        limit = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tasks = min(2 * count * self.count, limit)
-        pages, asked = (side.repartition(tasks, *both) for side in (pages, asked))
-        met = pages.join(asked.hint("merge"), both)
-
-        def search_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for page, questions in zip(batch["content"], batch["asked"]):
-                    yield from _search_page(_load(page), _load(questions), k)
-
-        hits = met.mapInArrow(search_pages, "query_id bigint, vec_id bigint, score bigint")
+        if min(k, lane_pages, block_numbers) < 1:
+            raise ValueError("k, lane_pages and block_numbers must be at least 1")
+        asked, blocks = _paged(queries, block_numbers, lambda exact: {}, spare=len(_HITS) * k)
+        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        lanes = min(self.count, math.ceil(max(self.count / lane_pages, tasks / blocks)))
+        pages = self.pages.selectExpr(
+            f"page % {lanes} AS lane", f"explode(sequence(0L, {blocks - 1})) AS block", "content"
+        )
+        asked = asked.selectExpr(
+            f"explode(sequence(0L, {lanes - 1})) AS lane", "page AS block", "content"
+        )
+        # A row is small for the work it stands for, so rows are dealt out by number, not by size.
+        both, tasks = ["lane", "block"], min(2 * lanes * blocks, tasks)
+        pages, asked = (side.repartition(tasks, *both).groupBy(*both) for side in (pages, asked))
+        hits = pages.cogroup(asked).applyInArrow(
+            lambda lane, block: _search_lane(lane, block, k),
+            "query_id bigint, vec_id bigint, score bigint",
+        )
         best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
         return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
 
 
 def _paged(
-    vectors: DataFrame, components: int, describe: Callable[[np.ndarray], dict[str, np.ndarray]]
+    vectors: DataFrame,
+    components: int,
+    describe: Callable[[np.ndarray], dict[str, np.ndarray]],
+    spare: int = 0,
 ) -> tuple[DataFrame, int]:
-    """Deal vectors into pages of ``ids``, ``exact`` vectors and the arrays from ``describe``."""
+    """Deal vectors into pages of ``ids``, ``exact`` vectors and the arrays from ``describe``.
+
+    Towards a page's ``components``, each vector counts as ``spare`` more than it has.
+    """
     ship_library(vectors.sparkSession)
-    size = vectors.selectExpr("count(*) * greatest(1, max(size(vector)))").first()[0]
+    size = vectors.selectExpr(f"count(*) * greatest(1, max(size(vector)) + {spare})").first()[0]
     count = max(1, math.ceil(size / components))
 
     def write_page(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
@@ -130,9 +150,27 @@ def _approximate(exact: np.ndarray, bits: int) -> dict[str, np.ndarray]:
     return {"marks": marks, "cells": cells}
 
 
+def _search_lane(lane: pa.Table, block: pa.Table, k: int) -> pa.Table:
+    """The best ``k`` in all pages of ``lane`` for each query of ``block``. Either may be empty."""
+    if not len(block):
+        return _HITS.empty_table()
+    asked = _load(block["content"][0])
+    best = np.empty((len(_HITS), 0), np.int64)
+    to_beat = np.full(len(asked["ids"]), -np.inf)
+    for content in lane["content"]:
+        nths, ids, scores = np.hstack([best, *_search_page(_load(content), asked, to_beat, k)])
+        order = np.lexsort([ids, -scores, nths])
+        nths, ids, scores = nths[order], ids[order], scores[order]
+        places = np.arange(len(nths)) - nths.searchsorted(nths) + 1
+        to_beat[nths[places == k]] = scores[places == k]
+        best = np.array([nths, ids, scores])[:, places <= k]
+    return pa.table([asked["ids"][best[0]], *best[1:]], schema=_HITS)
+
+
 def _search_page(
-    page: dict[str, np.ndarray], asked: dict[str, np.ndarray], k: int
-) -> Iterator[pa.RecordBatch]:
+    page: dict[str, np.ndarray], asked: dict[str, np.ndarray], to_beat: np.ndarray, k: int
+) -> Iterator[np.ndarray]:
+    """Per query, up to ``k`` hits that may reach ``to_beat``: its index, their ids and scores."""
     width = min(page["exact"].shape[1], asked["exact"].shape[1])
     exact, marks, cells = (page[name][:, :width] for name in ("exact", "marks", "cells"))
     low, high = (np.take_along_axis(side, cells, axis=0) for side in (marks[:-1], marks[1:]))
@@ -140,21 +178,23 @@ def _search_page(
     step = max(1, _BOUNDS_PER_STEP // len(exact))
     for first in range(0, len(asked["ids"]), step):
         queries = asked["exact"][first : first + step, :width].astype(np.int64)
-        bounded = zip(asked["ids"][first:], queries, queries @ centres.T, abs(queries) @ radii.T)
-        hits = []
-        for query_id, query, estimate, error in bounded:
-            others = np.flatnonzero(page["ids"] != query_id)
-            rows = _candidates(others, estimate - error, estimate + error, k)
-            rows, scores = read_until_certain(exact, query, rows, (estimate + error)[rows], k)
-            hits.append([np.full(len(rows), query_id), page["ids"][rows], scores])
-        yield pa.record_batch([np.concatenate(column) for column in zip(*hits)], _HITS)
+        bounded = zip(queries, queries @ centres.T, abs(queries) @ radii.T)
+        for nth, (query, estimate, error) in enumerate(bounded, first):
+            at_most = estimate + error
+            rows = np.flatnonzero(at_most >= to_beat[nth])
+            rows = rows[page["ids"][rows] != asked["ids"][nth]]
+            if len(rows):
+                rows = _candidates(rows, estimate[rows] - error[rows], at_most[rows], k)
+                rows, scores = read_until_certain(exact, query, rows, at_most[rows], k)
+                yield np.array([np.full(len(rows), nth), page["ids"][rows], scores])
 
 
 def _candidates(rows: np.ndarray, at_least: np.ndarray, at_most: np.ndarray, k: int) -> np.ndarray:
-    """The ``rows`` that ``k`` others do not beat for sure, the most promising first."""
+    """The ``rows`` that, by their bounds, ``k`` others do not beat; the most promising first."""
     if len(rows) > k:
-        rows = rows[at_most[rows] >= np.partition(at_least[rows], -k)[-k]]
-    return rows[np.argsort(-at_most[rows])]
+        may_win = at_most >= np.partition(at_least, -k)[-k]
+        rows, at_most = rows[may_win], at_most[may_win]
+    return rows[np.argsort(-at_most)]
 
 
 def read_until_certain(

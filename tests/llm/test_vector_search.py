@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from muster.llm import vector_search
 from muster.llm.vector_search import ApproximationFile, read_until_certain, to_integers
 from tests.llm.support import with_clashes
 from tests.support import frame, tuples
@@ -32,6 +33,31 @@ def test_search_is_exact_across_pages_and_ties(spark, bits, largest):
     assert index.count > 1 and tuples(found) == brute_force(vectors, range(0, 600, 20), 7)
 
 
+@pytest.mark.parametrize(("lane_pages", "k"), [(1, 3), (16, 3), (16, 40)])
+def test_lanes_and_blocks_do_not_change_the_result(spark, lane_pages, k):
+    matrix = np.random.default_rng(k).integers(-3, 4, (400, 4))
+    matrix[::3] = matrix[0]
+    vectors = dict(enumerate(matrix.tolist()))
+    rows = frame(spark, [*vectors.items()], VECTORS)
+    index = ApproximationFile.build(rows, bits=2, page_components=100)
+    found = index.search(rows.where("vec_id % 20 = 0"), k, lane_pages, block_numbers=20 * k)
+    assert index.count == 16 and tuples(found) == brute_force(vectors, range(0, 400, 20), k)
+
+
+def test_earlier_pages_spare_reads_in_later_ones(spark, monkeypatch):
+    def counting(exact, query, rows, at_most, k):
+        offered.append(len(rows))
+        return read_until_certain(exact, query, rows, at_most, k)
+
+    matrix, offered = np.random.default_rng(5).integers(-500, 500, (4000, 8)), []
+    rows = frame(spark, [*enumerate(matrix.tolist())], VECTORS)
+    lane = ApproximationFile.build(rows, page_components=2000).pages.toArrow()
+    block = ApproximationFile.build(rows.where("vec_id < 20")).pages.toArrow()
+    monkeypatch.setattr(vector_search, "read_until_certain", counting)
+    assert len(vector_search._search_lane(lane, block, k=10)) == 20 * 10
+    assert sum(offered) < len(lane) * 20 * 10 / 2
+
+
 def test_reading_stops_once_the_result_is_certain():
     class Counting:
         read = 0
