@@ -28,8 +28,9 @@ REACH = 200
 
 
 class Part(NamedTuple):
-    """A kind of part. Its span is the pattern's ``group``, which must end where the match does.
+    """A kind of part. Its value is the pattern's ``group``, which must end where the match does.
 
+    Its span is that value or, ``with_name``, the whole match. ``min_length`` applies to the value.
     Only a text with one of the ``signs`` can have such a part to report, so no other is searched.
     """
 
@@ -40,6 +41,7 @@ class Part(NamedTuple):
     pattern: str
     group: int = 0
     min_length: int = 1
+    with_name: bool = False
 
 
 def _setting(names: str, value: str) -> str:
@@ -57,7 +59,7 @@ _URL = r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]*[\w/]"""
 # At least 32 characters of base 64, with digits and both cases, and no part of an address.
 _OPAQUE = r"(?<![\w+/:.-])(?=[\w+/-]{32})(?=[\w+/-]*\d)(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])[\w+/-]+=*"
 PARTS = (
-    Part("assign", "secret", False, _GIVES, _ASSIGN, group=2, min_length=6),
+    Part("assign", "secret", False, _GIVES, _ASSIGN, group=2, min_length=6, with_name=True),
     Part("access", "identifier", False, ("AKIA",), "AKIA[A-Z0-9]{16,}"),
     Part("hex", "secret", False, ("",), "[0-9a-f]{24,}"),
     Part("account", "identifier", True, _GIVES, _ACCOUNT, group=1),
@@ -76,19 +78,21 @@ def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
     Positions count code points from 0. Parts are sorted by start, then in the order of `PARTS`.
     Those of one kind are leftmost and never overlap; those of different kinds may. Null and empty
     texts have none, and long ones are searched whole. All rows stay, repeated or without an id,
-    with all columns but an earlier ``secrets``; an empty table stays empty.
+    with all columns but an earlier ``secrets``; an empty table stays empty. An ``assign`` part is
+    the whole assignment, from its keyword to the end of its value.
     """
+    parts = _reported(documents, reach).withColumn("start", F.expr("start - name_length"))
     place = F.array_position(F.lit([part.kind for part in PARTS]), F.col("kind"))
     in_order = F.sort_array(F.collect_list(F.struct("start", place, "kind", "end")))
     listed = F.transform(in_order, lambda p: F.struct(p["kind"], p["start"], p["end"]))
     kind = "array<struct<kind: string, start: bigint, end: bigint>>"
-    found = summarize(_reported(documents, reach), ["key"], secrets=listed.cast(kind))
+    found = summarize(parts, ["key"], secrets=listed.cast(kind))
     joined = _attach(documents.drop("secrets"), found, "secrets")
     return joined.withColumn("secrets", F.coalesce("secrets", F.array().cast(kind)))
 
 
 def redact_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
-    """Put `REDACTION_MARK` in place of the reported parts, one mark for those that overlap.
+    """Put `REDACTION_MARK` in place of the reported parts' values, one mark for those that overlap.
 
     Nothing changes but those texts and their ``n_chars``.
     """
@@ -130,11 +134,12 @@ def _reported(documents: DataFrame, reach: int) -> DataFrame:
     # Both sides grow with the corpus, so neither is broadcast.
     linked = weak.join(complements.hint("merge").alias("other"), near, "semi")
     linked = linked.drop("cell").distinct()
-    return parts.where("NOT is_weak").unionByName(linked).select("key", "kind", "start", "end")
+    reported = parts.where("NOT is_weak").unionByName(linked)
+    return reported.select("key", "kind", "start", "end", "name_length")
 
 
 def _locate(documents: DataFrame) -> DataFrame:
-    """Every part, weak or not, with its document's ``key``, its ``scope`` and its span."""
+    """Every part, weak or not, with its document's ``key``, its ``scope`` and its value's span."""
     texts = documents.select(row_key().alias("key"), whole_text().alias("text"))
     matched = texts.withColumns({part.kind: _matches(part) for part in PARTS})
     has_weak = reduce(or_, (F.array_size(part.kind) > 0 for part in PARTS if part.is_weak))
@@ -152,7 +157,7 @@ def _locate(documents: DataFrame) -> DataFrame:
         placed.withColumn("scope", scope)
         .where(reduce(or_, long_enough))
         .select(
-            *("key", "scope", "kind", "start", "end"),
+            *("key", "scope", "kind", "start", "end", "name_length"),
             F.col("kind").isin([p.kind for p in PARTS if p.role == "secret"]).alias("is_secret"),
             F.col("kind").isin([p.kind for p in PARTS if p.is_weak]).alias("is_weak"),
         )
@@ -166,7 +171,7 @@ def _matches(part: Part, group: int = 0) -> Column:
 
 
 def _steps(part: Part) -> Column:
-    """For each match, the ``length`` of its span and how far it ends beyond the one before.
+    """For each match, the ``length`` of its value and how far it ends beyond the one before.
 
     No built-in gives the positions of all matches. They are the running totals of the lengths of
     the matches and of the gaps that splitting by the same pattern leaves.
@@ -175,11 +180,13 @@ def _steps(part: Part) -> Column:
     zipped = F.arrays_zip(F.col(part.kind).alias("match"), gaps.alias("gap"), spans.alias("span"))
 
     def step(found: Column, nth: Column) -> Column:
+        before_value = F.length(found["match"]) - F.length(found["span"])
         return F.struct(
             F.lit(part.kind).alias("kind"),
             nth.alias("nth"),
             (F.length(found["gap"]) + F.length(found["match"])).alias("advance"),
             F.length(found["span"]).alias("length"),
+            (before_value if part.with_name else F.lit(0)).alias("name_length"),
         )
 
     count = F.array_size(part.kind)

@@ -17,7 +17,7 @@ STRONG = {"assign": (ASSIGN, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": (
 
 def strong_spans(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, shortest) in STRONG.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -40,6 +40,14 @@ def test_strong_parts_agree_with_plain_patterns(spark, sample_dir, tmp_path):
         assert [span for span in listed.split(",") if span.split(":")[0] in STRONG] == spans
 
 
+def test_an_assignment_is_reported_whole_and_only_its_value_is_masked(spark):
+    rows = documents(spark, [f'💪 Token = "{HEX}" secret=short'])
+    (parts,) = by_id(find_secrets(rows), "secrets")
+    spans = [(p["kind"], p["start"], p["end"]) for p in parts]
+    assert spans == [("assign", 2, 43), ("hex", 11, 43)]
+    assert by_id(redact_secrets(rows), "text") == [f'💪 Token = "{REDACTION_MARK}" secret=short']
+
+
 def test_weak_parts_need_a_complement_nearby(spark):
     cases = {
         f"a checksum {OPAQUE} alone": [],
