@@ -127,11 +127,12 @@ def fact_csv_handoff(
 ) -> DataFrame:
     """Export the fact with its multi-line report texts as CSV, and read the files back.
 
+    The files are gzipped: a report's rows are neighbours, so its text takes up room about once.
     The result holds each text's length and SHA-256 as read, so a recipient can check their copy.
     """
     sources = FactSources.read(spark, data_dir)
     fact = with_report_text(build_fact(sources, run_date), sources.reports)
-    folder = export_csv(fact, output_dir or new_folder(spark), "attendance_fact_csv")
+    folder = export_csv(fact, output_dir or new_folder(spark), "attendance_fact_csv", "gzip")
     return read_export(spark, folder, fact.schema).selectExpr(
         "workout_id", "member_id", "member", "site", "bd_date", "pax_count", "lead_flag",
         "length(report_text) AS text_chars",

@@ -24,15 +24,16 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, compression: str = "none") -> None:
     """Write ``rows`` to a new folder. Null is written as nothing, an empty text as two quotes."""
-    rows.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT).csv(folder, lineSep=_LINE_END)
+    writer = rows.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT)
+    writer.csv(folder, lineSep=_LINE_END, compression=compression)
 
 
-def export_csv(rows: DataFrame, output_dir: str, name: str) -> str:
+def export_csv(rows: DataFrame, output_dir: str, name: str, compression: str = "none") -> str:
     """Write ``rows`` as the next version of the export ``name`` and return its folder."""
     folder = next_folder(rows.sparkSession, files.join(output_dir, name))
-    write_csv(rows, folder)
+    write_csv(rows, folder, compression)
     return folder
 
 

@@ -153,3 +153,17 @@ def test_a_rebuild_that_stops_before_its_home_sites_shows_nothing(spark, club, e
     with stopping_at_write(1), pytest.raises(Stop):
         store_fact(FactSources.read(spark, empty_dir), out, RUN_DATE)
     assert essentials(StoredFact(spark, out).read()) == FACT
+
+
+def test_the_csv_export_does_not_take_a_text_s_room_for_each_attendee(spark, tmp_path, out):
+    names = [f"m{number}" for number in range(200)]
+    text = tagging(*names)
+    data = write_tables(
+        tmp_path / "data",
+        backblasts=[report(1, "2022-12-05", text)],
+        member_list=list(map(account, names)),
+    )
+    lengths = queries.fact_csv_handoff(spark, data, out).select("text_chars")
+    assert tuples(lengths) == [(len(text),)] * len(names)
+    size = sum(file.stat().st_size for file in Path(out).rglob("part-*"))
+    assert size < len(names) * len(text) / 10
