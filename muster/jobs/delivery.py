@@ -7,6 +7,7 @@ executor can therefore repeat part of one wave; senders use ``message_id`` to dr
 import math
 from collections.abc import Callable, Iterable, Iterator
 from datetime import date
+from functools import partial
 from itertools import chain, islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -32,7 +33,10 @@ def log_table(spark: SparkSession, output_dir: str) -> StoredTable:
 
 def folder_sender(spark: SparkSession, folder: str) -> Sender:
     """A sender that stands in for the chat service by keeping the messages, by id, in a table."""
-    return message_table(spark, folder).merge
+    sent = message_table(spark, folder)
+    # What earlier deliveries left is folded now, so that no wave waits for a rewrite.
+    sent.compact()
+    return partial(sent.merge, compact=False)
 
 
 def client_sender(connect: Callable[[], Callable[[Row], object]]) -> Sender:
@@ -65,7 +69,8 @@ def deliver(
         waves = chain.from_iterable(_in_waves(messages, wave_size, folder) for messages in turns)
         for wave in islice(waves, stop_after):
             sender(wave)
-            log.merge(wave)
+            log.merge(wave, compact=False)
+    log.compact()
     return log.read()
 
 

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 
 from muster import queries
 from muster.jobs.awards import grant_awards, ledger_table
-from muster.jobs.delivery import client_sender, deliver
+from muster.jobs.delivery import client_sender, deliver, folder_sender
 from muster.jobs.digest import queue_digests
 from muster.jobs.outbox import outbox_table
 from muster.settings import RUN_DATE, Thresholds
@@ -158,3 +158,14 @@ def test_a_chat_client_gets_every_message(spark, full_outbox, tmp_path):
     log = deliver(spark, full_outbox, client_sender(connect))
     received = sorted((file.stem, file.read_text()) for file in tmp_path.glob("*.txt"))
     assert len(received) == 7 and received == tuples(log.select("message_id", "message"))
+
+
+def test_a_delivery_rewrites_its_log_once_however_many_waves(spark, out, monkeypatch):
+    monkeypatch.setattr("muster.sources.store._MAX_CHANGE_SETS", 2)
+    outbox = outbox_table(spark, out)
+    messages = spark.range(50).selectExpr("string(id) AS message_id", "'award' AS kind")
+    outbox.merge(messages.to(outbox.struct()))
+    log = deliver(spark, out, folder_sender(spark, f"{out}/sent"), wave_size=10)
+    assert tuples(log) == tuples(outbox.read())
+    assert len(list(Path(out, "delivery_log").iterdir())) == 5 + 1
+    assert len(list(Path(out, "sent").iterdir())) == 5
