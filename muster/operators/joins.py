@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from muster.operators.partitioning import is_small
+from muster.operators.partitioning import TASK_FILE_BYTES, count_tasks, is_small
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -17,14 +17,66 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     task. Joining on the key's hash as well restores both conditions, and lets the merge sort
     compare a number first. No broadcast is forced; Spark chooses one if it finds ``table`` small.
     """
-    for key in on:
-        if rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString():
-            raise TypeError(f"{key} must have one type on both sides, or its hashes would differ.")
+    _check_key_types(rows, table, on)
     route = F.xxhash64(*on)
     routed = table.withColumn("_route", route)
     return rows.withColumn("_route", route).join(routed, ["_route", *on], how).drop("_route")
 
 
+def _check_key_types(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> None:
+    for key in on:
+        if rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString():
+            raise TypeError(f"{key} must have one type on both sides, or its hashes would differ.")
+
+
+def clustered_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    cluster_by: Sequence[Column | str],
+    how: str = "left",
+    task_bytes: int = TASK_FILE_BYTES,
+) -> DataFrame:
+    """Join many ``rows`` to a smaller ``table`` without sorting them or scattering neighbours.
+
+    Both are dealt to tasks by ``cluster_by``, which must follow from the keys ``on``. Rows that lie
+    together and look alike thus stay together, and compress in the shuffle. A task hashes its share
+    of ``table`` and lets its rows stream past, so a hot key among them costs time but no memory.
+    ``how`` is "left", "inner" or "anti".
+    """
+    if how == "anti":
+        # Spark would move an anti join ahead of the dealing, and shuffle the rows twice.
+        keys = table.selectExpr(*on, "true AS _found")
+        marked = clustered_lookup(rows, keys, on, cluster_by, "left", task_bytes)
+        return marked.where("_found IS NULL").drop("_found")
+    _check_key_types(rows, table, on)
+    tasks = max(count_tasks(rows, task_bytes), count_tasks(table))
+    task = F.pmod(F.xxhash64(*cluster_by), F.lit(tasks)).cast("int")
+
+    def dealt(side: DataFrame) -> DataFrame:
+        return side.withColumn("_task", task).repartitionById(tasks, "_task")
+
+    return dealt(rows).join(dealt(table).hint("shuffle_hash"), ["_task", *on], how).drop("_task")
+
+
+def in_large_group(rows: DataFrame, by: str, tasks: int) -> Column:
+    """Whether ``by`` is null or has more of ``rows`` than half the share of one of ``tasks``.
+
+    This runs a job. The values that it collects are fewer than twice the number of tasks.
+    """
+    sizes = rows.groupBy(by).count()
+    large = sizes.where(2 * tasks * F.col("count") > sizes.agg(F.sum("count")).scalar())
+    return F.col(by).isNull() | F.col(by).isin([row[by] for row in large.collect()])
+
+
+def scoped_lookup(
+    rows: DataFrame, table: DataFrame, scope: str, key: str, how: str = "left"
+) -> DataFrame:
+    """`clustered_lookup` of a ``key`` within a ``scope``. Only large scopes are split by key."""
+    is_split = in_large_group(table, scope, count_tasks(rows))
+    return clustered_lookup(rows, table, [scope, key], [scope, F.when(is_split, F.col(key))], how)
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, salt_by: str, ways: int = 16
 ) -> DataFrame:

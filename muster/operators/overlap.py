@@ -5,22 +5,27 @@ first common one while each has at least n left, so a set offers only the elemen
 prefix and positional filters of Xiao et al., 2008). An element that a third of all sets contain
 thus proposes no pairs. Where sets do meet, a bitmap of each bounds their overlap (Sandes et al.,
 2020), and only pairs that can still reach their threshold become rows and are compared in full.
+
+Those filters take several shuffles. A scope with few owners has so few pairs that one task counts
+them all after a single shuffle.
 """
 
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from muster.operators.grouping import summarize
 from muster.operators.joins import lookup
-from muster.operators.partitioning import shuffled_unless_small
+from muster.operators.partitioning import NARROW_TASK_FILE_BYTES, gathered, shuffled_unless_small
 from muster.sources.scratch import materialize
 
 # About this many owners of one element, or elements of one set, are handled together. More are
 # split into several tiles, which can go to different tasks.
 _TILE = 512
+# A scope is small if its owners fit one tile and it has no more memberships than this.
+_SMALL_SCOPE_ROWS = 100_000
 # Equally popular elements are told apart into this many ranks.
 _RANKS = 64
 # A set's bitmap is these 64-bit words.
@@ -37,19 +42,58 @@ def overlapping_sets(
 ) -> DataFrame:
     """All pairs of owners in one ``scope`` whose sets overlap enough.
 
-    ``memberships`` holds distinct rows and is read three times. A pair must have ``min_common``
+    ``memberships`` holds distinct rows and is read four times. A pair must have ``min_common``
     elements, and ``min_share`` of each of the two sets, in common. Returns ``scope``, the owners
     ``a`` and ``b`` (``a`` < ``b``), ``common``, and ``either``, the size of the union.
     """
     top, bottom = min_share.numerator, min_share.denominator
-    sets = summarize(memberships, [scope, owner], size="count(*)").where(f"size >= {min_common}")
-    sets = materialize(
-        sets.selectExpr(
-            "*",
-            "monotonically_increasing_id() AS id",
-            f"greatest({min_common}, (size * {top} + {bottom - 1}) DIV {bottom}) AS need",
-        )
+    need = F.expr(f"greatest({min_common}, (size * {top} + {bottom - 1}) DIV {bottom}) AS need")
+    sets = summarize(memberships, [scope, owner], size="count(*)")
+    sets = materialize(sets.select("*", F.monotonically_increasing_id().alias("id"), need))
+    is_large = f"count(*) > {_TILE} OR sum(size) > {_SMALL_SCOPE_ROWS}"
+    large = summarize(sets, [scope], is_large=is_large).where("is_large").select(scope)
+    large = shuffled_unless_small(materialize(large))
+
+    in_small, in_large = (lookup(memberships, large, [scope], how) for how in ("anti", "semi"))
+    large_sets = lookup(sets.where("size >= need"), large, [scope], "semi")
+    return _counted_pairs(in_small, scope, owner, element, need).union(
+        _filtered_pairs(in_large, large_sets, scope, owner, element)
     )
+
+
+def _counted_pairs(
+    memberships: DataFrame, scope: str, owner: str, element: Sequence[str], need: Column
+) -> DataFrame:
+    """The pairs of small scopes. An element pairs up its owners in the task that has its scope."""
+    # A task holds a count for every pair that meets, which is several for each membership.
+    rows = gathered(memberships.dropna(subset=[scope, owner]), [scope], NARROW_TASK_FILE_BYTES // 4)
+    sized = rows.withColumn("size", F.count("*").over(Window.partitionBy(scope, owner)))
+    crowds = summarize(
+        sized.select("*", need).where("size >= need").dropna(subset=list(element)),
+        [scope, *element],
+        crowd=f"sort_array(collect_list(struct({owner} AS name, size, need)))",
+    )
+    meetings = crowds.selectExpr(scope, "crowd", "posexplode(crowd) AS (nth, second)").selectExpr(
+        scope, "second", "explode(slice(crowd, 1, nth)) AS first"
+    )
+    pairs = meetings.selectExpr(
+        scope,
+        "first.name AS a",
+        "second.name AS b",
+        "first.size + second.size AS sizes",
+        "greatest(first.need, second.need) AS need",
+    )
+    return (
+        summarize(pairs, pairs.columns, common="count(*)")
+        .where("common >= need")
+        .selectExpr(scope, "a", "b", "common", "sizes - common AS either")
+    )
+
+
+def _filtered_pairs(
+    memberships: DataFrame, sets: DataFrame, scope: str, owner: str, element: Sequence[str]
+) -> DataFrame:
+    """The pairs of scopes of any size. Only those that pass the filters are compared."""
     shared = summarize(memberships, [scope, *element], owners="count(*)").where("owners > 1")
     shared = materialize(shared.withColumn("item", F.monotonically_increasing_id()))
     postings = lookup(memberships, shuffled_unless_small(shared), [scope, *element], "inner")

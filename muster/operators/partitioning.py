@@ -1,9 +1,15 @@
 """Choices that depend on the size of a table's files. None of them runs a job."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 # Keys compress to a few bytes a row, so even files of this size can hold half a million of them.
 _BROADCAST_FILE_BYTES = 1 << 20
+# Files of reports or fact rows, and of bare posts, that hold a few hundred thousand attendances.
+TASK_FILE_BYTES = 4 << 20
+NARROW_TASK_FILE_BYTES = 1 << 20
 
 
 def file_bytes(scan: DataFrame) -> float:
@@ -25,3 +31,28 @@ def shuffled_unless_small(scan: DataFrame) -> DataFrame:
     a fiftieth of what they take in memory, or less.
     """
     return scan if is_small(scan) else scan.hint("merge")
+
+
+def count_tasks(rows: DataFrame, task_bytes: int = TASK_FILE_BYTES) -> int:
+    """A task for every ``task_bytes`` of the files behind ``rows``, and at least one per core.
+
+    Adaptive execution only merges partitions, and by their compressed size, so with a fixed number
+    of them each task's sorts and hash tables would grow with the data.
+    """
+    spark = rows.sparkSession
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = {
+        leaf.semanticHash(): int(leaf.stats().sizeInBytes())
+        for leaf in map(leaves.apply, range(leaves.size()))
+        if leaf.nodeName() == "LogicalRelation"
+    }
+    size = sum(sizes.values()) / float(spark.conf.get("spark.sql.sources.fileCompressionFactor"))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / task_bytes))
+
+
+def gathered(rows: DataFrame, by: Sequence[str], task_bytes: int = TASK_FILE_BYTES) -> DataFrame:
+    """Bring small groups together, in tasks whose size does not depend on that of the table.
+
+    Aggregates and windows whose keys include ``by`` then need no shuffle of their own.
+    """
+    return rows.repartition(count_tasks(rows, task_bytes), *by)

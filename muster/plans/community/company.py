@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from muster.keys import MEMBER, POST
 from muster.operators.graphs import connected_components
 from muster.operators.grouping import summarize
-from muster.operators.joins import lookup
+from muster.operators.joins import clustered_lookup, lookup
 from muster.operators.overlap import overlapping_sets
+from muster.operators.partitioning import NARROW_TASK_FILE_BYTES, gathered
 from muster.sources.scratch import materialize
 from muster.sources.tables import ROSTER
 
@@ -44,12 +45,15 @@ def find_circles(
     Two members are companions if they met at least ``min_meetings`` times, and at ``min_share`` of
     the posts of each.
     """
-    posts = materialize(roster.select(POST).dropna().distinct())
+    posts = gathered(roster.select(POST).dropna(), MEMBER, NARROW_TASK_FILE_BYTES).distinct()
+    posts = materialize(posts.sortWithinPartitions(*MEMBER, "site_id"))
     members = materialize(_form_parties(posts, min_meetings))
     parties = members.where(f"member_id = party AND posts >= {min_meetings}")
+    firsts = parties.select(MEMBER)
+    theirs = clustered_lookup(posts, firsts, MEMBER, MEMBER, "inner", NARROW_TASK_FILE_BYTES)
     ties = materialize(
         overlapping_sets(
-            lookup(posts, parties, MEMBER, "semi"),
+            materialize(theirs),
             scope="region",
             owner="member_id",
             element=["site_id", "bd_date"],

@@ -12,11 +12,13 @@ import pytest
 from muster.operators import overlap
 from muster.operators.graphs import connected_components, trace_forest
 from muster.operators.grouping import medians, with_rank
-from muster.operators.joins import join_one_to_one, lookup, salted_lookup
+from muster.operators.joins import clustered_lookup, join_one_to_one, lookup, salted_lookup
 from muster.operators.overlap import overlapping_sets
+from muster.operators.partitioning import count_tasks
 from muster.operators.spelling import within_one_edit
 from muster.session import overriding
-from tests.support import frame, tuples
+from muster.sources.scratch import materialize
+from tests.support import frame, plan_of, tuples
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
@@ -151,3 +153,41 @@ def test_one_edit_matches_are_exact(spark):
     assert tuples(found) == sorted(
         ("r", word, name, int(word != name)) for word in words for name in edits(word) & set(known)
     )
+
+
+def test_small_scopes_are_counted_without_the_filters(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "_TILE", 20)
+    chance = random.Random(6)
+    sets = {
+        (scope, owner): set(chance.sample(range(30), chance.randint(1, 20)))
+        for scope, owners in (("large", 30), ("small", 20))
+        for owner in range(owners)
+    }
+    rows = [(*key, element) for key, elements in sets.items() for element in elements]
+    made, outline = [], overlap._outline
+    monkeypatch.setattr(overlap, "_outline", lambda given: made.append(outline(given)) or made[0])
+    memberships = frame(spark, rows, "scope string, owner int, element int")
+    found = overlapping_sets(memberships, "scope", "owner", ["element"], Fraction(1, 3), 5)
+    assert tuples(found) == [
+        (scope, a, b, len(x & y), len(x | y))
+        for ((scope, a), x), ((other_scope, b), y) in combinations(sets.items(), 2)
+        if scope == other_scope and 3 * len(x & y) >= max(15, len(x), len(y))
+    ]
+    assert made[0].count() == sum(key[0] == "large" and len(x) >= 5 for key, x in sets.items())
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "anti"])
+def test_a_clustered_lookup_is_a_join_with_one_shuffle_a_side_and_no_sort(spark, how):
+    keys = list(product(["a", "b", None], [1, 2, 3, None]))
+    rows = frame(spark, keys * 2, "scope string, key int")
+    table = frame(spark, [(*key, 7) for key in keys[1::2] * 2], "scope string, key int, value int")
+    joined = clustered_lookup(rows, table, ["scope", "key"], ["scope"], how)
+    plan = plan_of(joined)
+    assert plan.count("Exchange") == 2 and "Sort" not in plan
+    assert tuples(joined) == tuples(rows.join(table, ["scope", "key"], how))
+
+
+def test_tasks_grow_in_number_with_the_files(spark):
+    small, large = (materialize(spark.range(n).selectExpr("hash(id)")) for n in (10**5, 10**6))
+    assert count_tasks(large, 1 << 10) > 9 * count_tasks(small, 1 << 10)
+    assert count_tasks(small.union(small), 1 << 10) == count_tasks(small, 1 << 10)
