@@ -2,7 +2,7 @@
 
 Report texts are parsed where they are read and never travel with the attendee rows. A member's
 name and corrections are gathered on the small member table first, so the attendee rows are shuffled
-for a single join.
+for a single join, and by region, which keeps a workout's rows together.
 """
 
 import math
@@ -16,7 +16,8 @@ from muster.functions.dates import MONTH, date_parts
 from muster.functions.kinds import KIND_FLAGS, is_standard
 from muster.keys import MEMBER
 from muster.operators.grouping import summarize
-from muster.operators.joins import lookup
+from muster.operators.joins import in_large_group, lookup, scoped_lookup
+from muster.operators.partitioning import count_tasks
 from muster.plans.fact.directories import flatten_accounts, with_site_id
 from muster.plans.fact.home_sites import find_home_sites, with_home_site
 from muster.plans.fact.reports import explode_tags, with_parsed_text
@@ -107,7 +108,7 @@ def accept_claims(claims: DataFrame, members: DataFrame, corrections: DataFrame)
     # A set of dates is bounded by the calendar, however often a correction is repeated.
     corrected = summarize(corrections, ["region", "member"], led_on="collect_set(bd_date)")
     known = lookup(named, corrected, ["region", "member"])
-    rows = lookup(claims.where("bd_date IS NOT NULL"), known, MEMBER, "inner")
+    rows = scoped_lookup(claims.where("bd_date IS NOT NULL"), known, *MEMBER, "inner")
     return (
         rows.withColumn("lead_flag", F.expr("lead_flag OR array_contains(led_on, bd_date) IS TRUE"))
         .drop("led_on")
@@ -130,25 +131,28 @@ def build_fact(
 
 
 def with_report_text(fact: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add ``report_text``, and leave the rows grouped by month and in order of date.
+    """Add ``report_text``, and leave the rows grouped by month and in order of site and date.
 
     A text is shuffled once, not once per attendee, and sorted in just ahead of its report's rows.
     Unlike a join, that lets a task take a lane of a few months, so a writer makes few, large files.
+    A region that is not large keeps to one lane, where a site's regulars recur and compress well.
     """
-    tasks = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(count_tasks(fact), count_tasks(reports))
     lanes = math.ceil(tasks / _TASKS_PER_LANE)
     # Roster rows need no text, so even the largest of their workouts is spread over all lanes.
-    lane = F.expr(f"pmod(xxhash64(workout_id, if(source = 'roster', member_id, '')), {lanes})")
+    part = F.expr("xxhash64(workout_id, if(source = 'roster', member_id, ''))")
+    is_split = in_large_group(reports, "region", tasks)
+    lane = F.pmod(F.xxhash64("region", F.when(is_split, part)), F.lit(lanes))
     texts = reports.where("bd_date IS NOT NULL").select(
         F.expr("string(backblast_id) AS workout_id"),
-        "region", "bd_date", *date_parts(*MONTH), "report_text",
+        "region", "site", "bd_date", *date_parts(*MONTH), "report_text",
     )
-    workout = Window.partitionBy(*MONTH, "lane", "bd_date", "region", "workout_id")
+    workout = Window.partitionBy(*MONTH, "lane", "region", "site", "bd_date", "workout_id")
     text_first = workout.orderBy("member_id").rowsBetween(Window.unboundedPreceding, 0)
     return (
         fact.unionByName(texts, allowMissingColumns=True)
         .withColumn("lane", lane)
-        .repartition(*MONTH, "lane")
+        .repartition(tasks, *MONTH, "lane")
         .withColumn("report_text", F.nth_value("report_text", 1).over(text_first))
         .where("member_id IS NOT NULL")
         .drop("lane")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from muster.functions.kinds import at_regular_site
 from muster.keys import MEMBER
 from muster.operators.grouping import summarize
-from muster.operators.joins import lookup
+from muster.operators.joins import scoped_lookup
 from muster.settings import UNKNOWN_SITE
 
 
@@ -45,4 +45,4 @@ def find_home_sites(rows: DataFrame, run_date: date, home_weeks: int) -> DataFra
 
 def with_home_site(rows: DataFrame, homes: DataFrame) -> DataFrame:
     """Add the member's ``home_site`` from `find_home_sites`, or 'unknown'."""
-    return lookup(rows, homes, MEMBER).fillna({"home_site": UNKNOWN_SITE})
+    return scoped_lookup(rows, homes, *MEMBER).fillna({"home_site": UNKNOWN_SITE})

@@ -1,11 +1,12 @@
 """The roster: its distinct posts, and the workouts that only it knows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from muster.keys import POST, SITE_DAY
 from muster.operators.grouping import summarize
-from muster.operators.joins import lookup
+from muster.operators.joins import clustered_lookup, lookup
+from muster.operators.partitioning import gathered
 from muster.plans.fact.directories import with_site_name
 from muster.sources.tables import CHANNELS, REPORTS, ROSTER
 
@@ -27,16 +28,17 @@ def list_reported_days(reports: DataFrame, channels: DataFrame) -> DataFrame:
 def drop_reported(roster: DataFrame, reports: DataFrame, channels: DataFrame) -> DataFrame:
     """The roster rows of site days without a report."""
     placed = roster.where("site_id IS NOT NULL AND bd_date IS NOT NULL")
-    return lookup(placed, list_reported_days(reports, channels), SITE_DAY, "anti")
+    reported = list_reported_days(reports, channels)
+    site_month = ["region", "site_id", F.trunc("bd_date", "month")]
+    return clustered_lookup(placed, reported, SITE_DAY, site_month, "anti")
 
 
 def fill_from_roster(roster: DataFrame, reports: DataFrame, channels: DataFrame) -> DataFrame:
     """Attendance rows for the workouts without a report. Such a workout is a site and a day."""
     unreported = drop_reported(roster.where("member_id IS NOT NULL"), reports, channels)
-    posts = summarize(unreported, POST, lead_flag=LED)
-    # Counting lead_flag keeps both uses of the posts alike, so Spark computes them only once.
-    turnout = summarize(posts, SITE_DAY, pax_count="int(count(lead_flag))")
-    return with_site_name(lookup(posts, turnout, SITE_DAY), channels).select(
+    posts = summarize(gathered(unreported, SITE_DAY), POST, lead_flag=LED)
+    turnout = F.count("*").over(Window.partitionBy(*SITE_DAY)).cast("int")
+    return with_site_name(posts.withColumn("pax_count", turnout), channels).select(
         "region",
         F.concat_ws(":", "site_id", "bd_date").alias("workout_id"),
         "member_id", "site_id", "site", "bd_date", "pax_count", "lead_flag",
