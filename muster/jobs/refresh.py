@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from muster.functions.dates import instant, on_dates_of
 from muster.jobs.fact import store_fact
 from muster.keys import SITE_DAY
-from muster.operators.joins import lookup
+from muster.operators.joins import clustered_lookup, lookup
 from muster.operators.partitioning import shuffled_unless_small
 from muster.plans.fact.attendance import (
     FactSources,
@@ -25,7 +25,7 @@ from muster.plans.fact.attendance import (
 )
 from muster.plans.fact.home_sites import find_home_sites
 from muster.plans.fact.roster import list_reported_days
-from muster.plans.fact.stored import FACT_KEY, StoredFact
+from muster.plans.fact.stored import FACT_KEY, WORKOUT, StoredFact
 from muster.settings import HOME_SITE_WEEKS, RUN_DATE
 from muster.sources.scratch import materialize, new_folder, temporary_folder
 
@@ -60,11 +60,17 @@ def refresh_fact(
     stored = fact.rows.read().drop("report_text")
     with temporary_folder(fact.spark) as folder:
         fresh, stale = _redo_touched_days(arrived, last.until, stored, folder)
-        upserts = lookup(fresh, stale, FACT_KEY).fillna({"first_batch": batch.number})
-        merged = lookup(stored, stale, FACT_KEY, "anti").unionByName(upserts)
+        # Only roster rows are ever redone, so the rows of new reports need no join.
+        refilled = fresh.where("source = 'roster'")
+        upserts = (
+            lookup(refilled, shuffled_unless_small(stale), FACT_KEY)
+            .unionByName(fresh.where("source = 'text'"), allowMissingColumns=True)
+            .fillna({"first_batch": batch.number})
+        )
+        merged = clustered_lookup(stored, stale, FACT_KEY, WORKOUT, "anti").unionByName(upserts)
         fact.home_sites(batch).replace(find_home_sites(merged, run_date, home_weeks))
         new_reports = arrived.reports.where(F.col("posted_at") >= instant(last.until))
-        deletes = lookup(stale, shuffled_unless_small(fresh), FACT_KEY, "anti")
+        deletes = lookup(stale, shuffled_unless_small(refilled), FACT_KEY, "anti")
         fact.rows.merge(with_report_text(upserts, new_reports), deletes, batch.label)
 
 
@@ -86,7 +92,7 @@ def _redo_touched_days(
     fresh = materialize(accept_claims(claims, arrived.members, arrived.corrections), folder)
     filled = stored.where(f"source = 'roster' AND {on_those_dates} AND {in_those_months}")
     stale = lookup(filled, touched, SITE_DAY, "semi").select(*FACT_KEY, "first_batch")
-    return fresh, shuffled_unless_small(materialize(stale, folder))
+    return fresh, materialize(stale, folder)
 
 
 def fact_incremental_refresh(

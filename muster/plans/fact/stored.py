@@ -17,6 +17,7 @@ from muster.sources.store import StoredTable
 
 # A workout has one date. Having it in the key lets date filters pass through merged changes.
 FACT_KEY = ["workout_id", "member_id", "bd_date"]
+WORKOUT = ["workout_id"]
 
 _ROW_SCHEMA = (
     "workout_id string, member_id string, region string, source string, member string,"
@@ -58,7 +59,9 @@ class StoredFact:
         self.spark = spark
         self._folder = files.join(folder, "attendance_fact")
         location = files.join(self._folder, "rows")
-        self.rows = StoredTable(spark, location, _ROW_SCHEMA, FACT_KEY, partition_by=MONTH)
+        self.rows = StoredTable(
+            spark, location, _ROW_SCHEMA, FACT_KEY, partition_by=MONTH, cluster_by=WORKOUT
+        )
 
     def last_batch(self) -> Batch | None:
         label = self.rows.last_label()

@@ -11,10 +11,11 @@ from muster.jobs.fact import store_fact
 from muster.jobs.refresh import refresh_fact
 from muster.plans.fact.attendance import FactSources, build_fact
 from muster.plans.fact.stored import Batch, StoredFact
+from muster.session import overriding
 from muster.settings import RUN_DATE, Period
 from muster.sources.store import read_published
 from tests.rows import REGION, account, channels, day, post, report, tagging
-from tests.support import Stop, stopping_at_write, tuples, write_table, write_tables
+from tests.support import Stop, plan_of, stopping_at_write, tuples, write_table, write_tables
 
 TEXT = tagging("ann", "bob", "ghost", extra="Points: 5")
 FIRST_REPORT = report(1, "2022-12-05", TEXT, at="2022-12-20", pax_count=4, fng_count=1)
@@ -167,3 +168,11 @@ def test_the_csv_export_does_not_take_a_text_s_room_for_each_attendee(spark, tmp
     assert tuples(lengths) == [(len(text),)] * len(names)
     size = sum(file.stat().st_size for file in Path(out).rglob("part-*"))
     assert size < len(names) * len(text) / 10
+
+
+def test_large_changes_are_applied_without_sorting_the_fact(spark, club, out):
+    cutoffs = [datetime(2022, 12, 10), datetime(2022, 12, 21), datetime.max]
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        refreshed = queries.fact_incremental_refresh(spark, club, out, cutoffs=cutoffs)
+        assert "SortMergeJoin" not in plan_of(refreshed)
+        assert essentials(StoredFact(spark, out).read()) == FACT
