@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from muster.functions.dates import date_parts, within
 from muster.operators.grouping import summarize
+from muster.operators.partitioning import gathered
 from muster.plans.fact.attendance import read_attendance
 from muster.settings import AWARD_YEAR, Period
 
@@ -62,11 +63,12 @@ def _add_up_sites(per_site: DataFrame, by: Sequence[str]) -> DataFrame:
 def profile_year(fact: DataFrame, year: int, by: Sequence[str] = NAMED_MEMBER) -> DataFrame:
     """One row per member: the year's totals, best weeks, best months and travel bonus.
 
-    The rows are reduced to counts per site, month and week. Those are then added up under their
-    week, their month and the year in one pass, so there is no join. ``by`` names the member's
-    columns to keep; fewer make it cheaper.
+    The rows are shuffled once, by member, and reduced to counts per site, month and week. The same
+    task adds those up under their week, their month and the year, so there is no join. ``by`` names
+    the member's columns to keep; fewer make it cheaper.
     """
-    rows = keep_year(fact, year).select("*", *date_parts("week_monday", "month_start"))
+    rows = gathered(keep_year(fact, year), ["member_id"])
+    rows = rows.select("*", *date_parts("week_monday", "month_start"))
     periods = _count_per_site(rows, [*by, "week_monday", "month_start"]).selectExpr(
         "*", "stack(3, 'week', week_monday, 'month', month_start, 'year', NULL) AS (span, start)"
     )

@@ -24,3 +24,7 @@ def assert_no_shuffle_by(spark, query, data_dir, *keys):
 
 def test_fact_rows_are_not_scattered_for_joins(spark, empty_dir):
     assert_no_shuffle_by(spark, queries.attendance_fact, empty_dir, "_route", "member_id")
+
+
+def test_an_award_run_adds_up_periods_in_place(spark, empty_dir):
+    assert_no_shuffle_by(spark, queries.awards_run, empty_dir, "span")
