@@ -108,8 +108,9 @@ def notification_delivery(
     output_dir = output_dir or new_folder(spark)
     sender = sender or folder_sender(spark, files.join(output_dir, "sent"))
     fact = store_fact(FactSources.read(spark, data_dir), output_dir, run_date, home_weeks)
-    queue_digests(fact.read(), SITE_LEADERS.read(spark, data_dir), output_dir, run_date)
-    grant_awards(fact.attendance(), data_dir, output_dir, year, run_date, ledger_year)
+    rows, leaders = fact.attendance(), SITE_LEADERS.read(spark, data_dir)
+    queue_digests(rows, leaders, output_dir, run_date, homes=fact.homes())
+    grant_awards(rows, data_dir, output_dir, year, run_date, ledger_year)
     deliver(spark, output_dir, sender, stop_after=1)
     log = deliver(spark, output_dir, sender)
     return log.select("region", "kind", "subject", "items", "message")

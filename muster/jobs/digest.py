@@ -63,12 +63,14 @@ def queue_digests(
     output_dir: str,
     run_date: date,
     thresholds: Thresholds = THRESHOLDS,
+    homes: DataFrame | None = None,
 ) -> DataFrame:
     """Store the run date's digests and its summary, and put them in the outbox.
 
     The summary has a row per leader. A repeated run replaces the messages of that run date.
+    ``homes`` gives the home sites if ``fact`` has none.
     """
-    digests = compose_digests(assess_members(fact, run_date, thresholds), site_leaders)
+    digests = compose_digests(assess_members(fact, run_date, thresholds, homes), site_leaders)
     digests = publish(digests, output_dir, f"digests/{run_date}")
     counted = digests.selectExpr(
         "*", "recipient_id AS subject", "bigint(size(lapsed) + size(idle)) AS items"
@@ -100,5 +102,6 @@ def weekly_digest_run(
     If the rebuild fails the run ends there, so no digest rests on an old fact.
     """
     output_dir = output_dir or new_folder(spark)
-    fact = store_fact(FactSources.read(spark, data_dir), output_dir, run_date, home_weeks).read()
-    return queue_digests(fact, SITE_LEADERS.read(spark, data_dir), output_dir, run_date, thresholds)
+    fact = store_fact(FactSources.read(spark, data_dir), output_dir, run_date, home_weeks)
+    leaders = SITE_LEADERS.read(spark, data_dir)
+    return queue_digests(fact.attendance(), leaders, output_dir, run_date, thresholds, fact.homes())

@@ -5,19 +5,45 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.functions.dates import within
+from muster.functions.dates import date_parts, within
+from muster.keys import MEMBER
 from muster.operators.grouping import summarize, top_per_group
 from muster.operators.joins import lookup
-from muster.plans.engagement.weeks import count_member_weeks, list_region_weeks
+from muster.operators.partitioning import gathered
+from muster.plans.engagement.weeks import list_region_weeks
 from muster.plans.fact.attendance import read_visits
+from muster.plans.fact.home_sites import with_home_site
 from muster.settings import HOME_SITE_WEEKS, RUN_DATE, THRESHOLDS, UNKNOWN_SITE, Period, Thresholds
+from muster.sources.scratch import materialize
 from muster.sources.tables import SITE_LEADERS
 
 _PERSON = ["member_id", "region", "member", "home_site"]
 
 
+def _recent_weeks(fact: DataFrame, run_date: date, count: int) -> DataFrame:
+    """Per member, the ``last_lead`` and the latest ``weeks`` with a post, as of ``run_date``.
+
+    A post in one of a region's last ``count`` weeks is in one of its member's last ``count`` too.
+    One more is kept, for the run date's own week may not have started in the region.
+    """
+    person = [name for name in _PERSON if name in fact.columns]
+    weeks = summarize(
+        gathered(fact, MEMBER),
+        [*person, *date_parts("week_monday")],
+        posts="count(*)",
+        first_date="min(bd_date)",
+        last_lead="max(bd_date) FILTER (WHERE lead_flag)",
+    )
+    begun = F.when(F.col("week_monday") < run_date, F.struct("week_monday", "posts", "first_date"))
+    latest = F.slice(F.sort_array(F.collect_list(begun), asc=False), 1, count + 1)
+    return summarize(weeks, person, last_lead="max(last_lead)", weeks=latest)
+
+
 def assess_members(
-    fact: DataFrame, run_date: date, thresholds: Thresholds = THRESHOLDS
+    fact: DataFrame,
+    run_date: date,
+    thresholds: Thresholds = THRESHOLDS,
+    homes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per member with a home site, saying whether they ``is_lapsed`` or ``is_idle``.
 
@@ -25,10 +51,13 @@ def assess_members(
     no post in the quiet weeks up to then, but one in the reminder weeks before. Idle members do
     post, but last led long ago, or never led although they come often. Only the boundaries of those
     weeks are joined in; no dense grid is built.
+
+    ``homes`` gives the home sites if ``fact`` has none. They are joined per member, not per post.
     """
-    weeks = count_member_weeks(
-        fact, "member", "home_site", last_lead="max(bd_date) FILTER (WHERE lead_flag)"
-    )
+    histories = materialize(_recent_weeks(fact, run_date, thresholds.watched_weeks))
+    if homes is not None:
+        histories = with_home_site(histories, homes)
+    weeks = histories.selectExpr(*_PERSON, "last_lead", "inline_outer(weeks)")
     past = list_region_weeks(weeks).where(F.col("week_start") < run_date)
     boundaries = summarize(
         top_per_group(past, ["region"], [F.desc("week_monday")], thresholds.watched_weeks),

@@ -81,8 +81,12 @@ class StoredFact:
             raise FileNotFoundError(f"No fact has been stored in {self._folder}.")
         return self.rows.read()
 
+    def homes(self) -> DataFrame:
+        """The home sites that the last batch found."""
+        return self.home_sites(self.last_batch()).read()
+
     def read(self) -> DataFrame:
         """The rows with the ``home_site`` that the last batch found."""
-        return with_home_site(self.attendance(), self.home_sites(self.last_batch()).read()).select(
+        return with_home_site(self.attendance(), self.homes()).select(
             *self.rows.struct().fieldNames(), "home_site"
         )

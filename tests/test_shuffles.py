@@ -3,8 +3,10 @@
 import re
 
 from muster import queries
+from muster.plans.engagement.attention import assess_members
 from muster.session import overriding
-from tests.support import plan_of, recording_plans
+from muster.settings import RUN_DATE
+from tests.support import plan_of, recording_plans, tuples
 
 _FEW_TASKS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 2}
 
@@ -28,3 +30,13 @@ def test_fact_rows_are_not_scattered_for_joins(spark, empty_dir):
 
 def test_an_award_run_adds_up_periods_in_place(spark, empty_dir):
     assert_no_shuffle_by(spark, queries.awards_run, empty_dir, "span")
+
+
+def test_digests_keep_few_weeks_of_a_long_history(spark):
+    fact = spark.range(200).selectExpr(
+        "'club_a' AS region", "'ann' AS member_id", "'Ann' AS member", "'ao-hill' AS home_site",
+        "date_sub(DATE '2022-12-26', int(7 * id)) AS bd_date", "id = 150 AS lead_flag",
+    )
+    members = assess_members(fact, RUN_DATE)
+    assert tuples(members.select("recent_posts", "days_since_lead", "is_idle")) == [(2, 1056, True)]
+    assert spark.read.parquet(*members.inputFiles()).count() == 1
