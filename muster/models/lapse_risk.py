@@ -13,6 +13,7 @@ from muster.keys import MEMBER
 from muster.models.storage import report_quality, store_model
 from muster.operators.grouping import summarize
 from muster.operators.joins import lookup
+from muster.operators.partitioning import NARROW_TASK_FILE_BYTES, gathered
 from muster.settings import Period
 from muster.sources.scratch import materialize, new_folder
 from muster.sources.store import publish
@@ -34,8 +35,9 @@ def build_examples(roster: DataFrame, cutoff: date) -> DataFrame:
     reach = max(_LOOKBACK_DAYS)
     # A day is the outcome of the cut-off before it, and a signal for those within reach after it.
     steps = f"sequence((ago - {reach}) DIV {_HORIZON_DAYS}, ago DIV {_HORIZON_DAYS} + 1)"
+    known = roster.where((F.col("bd_date") <= cutoff) & F.isnotnull("member_id"))
     days = (
-        roster.where((F.col("bd_date") <= cutoff) & F.isnotnull("member_id"))
+        gathered(known, MEMBER, NARROW_TASK_FILE_BYTES)
         .selectExpr(*MEMBER, f"datediff(DATE '{cutoff}', bd_date) AS ago")
         .distinct()
         .selectExpr("*", f"explode({steps}) AS step")

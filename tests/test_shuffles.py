@@ -40,3 +40,7 @@ def test_digests_keep_few_weeks_of_a_long_history(spark):
     members = assess_members(fact, RUN_DATE)
     assert tuples(members.select("recent_posts", "days_since_lead", "is_idle")) == [(2, 1056, True)]
     assert spark.read.parquet(*members.inputFiles()).count() == 1
+
+
+def test_lapse_examples_are_built_in_place(spark, empty_dir):
+    assert_no_shuffle_by(spark, queries.lapse_risk_model, empty_dir, "step")
