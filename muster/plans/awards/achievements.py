@@ -10,6 +10,7 @@ from muster.functions.dates import date_parts
 from muster.keys import MEMBER
 from muster.operators.grouping import summarize, with_rank
 from muster.operators.joins import lookup
+from muster.operators.partitioning import gathered
 from muster.plans.awards.profiles import NAMED_MEMBER, keep_year, profile_year
 from muster.plans.awards.rules import BOARD_CODES, RULES, Measure, Rule
 from muster.plans.fact.attendance import read_attendance
@@ -76,7 +77,7 @@ def _count_steps(fact: DataFrame, year: int, measures: Sequence[Measure]) -> Dat
         for number, m in enumerate(measures)
     ]
     gains = (
-        keep_year(fact, year)
+        gathered(keep_year(fact, year), ["member_id"])
         .select("*", *date_parts("week_monday"))
         .selectExpr(
             "member_id", "region", "bd_date",
@@ -126,7 +127,7 @@ def date_achievements(fact: DataFrame, year: int, rules: Sequence[Rule] = RULES)
     """The day ``earned_on`` which each member first met each rule.
 
     Gains are summed per day and then accumulated. As each step adds at least 1, only the first
-    steps of a count can matter, and Spark drops the others before it shuffles.
+    steps of a count can matter, and Spark drops the others before it adds them up.
     """
     measures = list(dict.fromkeys(rule.measure for rule in rules))
     steps = _count_steps(fact, year, measures)

@@ -44,3 +44,7 @@ def test_digests_keep_few_weeks_of_a_long_history(spark):
 
 def test_lapse_examples_are_built_in_place(spark, empty_dir):
     assert_no_shuffle_by(spark, queries.lapse_risk_model, empty_dir, "step")
+
+
+def test_earned_dates_are_counted_in_place(spark, empty_dir):
+    assert_no_shuffle_by(spark, queries.achievement_earned_dates, empty_dir, "counter")
