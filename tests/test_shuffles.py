@@ -48,3 +48,7 @@ def test_lapse_examples_are_built_in_place(spark, empty_dir):
 
 def test_earned_dates_are_counted_in_place(spark, empty_dir):
     assert_no_shuffle_by(spark, queries.achievement_earned_dates, empty_dir, "counter")
+
+
+def test_a_backfill_adds_up_periods_in_place(spark, empty_dir):
+    assert_no_shuffle_by(spark, queries.award_ledger_backfill, empty_dir, "span")
