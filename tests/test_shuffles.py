@@ -52,3 +52,7 @@ def test_earned_dates_are_counted_in_place(spark, empty_dir):
 
 def test_a_backfill_adds_up_periods_in_place(spark, empty_dir):
     assert_no_shuffle_by(spark, queries.award_ledger_backfill, empty_dir, "span")
+
+
+def test_progress_is_counted_in_place(spark, empty_dir):
+    assert_no_shuffle_by(spark, queries.award_progress, empty_dir, "counter")
