@@ -56,3 +56,7 @@ def test_a_backfill_adds_up_periods_in_place(spark, empty_dir):
 
 def test_progress_is_counted_in_place(spark, empty_dir):
     assert_no_shuffle_by(spark, queries.award_progress, empty_dir, "counter")
+
+
+def test_post_counts_sort_texts_in_sized_tasks(spark, empty_dir):
+    assert_no_shuffle_by(spark, queries.cross_region_post_counts, empty_dir, "lane")
