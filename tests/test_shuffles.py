@@ -60,3 +60,7 @@ def test_progress_is_counted_in_place(spark, empty_dir):
 
 def test_post_counts_sort_texts_in_sized_tasks(spark, empty_dir):
     assert_no_shuffle_by(spark, queries.cross_region_post_counts, empty_dir, "lane")
+
+
+def test_the_weekly_summary_sorts_texts_in_sized_tasks(spark, empty_dir):
+    assert_no_shuffle_by(spark, queries.region_weekly_summary, empty_dir, "lane")
