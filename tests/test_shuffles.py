@@ -64,3 +64,7 @@ def test_post_counts_sort_texts_in_sized_tasks(spark, empty_dir):
 
 def test_the_weekly_summary_sorts_texts_in_sized_tasks(spark, empty_dir):
     assert_no_shuffle_by(spark, queries.region_weekly_summary, empty_dir, "lane")
+
+
+def test_corrections_sort_texts_in_sized_tasks(spark, empty_dir):
+    assert_no_shuffle_by(spark, queries.fact_corrections_merge, empty_dir, "lane")
