@@ -68,3 +68,7 @@ def test_the_weekly_summary_sorts_texts_in_sized_tasks(spark, empty_dir):
 
 def test_corrections_sort_texts_in_sized_tasks(spark, empty_dir):
     assert_no_shuffle_by(spark, queries.fact_corrections_merge, empty_dir, "lane")
+
+
+def test_a_profile_adds_up_periods_in_place(spark, empty_dir):
+    assert_no_shuffle_by(spark, queries.member_year_profile, empty_dir, "span")
