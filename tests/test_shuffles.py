@@ -72,3 +72,7 @@ def test_corrections_sort_texts_in_sized_tasks(spark, empty_dir):
 
 def test_a_profile_adds_up_periods_in_place(spark, empty_dir):
     assert_no_shuffle_by(spark, queries.member_year_profile, empty_dir, "span")
+
+
+def test_the_award_board_adds_up_periods_in_place(spark, empty_dir):
+    assert_no_shuffle_by(spark, queries.achievements_wide, empty_dir, "span")
