@@ -76,3 +76,7 @@ def test_a_profile_adds_up_periods_in_place(spark, empty_dir):
 
 def test_the_award_board_adds_up_periods_in_place(spark, empty_dir):
     assert_no_shuffle_by(spark, queries.achievements_wide, empty_dir, "span")
+
+
+def test_standings_add_up_periods_in_place(spark, empty_dir):
+    assert_no_shuffle_by(spark, queries.yearly_points_standings, empty_dir, "span")
