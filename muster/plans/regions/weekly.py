@@ -7,6 +7,7 @@ from muster.functions.dates import date_parts, within
 from muster.functions.kinds import KIND_FLAGS, KIND_RULES, at_regular_site, is_plain
 from muster.operators.grouping import summarize
 from muster.operators.joins import join_one_to_one
+from muster.operators.partitioning import gathered
 from muster.plans.fact.attendance import read_attendance
 from muster.settings import SUMMARY_WEEKS, Period
 
@@ -81,16 +82,16 @@ def score_site_months(fact: DataFrame) -> DataFrame:
     month = ["region", "site", "month_start"]
     rows = fact.where("standard_flag").where(at_regular_site())
     # One pass gives a row per member and a row per workout; a null id marks the other kind.
-    parts = (
-        rows.select("*", *date_parts("month_start"))
-        .groupingSets(
-            [[*month, "member_id"], [*month, "workout_id"]], *month, "member_id", "workout_id"
-        )
-        .agg(
-            F.expr("if(member_id IS NULL, 0, count(*)) AS posts"),
-            F.expr("if(member_id IS NULL, 0, count_if(lead_flag)) AS leads"),
-            F.expr("if(workout_id IS NULL, 0, max(fng_count)) AS newcomers"),
-        )
+    both_ways = gathered(rows.select("*", *date_parts("month_start")), month).selectExpr(
+        *month, "lead_flag", "fng_count",
+        "stack(2, member_id, NULL, NULL, workout_id) AS (member_id, workout_id)",
+    )
+    parts = summarize(
+        both_ways,
+        [*month, "member_id", "workout_id"],
+        posts="if(member_id IS NULL, 0, count(*))",
+        leads="if(member_id IS NULL, 0, count_if(lead_flag))",
+        newcomers="if(workout_id IS NULL, 0, max(fng_count))",
     )
     totals = summarize(
         parts,

@@ -80,3 +80,7 @@ def test_the_award_board_adds_up_periods_in_place(spark, empty_dir):
 
 def test_standings_add_up_periods_in_place(spark, empty_dir):
     assert_no_shuffle_by(spark, queries.yearly_points_standings, empty_dir, "span")
+
+
+def test_a_site_s_month_is_counted_in_place(spark, empty_dir):
+    assert_no_shuffle_by(spark, queries.site_month_scorecard, empty_dir, "month_start", "member_id")
