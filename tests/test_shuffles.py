@@ -84,3 +84,7 @@ def test_standings_add_up_periods_in_place(spark, empty_dir):
 
 def test_a_site_s_month_is_counted_in_place(spark, empty_dir):
     assert_no_shuffle_by(spark, queries.site_month_scorecard, empty_dir, "month_start", "member_id")
+
+
+def test_leaderboards_add_up_periods_in_place(spark, empty_dir):
+    assert_no_shuffle_by(spark, queries.region_leaderboard, empty_dir, "span")
